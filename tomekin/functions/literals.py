@@ -1,0 +1,11 @@
+"""Constants as columns."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant ``array<bigint>``, built with one call to the JVM instead of one per element."""
+    return F.expr(f"cast(array({', '.join(str(int(value)) for value in values)}) as array<bigint>)")
