@@ -109,7 +109,7 @@ def _texts(rng: random.Random) -> list[tuple]:
         "12 a_b — ил",
         "the and from",
         "lonely lonely lonely",
-        "Don't _bam_ bam1 1bam bamé ébam baḿs BAM\r\nBam-bams Kelp kelp KELP \U0001d504bam bam٣ bam²",
+        "Don't _bam_ bam1 1bam bamé ébam bam\u0301s BAM\r\nBam-bams \u212aelp kelp KELP \U0001d504bam bam٣ bam²",
         " ".join("".join(letters) for letters in product("abcdefghijkl", repeat=3)),
     ]
     texts = [prose(rng.randint(5, 400)) for _ in range(40)] + odd + [copied] * 12 + [copied.upper()]
@@ -207,7 +207,7 @@ def _mirror_files() -> list[tuple]:
         mirror_path(3): [*body(600), "See the sheet.", "last", "See the sheet.", "foot"],
         mirror_path(4): [*body(601), "*** OPENS too late", "*** OPENS NO MORE", "foot"],
         mirror_path(5, "-0.txt"): ["a", "{{TERMS", "b", " [Keyed (by me", "c", "NO FEE", "d", "NO FEE", "{{TERMS", "e"],
-        mirror_path(7): ["﻿*** OPENS", "a\rb\nc\vd\fe\x1cf\x1dg\x1eh\x85i j k\x1fl\n\r", ""],
+        mirror_path(7): ["\ufeff*** OPENS", "a\rb\nc\vd\fe\x1cf\x1dg\x1eh\x85i\u2028j\u2029k\x1fl\n\r", ""],
         mirror_path(12): [],
         mirror_path(13): ["", ""],
         mirror_path(14): ["gone", "*** OPENS"],

@@ -168,3 +168,14 @@ def corpus_to_metrics(folder):
         books = [book for book in label_sets(labels) if low < sizes.get(book, 0) < 8000]
         per_fold = _validate(labels, books, _comparable(_tfidf_cosines(counts, books)), "test")
         yield low, 8000, len({subject for _, subject in labels}), True, *_means(per_fold)
+
+
+def fold_balance(folder):
+    sets = label_sets(read_rows(folder, "book_labels"))
+    methods = {"stratified": {book: fold for book, fold, _ in stratified_folds(folder)}}
+    methods["by_id"] = {book: book % 10 for book in sets}
+    for method, folds in methods.items():
+        counts = Counter((subject, folds[book]) for book in sets for subject in sets[book])
+        for subject in {subject for subject, _ in counts}:
+            sizes = [counts[subject, fold] for fold in range(10)]
+            yield method, subject, sum(sizes), min(sizes), max(sizes)

@@ -39,12 +39,12 @@ def norm(vec: Column) -> Column:
 
 def common_entries(left: Column, right: Column) -> Column:
     """``array<struct<word_id, left, right>>`` for the word ids that both vectors hold, ascending."""
-    return F.transform(
-        F.array_intersect(left["index"], right["index"]),
-        lambda word_id: F.struct(
-            word_id.alias("word_id"), value_at(left, word_id).alias("left"), value_at(right, word_id).alias("right")
-        ),
-    )
+
+    def if_in_both(word_id: Column, one: Column, other: Column) -> Column:
+        entry = F.struct(word_id.alias("word_id"), one.alias("left"), other.alias("right"))
+        return F.when(one.isNotNull() & other.isNotNull(), entry)
+
+    return F.sort_array(F.array_compact(F.map_values(F.map_zip_with(_as_map(left), _as_map(right), if_in_both))))
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -62,6 +62,9 @@ def merge(left: Column, right: Column, combine: Callable[[Column, Column], Colum
     def settle(_: Column, old: Column, new: Column) -> Column:
         return F.coalesce(combine(old, new), new, old) if combine else F.coalesce(new, old)
 
-    as_maps = [F.map_from_arrays(vec["index"], vec["data"]) for vec in (left, right)]
-    entries = F.sort_array(F.map_entries(F.map_zip_with(*as_maps, settle)))
+    entries = F.sort_array(F.map_entries(F.map_zip_with(_as_map(left), _as_map(right), settle)))
     return F.struct(entries["key"].alias("index"), entries["value"].alias("data"))
+
+
+def _as_map(vec: Column) -> Column:
+    return F.map_from_arrays(vec["index"], vec["data"])

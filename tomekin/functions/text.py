@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\n\x0b\f\r"
+from tomekin.functions.building import let
+
+WHITE_SPACE = " \t\n\v\f\r"
 MIN_WORD_LENGTH = 3
 
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 # Every run of word characters is consumed, but only a run of plain letters is captured.
-# U+212A, the Kelvin sign, is the one other character whose lower case lies in a-z.
-_PLAIN_WORD_OR_OTHER_RUN = rf"([A-Za-zK]{{{MIN_WORD_LENGTH},}}+)(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}+"
+_PLAIN_WORD_OR_OTHER_RUN = rf"([a-z]{{{MIN_WORD_LENGTH},}}+)(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}+"
+# The one letter whose lower case ends in a combining mark, which would cut its word in two.
+_DOTTED_CAPITAL_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 def trim_white_space(text: Column) -> Column:
@@ -23,8 +26,8 @@ def boundary_words(text: Column) -> Column:
     A word is a whole run of letters, digits and underscores that consists of three or more letters a-z,
     so ``_italic_``, ``abc123`` and ``étude`` give nothing.
     """
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PLAIN_WORD_OR_OTHER_RUN), 1)
-    return F.transform(F.array_remove(runs, ""), lambda word: F.lower(word))
+    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit(_DOTTED_CAPITAL_I), F.lit("_")))
+    return F.array_remove(F.regexp_extract_all(lowered, F.lit(_PLAIN_WORD_OR_OTHER_RUN), 1), "")
 
 
 def ascii_tokens(text: Column, min_length: int = 1) -> Column:
@@ -35,6 +38,24 @@ def ascii_tokens(text: Column, min_length: int = 1) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"[a-z]{{{min_length},}}"), 0)
 
 
+def tally(words: Column) -> Column:
+    """``array<struct<word, n>>``: the distinct words of an array, sorted, with how often each occurs."""
+
+    def count_runs(ordered: Column) -> Column:
+        def is_edge(place: Column) -> Column:
+            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+        def between(edges: Column) -> Column:
+            return F.transform(
+                F.slice(edges, 2, F.array_size(edges)),
+                lambda end, run: F.struct(ordered[end - 1].alias("word"), (end - edges[run]).cast("bigint").alias("n")),
+            )
+
+        return let(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_edge), between)
+
+    return let(F.sort_array(words), count_runs)
+
+
 def count_lines(text: Column) -> Column:
     """The number of lines ended by CRLF, CR or LF, plus an unended last line."""
     unended = ~F.right(text, F.lit(1)).isin("", "\r", "\n")

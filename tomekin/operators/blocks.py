@@ -1,6 +1,8 @@
 """The arithmetic inside one task: comparing two blocks of sparse vectors. ``tiles`` decides what a task gets."""
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,15 @@ send_with_tasks(__name__)
 _DENSE_ADVANTAGE = 200
 # These bound the temporary arrays: words per dense product, scattered products at a time, and rows per strip.
 _DENSE_WORDS = 1024
-_SCATTERED_PRODUCTS = 1 << 18
-_STRIP_ROWS = 128
+_SCATTERED_PRODUCTS = 1 << 17
+_STRIP_ROWS = 64
 
 
 class Block:
-    """Packed vectors in the order of their book ids, with their entries as flat arrays."""
+    """Packed vectors with their entries as flat arrays."""
 
     def __init__(self, table: pa.Table):
-        self.table = table.sort_by("book_id")
+        self.table = table
         self.ids = self.column("book_id")
         self.words = pc.list_flatten(self.table["vec_index"]).to_numpy()
         self.values = pc.list_flatten(self.table["vec_data"]).to_numpy()
@@ -36,6 +38,22 @@ class Block:
         """A column with one value per book."""
         return self.table[name].to_numpy()
 
+    def runs_of(self, name: str) -> Iterator[tuple[int, slice]]:
+        """Each value of a column that the books are sorted by, with the books that have it."""
+        values, starts = np.unique(self.column(name), return_index=True)
+        return zip(values, map(slice, starts, [*starts[1:], len(self)]))
+
+
+def cut(table: pa.Table, most_books: int) -> list[Block]:
+    """The vectors of a table, in order, as blocks of equal size."""
+    edges = np.linspace(0, table.num_rows, math.ceil(table.num_rows / most_books) + 1).astype(int)
+    return [Block(table[first:end]) for first, end in pairwise(edges)]
+
+
+def both_views(left: Block, right: Block, dots: np.ndarray) -> list[tuple[Block, Block, np.ndarray]]:
+    """The products with the books of either block as the rows; a block against itself has only one such view."""
+    return [(left, right, dots)] if left is right else [(left, right, dots), (right, left, dots.T)]
+
 
 def dot_products(left: Block, right: Block) -> np.ndarray:
     """The matrix of dot products, exact for counts.
@@ -49,16 +67,18 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     is_common = left_df * right_df * _DENSE_ADVANTAGE > len(left) * len(right)
 
     beyond_doubles = left.values.dtype.kind == "i" and 2**53 <= left.norms.max() * right.norms.max() < 2**63
-    dots = np.zeros((len(left), len(right)), np.int64 if beyond_doubles else float)
-
+    dtype = np.int64 if beyond_doubles else np.float64
     columns = np.where(is_common, np.cumsum(is_common) - 1, -1)
     n_common = int(is_common.sum())
-    for first in range(0, n_common, _DENSE_WORDS):
+
+    def dense_product(first: int) -> np.ndarray:
         width = min(_DENSE_WORDS, n_common - first)
-        left_part = _densify(left, columns[left_words] - first, width, dots.dtype)
-        right_part = left_part if left is right else _densify(right, columns[right_words] - first, width, dots.dtype)
-        dots += left_part @ right_part.T
+        left_part = _densify(left, columns[left_words] - first, width, dtype)
+        return left_part @ _densify(right, columns[right_words] - first, width, dtype).T
 
+    dots = dense_product(0)
+    for first in range(_DENSE_WORDS, n_common, _DENSE_WORDS):
+        dots += dense_product(first)
     _add_scattered(dots, left, left_words, right, right_words, np.where(is_common | (left_df == 0), 0, right_df))
     return dots
 
@@ -77,21 +97,21 @@ def best_columns(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray,
     """Rows and columns of each row's ``k`` highest rounded scores; ties go to the left, negatives never count."""
     n_rows, n_columns = scores.shape
     k = min(k, n_columns)
-    keys = np.floor(scores * 10.0**decimals + 0.5) * n_columns - np.arange(n_columns)
+    keys = np.rint(scores * 10.0**decimals) * n_columns - np.arange(n_columns)
     rows, columns = np.repeat(np.arange(n_rows), k), np.argpartition(keys, -k, axis=1)[:, -k:].ravel()
     counts = scores[rows, columns] >= 0
     return rows[counts], columns[counts]
 
 
 def draw_words(block: Block, draws: int, seed: int) -> np.ndarray:
-    """For each non-empty vector, ``draws`` of its words, each drawn with a chance in proportion to its square.
+    """For each non-empty vector, ``draws`` of its words, each drawn with a chance in proportion to its cube.
 
     All vectors use the same random number for a word, so similar ones tend to draw the same (Moulton and Jiang,
     "Maximally Consistent Sampling and the Jaccard Index of Probability Distributions", 2018).
     """
     distinct, places = np.unique(block.words.astype(np.uint64), return_inverse=True)
     first_entries = np.searchsorted(block.rows, np.arange(len(block)))
-    slowness = (block.values.astype(float) ** -2).astype(np.float32)
+    slowness = (block.values.astype(float) ** -3).astype(np.float32)
     drawn = np.empty((len(block), draws), np.int32)
     # Positive floats order like their bits, so the least (waiting time, word) pair is the least 64-bit integer.
     pairs = np.empty(len(places), [("word", "<i4"), ("wait", "<f4")])

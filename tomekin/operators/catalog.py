@@ -10,6 +10,7 @@ from tomekin.functions.catalog import heading_levels, one_line_title, strict_dat
 from tomekin.functions.ids import id_from_uri
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import first_per_group
+from tomekin.operators.statistics import every_combination
 from tomekin.sources.scratch import materialize, measure
 
 # A subject is frequent if it has more entries than this quantile of all subjects.
@@ -59,9 +60,17 @@ def works(rows: DataFrame) -> DataFrame:
 
 def book_records(rows: DataFrame) -> DataFrame:
     """One row per book with its sorted distinct values of every field, and the number of its catalog rows."""
-    lists = {"titles": "title", "dates": "published", "languages": "language", "authors": "author", "subjects": "subject"}
-    values = [F.sort_array(F.collect_set(column)).alias(name) for name, column in lists.items()]
-    return rows.groupBy("book_id").agg(*values, F.count("*").alias("n_rows"))
+    fields = ("title", "published", "language", "author", "subject")
+    records = rows.groupBy("book_id").agg(*[F.sort_array(F.collect_set(field)) for field in fields], F.count("*"))
+    return records.toDF("book_id", "titles", "dates", "languages", "authors", "subjects", "n_rows")
+
+
+def language_sizes(rows: DataFrame) -> DataFrame:
+    """``language, n_books, n_with_subject``. A book counts for each of its languages, and for null if it has none."""
+    books = rows.groupBy("language", "book_id").agg(F.bool_or(F.col("subject") != "").alias("has_subject"))
+    return books.groupBy("language").agg(
+        F.count("*").alias("n_books"), F.count_if("has_subject").alias("n_with_subject")
+    )
 
 
 def books_in_language(rows: DataFrame, language: str) -> DataFrame:
@@ -74,15 +83,12 @@ def subject_entries(rows: DataFrame, codes: DataFrame, split_headings: bool = Tr
 
     Pieces are made distinct before codes are replaced, so two codes of one name give a book that subject twice.
     """
-    piece = F.explode(heading_levels(F.col("subject"))) if split_headings else F.col("subject")
-    pieces = rows.select("book_id", piece.alias("piece")).where(F.col("piece") != "").distinct()
-    named = lookup_join(pieces, codes.withColumnRenamed("code", "piece"), "piece", "left")
-    return named.select("book_id", "piece", F.coalesce("class_name", "piece").alias("subject"))
+    return _with_names(_pieces(rows, split_headings), codes)
 
 
 def subject_frequencies(entries: DataFrame, quantile: float = FREQUENT_QUANTILE) -> DataFrame:
     """``subject, n, frequency, threshold, is_frequent``, where the threshold is the exact quantile of ``n``."""
-    counts = _subject_counts(entries)
+    counts = entries.groupBy("subject").agg(F.count("*").alias("n"))
     overall = counts.agg(F.struct(F.sum("n").alias("entries"), _cut_off(quantile).alias("threshold"))).scalar()
     return counts.withColumn("overall", overall).select(
         "subject",
@@ -115,34 +121,56 @@ def select_eligible(
     return Eligible(works=first_works.join(main_subjects, "book_id"), labels=labels.select("book_id", "subject"))
 
 
-def cut_off_yields(entries: DataFrame, books: DataFrame, permilles: Sequence[int]) -> DataFrame:
-    """What each frequency cut-off leaves, with one row per cut-off.
+def cut_off_yields(rows: DataFrame, codes: DataFrame, permilles: Sequence[int], language: str) -> DataFrame:
+    """What each frequency cut-off leaves, with one row per ``split_hierarchical`` and ``permille``.
 
-    ``n_frequent`` counts the subjects above the ``permille / 1000`` quantile. Of their entries for ``books``,
-    ``number_labels`` counts the subjects, ``n_books`` the books and ``n_label_rows`` the entries themselves.
+    ``n_frequent`` counts the subjects above the ``permille / 1000`` quantile. Of their entries for books in
+    ``language``, ``number_labels`` counts the subjects, ``n_books`` the books and ``n_label_rows`` the entries.
     """
-    counts = _subject_counts(entries)
-    cut_offs = [F.struct(F.lit(p).alias("permille"), _cut_off(p / 1000).alias("threshold")) for p in permilles]
-    kept = lookup_join(entries.join(books, "book_id", "left_semi"), counts, "subject")
-
-    # Whether a subject passes depends only on its count, and a book on that of its most frequent subject.
-    # Everything is therefore tallied by that count first, which leaves few rows to try the cut-offs on.
-    tallies = [
-        counts.select("n", F.lit(1).alias("n_frequent")),
-        kept.groupBy("subject", "n").agg(F.count("*").alias("n_label_rows"), F.lit(1).alias("number_labels")),
-        kept.groupBy("book_id").agg(F.max("n").alias("n"), F.lit(1).alias("n_books")),
-    ]
-    tallied = entries.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("n"))
-    for tally in tallies:
-        tallied = tallied.unionByName(tally, allowMissingColumns=True)
-    figures = ("n_frequent", "number_labels", "n_books", "n_label_rows")
-    by_count = tallied.groupBy("n").agg(*[F.sum(name).alias(name) for name in figures])
-
-    tried = by_count.withColumn("cut_offs", counts.agg(F.array(*cut_offs)).scalar()).select("*", F.inline("cut_offs"))
-    passes = F.col("n") > F.col("threshold")
-    return tried.groupBy("permille").agg(
-        *[F.coalesce(F.sum(F.when(passes, F.col(name))), F.lit(0)).alias(name) for name in figures]
+    split, permilles = "split_hierarchical", sorted(set(permilles))
+    setting = [split, "permille"]
+    levels, headings = (_pieces(rows, choice).withColumn(split, F.lit(choice)) for choice in (True, False))
+    in_language = books_in_language(rows, language).withColumn("is_kept", F.lit(True))
+    entries = materialize(_with_names(levels.union(headings), codes).drop("piece").join(in_language, "book_id", "left"))
+
+    counts = entries.groupBy(split, "subject").agg(F.count("*").alias("n"), F.count("is_kept").alias("n_kept"))
+    cut_offs = F.array(*[F.struct(F.lit(p).alias("permille"), _cut_off(p / 1000).alias("at")) for p in permilles])
+    two_rows = F.broadcast(counts.groupBy(split).agg(cut_offs.alias("cut_offs")))
+    tried = counts.join(two_rows, split).select(*counts.columns, F.inline("cut_offs"))
+    frequent = measure(tried.where(F.col("n") > F.col("at")))
+
+    subjects = frequent.frame.groupBy(*setting).agg(
+        F.count("*").alias("n_frequent"),
+        F.count_if(F.col("n_kept") > 0).alias("number_labels"),
+        F.sum("n_kept").alias("n_label_rows"),
     )
+    labels = lookup_join(entries.where("is_kept"), frequent, [split, "subject"])
+    books = labels.groupBy(*setting).agg(F.count_distinct("book_id").alias("n_books"))
+    settings = every_combination(rows.sparkSession, split_hierarchical=[True, False], permille=permilles)
+    yields = settings.join(subjects, setting, "left").join(books, setting, "left").fillna(0)
+    return yields.select(*setting, "n_frequent", "number_labels", "n_books", "n_label_rows")
+
+
+def agreement_with_labels(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """``subject, n_curated, n_catalog, n_both, overlap`` for the curated subjects, over the books both sides know.
+
+    ``overlap`` is the share of the books with that subject on either side that have it on both.
+    """
+    sides = entries.select("book_id", "subject", F.lit(False).alias("curated")).union(
+        labels.select("book_id", "subject", F.lit(True))
+    )
+    curated, listed = F.col("curated"), F.col("listed")
+    sources = F.bool_or(curated).alias("curated"), F.bool_or(~curated).alias("listed")
+    claims = materialize(sides.groupBy("book_id", "subject").agg(*sources))
+    known = claims.groupBy("book_id").agg((F.bool_or(curated) & F.bool_or(listed)).alias("to_both")).where("to_both")
+    shared = lookup_join(claims, known, "book_id", "left_semi")
+    counts = shared.groupBy("subject").agg(
+        F.count_if(curated).alias("n_curated"),
+        F.count_if(listed).alias("n_catalog"),
+        F.count_if(curated & listed).alias("n_both"),
+        (F.count_if(curated & listed) / F.count("*")).alias("overlap"),
+    )
+    return counts.where(F.col("n_curated") > 0)
 
 
 def merge_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -150,12 +178,18 @@ def merge_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     delivered = materialize(delivered)
     known = stored.select("book").distinct().withColumn("status", F.lit("replaced"))
     statuses = measure(delivered.select("book").distinct().join(known, "book", "left").fillna({"status": "added"}))
-    kept = lookup_join(stored.distinct(), statuses, "book", "left_anti").withColumn("status", F.lit("kept"))
+    kept = lookup_join(stored, statuses, "book", "left_anti").distinct().withColumn("status", F.lit("kept"))
     return kept.unionByName(lookup_join(delivered, statuses, "book"))
 
 
-def _subject_counts(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("subject").agg(F.count("*").alias("n"))
+def _pieces(rows: DataFrame, split_headings: bool) -> DataFrame:
+    piece = F.explode(heading_levels(F.col("subject"))) if split_headings else F.col("subject")
+    return rows.select("book_id", piece.alias("piece")).where(F.col("piece") != "").distinct()
+
+
+def _with_names(pieces: DataFrame, codes: DataFrame) -> DataFrame:
+    named = lookup_join(pieces, codes.withColumnRenamed("code", "piece"), "piece", "left", costly=True)
+    return named.select(*pieces.columns, F.coalesce("class_name", "piece").alias("subject"))
 
 
 def _cut_off(quantile: float) -> Column:

@@ -1,10 +1,12 @@
 """Counting words and stems, and numbering them as a dictionary."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.functions.stemming import english_stem
-from tomekin.functions.text import MIN_WORD_LENGTH, ascii_tokens, boundary_words, trim_white_space
+from tomekin.functions.text import MIN_WORD_LENGTH, ascii_tokens, boundary_words, tally, trim_white_space
 from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import number_rows
 from tomekin.sources.scratch import Measured, materialize, measure
@@ -12,6 +14,8 @@ from tomekin.sources.scratch import Measured, materialize, measure
 # A word enters the dictionary once it occurs this often in the corpus.
 MIN_COUNT = 3
 
+Tokenizer = Callable[[Column], Column]
+
 
 def stop_lines(lines: DataFrame) -> DataFrame:
     """The stop list of the word dictionary: each trimmed ``line`` is one ``word``."""
@@ -23,24 +27,19 @@ def stop_entries(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(F.split("line", r"\s+")).alias("word"))
 
 
-def words(texts: DataFrame) -> DataFrame:
+def words(texts: DataFrame, tokenize: Tokenizer = boundary_words) -> DataFrame:
     """``book_id, word`` for every occurrence of a word."""
-    return texts.select("book_id", F.explode(boundary_words(F.col("text"))).alias("word"))
-
-
-def tokens(texts: DataFrame) -> DataFrame:
-    """``book_id, word`` for every occurrence of an a-z token, which is what the stemmer takes."""
-    return texts.select("book_id", F.explode(ascii_tokens(F.col("text"))).alias("word"))
+    return texts.select("book_id", F.explode(tokenize(F.col("text"))).alias("word"))
 
 
-def count_per_book(occurrences: DataFrame) -> DataFrame:
-    """``book_id, word, n``. A text is one row, so its counts are complete before any shuffle."""
-    return occurrences.groupBy("book_id", "word").agg(F.count("*").alias("n"))
+def count_per_book(texts: DataFrame, tokenize: Tokenizer = boundary_words) -> DataFrame:
+    """``book_id, word, n``. A text is counted within its own row, so nothing is shuffled."""
+    return texts.select("book_id", F.inline(tally(tokenize(F.col("text")))))
 
 
-def count_overall(occurrences: DataFrame) -> DataFrame:
+def count_overall(texts: DataFrame, tokenize: Tokenizer = boundary_words) -> DataFrame:
     """``word, n`` over all books."""
-    return occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    return words(texts, tokenize).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def add_up(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.labels import LabelSets
+from tomekin.operators.statistics import every_combination
 from tomekin.operators.stored_pairs import with_folds
 
 
@@ -37,15 +38,14 @@ def split_sizes(pairs: DataFrame, sets: LabelSets, n_folds: int) -> DataFrame:
     def per_side(sums: DataFrame, side: Column, *figures: Column) -> DataFrame:
         return sums.select("*", each_split).groupBy("test_fold", side.alias("side")).agg(*figures)
 
-    label_sums = books.select("fold", F.explode("labels").alias("subject_id")).groupBy("fold", "subject_id").count()
     pair_sums = with_folds(pairs, sets.books).groupBy("fold_a", "fold_b").agg(
         F.count("*").alias("count"), F.sum("sim").alias("sim")
     )
-    sizes = books.sparkSession.range(1).select(each_split).withColumn("side", F.explode(F.lit(["test", "train"])))
+    sizes = every_combination(books.sparkSession, test_fold=range(n_folds), side=["test", "train"])
     for figures in (
         per_side(books.groupBy("fold").count(), side_of("fold"), F.sum("count").alias("n_books")),
         per_side(
-            label_sums,
+            _books_by_fold_and_subject(sets),
             side_of("fold"),
             F.sum("count").alias("n_labels"),
             F.count_distinct("subject_id").alias("n_subjects"),
@@ -59,3 +59,18 @@ def split_sizes(pairs: DataFrame, sets: LabelSets, n_folds: int) -> DataFrame:
     ):
         sizes = sizes.join(figures, ["test_fold", "side"], "left")
     return sizes.fillna(0)
+
+
+def spread_over_folds(sets: LabelSets, n_folds: int) -> DataFrame:
+    """``subject, n_books, fewest, most``: a subject's books, and how many of them the extreme folds hold."""
+    extremes = _books_by_fold_and_subject(sets).groupBy("subject_id").agg(
+        F.sum("count").alias("n_books"),
+        F.when(F.count("*") == n_folds, F.min("count")).otherwise(0).alias("fewest"),
+        F.max("count").alias("most"),
+    )
+    return sets.subjects.frame.join(extremes, "subject_id").drop("subject_id")
+
+
+def _books_by_fold_and_subject(sets: LabelSets) -> DataFrame:
+    labels = sets.books.frame.select("fold", F.explode("labels").alias("subject_id"))
+    return labels.groupBy("fold", "subject_id").count()

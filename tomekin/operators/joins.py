@@ -2,58 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.sources.scratch import Measured, measure
+from tomekin.sources.scratch import Measured, materialize, measure
 
-# Parquet can hold very many rows in few bytes, so a broadcast is bounded by its rows as well.
+# Parquet can hold very many rows in few bytes, so a broadcast is bounded by both.
+MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
-# After salting, no key holds more than this part of the rows of an average shuffle partition.
-KEY_SHARE_OF_PARTITION = 0.25
+# A key is hot if it holds more than one row in this many, so there are fewer hot keys than that. The first
+# number whose hot keys have few enough lookup rows to be broadcast is used.
+HOT_KEY_RARITIES = (100_000, 1_000, 10)
+# Hot keys are found in a sample whose size is what this many average keys hold.
+SAMPLED_KEYS = 1_000_000
+
+
+def fits_broadcast(table: Measured) -> bool:
+    """Whether every executor can be given a copy of ``table``."""
+    return table.rows <= MAX_BROADCAST_ROWS and table.bytes <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
-    facts: DataFrame, lookup: Measured | DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: Measured | DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` without sending all rows of a hot key to one task.
 
-    The lookup is measured. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast.
-    Otherwise the hot keys of ``facts`` are salted, which takes one more pass over its key columns.
+    The lookup is measured, and broadcast if it is small. If it is not, only its rows for the hot keys of ``facts``
+    are, and just the other facts are shuffled. That way reads ``facts`` three times; say that they are ``costly``
+    to have them written first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops rows of its left side; it cannot be {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
-    if lookup.rows <= MAX_BROADCAST_ROWS and lookup.bytes <= _broadcast_limit(facts.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.frame), keys, how)
-    return _salted_join(facts, lookup.frame, keys, how)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = measure(_hot_keys(facts, keys))
-    if hot.rows == 0:
-        return facts.join(lookup, keys, how)
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-        return side.join(F.broadcast(hot.frame), same_key, "left").fillna({"_pieces": 1}).drop("_hot")
-
-    # The salt follows from a row's values, so a task that is run again sends each row where it did before.
-    salted = with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_pieces"))
-    copies = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return salted.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys to split, and into how many pieces. Each exceeds a fixed share of all rows, so they are few."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    piece_rows = F.ceil(sizes.agg(F.sum("_rows")).scalar() * KEY_SHARE_OF_PARTITION / partitions)
-    pieces = sizes.select(F.struct(*keys).alias("_hot"), F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
-    return pieces.where(F.col("_pieces") > 1)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _split_join(materialize(facts) if costly else facts, lookup, keys, how)
+
+
+def _split_join(facts: DataFrame, lookup: Measured, keys: list[str], how: str) -> DataFrame:
+    sample = facts.select(*keys).sample(SAMPLED_KEYS / max(lookup.rows, SAMPLED_KEYS), seed=0)
+    sizes = measure(sample.groupBy(*keys).count(), total=F.sum("count"), largest=F.max("count"))
+    total, largest = (sizes.figures[name] or 0 for name in ("total", "largest"))
+    for rarity in HOT_KEY_RARITIES:
+        ordinary = max(1, total // rarity)
+        if largest <= ordinary:
+            break
+        hot_keys = F.broadcast(sizes.frame.where(F.col("count") > ordinary).select(*keys))
+        hot_rows = measure(lookup.frame.join(hot_keys, keys, "left_semi"))
+        if fits_broadcast(hot_rows):
+            hot = facts.join(hot_keys, keys, "left_semi").join(F.broadcast(hot_rows.frame), keys, how)
+            return hot.union(facts.join(hot_keys, keys, "left_anti").join(lookup.frame, keys, how))
+    return facts.join(lookup.frame, keys, how)

@@ -39,8 +39,7 @@ class LabelSets:
 def encode(labels: DataFrame, only: DataFrame | None = None) -> LabelSets:
     """Number the subjects of all ``labels``, and collect the label sets of all books or of ``only`` these."""
     subjects = number_subjects(labels)
-    sets = _numbered(labels, subjects, only).groupBy("book_id").agg(_sorted_set("subject_id").alias("labels"))
-    return LabelSets(subjects, measure(sets))
+    return LabelSets(subjects, measure(_sets(labels, subjects, only).select("book_id", "labels")))
 
 
 def number_subjects(labels: DataFrame) -> Measured:
@@ -50,20 +49,16 @@ def number_subjects(labels: DataFrame) -> Measured:
 
 def one_hot(labels: DataFrame, subjects: Measured, only: DataFrame | None = None) -> DataFrame:
     """``book_id, flags, subjects``: one 0 or 1 per subject id, and the names of those flagged 1."""
-    sets = _numbered(labels, subjects, only).groupBy("book_id").agg(
-        _sorted_set("subject_id").alias("labels"), _sorted_set("subject").alias("subjects")
-    )
-    flags = F.transform(
-        F.array_repeat(F.lit(0), subjects.rows), lambda _, subject_id: F.array_contains("labels", subject_id).cast("int")
-    )
-    return sets.select("book_id", flags.alias("flags"), "subjects")
-
+    zeros = F.array_repeat(F.lit(0), subjects.rows)
+    flags = F.transform(zeros, lambda _, subject_id: F.array_contains("labels", subject_id).cast("int"))
+    return _sets(labels, subjects, only).select("book_id", flags.alias("flags"), "subjects")
 
-def _numbered(labels: DataFrame, subjects: Measured, only: DataFrame | None) -> DataFrame:
-    if only is not None:
-        labels = lookup_join(labels, only.select("book_id"), "book_id", "left_semi")
-    return lookup_join(labels, subjects.select("subject", F.col("subject_id").cast("int")), "subject")
 
-
-def _sorted_set(column: str) -> Column:
-    return F.sort_array(F.collect_set(column))
+def _sets(labels: DataFrame, subjects: Measured, only: DataFrame | None) -> DataFrame:
+    """``book_id, labels, subjects``. A set is no larger than the number of subjects, however many rows repeat."""
+    numbered = lookup_join(labels, subjects.select("subject", F.col("subject_id").cast("int")), "subject")
+    sets = numbered.groupBy("book_id").agg(
+        F.sort_array(F.collect_set("subject_id")).alias("labels"),
+        F.sort_array(F.collect_set("subject")).alias("subjects"),
+    )
+    return sets if only is None else sets.join(only, "book_id", "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators import tiles
-from tomekin.operators.blocks import Block, dot_products, strips, to_cosines
+from tomekin.operators.blocks import Block, both_views, dot_products, strips, to_cosines
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import number_rows
 from tomekin.sources.scratch import measure
@@ -51,12 +51,14 @@ def cells(vectors: DataFrame, chunking: Chunking) -> DataFrame:
     ``sim`` is 1 on the diagonal, and elsewhere null if either vector is empty. Each pair is computed once and
     mirrored. Blocks are runs of ids like the chunks, so a task touches few chunks and no cell is shuffled.
     """
-    prepared = tiles.prepare(vectors)
-    positions = number_rows(prepared.frame.select("book_id"), ["book_id"], "pos")
-    numbered = replace(prepared, frame=prepared.frame.join(positions.frame, "book_id"))
-    n_books = prepared.rows
-    tiling = tiles.all_with_all(numbered, lambda n_blocks: F.floor(F.col("pos") * n_blocks / max(n_books, 1)))
-    kernel = partial(_all_cells, starts=chunking.starts(n_books))
+    books = tiles.prepare(vectors)
+    positions = number_rows(books.frame.select("book_id"), ["book_id"], "pos")
+    tiling = tiles.all_with_all(
+        replace(books, frame=books.frame.join(positions.frame, "book_id")),
+        block=lambda n_blocks: F.floor(F.col("pos") * n_blocks / max(books.books, 1)),
+        most_books=tiles.WRITTEN_BLOCK_BOOKS,
+    )
+    kernel = partial(_all_cells, starts=chunking.starts(books.books))
     return tiling.compare(kernel, "book_a bigint, book_b bigint, sim double, chunk bigint")
 
 
@@ -100,6 +102,13 @@ def dense_rows(matrix: DataFrame, books: DataFrame) -> DataFrame:
     return rows.frame.drop("columns")
 
 
+def dense_cells(rows: DataFrame) -> DataFrame:
+    """``book_a, book_b, sim`` from the rows of ``dense_rows``."""
+    values = rows.select(F.col("book_id").alias("book_a"), F.posexplode("sims").alias("pos", "sim"))
+    named = lookup_join(values, rows.select("pos", F.col("book_id").alias("book_b")), "pos")
+    return named.select("book_a", "book_b", F.col("sim").cast("double"))
+
+
 def _halve(first: int, n_books: int, parts: int) -> list[int]:
     if parts == 1:
         return [first]
@@ -111,9 +120,10 @@ def _halve(first: int, n_books: int, parts: int) -> list[int]:
 def _all_cells(left: Block, right: Block, starts: tuple[list[int], list[int]]) -> Iterator[pa.RecordBatch]:
     row_starts, column_starts = starts
     dots = dot_products(left, right)
-    # Within one block, both orders of a pair were added up separately and may differ in the last bit.
-    views = [(left, left, np.maximum(dots, dots.T))] if left is right else [(left, right, dots), (right, left, dots.T)]
-    for rows, columns, products in views:
+    if left is right:
+        # Both orders of a pair were added up separately and may differ in the last bit.
+        dots = np.maximum(dots, dots.T)
+    for rows, columns, products in both_views(left, right, dots):
         row_chunks = (np.searchsorted(row_starts, rows.column("pos"), "right") - 1) * len(column_starts)
         column_chunks = np.searchsorted(column_starts, columns.column("pos"), "right") - 1
         for strip in strips(len(rows)):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tomekin.functions.ids import MIRROR_ENDINGS, id_from_mirror_path, mirror_attempt, mirror_directory, mirror_path
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import first_per_group
+from tomekin.sources.scratch import Measured
 
 
 def candidate_uris(books: DataFrame, root: str) -> DataFrame:
@@ -38,6 +39,6 @@ def preferred_files(mirror: DataFrame) -> DataFrame:
     return first_per_group(files.dropna(subset="book_id"), ["book_id"], [mirror_attempt(path)])
 
 
-def with_content(files: DataFrame, mirror: DataFrame) -> DataFrame:
+def with_content(files: Measured | DataFrame, mirror: DataFrame) -> DataFrame:
     """Add ``content`` to chosen files. Choosing by path first keeps the texts themselves out of that shuffle."""
     return lookup_join(mirror.select("file_path", "content"), files, "file_path")

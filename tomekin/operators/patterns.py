@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomekin.operators.joins import lookup_join
 from tomekin.sources.rdf import Namespaces
 
 Pattern = Sequence[str]
@@ -57,7 +58,7 @@ def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces = Names
         shared = _shared(rows, extra)
         if not shared or not required.issuperset(shared):
             raise ValueError(f"The optional group {group} must share variables with the required patterns only.")
-        rows = rows.join(extra, shared, "left")
+        rows = lookup_join(rows, extra, shared, "left", costly=True)
     names = [_variable(term) for term in query.select]
     if not names or not set(names) <= set(rows.columns):
         raise ValueError(f"Select one or more of the variables {['?' + name for name in rows.columns]}.")
@@ -73,14 +74,14 @@ def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Name
         if place is None:
             raise ValueError(f"The patterns {patterns} are not all connected by variables.")
         matches = waiting.pop(place)
-        rows = rows.join(matches, _shared(rows, matches))
+        rows = lookup_join(rows, matches, _shared(rows, matches), costly=True)
     return rows
 
 
 def _match(triples: DataFrame, pattern: Pattern, namespaces: Namespaces) -> DataFrame:
     node, path, target = pattern
     steps = [_step(triples, step, namespaces) for step in _STEP_SEPARATOR.split(path)]
-    ends = reduce(lambda so_far, step: so_far.toDF("start", "via").join(step.toDF("via", "end"), "via").drop("via"), steps)
+    ends = reduce(_then, steps)
     variables: dict[str, str] = {}
     for column, term in (("start", node), ("end", target)):
         name = _variable(term)
@@ -105,6 +106,11 @@ def _step(triples: DataFrame, step: str, namespaces: Namespaces) -> DataFrame:
     return reduce(DataFrame.union, map(follow, _ALTERNATIVE_SEPARATOR.split(step)))
 
 
+def _then(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One step after another. Most books may lead to one node, such as the author 'Various'."""
+    return lookup_join(first.toDF("start", "via"), second.toDF("via", "end"), "via", costly=True).drop("via")
+
+
 def _value(value: Column, is_literal: Column) -> Column:
     return F.struct(value.alias("value"), is_literal.alias("is_literal"))
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomekin.functions.literals import long_array
+from tomekin.functions.building import long_array
 from tomekin.sources.scratch import Measured, measure
 
 # Sums of doubles depend on the order of their terms, so scores that agree to this many decimals count as tied.
@@ -14,8 +14,9 @@ TIE_DECIMALS = 9
 
 
 def comparable(score: Column | str) -> Column:
-    """A score without the noise that must not decide a ranking."""
-    return F.round(score, TIE_DECIMALS)
+    """A score without the noise that must not decide a ranking. ``round`` is far slower, as it goes through text."""
+    scale = 10.0**TIE_DECIMALS
+    return F.rint((F.col(score) if isinstance(score, str) else score) * scale) / scale
 
 
 def ranked(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

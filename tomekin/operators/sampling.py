@@ -13,18 +13,18 @@ from tomekin.operators.joins import lookup_join
 def sample_about(books: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw each of the C distinct books independently with probability ``min(1, size / C)``."""
     _check_size(size)
-    return books.where(_lot(seed) * books.agg(F.count("*")).scalar() < size)
+    return books.where(lot(seed) * books.agg(F.count("*")).scalar() < size)
 
 
 def sample_exactly(books: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` of the distinct books, or all if there are fewer. Only their ids take part in the draw."""
     _check_size(size)
-    drawn = books.select("book_id").orderBy(_lot(seed), "book_id").limit(size)
+    drawn = books.select("book_id").orderBy(lot(seed), "book_id").limit(size)
     return lookup_join(books, drawn, "book_id", "left_semi")
 
 
-def _lot(seed: int) -> Column:
-    """Uniform in [0, 1)."""
+def lot(seed: int) -> Column:
+    """A book's random number, uniform in [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64("book_id", F.lit(seed)), 11) / float(2**53)
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekin.operators import tiles
-from tomekin.operators.blocks import Block, best_columns, dot_products, strips, to_cosines
+from tomekin.operators.blocks import Block, best_columns, both_views, dot_products, strips, to_cosines
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import TIE_DECIMALS, comparable, top_k
 from tomekin.operators.vectors import unpack
-from tomekin.sources.scratch import materialize
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
 NEIGHBORS = 10
+# Among up to this many books, finding out which pairs need no comparison takes longer than comparing them.
+PRUNE_ABOVE = 50_000
 
 _NEIGHBOR_SCHEMA = "book_id bigint, neighbor_id bigint, sim double, pool int"
 # Pairs this close below a threshold are kept until Spark has rounded them.
@@ -27,27 +28,34 @@ _SLACK = 10.0**-TIE_DECIMALS
 
 def overlapping_pairs(vectors: DataFrame) -> DataFrame:
     """``book_a, book_b, dot, sim`` with ``book_a < book_b`` for all count vectors that share a word."""
-    return tiles.all_with_all(tiles.prepare(vectors)).compare(
-        partial(_pairs_above, floor=0.0, with_dot=True), "book_a bigint, book_b bigint, dot bigint, sim double"
-    )
+    tiling = tiles.all_with_all(tiles.prepare(vectors), most_books=tiles.WRITTEN_BLOCK_BOOKS)
+    kernel = partial(_pairs_above, floor=0.0, with_dot=True)
+    return tiling.compare(kernel, "book_a bigint, book_b bigint, dot bigint, sim double")
 
 
 def pairs_at_least(vectors: DataFrame, threshold: float) -> DataFrame:
     """``book_a, book_b, sim`` with ``book_a < book_b`` for all pairs whose cosine reaches ``threshold``.
 
-    Only books that share a telling word are compared; the higher the threshold, the fewer those are.
+    In a large corpus only books that share a telling word are compared; the higher the threshold, the fewer.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    prepared = tiles.prepare(vectors)
-    return pairs_in(tiles.within_buckets(prepared, _telling_words(prepared.frame, threshold)), threshold)
+    books = tiles.prepare(vectors)
+    if books.books <= PRUNE_ABOVE:
+        return pairs_in(tiles.all_with_all(books), threshold)
+    return pairs_in(tiles.within_buckets(books, _telling_words(books.frame, threshold)), threshold)
 
 
 def pairs_in(tiling: tiles.Tiling, threshold: float) -> DataFrame:
     """``book_a, book_b, sim``, once each, for the pairs that meet in ``tiling`` and reach ``threshold``."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0), with_dot=False)
-    found = tiling.compare(kernel, "book_a bigint, book_b bigint, sim double")
-    return found.groupBy("book_a", "book_b").agg(F.max("sim").alias("sim")).where(comparable("sim") >= threshold)
+    found = tiling.compare(kernel, "book_a bigint, book_b bigint, sim double").where(comparable("sim") >= threshold)
+    return once_each(found) if tiling.repeats else found
+
+
+def once_each(pairs: DataFrame) -> DataFrame:
+    """Drop the repeats of pairs that met in several tiles, whose ``sim`` may differ in the last bit."""
+    return pairs.groupBy(*pairs.drop("sim").columns).agg(F.max("sim").alias("sim"))
 
 
 def nearest(vectors: DataFrame, k: int = NEIGHBORS, candidates: DataFrame | None = None) -> DataFrame:
@@ -55,13 +63,19 @@ def nearest(vectors: DataFrame, k: int = NEIGHBORS, candidates: DataFrame | None
 
     If the distinct ``book_id`` of ``candidates`` are given, only they can be neighbours. Ties go to the lower id.
     """
-    return _nearest_in_corpus(mark_candidates(vectors, candidates), k, within_corpus=True)
+    return nearest_within(tiles.prepare(mark_candidates(vectors, candidates)), k)
+
+
+def nearest_within(books: tiles.Prepared, k: int) -> DataFrame:
+    """Like ``nearest``, for vectors that are marked and prepared. Two books that are no candidates never meet."""
+    others = books.outsiders(F.col("pool") < 0, books.books - books.corpus_books)
+    return best_neighbors(neighbors_in(tiles.with_corpus(books.corpus(), others, within_corpus=True), k), k)
 
 
-def nearest_in(queries: DataFrame, corpus: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+def nearest_in(queries: tiles.Prepared, corpus: tiles.Prepared, k: int = NEIGHBORS) -> DataFrame:
     """Like ``nearest``, for the books of ``queries`` alone and with neighbours from ``corpus`` alone."""
-    both = corpus.withColumn("pool", F.lit(0)).unionByName(queries.withColumn("pool", F.lit(-1)))
-    return _nearest_in_corpus(both, k, within_corpus=False)
+    seekers = queries.outsiders(F.lit(True), queries.books)
+    return best_neighbors(neighbors_in(tiles.with_corpus(corpus, seekers, within_corpus=False), k), k)
 
 
 def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> DataFrame:
@@ -94,16 +108,9 @@ def neighbors_in(tiling: tiles.Tiling, k: int) -> DataFrame:
 
 
 def best_neighbors(found: DataFrame, k: int) -> DataFrame:
-    """Rank each book's distinct neighbours and keep ``k``. The result is written: it is small and was costly."""
+    """Rank each book's distinct neighbours and keep ``k``."""
     best = top_k(found, ["book_id"], [comparable("sim").desc(), "neighbor_id"], k)
-    return materialize(best.select("book_id", "rank", "neighbor_id", "sim"))
-
-
-def _nearest_in_corpus(vectors: DataFrame, k: int, within_corpus: bool) -> DataFrame:
-    in_corpus = F.col("pool") >= 0
-    prepared = tiles.prepare(vectors, corpus_books=F.count_if(in_corpus))
-    tiling = tiles.with_corpus(prepared, in_corpus, prepared.figures["corpus_books"], within_corpus)
-    return best_neighbors(neighbors_in(tiling, k), k)
+    return best.select("book_id", "rank", "neighbor_id", "sim")
 
 
 def _telling_words(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -136,20 +143,18 @@ def _pairs_above(left: Block, right: Block, floor: float, with_dot: bool) -> Ite
 def _nearest_per_pool(left: Block, right: Block, k: int, need_overlap: bool) -> Iterator[pa.RecordBatch]:
     """For the books of each block, the best ``k`` of every ``pool`` of the other. A negative pool offers none."""
     dots = dot_products(left, right)
-    for seekers, offered, products in [(left, right, dots)] + [(right, left, dots.T)] * (left is not right):
-        pools = offered.column("pool")
-        for pool in np.unique(pools[pools >= 0]):
-            members = np.flatnonzero(pools == pool)
-            member_ids = offered.ids[members]
+    for seekers, offered, products in both_views(left, right, dots):
+        for pool, members in offered.runs_of("pool"):
+            if pool < 0:
+                continue
+            found = []
             for strip in strips(len(seekers)):
-                sims = to_cosines(products[strip][:, members], seekers.norms[strip], offered.norms[members])
-                sims[(seekers.ids[strip, None] == member_ids) | (need_overlap & (sims <= 0))] = -1
+                sims = to_cosines(products[strip, members], seekers.norms[strip], offered.norms[members])
+                excluded = seekers.ids[strip, None] == offered.ids[members]
+                sims[excluded | (sims <= 0) if need_overlap else excluded] = -1
                 rows, columns = best_columns(sims, k, TIE_DECIMALS)
-                yield pa.record_batch(
-                    {
-                        "book_id": seekers.ids[strip][rows],
-                        "neighbor_id": member_ids[columns],
-                        "sim": sims[rows, columns],
-                        "pool": np.full(len(rows), pool, np.int32),
-                    }
-                )
+                found.append((seekers.ids[strip][rows], offered.ids[members][columns], sims[rows, columns]))
+            books, neighbors, best = map(np.concatenate, zip(*found))
+            yield pa.record_batch(
+                {"book_id": books, "neighbor_id": neighbors, "sim": best, "pool": np.full(len(books), pool, np.int32)}
+            )

@@ -22,8 +22,8 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def vocabulary_per_subject(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """``subject, n_books, unique_words``. Each text is sketched once, however many subjects it has."""
     subjects = labels.groupBy("book_id").agg(F.collect_set("subject").alias("subjects"))
-    occurrences = texts.select("book_id", F.explode_outer(boundary_words(F.col("text"))).alias("word"))
-    per_book = occurrences.groupBy("book_id").agg(F.hll_sketch_agg("word", HLL_LOG_REGISTERS).alias("sketch"))
+    words = texts.select("book_id", F.explode_outer(F.array_distinct(boundary_words(F.col("text")))).alias("word"))
+    per_book = words.groupBy("book_id").agg(F.hll_sketch_agg("word", HLL_LOG_REGISTERS).alias("sketch"))
     members = per_book.join(subjects, "book_id").select(F.explode("subjects").alias("subject"), "sketch")
     return members.groupBy("subject").agg(
         F.count("*").alias("n_books"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_words")
@@ -46,7 +46,8 @@ def frequent_words(occurrences: DataFrame, stop_words: DataFrame, share: float,
     partial = grouped.agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("total")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row if there are no words; sketches cannot be combined from nothing.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
     )
     top = merged.select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)))

@@ -1,13 +1,21 @@
 """Histograms, line fits and outlier bands."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.operators.ranking import comparable
 
 
+def every_combination(spark: SparkSession, **options: Sequence) -> DataFrame:
+    """One row for each combination of a report's options, so that it can list those for which nothing was counted."""
+    rows = spark.range(1, numPartitions=1)
+    for name, values in options.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+    return rows.drop("id")
+
+
 def histograms(frame: DataFrame, series: Mapping[str, Column], bins: int) -> DataFrame:
     """``series, bin, lo, hi, n``: equal-width bins for each named column, empty bins included.
 
@@ -24,7 +32,8 @@ def histograms(frame: DataFrame, series: Mapping[str, Column], bins: int) -> Dat
     low, span = F.col("low"), F.col("high") - F.col("low")
 
     place = F.least(F.floor(comparable(bins * (F.col("x") - low) / span)), F.lit(bins - 1)).cast("int")
-    binned = values.join(F.broadcast(spans), "series")  # one row per series
+    one_row_per_series = F.broadcast(spans)
+    binned = values.join(one_row_per_series, "series")
     counts = binned.groupBy("series", "low", "high", place.alias("bin")).count()
     by_series = counts.groupBy("series", "low", "high").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts")

@@ -1,14 +1,25 @@
-"""Similarity scores that earlier runs saved: ``book_a, book_b, sim, run_at`` in any orientation, with repeats."""
+"""Similarity scores that earlier runs saved: ``book_a, book_b, sim, run_at`` in any orientation, with repeats.
+
+Most scores of a book are too low to make a neighbour, and are dropped before any of them is shuffled. For that,
+a book's partners are dealt into a few *lots*, and the best score of each lot is kept: an aggregate of fixed size,
+however many partners the book has. The best ``k`` of these belong to ``k`` different partners, so the ``k``-th is
+a *floor* that all ``k`` nearest reach.
+"""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.operators.joins import lookup_join
+from tomekin.operators.joins import fits_broadcast, lookup_join
 from tomekin.operators.ranking import pack_ranked, top_k, unpack_ranked
 from tomekin.sources.scratch import Measured, materialize
 
+# More lots give a higher floor but a wider aggregate. If ``k`` exceeds their number, there is no floor.
+LOTS_PER_NEIGHBOR = 1.6
+MAX_LOTS = 80
+
 
 def unscored(stored: DataFrame) -> DataFrame:
     """The rows whose score is null, NaN or infinite."""
@@ -17,8 +28,8 @@ def unscored(stored: DataFrame) -> DataFrame:
 
 def oriented(stored: DataFrame) -> DataFrame:
     """The rows that score two different books, with ``book_a < book_b``."""
-    usable = stored.where(_has_score() & (F.col("book_a") != F.col("book_b")))
-    return usable.withColumns({"book_a": F.least("book_a", "book_b"), "book_b": F.greatest("book_a", "book_b")})
+    low, high = F.least("book_a", "book_b"), F.greatest("book_a", "book_b")
+    return _usable(stored).withColumns({"book_a": low, "book_b": high})
 
 
 def best_scores(stored: DataFrame) -> DataFrame:
@@ -38,32 +49,54 @@ def newest_scores(per_run: DataFrame) -> DataFrame:
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """``book_id, neighbor_id, sim``: each pair from the side of either book, in one scan."""
-    sides = [
-        F.struct(F.col(book).alias("book_id"), F.col(other).alias("neighbor_id"))
-        for book, other in (("book_a", "book_b"), ("book_b", "book_a"))
-    ]
-    return pairs.select(F.inline(F.array(*sides)), "sim")
+def both_ways(stored: DataFrame) -> DataFrame:
+    """``book_id, neighbor_id, sim``: each row that scores two different books, from the side of either."""
+    a, b, mirrored = F.col("book_a"), F.col("book_b"), F.col("mirrored")
+    twice = _usable(stored).withColumn("mirrored", F.explode(F.lit([False, True])))
+    return twice.select(
+        F.when(mirrored, b).otherwise(a).alias("book_id"), F.when(mirrored, a).otherwise(b).alias("neighbor_id"), "sim"
+    )
 
 
-def nearest(offers: DataFrame, k: int, candidates: Measured | None = None) -> DataFrame:
-    """``book_id, rank, neighbor_id, sim``: the best ``k`` of each book's ``both_ways`` rows; ties go to the lower id.
+def nearest(stored: DataFrame, k: int, candidates: Measured | None = None) -> DataFrame:
+    """``book_id, rank, neighbor_id, sim``: each book's ``k`` best partners; ties go to the lower id.
 
     If the distinct ``book_id`` of ``candidates`` are given, only they can be neighbours.
     """
-    if candidates is not None:
-        offers = lookup_join(offers, candidates.select(F.col("book_id").alias("neighbor_id")), "neighbor_id")
-    return top_k(offers, ["book_id"], [F.desc("sim"), "neighbor_id"], k).select("book_id", "rank", "neighbor_id", "sim")
+    offers = both_ways(stored) if candidates is None else _offers_of(stored, candidates)
+    n_lots = min(math.ceil(LOTS_PER_NEIGHBOR * k), MAX_LOTS)
+    floors = _floors(offers, _random_lot(n_lots), n_lots, k)
+    contenders = lookup_join(offers, floors, "book_id").where(F.col("sim") >= F.col("floor"))
+    return _best(contenders, ["book_id"], k).select("book_id", "rank", "neighbor_id", "sim")
+
+
+def nearest_by_fold(stored: DataFrame, books: Measured, n_folds: int, k: int, own_fold: bool) -> DataFrame:
+    """``book_id, neighbor_id, neighbor_fold, sim`` among ``books``, which have a ``fold``; at most ``k`` per fold.
+
+    Whichever fold is left out, a book's ``k`` best partners in the others are among its rows. With ``own_fold``,
+    so are the ``k`` best within its own.
+    """
+    offers = _offers_of(stored, books, F.col("fold").alias("neighbor_fold"))
+    # Each fold has lots of its own, so leaving it out takes no more than these from above the floor.
+    per_fold = math.ceil(LOTS_PER_NEIGHBOR * k / max(n_folds - 1, 1))
+    n_lots = min(n_folds * per_fold, MAX_LOTS)
+    lot = (F.col("neighbor_fold") * per_fold + _random_lot(per_fold)) % n_lots
+    floors = _floors(offers, lot, n_lots, k + per_fold).join(books.frame.select("book_id", "fold"), "book_id")
+
+    is_needed = F.col("sim") >= F.col("floor")
+    if own_fold:
+        is_needed |= F.col("neighbor_fold") == F.col("fold")
+    contenders = lookup_join(offers, floors, "book_id").where(is_needed)
+    return _best(contenders, ["book_id", "neighbor_fold"], k).drop("rank")
 
 
 def changed_neighbors(known: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """The ``book_id, neighbors`` records that new scores add to, or change in, the ``known`` ones."""
-    offered = materialize(nearest(both_ways(best_scores(stored)), k))
+    offered = materialize(nearest(stored, k))
     touched = known.join(offered.where(F.col("rank") == 1), "book_id", "left_semi")
-    both = offered.unionByName(unpack_ranked(touched, "neighbors"))
-    merged = nearest(both.repartition("book_id").groupBy("book_id", "neighbor_id").agg(F.max("sim").alias("sim")), k)
-    compared = pack_ranked(merged, "neighbors").join(touched.toDF("book_id", "before"), "book_id", "left")
+    both = offered.unionByName(unpack_ranked(touched, "neighbors")).repartition("book_id")
+    merged = pack_ranked(_best(both, ["book_id"], k), "neighbors")
+    compared = merged.join(touched.toDF("book_id", "before"), "book_id", "left")
     return compared.where(~F.col("neighbors").eqNullSafe(F.col("before"))).drop("before")
 
 
@@ -71,23 +104,39 @@ def with_folds(pairs: DataFrame, books: Measured) -> DataFrame:
     """The pairs between two of ``books``, with the ``fold`` of each as ``fold_a`` and ``fold_b``."""
     for side in "ab":
         folds = books.select(F.col("book_id").alias(f"book_{side}"), F.col("fold").alias(f"fold_{side}"))
-        pairs = lookup_join(pairs, folds, f"book_{side}")
+        pairs = lookup_join(pairs, folds, f"book_{side}", costly=True)
     return pairs
 
 
-def nearest_by_fold(pairs: DataFrame, books: Measured, k: int) -> DataFrame:
-    """``book_id, neighbor_id, neighbor_fold, sim``: for each of ``books``, its best ``k`` others in every fold."""
-    sides = [
-        F.struct(
-            F.col(f"book_{own}").alias("book_id"),
-            F.col(f"book_{other}").alias("neighbor_id"),
-            F.col(f"fold_{other}").alias("neighbor_fold"),
-        )
-        for own, other in ("ab", "ba")
-    ]
-    offers = with_folds(pairs, books).select(F.inline(F.array(*sides)), "sim")
-    return top_k(offers, ["book_id", "neighbor_fold"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
-
-
 def _has_score() -> Column:
     return F.isnotnull("sim") & (F.col("sim") > -math.inf) & (F.col("sim") < math.inf)
+
+
+def _usable(stored: DataFrame) -> DataFrame:
+    return stored.where(_has_score() & (F.col("book_a") != F.col("book_b")))
+
+
+def _offers_of(stored: DataFrame, candidates: Measured, *columns: Column) -> DataFrame:
+    """The ``both_ways`` rows whose neighbour is a candidate. They are read twice, so a shuffled join is written."""
+    neighbors = candidates.select(F.col("book_id").alias("neighbor_id"), *columns)
+    offers = lookup_join(both_ways(stored), neighbors, "neighbor_id")
+    return offers if fits_broadcast(neighbors) else materialize(offers)
+
+
+def _random_lot(n_lots: int) -> Column:
+    return F.pmod(F.hash("neighbor_id"), F.lit(n_lots))
+
+
+def _floors(offers: DataFrame, lot: Column, n_lots: int, place: int) -> DataFrame:
+    """``book_id, floor``: the best score of the book's ``place``-th best lot, or minus infinity."""
+    if place < 1:
+        raise ValueError("The number of neighbours must be at least 1.")
+    best_per_lot = F.array(*[F.expr(f"max(if(lot = {number}, sim, null))") for number in range(n_lots)])
+    floor = F.coalesce(F.get(F.sort_array(best_per_lot, asc=False), place - 1), F.lit(-math.inf))
+    return offers.withColumn("lot", lot).groupBy("book_id").agg(floor.alias("floor"))
+
+
+def _best(offers: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """A partner takes one place, with its largest score, however often it was scored."""
+    distinct = offers.groupBy(*group, "neighbor_id").agg(F.max("sim").alias("sim"))
+    return top_k(distinct, group, [F.desc("sim"), "neighbor_id"], k)

@@ -9,52 +9,100 @@ one tile larger than another.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.operators.blocks import Block
+from tomekin.operators.blocks import Block, cut
 from tomekin.operators.joins import lookup_join
-from tomekin.sources.scratch import Measured, materialize, measure
+from tomekin.sources.scratch import materialize, measure
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
-# A block has at most about this many books and entries. A task then needs some 700 MB outside the JVM's heap.
-BLOCK_BOOKS = 4096
+# A block has at most about this many books and entries, and is multiplied in parts of at most that many books.
+# A task then needs some 700 MB outside the JVM's heap.
+BLOCK_BOOKS = 32_768
 BLOCK_ENTRIES = 4_000_000
+PART_BOOKS = 4096
 # Blocks smaller than this cost more to start than to compute.
 SMALL_BLOCK_BOOKS = 256
+# The size of blocks whose pairs are all written, so that one task's output stays small.
+WRITTEN_BLOCK_BOOKS = 2048
+# Sending a vector to a task takes as long as comparing it with this many others.
+COPY_COST = 400
 
-# Gets the two blocks of a tile; for a block against itself, both are the same object.
+# Gets a part of each of a tile's blocks; for a part against itself, both are the same object.
 Kernel = Callable[[Block, Block], Iterator[pa.RecordBatch]]
 
+_TILES_PER_CORE = 4
 _MAX_TASKS = 200_000
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Packed vectors in a written table, with the figures that size their blocks.
+
+    Each has a ``pool``. The ``corpus_books`` whose pool is not negative are those that others may take as neighbours.
+    """
+
+    frame: DataFrame
+    books: int
+    corpus_books: int
+    mean_entries: float
+
+    def corpus(self) -> "Prepared":
+        """The books that may be neighbours."""
+        return replace(self, frame=self.frame.where(F.col("pool") >= 0), books=self.corpus_books)
+
+    def outsiders(self, condition: Column, books: int) -> "Prepared":
+        """The about ``books`` books that meet ``condition``, as ones that only seek neighbours."""
+        frame = self.frame.where(condition).withColumn("pool", F.lit(-1))
+        return replace(self, frame=frame, books=books, corpus_books=0)
+
+    @property
+    def cores(self) -> int:
+        """How many tasks can run at a time."""
+        return self.frame.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def largest_block(self) -> int:
+        """The most books of which a task can hold two blocks."""
+        return min(BLOCK_BOOKS, math.ceil(BLOCK_ENTRIES / max(self.mean_entries, 1)))
+
+    @property
+    def block_books(self) -> int:
+        """The size of a block: as large as it can be while the tiles still keep all cores busy."""
+        one_tile_each = max(SMALL_BLOCK_BOOKS, self.books / _blocks_making(self.cores))
+        several_tiles_each = max(PART_BOOKS, self.books / _blocks_making(_TILES_PER_CORE * self.cores))
+        return math.ceil(min(self.largest_block, one_tile_each, several_tiles_each))
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Packed vectors, each with the ``block`` it lies in and the array of ``partners`` that this block meets.
 
-    Blocks meet only within the same ``group``.
+    Blocks meet only within the same ``group``. Unless the tiling ``repeats`` books, no pair meets twice.
     """
 
     placed: DataFrame
     tasks: int
+    repeats: bool = False
 
     def compare(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every tile."""
 
         def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(list(batches))
-            sides = [rows.filter(pc.equal(rows["block"], block)) for block in dict.fromkeys(key[-2:])]
-            if all(side.num_rows for side in sides):
-                blocks = [Block(side) for side in sides]
-                yield from kernel(blocks[0], blocks[-1])
+            rows = pa.Table.from_batches(list(batches)).sort_by([("pool", "ascending"), ("book_id", "ascending")])
+            sides = [cut(rows.filter(pc.equal(rows["block"], block)), PART_BOOKS) for block in dict.fromkeys(key[-2:])]
+            for left, right in product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2):
+                yield from kernel(left, right)
 
+        # Tiles are dealt to tasks in turn; a hash would give some tasks several and others none.
         tasks = max(1, min(self.tasks, _MAX_TASKS))
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
         serial = F.pmod("group", F.lit(tasks)) + F.shiftright(high.cast("bigint") * (high + 1), 1) + low
@@ -65,85 +113,79 @@ class Tiling:
         return tiles.groupBy("task", "group", "low", "high").applyInArrow(on_tile, schema)
 
 
-def prepare(vectors: DataFrame, **figures: Column) -> Measured:
-    """Write packed vectors to a scratch table, and measure what is needed to size their blocks."""
-    return measure(vectors, entries=F.sum(F.array_size("vec_index")), **figures)
-
-
-def books_per_block(vectors: Measured) -> int:
-    """As many as a task can hold, or fewer if the cores would otherwise not get a tile each."""
-    cores = vectors.frame.sparkSession.sparkContext.defaultParallelism
-    keeps_cores_busy = max(SMALL_BLOCK_BOOKS, math.ceil(vectors.rows / ((math.isqrt(8 * cores + 1) - 1) // 2)))
-    fits_entries = math.ceil(BLOCK_ENTRIES * vectors.rows / (vectors.figures["entries"] or 1))
-    return max(1, min(BLOCK_BOOKS, fits_entries, keeps_cores_busy))
+def prepare(vectors: DataFrame) -> Prepared:
+    """Write packed vectors to a scratch table and measure them. Without a ``pool``, all are in the pool 0."""
+    saved = measure(
+        vectors if "pool" in vectors.columns else vectors.withColumn("pool", F.lit(0)),
+        corpus_books=F.count_if(F.col("pool") >= 0),
+        mean_entries=F.avg(F.array_size("vec_index")),
+    )
+    return Prepared(saved.frame, saved.rows, saved.figures["corpus_books"], saved.figures["mean_entries"] or 0.0)
 
 
-def all_with_all(vectors: Measured, block: Callable[[int], Column] | None = None) -> Tiling:
+def all_with_all(
+    vectors: Prepared, block: Callable[[int], Column] | None = None, most_books: int = BLOCK_BOOKS
+) -> Tiling:
     """Every two books meet in exactly one tile. ``block`` deals books into a number of blocks; by default at random."""
-    n_blocks = _blocks_for(vectors.rows, books_per_block(vectors))
-    placed = _place(vectors.frame, (block or _random_block)(n_blocks), 0, n_blocks)
-    return Tiling(placed, _triangle(n_blocks))
-
-
-def with_corpus(vectors: Measured, in_corpus: Column, corpus_books: int, within_corpus: bool) -> Tiling:
-    """Every other book meets every book of the corpus, but no other; the corpus is always a tile's first block."""
-    size = books_per_block(vectors)
-    corpus_blocks = _blocks_for(corpus_books, size)
-    other_blocks = math.ceil((vectors.rows - corpus_books) / size)
-    n_blocks = corpus_blocks + other_blocks
-    corpus = _place(
-        vectors.frame.where(in_corpus), _random_block(corpus_blocks), 0 if within_corpus else corpus_blocks, n_blocks
+    n_blocks = _blocks_for(vectors.books, min(vectors.block_books, most_books))
+    return Tiling(_place(vectors, (block or _random_block)(n_blocks), range(n_blocks)), _triangle(n_blocks))
+
+
+def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tiling:
+    """The ``others`` meet every book of the corpus but not each other; its own books meet if ``within_corpus``."""
+    size = max(corpus.block_books, others.block_books)
+    corpus_blocks = _blocks_for(corpus.books, min(size, corpus.largest_block))
+    other_blocks = math.ceil(others.books / min(size, others.largest_block))
+    corpus_partners = range(0 if within_corpus else corpus_blocks, corpus_blocks + other_blocks)
+    placed = _place(corpus, _random_block(corpus_blocks), corpus_partners).unionByName(
+        _place(others, corpus_blocks + _random_block(other_blocks or 1), range(corpus_blocks))
     )
-    others = _place(vectors.frame.where(~in_corpus), corpus_blocks + _random_block(other_blocks or 1), 0, corpus_blocks)
-    tasks = corpus_blocks * other_blocks + (_triangle(corpus_blocks) if within_corpus else 0)
-    return Tiling(corpus.unionByName(others), tasks)
+    return Tiling(placed, corpus_blocks * other_blocks + (_triangle(corpus_blocks) if within_corpus else 0))
 
 
-def within_buckets(vectors: Measured, members: DataFrame) -> Tiling:
+def within_buckets(vectors: Prepared, members: DataFrame) -> Tiling:
     """Books that share a non-negative ``bucket`` in ``members`` meet in at least one tile.
 
-    Small buckets are pooled into blocks, and a large one is cut into blocks that all meet. If the buckets hold
-    more pairs than there are pairs of books, it is cheaper to let all books meet once, and that is done instead.
+    Small buckets are put together into blocks, and a large one is cut into blocks that all meet. If the buckets
+    would cost more than letting all books meet once, that is done instead.
     """
     members = materialize(members)
-    size, n = books_per_block(vectors), F.col("count")
-    is_small, n_blocks = n <= min(size, SMALL_BLOCK_BOOKS), F.ceil(n / size)
+    size, n = min(vectors.block_books, PART_BOOKS), F.col("count")
+    small = min(size, SMALL_BLOCK_BOOKS)
+    n_blocks = F.ceil(n / size)
     buckets = measure(
         members.groupBy("bucket").count().where(n > 1),
-        pairs=F.sum(n * (n - 1.0)),
-        pooled=F.sum(F.when(is_small, n)),
+        pairs=F.sum(n * (n - 1.0) / 2),
+        in_small=F.sum(F.when(n <= small, n)),
         copies=F.sum(n * n_blocks),
     )
-    pairs, pooled, copies = (buckets.figures[name] or 0 for name in ("pairs", "pooled", "copies"))
-    if pairs >= vectors.rows * (vectors.rows - 1):
+    pairs, in_small, copies = (buckets.figures[name] or 0 for name in ("pairs", "in_small", "copies"))
+    if pairs + COPY_COST * copies >= _triangle(vectors.books):
         return all_with_all(vectors)
 
-    pool = F.pmod(F.xxhash64("bucket"), F.lit(_blocks_for(pooled, min(size, SMALL_BLOCK_BOOKS))))
-    group = F.when(is_small, -1 - pool).otherwise(F.col("bucket"))
+    shared_group = -1 - F.pmod(F.xxhash64("bucket"), F.lit(_blocks_for(in_small, small)))
+    group = F.when(n <= small, shared_group).otherwise(F.col("bucket"))
     seats = lookup_join(members, buckets, "bucket").select("book_id", group.alias("group"), n_blocks.alias("n_blocks"))
-    placed = seat_vectors(vectors, seats).withColumns(
-        {"block": _random_block(F.col("n_blocks")), "partners": F.sequence(F.lit(0), F.col("n_blocks") - 1)}
-    )
-    return Tiling(placed.drop("n_blocks"), tasks_for_copies(vectors, copies))
+    return within_groups(vectors, seats, copies)
 
 
-def seat_vectors(vectors: Measured, seats: DataFrame) -> DataFrame:
-    """One copy of a book's vector for each of its distinct rows in ``seats``, made only after the join."""
-    fields = [column for column in seats.columns if column != "book_id"]
-    per_book = seats.groupBy("book_id").agg(F.collect_set(F.struct(*fields)).alias("seats"))
-    return vectors.frame.join(materialize(per_book), "book_id").select(*vectors.frame.columns, F.inline("seats"))
+def within_groups(vectors: Prepared, seats: DataFrame, copies: int) -> Tiling:
+    """The books of each group in ``book_id, group, n_blocks`` rows meet, which takes about that many ``copies``.
 
-
-def tasks_for_copies(vectors: Measured, copies: int) -> int:
-    """Enough tasks for each to get about two blocks' worth of that many copies of vectors."""
-    fits = min(BLOCK_BOOKS, math.ceil(BLOCK_ENTRIES * vectors.rows / (vectors.figures["entries"] or 1)))
-    return max(vectors.frame.sparkSession.sparkContext.defaultParallelism, _blocks_for(copies, 2 * max(fits, 1)))
+    A vector is joined with all its seats at once, and copied only after that.
+    """
+    per_book = materialize(seats.groupBy("book_id").agg(F.collect_set(F.struct("group", "n_blocks")).alias("seats")))
+    seated = vectors.frame.join(per_book, "book_id").select(*vectors.frame.columns, F.inline("seats"))
+    n_blocks = F.col("n_blocks")
+    placed = seated.withColumns({"block": _random_block(n_blocks), "partners": F.sequence(F.lit(0), n_blocks - 1)})
+    tasks = max(_TILES_PER_CORE * vectors.cores, _blocks_for(copies, 2 * vectors.largest_block))
+    return Tiling(placed.drop("n_blocks"), tasks, repeats=True)
 
 
-def _place(vectors: DataFrame, block: Column, first_partner: int, end_partner: int) -> DataFrame:
-    partners = F.sequence(F.lit(first_partner), F.lit(end_partner - 1))
-    placed = vectors.withColumns({"group": F.lit(0), "block": block.cast("int"), "partners": partners})
-    return placed if first_partner < end_partner else placed.limit(0)
+def _place(vectors: Prepared, block: Column, partners: range) -> DataFrame:
+    each_partner = F.sequence(F.lit(partners.start), F.lit(partners.stop - 1))
+    placed = vectors.frame.withColumns({"group": F.lit(0), "block": block.cast("int"), "partners": each_partner})
+    return placed if vectors.books and partners else placed.limit(0)
 
 
 def _random_block(n_blocks: Column | int) -> Column:
@@ -156,3 +198,8 @@ def _blocks_for(books: int, size: int) -> int:
 
 def _triangle(n: int) -> int:
     return n * (n + 1) // 2
+
+
+def _blocks_making(n_tiles: int) -> int:
+    """The most blocks that give no more than ``n_tiles`` tiles if they all meet."""
+    return (math.isqrt(8 * n_tiles + 1) - 1) // 2

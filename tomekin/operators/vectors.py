@@ -5,13 +5,15 @@
 """
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
-from tomekin.sources.scratch import Measured, measure
+from tomekin.sources.scratch import Measured, materialize, measure
 
+PACKED = ("book_id", "vec_index", "vec_data")
 # Weights up to this size are rounding noise and are left out.
 NEGLIGIBLE_WEIGHT = 10 * sys.float_info.epsilon
 
@@ -24,29 +26,29 @@ def encode_words(counts: DataFrame, dictionary: Measured) -> DataFrame:
     return lookup_join(counts, dictionary.select("word", "word_id"), "word")
 
 
-def encode_stems(token_counts: DataFrame, stemmed: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Cells of stem counts. Each distinct token is looked up once; the counts of a stem's forms are added."""
+def encode_stems(token_counts: DataFrame, stemmed: DataFrame, dictionary: DataFrame, books: DataFrame) -> DataFrame:
+    """The packed vector of stem counts for each of ``books``; empty if it holds no stem of the dictionary.
+
+    Each distinct token is looked up once. One shuffle by book serves both to add up a stem's forms and to pack.
+    """
     ids = dictionary.select(F.col("word").alias("stem"), "word_id")
     token_ids = stemmed.join(ids, "stem").select("word", "word_id")
-    return lookup_join(token_counts, token_ids, "word").groupBy("book_id", "word_id").agg(F.sum("n").alias("n"))
+    forms = lookup_join(token_counts, token_ids, "word").drop("word")
+    by_book = forms.unionByName(books.select("book_id"), allowMissingColumns=True).repartition("book_id")
+    return pack(by_book.groupBy("book_id", "word_id").agg(F.sum("n").alias("n")))
 
 
-def pack(cells: DataFrame, value: str = "n") -> DataFrame:
+def pack(cells: DataFrame, value: str = "n", keys: Sequence[str] = ("book_id",)) -> DataFrame:
     """One packed vector per book that has cells. A cell whose ``value`` is null keeps its book but adds no entry."""
     entry = F.struct(F.col("word_id").cast("int").alias("word_id"), F.col(value).alias("value"))
-    entries = cells.groupBy("book_id").agg(F.sort_array(F.collect_list(F.when(F.isnotnull(value), entry))).alias("e"))
-    return entries.select("book_id", F.col("e.word_id").alias("vec_index"), F.col("e.value").alias("vec_data"))
+    books = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.isnotnull(value), entry))).alias("entries"))
+    return books.select(*keys, F.col("entries.word_id").alias("vec_index"), F.col("entries.value").alias("vec_data"))
 
 
 def unpack(vectors: DataFrame) -> DataFrame:
     """``book_id, word_id, n, pos`` for every entry, where ``pos`` is its place in the vector."""
-    entries = vectors.select("book_id", F.posexplode(F.arrays_zip("vec_index", "vec_data")).alias("pos", "entry"))
-    return entries.select("book_id", F.col("entry.vec_index").alias("word_id"), F.col("entry.vec_data").alias("n"), "pos")
-
-
-def pack_for(books: DataFrame, cells: DataFrame, value: str = "n") -> DataFrame:
-    """Like ``pack``, with an empty vector for each of ``books`` that has no cells."""
-    return pack(cells.unionByName(books.select("book_id"), allowMissingColumns=True), value)
+    cells = vectors.select("book_id", F.posexplode(_entries()).alias("pos", "entry"))
+    return cells.select("book_id", "entry.word_id", "entry.n", "pos")
 
 
 def as_stored(vectors: DataFrame, size: Column) -> DataFrame:
@@ -61,24 +63,27 @@ def as_stored(vectors: DataFrame, size: Column) -> DataFrame:
     )
 
 
-def document_frequencies(vectors: DataFrame) -> DataFrame:
+def document_frequencies(vectors: Measured) -> DataFrame:
     """``word_id, df, total_n, idf`` with ``idf = log10(N / df)``; empty vectors count in N."""
-    frequencies = unpack(vectors).groupBy("word_id").agg(F.count("*").alias("df"), F.sum("n").alias("total_n"))
-    return frequencies.withColumn("idf", F.log10(vectors.agg(F.count("*")).scalar() / F.col("df")))
+    words = unpack(vectors.frame).groupBy("word_id").agg(F.count("*").alias("df"), F.sum("n").alias("total_n"))
+    return words.withColumn("idf", F.log10(vectors.rows / F.col("df")))
 
 
 def tfidf_cells(vectors: DataFrame) -> DataFrame:
-    """``book_id, word_id, n, weight`` with ``weight = n * idf``. A word that all books hold vanishes."""
-    idf = document_frequencies(vectors).select("word_id", "idf")
-    weighted = lookup_join(unpack(vectors), idf, "word_id").select(
-        "book_id", "word_id", "n", (F.col("n") * F.col("idf")).alias("weight")
-    )
-    return weighted.where(F.abs("weight") > NEGLIGIBLE_WEIGHT)
+    """The vectors' other columns with ``word_id, n, weight``, where ``weight = n * idf``.
+
+    The weight is null for a word that all books hold, and an empty vector has one cell of nulls.
+    """
+    saved = measure(vectors)
+    cells = saved.frame.select(*_other_columns(vectors), F.inline_outer(_entries()))
+    weight = F.col("n") * F.col("idf")
+    with_idf = lookup_join(cells, document_frequencies(saved).select("word_id", "idf"), "word_id", "left")
+    return with_idf.withColumn("weight", F.when(F.abs(weight) > NEGLIGIBLE_WEIGHT, weight)).drop("idf")
 
 
 def tfidf(vectors: DataFrame) -> DataFrame:
-    """The packed TF-IDF vector of each packed count vector, empty if no weight remains."""
-    return pack_for(vectors, tfidf_cells(vectors), "weight")
+    """The packed TF-IDF vector of each packed count vector, empty if no weight remains. Other columns are kept."""
+    return pack(tfidf_cells(vectors), "weight", _other_columns(vectors))
 
 
 def merge_by_subject(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -129,20 +134,26 @@ def fit_to_subjects(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     )
     rest_squares = F.col("total_squares") - F.col("own_squares") - 2 * F.col("dot").cast(_EXACT)
     sim = F.try_divide("dot", F.sqrt("own_squares") * F.sqrt(rest_squares))
-    return lookup_join(sums, lengths, "subject", "left").select(
+    return lookup_join(sums, lengths, "subject", "left", costly=True).select(
         "book_id", "subject", "n_common", "dot", sim.alias("sim")
     )
 
 
+def _entries() -> Column:
+    return F.arrays_zip(F.col("vec_index").alias("word_id"), F.col("vec_data").alias("n"))
+
+
+def _other_columns(vectors: DataFrame) -> list[str]:
+    return [column for column in vectors.columns if column not in ("vec_index", "vec_data")]
+
+
 def _subject_members(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     subjects = labels.groupBy("book_id").agg(F.collect_set("subject").alias("subjects"))
-    return vectors.select("book_id", "vec_index", "vec_data").join(subjects, "book_id")
+    return materialize(vectors.select(*PACKED).join(subjects, "book_id"))
 
 
 def _subject_cells(members: DataFrame) -> DataFrame:
-    per_subject = members.withColumn("subject", F.explode("subjects"))
-    cells = per_subject.select("book_id", "subject", F.inline(F.arrays_zip("vec_index", "vec_data")))
-    return cells.toDF("book_id", "subject", "word_id", "n")
+    return members.withColumn("subject", F.explode("subjects")).select("book_id", "subject", F.inline(_entries()))
 
 
 def _sum_of_squares(column: str) -> Column:

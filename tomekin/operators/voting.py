@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tomekin.functions.votes import vote_line_book, vote_line_items
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import comparable, first_per_group, ranked
+from tomekin.operators.statistics import every_combination
 from tomekin.sources.scratch import Measured, measure
 
 
@@ -28,7 +29,8 @@ def subjects_with_repeats(ballot: Column) -> Column:
 
 def with_ballots(neighbors: DataFrame, all_ballots: Measured) -> DataFrame:
     """Add the ``ballot`` of each row's ``neighbor_id``."""
-    return lookup_join(neighbors, all_ballots.select(F.col("book_id").alias("neighbor_id"), "ballot"), "neighbor_id")
+    by_neighbor = all_ballots.select(F.col("book_id").alias("neighbor_id"), "ballot")
+    return lookup_join(neighbors, by_neighbor, "neighbor_id", costly=True)
 
 
 def vote(neighbors: DataFrame, all_ballots: Measured, k: int) -> DataFrame:
@@ -48,10 +50,10 @@ def top_subject_accuracy(neighbors: DataFrame, all_ballots: Measured, ks: Sequen
     each_k = F.explode(F.lit(sorted(set(ks)))).alias("k")
     voters = with_ballots(neighbors, all_ballots).select("*", each_k).where(F.col("rank") <= F.col("k"))
     winners = first_per_group(_tally(voters, ["book_id", "k"]), ["book_id", "k"], _by_score())
-    outcomes = lookup_join(winners, all_ballots, "book_id").select(
+    outcomes = winners.join(all_ballots.frame, "book_id").select(
         "k", F.array_contains("ballot.subject", F.col("subject")).alias("correct")
     )
-    every_k = neighbors.sparkSession.range(1).select(each_k)
+    every_k = every_combination(neighbors.sparkSession, k=ks)
     counts = outcomes.unionByName(every_k, allowMissingColumns=True).groupBy("k").agg(
         F.count("correct").alias("n_books"), F.count_if("correct").alias("n_correct")
     )
@@ -70,12 +72,8 @@ def score_votes(records: DataFrame, all_ballots: Measured) -> DataFrame:
 
     A vote is a hit if one of the book's labels contains its subject, so 'Tales' is right for 'Sea Tales'.
     """
-
-    def is_hit(item: Column) -> Column:
-        contained = F.exists("ballot.subject", lambda label: label.contains(item["subject"]))
-        return F.coalesce(contained, F.lit(False))
-
-    judged = lookup_join(records, all_ballots, "book_id", "left").withColumn("_hits", F.filter("votes", is_hit))
+    labelled = lookup_join(records, all_ballots, "book_id", "left", costly=True)
+    judged = labelled.withColumn("_hits", F.filter("votes", _is_hit))
     hits, total = F.array_size("_hits").cast("bigint"), F.array_size("votes").cast("bigint")
     figures = {
         "hits": hits,
@@ -83,11 +81,27 @@ def score_votes(records: DataFrame, all_ballots: Measured) -> DataFrame:
         "ratio": hits / total,
         "hit_score": F.aggregate("_hits", F.lit(0.0), lambda so_far, item: so_far + item["score"]),
         "top_subject": F.col("votes")[0]["subject"],
-        "top_hit": is_hit(F.col("votes")[0]),
+        "top_hit": _is_hit(F.col("votes")[0]),
     }
     return judged.withColumns(figures).drop("_hits", "ballot")
 
 
+def precision_by_position(records: DataFrame, all_ballots: Measured) -> DataFrame:
+    """``pos, n_votes, n_hits, precision_rate, mean_score`` for each place in the ``votes`` of labelled books."""
+    judged = F.transform("votes", lambda item: F.struct(_is_hit(item).alias("is_hit"), item["score"].alias("score")))
+    items = lookup_join(records, all_ballots, "book_id").select(F.posexplode(judged).alias("place", "vote"))
+    return items.groupBy((F.col("place") + 1).alias("pos")).agg(
+        F.count("*").alias("n_votes"),
+        F.count_if("vote.is_hit").alias("n_hits"),
+        F.avg(F.col("vote.is_hit").cast("int")).alias("precision_rate"),
+        F.avg("vote.score").alias("mean_score"),
+    )
+
+
+def _is_hit(item: Column) -> Column:
+    return F.coalesce(F.exists("ballot.subject", lambda label: label.contains(item["subject"])), F.lit(False))
+
+
 def _tally(voters: DataFrame, group: Sequence[str]) -> DataFrame:
     cast = voters.select(*group, "sim", F.inline("ballot"))
     return cast.groupBy(*group, "subject").agg(F.sum(F.col("sim") * F.col("times")).alias("score"))

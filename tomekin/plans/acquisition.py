@@ -11,7 +11,7 @@ from tomekin.plans.run import Data, Run
 from tomekin.plans.stages import run_stages
 from tomekin.sources import csv_files
 from tomekin.sources.keyed import KeyedTable
-from tomekin.sources.scratch import materialize
+from tomekin.sources.scratch import Measured, materialize, measure
 
 DEFAULT_MIRROR_ROOT = "http://mirror.example/books"
 
@@ -21,7 +21,7 @@ def text_store(run: Run) -> KeyedTable:
     return run.keyed_table("texts", "book_id bigint, file_path string, text string, saved_at timestamp", "book_id")
 
 
-def cleaned(files: DataFrame, all_files: DataFrame, markers: boilerplate.Markers) -> DataFrame:
+def cleaned(files: Measured | DataFrame, all_files: DataFrame, markers: boilerplate.Markers) -> DataFrame:
     """Rows for the text store from ``mirror.preferred_files`` rows. Only these files are stripped."""
     texts = boilerplate.strip(mirror.with_content(files, all_files), markers)
     return texts.select("book_id", "file_path", "text", F.col("modified_at").alias("saved_at"))
@@ -33,6 +33,14 @@ def strip_boilerplate(spark: SparkSession, data: Data) -> DataFrame:
     return boilerplate.strip(run.mirror().select("file_path", "content"), boilerplate.collect_markers(run.markers()))
 
 
+def marker_usage(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the files and lines that each marker matches, to find markers that are dead or match too much."""
+    run = Run(spark, data)
+    markers = run.markers().where(F.col("kind").isin(*boilerplate.MARKER_KINDS))
+    matches = boilerplate.marker_matches(run.mirror(), boilerplate.collect_markers(markers))
+    return markers.distinct().join(matches, "prefix", "left").fillna(0).select("kind", "prefix", "n_files", "n_lines")
+
+
 def mirror_candidate_uris(spark: SparkSession, data: Data, *, root: str = DEFAULT_MIRROR_ROOT) -> DataFrame:
     """List the mirror addresses at which each catalog book may lie, in the order for a downloader to try them."""
     return mirror.candidate_uris(catalog.identified_rows(Run(spark, data).catalog()), root)
@@ -101,16 +109,16 @@ def text_store_upsert(spark: SparkSession, data: Data, output: str | None = None
     stored = store.read().select("book_id", "saved_at", F.lit(True).alias("is_stored"))
     action = F.when(F.isnull("is_stored"), "inserted").when(F.col("modified_at") > F.col("saved_at"), "updated")
     offers = mirror.preferred_files(all_files).join(stored, "book_id", "left").withColumn("action", action)
-    changes = materialize(offers.select("book_id", "file_path", "modified_at", "action").dropna(subset="action"))
+    changes = measure(offers.select("book_id", "file_path", "modified_at", "action").dropna(subset="action"))
     store.upsert(cleaned(changes, all_files, boilerplate.collect_markers(run.markers())))
 
-    result = store.read().join(changes.select("book_id", "action"), "book_id", "left")
+    result = store.read().join(changes.frame.select("book_id", "action"), "book_id", "left")
     return result.select("book_id", "text", "saved_at", "action").fillna({"action": "kept"})
 
 
 def _fetch(run: Run, wanted: DataFrame) -> None:
     store, all_files = text_store(run), run.mirror()
-    found = materialize(mirror.preferred_files(all_files).join(wanted, "book_id", "left_semi"))
-    run.report("books_without_file", wanted.join(found, "book_id", "left_anti"))
-    pending = found.join(store.read(), ["book_id", "file_path"], "left_anti")
+    found = measure(mirror.preferred_files(all_files).join(wanted, "book_id", "left_semi"))
+    run.report("books_without_file", wanted.join(found.frame, "book_id", "left_anti"))
+    pending = found if store.is_new() else found.frame.join(store.read(), ["book_id", "file_path"], "left_anti")
     store.upsert(cleaned(pending, all_files, boilerplate.collect_markers(run.markers())))

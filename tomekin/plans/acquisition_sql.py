@@ -1,4 +1,4 @@
-"""The mirror addresses of the catalog's books, in DuckDB's SQL."""
+"""What the jobs on the mirror that strip no text return, in DuckDB's SQL."""
 
 from tomekin.plans.catalog_sql import TYPED_ROWS
 
@@ -7,3 +7,12 @@ books AS (SELECT DISTINCT book_id, string_split(book_id::VARCHAR, '') AS digits
 SELECT book_id, attempt, if(book_id < 10, '0', array_to_string(digits[:-2], '/')) || '/' || book_id AS directory,
     'http://mirror.example/books/' || directory || '/' || book_id || ending AS uri
 FROM (SELECT *, unnest([1, 2, 3]) AS attempt, unnest(['.txt', '-8.txt', '-0.txt']) AS ending FROM books)"""
+
+MARKER_USAGE = r"""
+WITH lines AS (
+    SELECT file_path, unnest(regexp_split_to_array(content, '[\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}]')) AS line
+    FROM mirror_files
+)
+SELECT kind, prefix, count(DISTINCT file_path) AS n_files, count(line) AS n_lines
+FROM (SELECT DISTINCT * FROM boilerplate_markers) LEFT JOIN lines ON starts_with(line, prefix)
+WHERE kind IN ('start', 'end', 'legal_start', 'legal_end') GROUP BY ALL"""

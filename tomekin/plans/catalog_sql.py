@@ -83,3 +83,14 @@ GROUP BY ALL"""
 PUBLICATION_YEAR_HISTOGRAM = f"""WITH {TYPED_ROWS},
 points AS (SELECT 'year' AS series, year(published) AS x FROM works WHERE published IS NOT NULL), {histogram(100)}
 SELECT bin, lo, hi, n AS n_works FROM histogram"""
+
+CATALOG_LANGUAGES = f"""WITH {TYPED_ROWS}
+SELECT language, count(DISTINCT book_id) AS n_books, count(DISTINCT book_id) FILTER (subject <> '') AS n_with_subject
+FROM identified GROUP BY language"""
+
+LABEL_CATALOG_AGREEMENT = f"""WITH {_ENTRIES},
+curated AS (SELECT DISTINCT book_id, subject FROM book_labels SEMI JOIN entries USING (book_id)),
+listed AS (SELECT DISTINCT book_id, subject FROM entries SEMI JOIN book_labels USING (book_id))
+SELECT subject, count(curated.book_id) AS n_curated, count(listed.book_id) AS n_catalog,
+    n_curated + n_catalog - count(*) AS n_both, n_both / count(*) AS overlap
+FROM curated FULL JOIN listed USING (book_id, subject) GROUP BY subject HAVING n_curated > 0"""

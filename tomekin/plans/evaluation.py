@@ -33,6 +33,12 @@ def vote_accuracy_fit(spark: SparkSession, data: Data) -> DataFrame:
     return statistics.linear_fit(_accuracy(Run(spark, data)), x="hit_score", y="ratio")
 
 
+def vote_precision_by_position(spark: SparkSession, data: Data) -> DataFrame:
+    """Show how often the saved subject in each place is right for a labelled book, to decide how many to use."""
+    run = Run(spark, data)
+    return voting.precision_by_position(_valid_lines(run), voting.ballots(run.labels()))
+
+
 def _valid_lines(run: Run) -> DataFrame:
     parsed = materialize(voting.parse_lines(run.vote_lines()))
     run.quarantine("vote_lines", parsed.where("not is_valid").select("line_id", "line"))

@@ -46,3 +46,8 @@ SELECT count(*) AS n,
     if(count(DISTINCT hit_score) > 1, regr_slope(ratio, hit_score), NULL) AS slope,
     if(count(DISTINCT hit_score) > 1, regr_intercept(ratio, hit_score), NULL) AS intercept
 FROM accuracy"""
+
+VOTE_PRECISION_BY_POSITION = f"""WITH {_ACCURACY}
+SELECT pos, count(*) AS n_votes, count(*) FILTER (hit) AS n_hits, n_hits / n_votes AS precision_rate,
+    avg(score) AS mean_score
+FROM judged SEMI JOIN book_labels USING (book_id) GROUP BY pos"""

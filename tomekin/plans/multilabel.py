@@ -12,7 +12,6 @@ from tomekin.operators.mlknn import SMOOTHING, Settings
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.operators.stratify import stratify
 from tomekin.plans.run import Data, Run, write_parquet
-from tomekin.plans.stored import stored_neighbors
 from tomekin.sources.scratch import materialize
 
 FOLDS = 10
@@ -51,6 +50,14 @@ def stratified_holdout_split(
     return books.select("book_id", F.lit(list(HOLDOUT_SUBSETS))[F.col("fold")].alias("subset"))
 
 
+def fold_balance(spark: SparkSession, data: Data, *, n_folds: int = FOLDS) -> DataFrame:
+    """Show how evenly each subject is spread over stratified folds, and over folds by book id."""
+    sets = labels.encode(Run(spark, data).labels())
+    stratified = folds.spread_over_folds(stratify(sets, [1] * n_folds), n_folds)
+    by_id = folds.spread_over_folds(sets.with_folds_by_id(n_folds), n_folds)
+    return stratified.select(F.lit("stratified").alias("method"), "*").union(by_id.select(F.lit("by_id"), "*"))
+
+
 def fold_subsets(
     spark: SparkSession,
     data: Data,
@@ -76,7 +83,7 @@ def neighbor_label_counts(spark: SparkSession, data: Data, *, k: int = NEIGHBORS
     """For every labelled book and every subject, count the ``k`` nearest labelled books that carry it."""
     run = Run(spark, data)
     sets = labels.encode(run.labels())
-    evidence = mlknn.gather_evidence(sets.books.frame, materialize(stored_neighbors(run, k, sets.books)), sets)
+    evidence = mlknn.gather_evidence(sets.books.frame, stored_pairs.nearest(run.similarities(), k, sets.books), sets)
     counts = lookup_join(mlknn.count_per_subject(evidence, sets), sets.subjects, "subject_id")
     return counts.select("book_id", "subject", "j", "has_subject")
 
@@ -85,7 +92,7 @@ def mlknn_train(spark: SparkSession, data: Data, *, k: int = NEIGHBORS, smoothin
     """Fit multi-label kNN: each subject's prior, and how likely each number of neighbours that carry it is."""
     run = Run(spark, data)
     sets = labels.encode(run.labels())
-    fitted = _fit_on_all(sets, materialize(stored_neighbors(run, k, sets.books)), Settings(k, smoothing))
+    fitted = _fit_on_all(sets, stored_pairs.nearest(run.similarities(), k, sets.books), Settings(k, smoothing))
     return fitted.select("subject", "j", "n_has", "n_not", "prior", "p_j_has", "p_j_not")
 
 
@@ -93,8 +100,8 @@ def mlknn_predict(spark: SparkSession, data: Data, *, k: int = NEIGHBORS, smooth
     """Predict and rank the subjects of the unlabelled books that have a saved score, by the model of all labelled."""
     run = Run(spark, data)
     sets = labels.encode(run.labels())
-    neighbors = materialize(stored_neighbors(run, k, sets.books))
-    scored = stored_pairs.both_ways(stored_pairs.oriented(run.similarities())).select("book_id").distinct()
+    neighbors = materialize(stored_pairs.nearest(run.similarities(), k, sets.books))
+    scored = stored_pairs.both_ways(run.similarities()).select("book_id").distinct()
     unlabelled = scored.join(sets.books.frame, "book_id", "left_anti")
     evidence = mlknn.gather_evidence(unlabelled.withColumn("labels", F.array().cast("array<int>")), neighbors, sets)
     predictions = mlknn.predict(evidence, _fit_on_all(sets, neighbors, Settings(k, smoothing)), sets)
@@ -115,14 +122,28 @@ def mlknn_subject_errors(
     return mlknn.subject_errors(_held_out_predictions(Run(spark, data), Settings(k, smoothing), n_folds))
 
 
-def cross_validate_stored(run: Run, sets: LabelSets, settings: Settings) -> DataFrame:
+def mlknn_calibration(
+    spark: SparkSession,
+    data: Data,
+    *,
+    bins: int = 10,
+    k: int = NEIGHBORS,
+    smoothing: float = SMOOTHING,
+    n_folds: int = FOLDS,
+) -> DataFrame:
+    """Compare the cross-validated probabilities with how often they come true, to choose a cut-off for suggestions."""
+    return mlknn.calibration(_held_out_predictions(Run(spark, data), Settings(k, smoothing), n_folds), bins)
+
+
+def cross_validate_stored(run: Run, sets: LabelSets, settings: Settings, n_folds: int) -> DataFrame:
     """The held-out predictions for books that have a ``fold``, with neighbours by the run's saved scores."""
-    by_fold = stored_pairs.nearest_by_fold(stored_pairs.best_scores(run.similarities()), sets.books, settings.k)
+    own_fold = settings.pool == "test"
+    by_fold = stored_pairs.nearest_by_fold(run.similarities(), sets.books, n_folds, settings.k, own_fold)
     return mlknn.cross_validate(by_fold, sets, settings)
 
 
 def _held_out_predictions(run: Run, settings: Settings, n_folds: int) -> DataFrame:
-    return cross_validate_stored(run, labels.encode(run.labels()).with_folds_by_id(n_folds), settings)
+    return cross_validate_stored(run, labels.encode(run.labels()).with_folds_by_id(n_folds), settings, n_folds)
 
 
 def _fit_on_all(sets: LabelSets, neighbors: DataFrame, settings: Settings) -> DataFrame:

@@ -100,7 +100,13 @@ SELECT fold, count(*) AS n_books, avg(wrong) AS hamming_loss, avg(top_wrong) AS
 FROM per_book GROUP BY fold"""
 
 MLKNN_SUBJECT_ERRORS = f"""WITH {_MODEL_PER_FOLD}
-SELECT subject, count(*) FILTER (predicted AND has_subject) AS tp, count(*) FILTER (predicted AND NOT has_subject) AS fp,
+SELECT subject,
+    count(*) FILTER (predicted AND has_subject) AS tp, count(*) FILTER (predicted AND NOT has_subject) AS fp,
     count(*) FILTER (NOT predicted AND has_subject) AS fn, count(*) FILTER (NOT predicted AND NOT has_subject) AS tn,
     tp / nullif(tp + fp, 0) AS precision_rate, tp / nullif(tp + fn, 0) AS recall_rate
 FROM held_out GROUP BY subject"""
+
+MLKNN_CALIBRATION = f"""WITH {_MODEL_PER_FOLD}
+SELECT least(floor(round(10 * probability, 9)), 9)::INT AS bin, count(*) AS n, avg(probability) AS mean_probability,
+    avg(has_subject::INT) AS share_true
+FROM held_out GROUP BY bin"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
+from tomekin.operators.matrix import dense_cells
 from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import number_rows
 from tomekin.sources import csv_files, json_files, scratch, storage, tables, text_files, versions
@@ -159,10 +160,14 @@ class Run:
         return vectors.where(F.isnull("problem")).drop("file_name", "problem")
 
     def similarities(self) -> DataFrame:
-        """``book_a, book_b, sim, run_at``; or JSON chunks, which have no ``run_at``."""
-        scores = self._read("similarities", json_files.read_similarity_chunks)
-        run_at = F.col("run_at") if "run_at" in scores.columns else F.timestamp_seconds(F.lit(0))
-        return scores.select("book_a", "book_b", "sim", run_at.alias("run_at"))
+        """``book_a, book_b, sim, run_at``; or JSON chunks or a dense matrix, which count as the oldest run."""
+        location, undated = self.locate("similarities"), F.timestamp_seconds(F.lit(0))
+        if not tables.holds_parquet(self.spark, location):
+            return json_files.read_similarity_chunks(self.spark, location).drop("chunk").withColumn("run_at", undated)
+        if self.inputs.similarities and "sims" in (rows := self.spark.read.parquet(location)).columns:
+            return dense_cells(rows).withColumn("run_at", undated)
+        scores = tables.read_table(self.spark, location, "stored_similarities")
+        return scores.withColumn("run_at", F.coalesce("run_at", undated))
 
     def vote_lines(self) -> DataFrame:
         """``line_id, line``; or text files, whose lines are numbered from 1 in the order of their paths."""

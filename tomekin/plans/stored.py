@@ -12,19 +12,13 @@ from tomekin.operators.ranking import pack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.prediction import save_results
 from tomekin.plans.run import Data, Run
-from tomekin.sources.scratch import Measured, materialize
 
 _PAIR = ["book_a", "book_b"]
 
 
-def stored_neighbors(run: Run, k: int, candidates: Measured | None = None) -> DataFrame:
-    """Every book's ``k`` nearest books, or nearest ``candidates``, by the run's saved scores."""
-    return stored_pairs.nearest(stored_pairs.both_ways(stored_pairs.best_scores(run.similarities())), k, candidates)
-
-
 def stored_nearest_books(spark: SparkSession, data: Data, *, k: int = NEIGHBORS) -> DataFrame:
     """Find every book's ``k`` nearest books among the pairs that were scored."""
-    return stored_neighbors(Run(spark, data), k)
+    return stored_pairs.nearest(Run(spark, data).similarities(), k)
 
 
 def stored_subject_vote(
@@ -33,7 +27,7 @@ def stored_subject_vote(
     """Redo the subject vote with the current labels, and write one record per book."""
     run = Run(spark, data, output).require("similarities", "labels")
     ballots = voting.ballots(run.labels())
-    votes = voting.vote(materialize(stored_neighbors(run, k, ballots)), ballots, k)
+    votes = voting.vote(stored_pairs.nearest(run.similarities(), k, ballots), ballots, k)
     return save_results(run, pack_ranked(votes, "votes"), as_text)
 
 
@@ -41,7 +35,7 @@ def vote_k_sweep(spark: SparkSession, data: Data, *, ks: Sequence[int] = (1, 3,
     """Help choose the number of neighbours: the leave-one-out accuracy of the top-voted subject for each of ``ks``."""
     run = Run(spark, data)
     ballots = voting.ballots(run.labels())
-    return voting.top_subject_accuracy(materialize(stored_neighbors(run, max(ks), ballots)), ballots, ks)
+    return voting.top_subject_accuracy(stored_pairs.nearest(run.similarities(), max(ks), ballots), ballots, ks)
 
 
 def similarity_store_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions.text import trim_white_space
+from tomekin.sources import storage
 from tomekin.sources.tables import SCHEMAS
 
 _DIALECT = {
@@ -15,17 +16,21 @@ _DIALECT = {
 }
 # An unquoted empty field is null and a quoted one is ''. The reader tells them apart only if its null token is
 # something other than '', so it gets one that no text holds (U+FFFF is not a character).
-_UNUSED_NULL_TOKEN = "￿null"
+_UNUSED_NULL_TOKEN = "\uffffnull"
 
 
 def write_csv(frame: DataFrame, location: str, header: bool = True) -> None:
     """Write a folder of UTF-8 CSV files."""
-    frame.write.options(**_DIALECT, header=header).csv(location)
+    frame.write.options(**_DIALECT, header=header, lineSep="\n").csv(location)
 
 
 def read_csv(spark: SparkSession, location: str, schema: str, header: bool = True) -> DataFrame:
     """Read CSV files whose quoted fields may span lines. A field that does not fit its type is null."""
     options = {**_DIALECT, "header": header, "multiLine": True, "nullValue": _UNUSED_NULL_TOKEN}
+    # Left to itself the reader takes the first line break for the end of a record, even one inside quotes.
+    # Where Spark wrote the files there is no need to guess.
+    if not header and (storage.first_data_file(spark, location) or "").startswith("part-"):
+        options["lineSep"] = "\n"
     return spark.read.schema(schema).options(**options).csv(location)
 
 

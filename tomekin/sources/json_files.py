@@ -56,27 +56,30 @@ def read_vectors_json(spark: SparkSession, location: str, element: str = "bigint
         F.coalesce("book_id", id_from_file_name(file_name)).alias("book_id"),
         *[vectors[name].alias(column) for name, column in VECTOR_FIELDS.items()],
         file_name.alias("file_name"),
-    ).withColumn("problem", _vector_problem())
+    ).withColumns({"problem": _vector_problem(), "vec_default": F.col("vec_default").try_cast("int")})
 
 
 def write_similarity_chunks(cells: DataFrame, location: str) -> None:
     """Write ``[book_a, book_b, sim]`` entries into one ``chunk=<n>`` folder per value of ``chunk``."""
     fields = F.concat_ws(",", "book_a", "book_b", F.coalesce(F.col("sim").cast("string"), F.lit("null")))
-    lines = cells.select("chunk", F.concat(F.lit("["), fields, F.lit("]")).alias("value"))
-    lines.write.partitionBy("chunk").text(location)
+    entry = F.concat(F.lit("["), fields, F.lit("]"))
+    cells.sortWithinPartitions("chunk").select("chunk", entry).write.partitionBy("chunk").text(location)
 
 
 def read_similarity_chunks(spark: SparkSession, location: str) -> DataFrame:
-    """``book_a, book_b, sim, chunk`` from ``chunk=<n>`` folders or from ``chunk-<n>.txt`` files."""
-    lines = spark.read.schema("value string").option("recursiveFileLookup", True).text(location)
-    chunk = F.regexp_extract(F.substring_index("_metadata.file_path", "/chunk", -1), r"\A[=-]([0-9]+)", 1)
-    entry = F.explode(F.regexp_extract_all("value", F.lit(r"\[([^\[\]]++)\]"), 1))
-    fields = F.split("entry", ",")
-    return lines.select(chunk.try_cast("bigint").alias("chunk"), entry.alias("entry")).select(
-        fields[0].cast("bigint").alias("book_a"),
-        fields[1].cast("bigint").alias("book_b"),
-        F.nullif(F.trim(fields[2]), F.lit("null")).cast("double").alias("sim"),
-        "chunk",
+    """``book_a, book_b, sim, chunk`` from ``chunk=<n>`` folders or from ``chunk-<n>.txt`` files.
+
+    A record ends at each closing bracket, so that even a file of one long line is split among tasks.
+    """
+    records = spark.read.schema("value string").options(recursiveFileLookup=True, lineSep="]").text(location)
+    from_chunk_on = F.substring(F.substring_index("_metadata.file_path", "/chunk", -1), 2, 20)
+    chunk = F.substring_index(F.substring_index(from_chunk_on, "/", 1), ".", 1)
+    entry = F.substring_index("value", "[", -1)
+    return records.where(F.col("value").contains(",")).select(
+        F.substring_index(entry, ",", 1).cast("bigint").alias("book_a"),
+        F.substring_index(F.substring_index(entry, ",", 2), ",", -1).cast("bigint").alias("book_b"),
+        F.when(~entry.contains("null"), F.substring_index(entry, ",", -1).cast("double")).alias("sim"),
+        chunk.try_cast("bigint").alias("chunk"),
     )
 
 
@@ -86,6 +89,7 @@ def _vector_problem() -> Column:
     return (
         F.when(missing | F.exists(index, F.isnull) | F.exists(data, F.isnull), "not a sparse vector")
         .when(F.isnull("book_id"), "no book id")
+        .when(F.col("vec_default") != 0, "absent entries are not 0")
         .when((F.size(index) != F.col("nnz")) | (F.size(data) != F.col("nnz")), "lengths disagree")
         .when(index != F.sort_array(F.array_distinct(index)), "indices do not ascend")
         .when((F.array_min(index) < 0) | (F.array_max(index) >= F.col("vec_size")), "index out of range")

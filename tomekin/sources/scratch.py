@@ -6,7 +6,9 @@ outlives any executor, and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from tomekin.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,18 @@ class Measured:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location that all executors can reach and that lasts as long as the application."""
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = storage.make_temporary_folder(spark, shared, "tomekin")
-    return storage.join(_application_folders[key], f"{purpose}-{uuid.uuid4().hex[:16]}")
+    return storage.join(_block_folder.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
+
+
+@contextmanager
+def discarded_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that a block writes last only to its end, so an endless job does not pile them up."""
+    with storage.temporary_folder(spark, _application_folder(spark), "block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -69,6 +79,14 @@ def _write_and_scan(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = storage.make_temporary_folder(spark, shared, "tomekin")
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like ``make_temporary_folder``, but the new folder is removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, path = _open(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def create_empty_file(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if there is one already."""
     file_system, path = _open(spark, location)

@@ -58,7 +58,7 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     Spark's own writers cannot name their files. A task that runs twice writes the same files again.
     """
     storage.make_folder(files.sparkSession, folder)
-    uri = storage.qualify(files.sparkSession, folder)
+    uri = storage.qualify(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_local = uri.startswith("file:")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.plans.run import INPUT_TABLES, Run
-from tomekin.sources import storage, tables, text_files
+from tomekin.sources import scratch, storage, tables, text_files
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,15 @@ def consume(
     run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], pace: Pace, mode: str = "append"
 ) -> None:
     """Hand every batch to ``handle``, keeping the stream's progress under ``checkpoints/<name>``."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        with scratch.discarded_afterwards(run.spark):
+            handle(batch)
+
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", storage.join(run.output, "checkpoints", name))
         .trigger(**trigger)
         .start()

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions.ids import mirror_attempt
-from tomekin.functions.text import boundary_words
-from tomekin.operators import boilerplate, dictionary, mirror, similarity, stored_pairs, vectors, voting
+from tomekin.functions.text import boundary_words, tally
+from tomekin.operators import boilerplate, dictionary, mirror, similarity, stored_pairs, tiles, vectors, voting
 from tomekin.operators.graph import CatalogGraph
-from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import first_per_group, pack_ranked, unpack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.acquisition import cleaned, text_store
@@ -81,17 +80,9 @@ def stream_word_counts(
     table = run.keyed_table("word_counts", "word string, n bigint, n_books bigint, first_seen timestamp", "word")
     stop_words = dictionary.stop_lines(run.stop_words())
 
-    # A text's words are listed twice, with and without repeats, as a stream cannot count distinct texts.
-    both_lists = F.transform(F.array(boundary_words(F.col("text"))), lambda all_: F.array(all_, F.array_distinct(all_)))
-    lists = arriving(run, "texts", pace).select("saved_at", F.posexplode(both_lists[0]).alias("once_each", "words"))
-    counts = (
-        lists.select("saved_at", "once_each", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(
-            F.count_if(F.col("once_each") == 0).alias("n"),
-            F.count_if(F.col("once_each") == 1).alias("n_books"),
-            F.min("saved_at").alias("first_seen"),
-        )
+    per_text = arriving(run, "texts", pace).select("saved_at", F.inline(tally(boundary_words(F.col("text")))))
+    counts = per_text.groupBy("word").agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_books"), F.min("saved_at").alias("first_seen")
     )
 
     def take(changed: DataFrame) -> None:
@@ -116,13 +107,14 @@ def stream_predict_subjects(
     saved at the first start, so a text gets the same suggestions whenever it arrives.
     """
     run = Run(spark, data, output)
-    words, corpus, ballots = _labelled_corpus(run)
+    words, corpus_vectors, ballots = _labelled_corpus(run)
+    corpus = tiles.prepare(corpus_vectors.frame)
     results = run.keyed_table("results", "book_id bigint, votes array<struct<subject:string,score:double>>", "book_id")
 
     def take(texts: DataFrame) -> None:
-        unlabelled = lookup_join(texts, ballots.select("book_id"), "book_id", "left_anti")
+        unlabelled = texts.join(ballots.frame, "book_id", "left_anti")
         queries = vectors.pack(vectors.encode_words(Prediction(run, unlabelled).counts, words))
-        votes = voting.vote(similarity.nearest_in(queries, corpus.frame, k), ballots, k)
+        votes = voting.vote(similarity.nearest_in(tiles.prepare(queries), corpus, k), ballots, k)
         results.upsert(pack_ranked(votes, "votes"))
 
     consume(run, "results", arriving(run, "texts", pace, arrivals), take, pace)
@@ -158,7 +150,7 @@ def _labelled_corpus(run: Run) -> list[Measured]:
 
     def write(location: str) -> None:
         ballots = voting.ballots(run.require("texts", "stop_words", "labels").labels())
-        job = Prediction(run, lookup_join(run.texts(), ballots.select("book_id"), "book_id", "left_semi"))
+        job = Prediction(run, run.texts().join(ballots.frame, "book_id", "left_semi"))
         for part, frame in zip(parts, (job.words.frame, job.count_vectors, ballots.frame)):
             frame.write.parquet(storage.join(location, part))
 
