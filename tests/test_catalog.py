@@ -87,8 +87,13 @@ def test_an_optional_group_matches_as_a_whole(spark, make_tables):
     shelf = valued("lib:bookshelf", "Top")
     books = ebook(1, agent("lib:editor", 1, "Ann"), shelf), ebook(2, agent("lib:editor", 2, "Bo"))
     tables = make_tables(rdf_files=[("a.rdf", rdf_document(*books), day(0)), ("b.rdf", rdf_document(born), day(0))])
-    expected = [(f"{BOOK}1", "A title", "Ann", "1791", "Top"), (f"{BOOK}2", "A title", None, None, None)]
-    assert_rows(graph.rdf_custom_query(spark, tables), expected)
+    by_default = [(f"{BOOK}1", "A title", "Ann", "Top"), (f"{BOOK}2", "A title", "Bo", None)]
+    assert_rows(graph.rdf_custom_query(spark, tables), by_default)
+
+    group = [("?book", "lib:editor", "?agent"), ("?agent", "lib:name", "?name"), ("?agent", "lib:birthdate", "?born")]
+    query = GraphQuery(["?book", "?name", "?born"], [("?book", "rdf:type", "lib:ebook")], [group])
+    expected = [(f"{BOOK}1", "Ann", "1791"), (f"{BOOK}2", None, None)]
+    assert_rows(graph.rdf_custom_query(spark, tables, query=query), expected)
 
 
 @pytest.mark.parametrize(

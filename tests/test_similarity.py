@@ -111,6 +111,7 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, monkeypatch, capl
 
 
 def test_approximate_neighbors_are_true_and_nearly_the_best(spark, monkeypatch, caplog):
+    monkeypatch.setattr(tiles, "COPY_COST", 0)
     monkeypatch.delattr(similarity, "nearest_within")
     caplog.set_level(logging.INFO, "tomekin")
     counts = library(900, copies=300)
@@ -128,7 +129,8 @@ def test_approximate_neighbors_are_true_and_nearly_the_best(spark, monkeypatch,
     assert len(caplog.records) > 1, "one ordering should have failed the first audit"
 
 
-def test_a_search_that_cannot_pass_its_audit_becomes_exact(spark):
+def test_a_search_that_cannot_pass_its_audit_becomes_exact(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "COPY_COST", 0)
     counts = library(150, copies=5)
     search = Search(quality=1.1, exact_up_to=0, orderings=1, run_books=20, doublings=0)
     found = approximate.nearest(spark.createDataFrame(packed(counts)), 3, search=search)

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterator
+from copy import copy
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +19,9 @@ _DENSE_ADVANTAGE = 200
 # These bound the temporary arrays: words per dense product, scattered products at a time, and rows per strip.
 _DENSE_WORDS = 1024
 _SCATTERED_PRODUCTS = 1 << 17
-_STRIP_ROWS = 64
+_STRIP_ROWS = 256
+# The best columns of a row are narrowed down by the maxima of this many groups of columns for each one wanted.
+_GROUPS_PER_PLACE = 8
 
 
 class Block:
@@ -34,6 +38,13 @@ class Block:
     def __len__(self) -> int:
         return self.table.num_rows
 
+    @cached_property
+    def normalized(self) -> "Block":
+        """The same vectors with a length of 1."""
+        scaled = copy(self)
+        scaled.values = self.values / self.norms[self.rows]
+        return scaled
+
     def column(self, name: str) -> np.ndarray:
         """A column with one value per book."""
         return self.table[name].to_numpy()
@@ -83,9 +94,9 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     return dots
 
 
-def to_cosines(dots: np.ndarray, left_norms: np.ndarray, right_norms: np.ndarray) -> np.ndarray:
-    """Dot products divided by the lengths of their vectors; 0 where a vector is empty."""
-    return dots / np.outer(np.where(left_norms > 0, left_norms, 1), np.where(right_norms > 0, right_norms, 1))
+def cosines(left: Block, right: Block) -> np.ndarray:
+    """The matrix of cosines; 0 where a vector is empty."""
+    return dot_products(left.normalized, right.normalized)
 
 
 def strips(n_rows: int) -> Iterator[slice]:
@@ -93,14 +104,24 @@ def strips(n_rows: int) -> Iterator[slice]:
     return (slice(first, first + _STRIP_ROWS) for first in range(0, n_rows, _STRIP_ROWS))
 
 
-def best_columns(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``k`` highest rounded scores; ties go to the left, negatives never count."""
+def best_columns(scores: np.ndarray, k: int, decimals: int, above: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` highest rounded scores of those ``above`` a bound; ties go to the left.
+
+    Only scores that reach the ``k``-th best of a few groups' maxima can be among them, and only those are sorted.
+    """
     n_rows, n_columns = scores.shape
-    k = min(k, n_columns)
-    keys = np.rint(scores * 10.0**decimals) * n_columns - np.arange(n_columns)
-    rows, columns = np.repeat(np.arange(n_rows), k), np.argpartition(keys, -k, axis=1)[:, -k:].ravel()
-    counts = scores[rows, columns] >= 0
-    return rows[counts], columns[counts]
+    floors, groups = np.full(n_rows, above), k * _GROUPS_PER_PLACE
+    if n_columns >= groups:
+        maxima = scores[:, : n_columns - n_columns % groups].reshape(n_rows, -1, groups).max(axis=1)
+        floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, -k] - 2 * 10.0**-decimals)
+
+    def best_cells(strip: slice) -> np.ndarray:
+        cells = np.flatnonzero(scores[strip] > floors[strip, None]) + strip.start * n_columns
+        rows, columns = np.divmod(cells, n_columns)
+        order = np.lexsort((-np.rint(scores[rows, columns] * 10.0**decimals), rows))
+        return cells[order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]]
+
+    return np.divmod(np.concatenate([best_cells(strip) for strip in strips(n_rows)]), n_columns)
 
 
 def draw_words(block: Block, draws: int, seed: int) -> np.ndarray:
@@ -142,7 +163,7 @@ def _add_scattered(
     """Multiply each left entry with the ``postings[word]`` right entries of its word."""
     indexed = np.flatnonzero(postings[right_words])
     indexed = indexed[np.argsort(right_words[indexed])]
-    right_rows, right_values = right.rows[indexed], right.values[indexed].astype(dots.dtype)
+    right_rows, right_values = right.rows[indexed].astype(np.int32), right.values[indexed].astype(dots.dtype)
     posting_starts = np.cumsum(postings) - postings
 
     probing = np.flatnonzero(postings[left_words])
@@ -151,6 +172,6 @@ def _add_scattered(
         words = left_words[entries]
         fan = postings[words]
         partners = np.arange(fan.sum()) + np.repeat(posting_starts[words] - (np.cumsum(fan) - fan), fan)
-        cells = np.repeat(left.rows[entries] * len(right), fan) + right_rows[partners]
-        products = np.repeat(left.values[entries].astype(dots.dtype), fan) * right_values[partners]
+        cells = np.repeat(left.rows[entries] * len(right), fan) + right_rows.take(partners)
+        products = np.repeat(left.values[entries].astype(dots.dtype), fan) * right_values.take(partners)
         np.add.at(dots.reshape(-1), cells, products)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators import tiles
-from tomekin.operators.blocks import Block, both_views, dot_products, strips, to_cosines
+from tomekin.operators.blocks import Block, both_views, cosines, strips
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import number_rows
 from tomekin.sources.scratch import measure
@@ -119,16 +119,16 @@ def _halve(first: int, n_books: int, parts: int) -> list[int]:
 
 def _all_cells(left: Block, right: Block, starts: tuple[list[int], list[int]]) -> Iterator[pa.RecordBatch]:
     row_starts, column_starts = starts
-    dots = dot_products(left, right)
+    tile = cosines(left, right)
     if left is right:
         # Both orders of a pair were added up separately and may differ in the last bit.
-        dots = np.maximum(dots, dots.T)
-    for rows, columns, products in both_views(left, right, dots):
+        tile = np.maximum(tile, tile.T)
+    for rows, columns, view in both_views(left, right, tile):
         row_chunks = (np.searchsorted(row_starts, rows.column("pos"), "right") - 1) * len(column_starts)
         column_chunks = np.searchsorted(column_starts, columns.column("pos"), "right") - 1
         for strip in strips(len(rows)):
             diagonal = rows.ids[strip, None] == columns.ids
-            sims = np.where(diagonal, 1.0, to_cosines(products[strip], rows.norms[strip], columns.norms))
+            sims = np.where(diagonal, 1.0, view[strip])
             undefined = ~diagonal & (np.outer(rows.norms[strip], columns.norms) == 0)
             yield pa.record_batch(
                 {

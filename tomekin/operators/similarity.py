@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomekin.functions import sparse
 from tomekin.operators import tiles
-from tomekin.operators.blocks import Block, best_columns, both_views, dot_products, strips, to_cosines
+from tomekin.operators.blocks import Block, best_columns, both_views, cosines, dot_products, strips
 from tomekin.operators.joins import lookup_join
+from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import TIE_DECIMALS, comparable, top_k
 from tomekin.operators.vectors import unpack
 from tomekin.workers import send_with_tasks
@@ -29,8 +31,7 @@ _SLACK = 10.0**-TIE_DECIMALS
 def overlapping_pairs(vectors: DataFrame) -> DataFrame:
     """``book_a, book_b, dot, sim`` with ``book_a < book_b`` for all count vectors that share a word."""
     tiling = tiles.all_with_all(tiles.prepare(vectors), most_books=tiles.WRITTEN_BLOCK_BOOKS)
-    kernel = partial(_pairs_above, floor=0.0, with_dot=True)
-    return tiling.compare(kernel, "book_a bigint, book_b bigint, dot bigint, sim double")
+    return tiling.compare(_overlaps, "book_a bigint, book_b bigint, dot bigint, sim double")
 
 
 def pairs_at_least(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -48,7 +49,7 @@ def pairs_in(tiling: tiles.Tiling, threshold: float) -> DataFrame:
     """``book_a, book_b, sim``, once each, for the pairs that meet in ``tiling`` and reach ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0), with_dot=False)
+    kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0))
     found = tiling.compare(kernel, "book_a bigint, book_b bigint, sim double").where(comparable("sim") >= threshold)
     return once_each(found) if tiling.repeats else found
 
@@ -89,12 +90,27 @@ def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> Dat
         return F.floor((F.col("fold") * n_blocks + within_fold) / n_folds)
 
     tiling = tiles.all_with_all(tiles.prepare(vectors.withColumn("pool", F.col("fold"))), block_of_few_folds)
-    found = tiling.compare(partial(_nearest_per_pool, k=k, need_overlap=False), _NEIGHBOR_SCHEMA).select(
+    found = tiling.compare(partial(_nearest_per_pool, k=k, above=-1.0), _NEIGHBOR_SCHEMA).select(
         "book_id", "neighbor_id", F.col("pool").alias("neighbor_fold"), comparable("sim").alias("sim")
     )
     return top_k(found, ["book_id", "neighbor_fold"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
 
 
+def explain_nearest(vectors: DataFrame, k: int) -> DataFrame:
+    """``book_id, neighbor_id, sim, place, word_id, contribution``: the ``k`` largest terms of each best cosine."""
+    books = tiles.prepare(vectors)
+    pairs = make_room(nearest_within(books, 1).drop("rank"), "book_id", int(books.books * books.mean_entries))
+    own, other = sparse.vector(), F.col("other")
+    others = books.frame.select(F.col("book_id").alias("neighbor_id"), own.alias("other"))
+    both = lookup_join(pairs, others, "neighbor_id", costly=True).join(books.frame, "book_id")
+    shared = both.withColumn("lengths", sparse.norm(own) * sparse.norm(other)).select(
+        "book_id", "neighbor_id", "sim", "lengths", F.inline(sparse.common_entries(own, other))
+    )
+    terms = shared.withColumn("contribution", F.col("left") * F.col("right") / F.col("lengths"))
+    best = top_k(terms, ["book_id"], [comparable("contribution").desc(), "word_id"], k)
+    return best.select("book_id", "neighbor_id", "sim", F.col("rank").alias("place"), "word_id", "contribution")
+
+
 def mark_candidates(vectors: DataFrame, candidates: DataFrame | None) -> DataFrame:
     """Add ``pool``: 0 for the books that may be neighbours, by default all, and -1 for the others."""
     if candidates is None:
@@ -104,7 +120,7 @@ def mark_candidates(vectors: DataFrame, candidates: DataFrame | None) -> DataFra
 
 def neighbors_in(tiling: tiles.Tiling, k: int) -> DataFrame:
     """``book_id, neighbor_id, sim``: each marked book's ``k`` best neighbours within each of its tiles."""
-    return tiling.compare(partial(_nearest_per_pool, k=k, need_overlap=True), _NEIGHBOR_SCHEMA).drop("pool")
+    return tiling.compare(partial(_nearest_per_pool, k=k, above=0.0), _NEIGHBOR_SCHEMA).drop("pool")
 
 
 def best_neighbors(found: DataFrame, k: int) -> DataFrame:
@@ -128,33 +144,47 @@ def _telling_words(vectors: DataFrame, threshold: float) -> DataFrame:
     return telling.select("book_id", F.col("word_id").cast("bigint").alias("bucket"))
 
 
-def _pairs_above(left: Block, right: Block, floor: float, with_dot: bool) -> Iterator[pa.RecordBatch]:
-    dots = dot_products(left, right)
+def _cells_above(left: Block, right: Block, values: np.ndarray, floor: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip, the rows and columns of the pairs above ``floor``, each pair once."""
     for strip in strips(len(left)):
-        sims = to_cosines(dots[strip], left.norms[strip], right.norms)
-        rows, columns = np.nonzero(np.triu(sims > floor, strip.start + 1) if left is right else sims > floor)
-        one, other = left.ids[strip][rows], right.ids[columns]
-        dot = {"dot": dots[strip][rows, columns].astype(np.int64)} if with_dot else {}
-        yield pa.record_batch(
-            {"book_a": np.minimum(one, other), "book_b": np.maximum(one, other), **dot, "sim": sims[rows, columns]}
-        )
+        is_above = values[strip] > floor
+        found = np.flatnonzero(np.triu(is_above, strip.start + 1) if left is right else is_above)
+        yield np.divmod(found + strip.start * len(right), len(right))
 
 
-def _nearest_per_pool(left: Block, right: Block, k: int, need_overlap: bool) -> Iterator[pa.RecordBatch]:
-    """For the books of each block, the best ``k`` of every ``pool`` of the other. A negative pool offers none."""
+def _pair_batch(one: np.ndarray, other: np.ndarray, **figures: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"book_a": np.minimum(one, other), "book_b": np.maximum(one, other), **figures})
+
+
+def _overlaps(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
     dots = dot_products(left, right)
-    for seekers, offered, products in both_views(left, right, dots):
+    for rows, columns in _cells_above(left, right, dots, 0):
+        dot = dots[rows, columns].astype(np.int64)
+        sim = dot / (left.norms[rows] * right.norms[columns])
+        yield _pair_batch(left.ids[rows], right.ids[columns], dot=dot, sim=sim)
+
+
+def _pairs_above(left: Block, right: Block, floor: float) -> Iterator[pa.RecordBatch]:
+    sims = cosines(left, right)
+    for rows, columns in _cells_above(left, right, sims, floor):
+        yield _pair_batch(left.ids[rows], right.ids[columns], sim=sims[rows, columns])
+
+
+def _nearest_per_pool(left: Block, right: Block, k: int, above: float) -> Iterator[pa.RecordBatch]:
+    """For the books of each block, the best ``k`` of every ``pool`` of the other. A negative pool offers none."""
+    all_sims = cosines(left, right)
+    _, *same_book = np.intersect1d(left.ids, right.ids, assume_unique=True, return_indices=True)
+    all_sims[*same_book] = -np.inf
+    for seekers, offered, sims in both_views(left, right, all_sims):
         for pool, members in offered.runs_of("pool"):
-            if pool < 0:
-                continue
-            found = []
-            for strip in strips(len(seekers)):
-                sims = to_cosines(products[strip, members], seekers.norms[strip], offered.norms[members])
-                excluded = seekers.ids[strip, None] == offered.ids[members]
-                sims[excluded | (sims <= 0) if need_overlap else excluded] = -1
-                rows, columns = best_columns(sims, k, TIE_DECIMALS)
-                found.append((seekers.ids[strip][rows], offered.ids[members][columns], sims[rows, columns]))
-            books, neighbors, best = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {"book_id": books, "neighbor_id": neighbors, "sim": best, "pool": np.full(len(books), pool, np.int32)}
-            )
+            if pool >= 0:
+                rows, columns = best_columns(sims[:, members], k, TIE_DECIMALS, above)
+                columns += members.start
+                yield pa.record_batch(
+                    {
+                        "book_id": seekers.ids[rows],
+                        "neighbor_id": offered.ids[columns],
+                        "sim": sims[rows, columns],
+                        "pool": np.full(len(rows), pool, np.int32),
+                    }
+                )

@@ -10,14 +10,10 @@ from tomekin.sources.scratch import materialize
 
 # Who worked on each book, in either role, and on which shelves it stands.
 CONTRIBUTORS_AND_SHELVES = GraphQuery(
-    select=["?book", "?title", "?contributor", "?born", "?shelf"],
+    select=["?book", "?title", "?contributor", "?shelf"],
     where=[("?book", "rdf:type", "lib:ebook"), ("?book", "dcterms:title", "?title")],
     optional=[
-        [
-            ("?book", "dcterms:creator|lib:editor", "?agent"),
-            ("?agent", "lib:name", "?contributor"),
-            ("?agent", "lib:birthdate", "?born"),
-        ],
+        [("?book", "dcterms:creator|lib:editor/lib:name", "?contributor")],
         [("?book", "lib:bookshelf/rdf:value", "?shelf")],
     ],
 )

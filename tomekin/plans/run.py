@@ -171,7 +171,7 @@ class Run:
 
     def vote_lines(self) -> DataFrame:
         """``line_id, line``; or text files, whose lines are numbered from 1 in the order of their paths."""
-        return self._read("votes", _read_numbered_lines)
+        return spread(self._read("votes", _read_numbered_lines), "line_id")
 
     def documents(self) -> DataFrame:
         """``doc_id, text, lang``; or CSV files with a header."""

@@ -67,19 +67,17 @@ def write_similarity_chunks(cells: DataFrame, location: str) -> None:
 
 
 def read_similarity_chunks(spark: SparkSession, location: str) -> DataFrame:
-    """``book_a, book_b, sim, chunk`` from ``chunk=<n>`` folders or from ``chunk-<n>.txt`` files.
+    """``book_a, book_b, sim, chunk`` from chunk files; ``chunk`` is null unless they lie in ``chunk=<n>`` folders.
 
     A record ends at each closing bracket, so that even a file of one long line is split among tasks.
     """
-    records = spark.read.schema("value string").options(recursiveFileLookup=True, lineSep="]").text(location)
-    from_chunk_on = F.substring(F.substring_index("_metadata.file_path", "/chunk", -1), 2, 20)
-    chunk = F.substring_index(F.substring_index(from_chunk_on, "/", 1), ".", 1)
-    entry = F.substring_index("value", "[", -1)
+    records = spark.read.option("lineSep", "]").text(location)
+    book_a, book_b, sim = (F.split(F.substring_index("value", "[", -1), ",")[place] for place in range(3))
     return records.where(F.col("value").contains(",")).select(
-        F.substring_index(entry, ",", 1).cast("bigint").alias("book_a"),
-        F.substring_index(F.substring_index(entry, ",", 2), ",", -1).cast("bigint").alias("book_b"),
-        F.when(~entry.contains("null"), F.substring_index(entry, ",", -1).cast("double")).alias("sim"),
-        chunk.try_cast("bigint").alias("chunk"),
+        book_a.cast("bigint").alias("book_a"),
+        book_b.cast("bigint").alias("book_b"),
+        F.when(~sim.contains("null"), sim.cast("double")).alias("sim"),
+        (F.col("chunk") if "chunk" in records.columns else F.lit(None)).cast("bigint").alias("chunk"),
     )
 
 

@@ -12,6 +12,8 @@ from tomekin.functions.votes import format_vote_line
 from tomekin.sources import storage
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
+SPLITS_PER_TASK = 16
 
 
 def read_lines(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
@@ -22,7 +24,8 @@ def read_lines(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """``file_path, content, modified_at`` for every non-empty file below ``root``, at any depth."""
-    return decode_file_tree(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return _in_fewer_tasks(decode_file_tree(files, root))
 
 
 def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
@@ -38,7 +41,7 @@ def read_text_files(spark: SparkSession, locations: str | Sequence[str]) -> Data
 
     ``book_id`` is null where the file's name gives none.
     """
-    return decode_text_files(spark.read.format("binaryFile").load(_as_list(locations)))
+    return _in_fewer_tasks(decode_text_files(spark.read.format("binaryFile").load(_as_list(locations))))
 
 
 def decode_text_files(files: DataFrame) -> DataFrame:
@@ -106,6 +109,11 @@ def write_vote_lines(results: DataFrame, location: str) -> None:
     results.select(format_vote_line(F.col("book_id"), F.col("votes"))).write.text(location)
 
 
+def _in_fewer_tasks(files: DataFrame) -> DataFrame:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, files.rdd.getNumPartitions() // SPLITS_PER_TASK))
+
+
 def _decoded(files: DataFrame) -> DataFrame:
     """Files are UTF-8, or else Latin-1, as the ``-8.txt`` editions on mirrors are."""
     as_utf8 = F.col("content").cast("string")

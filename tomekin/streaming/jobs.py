@@ -7,6 +7,7 @@ from tomekin.functions.ids import mirror_attempt
 from tomekin.functions.text import boundary_words, tally
 from tomekin.operators import boilerplate, dictionary, mirror, similarity, stored_pairs, tiles, vectors, voting
 from tomekin.operators.graph import CatalogGraph
+from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import first_per_group, pack_ranked, unpack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.acquisition import cleaned, text_store
@@ -52,7 +53,7 @@ def stream_catalog_upsert(
     freshness = F.struct("fetched_at", "file_path")
 
     def take(files: DataFrame) -> None:
-        graph = CatalogGraph.from_files(files, run.inputs.namespaces)
+        graph = CatalogGraph.from_files(spread(files, "file_path"), run.inputs.namespaces)
         unreadable.upsert(graph.unreadable_files())
         records = graph.file_records().join(files.select("file_path", "fetched_at"), "file_path")
         newest = first_per_group(records, ["book"], [F.desc("fetched_at"), F.desc("file_path")])
@@ -112,7 +113,7 @@ def stream_predict_subjects(
     results = run.keyed_table("results", "book_id bigint, votes array<struct<subject:string,score:double>>", "book_id")
 
     def take(texts: DataFrame) -> None:
-        unlabelled = texts.join(ballots.frame, "book_id", "left_anti")
+        unlabelled = spread(texts, "book_id").join(ballots.frame, "book_id", "left_anti")
         queries = vectors.pack(vectors.encode_words(Prediction(run, unlabelled).counts, words))
         votes = voting.vote(similarity.nearest_in(tiles.prepare(queries), corpus, k), ballots, k)
         results.upsert(pack_ranked(votes, "votes"))
