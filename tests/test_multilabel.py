@@ -33,9 +33,11 @@ def test_stratification_places_every_book_as_the_sequential_rule_does(spark, n_b
 
 
 @pytest.mark.parametrize("weights", [[1] * 4, [70, 15, 15]])
-def test_stratification_within_tight_bounds_on_what_is_collected(spark, monkeypatch, weights):
-    monkeypatch.setattr(stratify, "MAX_COLLECTED_COUNTS", 60)
-    monkeypatch.setattr(stratify, "SINGLE_SEATS", 9)
+@pytest.mark.parametrize(
+    ("name", "value"), [("MAX_COLLECTED_COUNTS", 60), ("MAX_COLLECTED_COUNTS", 500), ("MARGIN_FACTOR", 0.3)]
+)
+def test_stratification_with_little_collected_and_wrong_guesses(spark, monkeypatch, weights, name, value):
+    monkeypatch.setattr(stratify, name, value)
     assert_stratified(spark, random_labels(700), weights)
 
 

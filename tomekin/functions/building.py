@@ -1,5 +1,6 @@
 """Building blocks of larger expressions."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def constant(value: list, kind: str) -> Column:
+    """A constant array of the SQL type ``kind``, built with one call to the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def long_array(values: Iterable[int]) -> Column:
-    """A constant ``array<bigint>``, built with one call to the JVM instead of one per element."""
-    return F.from_json(F.lit(str([int(value) for value in values])), "array<bigint>")
+    """A constant ``array<bigint>``."""
+    return constant(list(values), "array<bigint>")

@@ -72,9 +72,8 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     The few words that many books on both sides hold cause nearly all products; they go through a dense matrix
     product. For the long tail only the entries that meet are multiplied.
     """
-    encoded = pa.array(np.concatenate([left.words, right.words])).dictionary_encode()
-    left_words, right_words = np.split(encoded.indices.to_numpy(), [len(left.words)])
-    left_df, right_df = (np.bincount(words, minlength=len(encoded.dictionary)) for words in (left_words, right_words))
+    left_words, right_words, n_words = _small_word_ids(left.words, right.words)
+    left_df, right_df = (np.bincount(words, minlength=n_words) for words in (left_words, right_words))
     is_common = left_df * right_df * _DENSE_ADVANTAGE > len(left) * len(right)
 
     beyond_doubles = left.values.dtype.kind == "i" and 2**53 <= left.norms.max() * right.norms.max() < 2**63
@@ -85,7 +84,8 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     def dense_product(first: int) -> np.ndarray:
         width = min(_DENSE_WORDS, n_common - first)
         left_part = _densify(left, columns[left_words] - first, width, dtype)
-        return left_part @ _densify(right, columns[right_words] - first, width, dtype).T
+        right_part = left_part if left is right else _densify(right, columns[right_words] - first, width, dtype)
+        return left_part @ right_part.T
 
     dots = dense_product(0)
     for first in range(_DENSE_WORDS, n_common, _DENSE_WORDS):
@@ -150,6 +150,14 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((keys >> 12) + 0.5) / 2**52
 
 
+def _small_word_ids(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both sides' words, renumbered if the dictionary is much larger than they are, and a bound on the numbers."""
+    both = np.concatenate([left, right])
+    if both.max(initial=0) > len(both):
+        both = pa.array(both).dictionary_encode().indices.to_numpy()
+    return *np.split(both.astype(np.intp), [len(left)]), int(both.max(initial=0)) + 1
+
+
 def _densify(block: Block, columns: np.ndarray, width: int, dtype: np.dtype) -> np.ndarray:
     inside = (columns >= 0) & (columns < width)
     dense = np.zeros((len(block), width), dtype)
@@ -162,7 +170,7 @@ def _add_scattered(
 ) -> None:
     """Multiply each left entry with the ``postings[word]`` right entries of its word."""
     indexed = np.flatnonzero(postings[right_words])
-    indexed = indexed[np.argsort(right_words[indexed])]
+    indexed = np.sort(right_words[indexed] << 32 | indexed) & 0xFFFFFFFF
     right_rows, right_values = right.rows[indexed].astype(np.int32), right.values[indexed].astype(dots.dtype)
     posting_starts = np.cumsum(postings) - postings
 

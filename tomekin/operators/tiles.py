@@ -33,8 +33,8 @@ PART_BOOKS = 4096
 SMALL_BLOCK_BOOKS = 256
 # The size of blocks whose pairs are all written, so that one task's output stays small.
 WRITTEN_BLOCK_BOOKS = 2048
-# Sending a vector to a task takes as long as comparing it with this many others.
-COPY_COST = 400
+# Sending a vector to a task and indexing it there takes as long as comparing it with this many others.
+COPY_COST = 800
 
 # Gets a part of each of a tile's blocks; for a part against itself, both are the same object.
 Kernel = Callable[[Block, Block], Iterator[pa.RecordBatch]]
