@@ -60,6 +60,20 @@ def stemmed_similarity_run(folder):
     return [(a, b, sim) for a, row in _tfidf_cosines(counts, listed(folder, counts)).items() for b, sim in row.items()]
 
 
+def stemmed_subject_vote(folder):
+    counts, labels = _stem_counts(folder), defaultdict(list)
+    for book, subject in read_rows(folder, "book_labels"):
+        labels[book].append(subject)
+    for book, sims in _tfidf_cosines(counts, listed(folder, counts)).items():
+        others = [other for other, sim in sims.items() if sim and other != book and other in labels]
+        scores = Counter()
+        for other in sorted(others, key=lambda other: -round(sims[other], 9))[:10]:
+            for subject in labels[other]:
+                scores[subject] += sims[other] / 10
+        ranking = sorted(scores, key=lambda subject: (-round(scores[subject], 9), subject))
+        yield from ((book, subject, scores[subject], rank) for rank, subject in enumerate(ranking, start=1))
+
+
 def label_sets(labels: list[tuple[int, str]]) -> dict[int, set[str]]:
     """Each book's subjects."""
     sets = defaultdict(set)
@@ -97,9 +111,9 @@ def stratified_holdout_split(folder):
     return [(book, ("train", "validation", "test")[fold]) for book, (fold, _) in placed.items()]
 
 
-def cross_validate(sets, subjects, sims, pool: str, k: int = 10, smoothing: float = 1, n_folds: int = 10):
-    """``fold, n_books, hamming_loss, one_error, coverage`` of multi-label kNN on stratified folds."""
-    folds = {book: fold for book, (fold, _) in stratify(sets, [1] * n_folds).items()}
+def cross_validate(sets, subjects, sims, pool: str, k=10, smoothing=1, n_folds=10, by_id=False):
+    """``fold, n_books, hamming_loss, one_error, coverage`` of multi-label kNN, by default on stratified folds."""
+    folds = {book: book % n_folds if by_id else fold for book, (fold, _) in stratify(sets, [1] * n_folds).items()}
     closest = {book: sorted(sims[book], key=lambda other: (-sims[book][other], other)) for book in sets}
 
     def seen(book: int, among: set[int]) -> Counter:
@@ -146,12 +160,22 @@ def _comparable(cosines: dict[int, dict]) -> dict[int, dict]:
     return {a: {b: round(sim or 0.0, 9) for b, sim in row.items()} for a, row in cosines.items()}
 
 
-def mlknn_experiment(folder, pool: str = "test", **settings):
-    labels, sims = read_rows(folder, "book_labels"), defaultdict(dict)
+def _stored_sims(folder) -> dict[int, dict]:
+    sims = defaultdict(dict)
     for a, b, sim, _ in read_rows(folder, "stored_similarities"):
         if sim is not None and math.isfinite(sim):
             sims[a][b] = sims[b][a] = max(sim, sims[a].get(b, sim))
-    per_fold = _validate(labels, listed(folder, label_sets(labels)), sims, pool, **settings)
+    return sims
+
+
+def mlknn_k_sweep(folder):
+    labels, sims = read_rows(folder, "book_labels"), _stored_sims(folder)
+    return [(k, *_means(_validate(labels, label_sets(labels), sims, "training", k=k, by_id=True))) for k in (3, 10, 20)]
+
+
+def mlknn_experiment(folder, pool: str = "test", **settings):
+    labels = read_rows(folder, "book_labels")
+    per_fold = _validate(labels, listed(folder, label_sets(labels)), _stored_sims(folder), pool, **settings)
     return per_fold and [*per_fold, (-1, *_means(per_fold))]
 
 

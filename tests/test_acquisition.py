@@ -67,7 +67,8 @@ def test_wanted_ids_may_come_from_a_csv_file(spark, awkward_tables, output, tmp_
 
 def test_fetching_again_only_completes_the_store(spark, awkward_tables, output, tmp_path):
     first = Inputs(awkward_tables, listing=write_files(tmp_path / "listing", {"some.txt": "1.txt\n2.txt\n"}))
-    acquisition.fetch_clean_texts(spark, first, output)
+    acquisition.fetch_clean_texts(spark, first, output, as_files=True)
+    assert sorted(file.name for file in finished_versions(output, "text_files")[0].iterdir()) == ["1.txt", "2.txt"]
     expected = plain_catalog.fetch_clean_texts(awkward_tables)
     assert_rows(acquisition.fetch_clean_texts(spark, awkward_tables, output), expected)
     assert len(saved_rows(output, "texts")) == len(expected) - 2

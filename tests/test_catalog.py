@@ -1,5 +1,7 @@
 """The catalog's files and merges, and graph queries of one's own."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import plain_catalog
@@ -68,15 +70,7 @@ def test_a_catalog_may_use_other_namespaces(spark, make_tables):
 
 
 def test_a_graph_query_can_state_the_flat_catalog(spark, sample_tables, output):
-    query = GraphQuery(
-        select=[f"?{field}" for field in FIELDS],
-        where=[("?book", "dcterms:title", "?title"), ("?book", "dcterms:issued", "?published")],
-        optional=[
-            [("?book", "dcterms:language/rdf:value", "?language")],
-            [("?book", "dcterms:creator/lib:name", "?author")],
-            [("?book", "dcterms:subject/rdf:value", "?subject")],
-        ],
-    )
+    query = GraphQuery.from_json((Path(__file__).parents[1] / "examples" / "flat_catalog.json").read_text())
     expected = plain_catalog.catalog_collate(sample_tables)
     assert_rows(graph.rdf_custom_query(spark, sample_tables, output, query=query), expected)
     assert len(saved_csv(output, "answer", FIELDS)) == len(expected)

@@ -44,6 +44,13 @@ def test_a_sample_is_even_and_does_not_depend_on_partitioning(spark):
         assert all(400 < tenths[tenth] < 600 for tenth in range(10))
 
 
+def test_a_sample_too_large_for_a_filter_is_joined(spark, monkeypatch):
+    books = spark.range(-500, 500).toDF("book_id")
+    filtered = rows_of(sampling.sample_exactly(books, 50, seed=3))
+    monkeypatch.setattr(sampling, "MAX_FILTER_IDS", 10)
+    assert rows_of(sampling.sample_exactly(books, 50, seed=3)) == filtered
+
+
 def test_vocabulary_estimates_are_within_five_percent(spark, tables):
     exact = f"""WITH {shared_sql.WORDS}
         SELECT subject, count(DISTINCT book_id), count(DISTINCT word)

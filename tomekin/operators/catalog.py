@@ -131,7 +131,8 @@ def cut_off_yields(rows: DataFrame, codes: DataFrame, permilles: Sequence[int],
     setting = [split, "permille"]
     levels, headings = (_pieces(rows, choice).withColumn(split, F.lit(choice)) for choice in (True, False))
     in_language = books_in_language(rows, language).withColumn("is_kept", F.lit(True))
-    entries = materialize(_with_names(levels.union(headings), codes).drop("piece").join(in_language, "book_id", "left"))
+    named = _with_names(levels.union(headings), codes).drop("piece")
+    entries = materialize(lookup_join(named, in_language, "book_id", "left", costly=True))
 
     counts = entries.groupBy(split, "subject").agg(F.count("*").alias("n"), F.count("is_kept").alias("n_kept"))
     cut_offs = F.array(*[F.struct(F.lit(p).alias("permille"), _cut_off(p / 1000).alias("at")) for p in permilles])

@@ -94,7 +94,7 @@ class CatalogGraph:
         return self._pooled_facts.where(F.col("field") == field).select("book", F.col("value").alias(field))
 
     def _of_books(self, values: DataFrame) -> DataFrame:
-        return values.join(self._values("ebook"), "book", "left_semi")
+        return lookup_join(values, self._values("ebook").select("book"), "book", "left_semi")
 
     def _dated_titles(self) -> DataFrame:
         return self._of_books(self._values("title")).join(self._values("published"), "book")

@@ -7,7 +7,10 @@ is partitioned and however often a task is run again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.operators.joins import lookup_join
+from tomekin.sources.scratch import measure
+
+# Up to this many drawn ids become a filter, with which the scan skips the row groups that hold none of them.
+MAX_FILTER_IDS = 5000
 
 
 def sample_about(books: DataFrame, size: int, seed: int) -> DataFrame:
@@ -19,8 +22,15 @@ def sample_about(books: DataFrame, size: int, seed: int) -> DataFrame:
 def sample_exactly(books: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` of the distinct books, or all if there are fewer. Only their ids take part in the draw."""
     _check_size(size)
-    drawn = books.select("book_id").orderBy(lot(seed), "book_id").limit(size)
-    return lookup_join(books, drawn, "book_id", "left_semi")
+    return fetch_drawn(books, books.select("book_id").orderBy(lot(seed), "book_id").limit(size))
+
+
+def fetch_drawn(books: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The rows of ``books`` for the ``book_id`` of a sample. A small one does not need all texts to be read."""
+    sample = measure(drawn.select("book_id"))
+    if not 0 < sample.rows <= MAX_FILTER_IDS:
+        return books.join(sample.frame, "book_id", "left_semi")
+    return books.where(f"book_id IN ({', '.join(str(row.book_id) for row in sample.frame.collect())})")
 
 
 def lot(seed: int) -> Column:

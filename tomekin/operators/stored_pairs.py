@@ -70,7 +70,7 @@ def nearest(stored: DataFrame, k: int, candidates: Measured | None = None) -> Da
     return _best(contenders, ["book_id"], k).select("book_id", "rank", "neighbor_id", "sim")
 
 
-def nearest_by_fold(stored: DataFrame, books: Measured, n_folds: int, k: int, own_fold: bool) -> DataFrame:
+def nearest_by_fold(stored: DataFrame, books: Measured, n_folds: int, k: int, own_fold: bool = False) -> DataFrame:
     """``book_id, neighbor_id, neighbor_fold, sim`` among ``books``, which have a ``fold``; at most ``k`` per fold.
 
     Whichever fold is left out, a book's ``k`` best partners in the others are among its rows. With ``own_fold``,

@@ -60,6 +60,14 @@ def top_subject_accuracy(neighbors: DataFrame, all_ballots: Measured, ks: Sequen
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n_books"))
 
 
+def confusions(neighbors: DataFrame, all_ballots: Measured) -> DataFrame:
+    """``voted, actual, n_books``: the labelled books that carry ``actual`` but not the subject they were ``voted``."""
+    winners = first_per_group(_tally(with_ballots(neighbors, all_ballots), ["book_id"]), ["book_id"], _by_score())
+    wrong = winners.join(all_ballots.frame, "book_id").where(~F.array_contains("ballot.subject", F.col("subject")))
+    mistakes = wrong.select(F.col("subject").alias("voted"), F.explode("ballot.subject").alias("actual"))
+    return mistakes.groupBy("voted", "actual").agg(F.count("*").alias("n_books"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``book_id``, ``votes`` and ``is_valid`` to saved vote lines. One unreadable item spoils its line."""
     line = F.col("line")

@@ -9,7 +9,7 @@ from tomekin.plans.catalog import WORKS_SCHEMA, choose_eligible, save_labels, sa
 from tomekin.plans.graph import load_graph
 from tomekin.plans.run import Data, Run
 from tomekin.plans.stages import run_stages
-from tomekin.sources import csv_files
+from tomekin.sources import csv_files, text_files
 from tomekin.sources.keyed import KeyedTable
 from tomekin.sources.scratch import Measured, materialize, measure
 
@@ -47,12 +47,13 @@ def mirror_candidate_uris(spark: SparkSession, data: Data, *, root: str = DEFAUL
 
 
 def fetch_clean_texts(
-    spark: SparkSession, data: Data, output: str | None = None, *, ids_csv: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, *, ids_csv: str | None = None, as_files: bool = False
 ) -> DataFrame:
     """Store the cleaned text of every wanted book that the mirror has.
 
     The wanted books are those of the listing, or of the first column of ``ids_csv``. Books that are already
-    stored from their preferred file are skipped, so running the job again only completes the store.
+    stored from their preferred file are skipped, so running the job again only completes the store. With
+    ``as_files`` the texts are also written as ``<book_id>.txt`` files, for tools that cannot read Parquet.
     """
     run = Run(spark, data, output).require("mirror", "markers")
     if ids_csv:
@@ -63,7 +64,10 @@ def fetch_clean_texts(
     run.quarantine("wanted_ids", requests.where(~is_valid))
     wanted = requests.where(is_valid).select("book_id").distinct()
     _fetch(run, wanted)
-    return text_store(run).read().join(wanted, "book_id", "left_semi").drop("saved_at")
+    texts = text_store(run).read().join(wanted, "book_id", "left_semi").drop("saved_at")
+    if as_files:
+        run.save("text_files", texts, text_files.write_text_files)
+    return texts
 
 
 def acquire_corpus(spark: SparkSession, data: Data, output: str | None = None, *, restart: bool = False) -> DataFrame:

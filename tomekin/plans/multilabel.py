@@ -1,10 +1,12 @@
 """Jobs that split labelled books into folds, and train, apply and evaluate multi-label kNN on saved scores."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomekin.concurrency import side_by_side
 from tomekin.operators import folds, labels, listing, mlknn, stored_pairs
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.labels import LabelSets
@@ -115,6 +117,29 @@ def mlknn_cross_validate(
     return mlknn.fold_metrics(_held_out_predictions(Run(spark, data), Settings(k, smoothing), n_folds))
 
 
+def mlknn_k_sweep(
+    spark: SparkSession,
+    data: Data,
+    *,
+    ks: Sequence[int] = (3, 10, 20),
+    smoothing: float = SMOOTHING,
+    n_folds: int = FOLDS,
+) -> DataFrame:
+    """Help choose the number of neighbours: the mean cross-validated metrics for each of ``ks``.
+
+    The neighbours are found once, for the largest.
+    """
+    run = Run(spark, data)
+    sets = labels.encode(run.labels()).with_folds_by_id(n_folds)
+    by_fold = materialize(stored_pairs.nearest_by_fold(run.similarities(), sets.books, n_folds, max(ks)))
+
+    def means(k: int) -> DataFrame:
+        per_fold = mlknn.fold_metrics(mlknn.cross_validate(by_fold, sets, Settings(k, smoothing)))
+        return mlknn.mean_metrics(per_fold).select(F.lit(k).alias("k"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(means, k) for k in sorted(set(ks))]))
+
+
 def mlknn_subject_errors(
     spark: SparkSession, data: Data, *, k: int = NEIGHBORS, smoothing: float = SMOOTHING, n_folds: int = FOLDS
 ) -> DataFrame:

@@ -6,8 +6,10 @@ Unless a job says otherwise, a pair's similarity is its largest finite score in
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tomekin.operators import stored_pairs, voting
+from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import pack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.prediction import save_results
@@ -21,6 +23,19 @@ def stored_nearest_books(spark: SparkSession, data: Data, *, k: int = NEIGHBORS)
     return stored_pairs.nearest(Run(spark, data).similarities(), k)
 
 
+def neighbor_popularity(spark: SparkSession, data: Data, *, k: int = NEIGHBORS) -> DataFrame:
+    """Count how many books have each book among their ``k`` nearest: a wrong label on a popular one spoils most."""
+    return (
+        stored_nearest_books(spark, data, k=k)
+        .groupBy(F.col("neighbor_id").alias("book_id"))
+        .agg(
+            F.count("*").alias("times_chosen"),
+            F.count_if(F.col("rank") == 1).alias("times_first"),
+            F.avg("sim").alias("mean_sim"),
+        )
+    )
+
+
 def stored_subject_vote(
     spark: SparkSession, data: Data, output: str | None = None, *, k: int = NEIGHBORS, as_text: bool = False
 ) -> DataFrame:
@@ -38,6 +53,13 @@ def vote_k_sweep(spark: SparkSession, data: Data, *, ks: Sequence[int] = (1, 3,
     return voting.top_subject_accuracy(stored_pairs.nearest(run.similarities(), max(ks), ballots), ballots, ks)
 
 
+def vote_confusions(spark: SparkSession, data: Data, *, k: int = NEIGHBORS) -> DataFrame:
+    """Count, where a labelled book's top-voted subject is wrong, which of its true subjects it was mistaken for."""
+    run = Run(spark, data)
+    ballots = voting.ballots(run.labels())
+    return voting.confusions(stored_pairs.nearest(run.similarities(), k, ballots), ballots)
+
+
 def similarity_store_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the scores of many runs into the table ``pairs``, which holds each pair's newest score.
 
@@ -52,7 +74,9 @@ def similarity_store_merge(spark: SparkSession, data: Data, output: str | None =
     pairs = run.keyed_table("pairs", f"{columns}, n_runs bigint", *_PAIR)
 
     delivered = stored_pairs.oriented(stored)
-    known = history.read().join(delivered, _PAIR, "left_semi")
-    runs = history.upsert(stored_pairs.scores_per_run(delivered.unionByName(known)))
+    if not history.is_new():
+        touched = delivered.select(*_PAIR).distinct()
+        delivered = delivered.unionByName(lookup_join(history.read(), touched, _PAIR, "left_semi"))
+    runs = history.upsert(stored_pairs.scores_per_run(delivered))
     pairs.upsert(stored_pairs.newest_scores(runs))
     return pairs.read()

@@ -25,3 +25,12 @@ SELECT least(s.book_a, s.book_b) AS book_a, greatest(s.book_a, s.book_b) AS book
     first(s.sim ORDER BY s.run_at DESC, s.sim DESC)::DOUBLE AS sim, max(s.run_at) AS run_at,
     count(DISTINCT s.run_at) AS n_runs
 FROM stored_similarities s WHERE isfinite(s.sim) AND s.book_a <> s.book_b GROUP BY 1, 2"""
+
+NEIGHBOR_POPULARITY = f"""WITH {STORED_SCORES}, {RANKED}
+SELECT neighbor_id AS book_id, count(*) AS times_chosen, count(*) FILTER (rank = 1) AS times_first, avg(sim) AS mean_sim
+FROM ranked WHERE rank <= 10 GROUP BY neighbor_id"""
+
+VOTE_CONFUSIONS = f"""WITH {STORED_SCORES}, {VOTES},
+wrong AS (SELECT book_id, subject AS voted FROM votes ANTI JOIN book_labels USING (book_id, subject) WHERE rank = 1)
+SELECT voted, subject AS actual, count(DISTINCT book_id) AS n_books
+FROM wrong JOIN book_labels USING (book_id) GROUP BY ALL"""
