@@ -1,6 +1,7 @@
 """Every job with an exact result, against its SQL or against a brute-force version in plain Python."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -39,10 +40,21 @@ def check(spark, name: str, folder: str) -> None:
         assert_matches_sql(job(spark, folder), folder, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
-def test_result(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """The selected checks of a class, run a few at a time: on so few rows a job mostly waits to be planned."""
+    chosen = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    cases = [(params["name"], params["tables"]) for params in chosen]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryJob:
+    @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
+    def test_result(self, checks, name, tables):
+        checks[name, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,3 +77,26 @@ def test_plain_mirror_files_are_cleaned_as_they_arrive(spark, awkward_tables, tm
     writes = finished_versions(output, "texts")
     arrive({})
     assert finished_versions(output, "texts") == writes
+
+
+def test_a_job_with_a_pace_keeps_running_until_it_is_stopped(spark, awkward_tables, tmp_path, output):
+    inputs = Inputs(awkward_tables, texts=write_files(tmp_path / "texts", {"1.txt": "sea sea"}))
+
+    def wait_for_writes(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(finished_versions(output, "word_counts")) < count:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_word_counts, spark, inputs, output, pace=Pace(every_seconds=1))
+        try:
+            wait_for_writes(1)
+            write_files(tmp_path, {"2.txt": "the sea"})
+            (tmp_path / "2.txt").rename(tmp_path / "texts" / "2.txt")
+            wait_for_writes(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row[:3] for row in rows_of(job.result())] == [("sea", 3, 2)]

@@ -5,6 +5,7 @@ file is parsed in a task by the standard library. Everything that spans files is
 """
 
 import itertools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urljoin
@@ -12,19 +13,24 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
 
-STATEMENT_SCHEMA = (
-    "file_path string, node string, predicate string, target string, is_literal boolean, "
-    "parent string, parent_predicate string, problem string"
-)
+STATEMENT_COLUMNS = {
+    "file_path": "string",
+    "node": "string",
+    "predicate": "string",
+    "target": "string",
+    "is_literal": "boolean",
+    "parent": "string",
+    "parent_predicate": "string",
+    "problem": "string",
+}
 
 _XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
+_SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 @dataclass(frozen=True)
@@ -51,8 +57,8 @@ def parse_statements(files: DataFrame, namespaces: Namespaces = Namespaces()) ->
     ``parent`` and ``parent_predicate`` tell under which property of which node the triple's own node was
     written, if any. An unreadable file gives a single row that holds only its path and the ``problem``.
     """
-    schema = StructType.fromDDL(STATEMENT_SCHEMA)
-    row_type = pa.struct(to_arrow_schema(schema))
+    schema = ", ".join(f"{name} {kind}" for name, kind in STATEMENT_COLUMNS.items())
+    row_type = pa.struct({name: pa.type_for_alias(kind) for name, kind in STATEMENT_COLUMNS.items()})
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,14 +87,14 @@ def _statements(root: ElementTree.Element, path: str, rdf: str) -> list[tuple]:
     def visit(node: ElementTree.Element, base: str, written_under: tuple[str | None, str | None]) -> str:
         base = _base_of(node, base)
         number = next(node_numbers)
-        name = urljoin(base, node.get(about)) if about in node.attrib else f"_:{path}#{node.get(node_id, number)}"
+        name = _resolve(base, node.get(about)) if about in node.attrib else f"_:{path}#{node.get(node_id, number)}"
         if node.tag != description:
             found.append((name, rdf + "type", _uri_of(node), False, *written_under))
         for prop in node:
             predicate, prop_base = _uri_of(prop), _base_of(prop, base)
             targets = [visit(nested, prop_base, (name, predicate)) for nested in prop]
             if not targets and resource in prop.attrib:
-                targets = [urljoin(prop_base, prop.get(resource))]
+                targets = [_resolve(prop_base, prop.get(resource))]
             found.extend((name, predicate, target, False, *written_under) for target in targets)
             if not targets:
                 found.append((name, predicate, prop.text or "", True, *written_under))
@@ -100,7 +106,12 @@ def _statements(root: ElementTree.Element, path: str, rdf: str) -> list[tuple]:
 
 
 def _base_of(element: ElementTree.Element, inherited: str) -> str:
-    return urljoin(inherited, element.get(_XML_BASE, ""))
+    return _resolve(inherited, element.get(_XML_BASE)) if _XML_BASE in element.attrib else inherited
+
+
+def _resolve(base: str, uri: str) -> str:
+    """An absolute URI is a name, and is kept letter for letter."""
+    return uri if _SCHEME.match(uri) else urljoin(base, uri)
 
 
 def _uri_of(element: ElementTree.Element) -> str:

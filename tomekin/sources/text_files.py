@@ -12,7 +12,7 @@ from tomekin.functions.votes import format_vote_line
 from tomekin.sources import storage
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
+# By default Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
 SPLITS_PER_TASK = 16
 
 
@@ -58,7 +58,8 @@ def decode_text_files(files: DataFrame) -> DataFrame:
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each ``file_name, content`` row as one UTF-8 file, from the executors.
 
-    Spark's own writers cannot name their files. A task that runs twice writes the same files again.
+    Spark's own writers cannot name their files, so this takes a file system that PyArrow can reach as well.
+    A task that runs twice writes the same files again.
     """
     storage.make_folder(files.sparkSession, folder)
     uri = storage.qualify(files.sparkSession, folder).replace("s3a://", "s3://", 1)
