@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import awkward
 from tests.support.tables import write_tables
-from tomekin.operators import joins, tiles
+from tomekin.operators import copies, joins, tiles
 from tomekin.session import build_session
 
 
@@ -72,6 +72,7 @@ def tiny_broadcasts(monkeypatch):
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Makes a few dozen books fill several blocks, each of several parts."""
+    """Makes a few dozen books fill several blocks, each of several parts, and be searched for copies."""
+    monkeypatch.setattr(copies, "LOOK_ABOVE", 0)
     for name, books in {"BLOCK_BOOKS": 20, "PART_BOOKS": 8, "SMALL_BLOCK_BOOKS": 6}.items():
         monkeypatch.setattr(tiles, name, books)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tomekin.operators import approximate, blocks, similarity, tiles
+from tomekin.operators import approximate, blocks, copies, similarity, tiles
 from tomekin.operators.approximate import Search
 from tomekin.plans import prediction, prediction_sql, tfidf, tfidf_sql
 
@@ -23,7 +23,7 @@ def packed(counts: np.ndarray) -> pa.Table:
     return pa.table({"book_id": np.arange(len(counts)), "vec_index": index, "vec_data": data})
 
 
-def library(n_books: int, copies: int) -> np.ndarray:
+def library(n_books: int, n_copies: int) -> np.ndarray:
     """Counts of a few words that all books use and of the words of one topic. The first books are copies."""
     rng = np.random.default_rng(0)
     n_topics = n_books // 15
@@ -31,7 +31,7 @@ def library(n_books: int, copies: int) -> np.ndarray:
     counts[:, :5] = rng.poisson(0.7, (n_books, 5))
     for row, topic in zip(counts, rng.integers(n_topics, size=n_books)):
         row[5 + 25 * topic : 30 + 25 * topic] = rng.poisson(5 / np.arange(1, 26))
-    counts[:copies] = counts[0]
+    counts[:n_copies] = counts[0]
     counts[-1] = 0
     return counts
 
@@ -65,17 +65,28 @@ def test_dot_products_of_counts_are_exact(seed, n_left, n_right, largest):
 
 
 @pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize("look_above", [0, 60], ids=["copies set aside", "copies compared"])
 @pytest.mark.parametrize("every", [1, 3, 1000], ids=["all", "a third", "one"])
-def test_nearest_candidates_with_a_third_of_copies(spark, every):
-    counts = library(60, copies=20)
+def test_nearest_candidates_with_a_third_of_copies(spark, monkeypatch, every, look_above):
+    monkeypatch.setattr(copies, "LOOK_ABOVE", look_above)
+    counts = library(60, n_copies=20)
     candidates = spark.range(0, 60, every).toDF("book_id")
     found = similarity.nearest(spark.createDataFrame(packed(counts)), 4, candidates)
     assert_rows(found, true_neighbors(cosines(counts) * (np.arange(60) % every == 0), 4))
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_only_a_few_of_a_heap_of_copies_are_searched(spark):
+    def search(books):
+        return books.frame.select("book_id", F.col("book_id").alias("searched"), F.lit(books.books).alias("among"))
+
+    found = copies.search_once(tiles.prepare(spark.createDataFrame(packed(library(300, n_copies=200)))), 4, search)
+    assert_rows(found, [(book, 4 if 4 < book < 200 else book, 105) for book in range(300)])
+
+
 @pytest.mark.usefixtures("tiny_blocks")
 def test_copies_do_not_make_a_tile_larger(spark):
-    books = tiles.prepare(spark.createDataFrame(packed(library(300, copies=200))))
+    books = tiles.prepare(spark.createDataFrame(packed(library(300, n_copies=200))))
     sizes = Counter(block for (block,) in rows_of(tiles.all_with_all(books).placed.select("block")))
     assert max(sizes.values()) < 2 * tiles.BLOCK_BOOKS
 
@@ -86,13 +97,13 @@ def test_pruning_by_telling_words_loses_no_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "PRUNE_ABOVE", 0)
     monkeypatch.setattr(tiles, "COPY_COST", 0)
     monkeypatch.delattr(tiles, "all_with_all")
-    counts = library(240, copies=12)
+    counts = library(240, n_copies=12)
     found = similarity.pairs_at_least(spark.createDataFrame(packed(counts)), threshold)
     assert_rows(found, true_pairs(cosines(counts), threshold))
 
 
 def test_buckets_that_save_nothing_are_given_up(spark):
-    books = tiles.prepare(spark.createDataFrame(packed(library(60, copies=20))))
+    books = tiles.prepare(spark.createDataFrame(packed(library(60, n_copies=20))))
     assert not tiles.within_buckets(books, books.frame.select("book_id", F.lit(1).alias("bucket"))).repeats
 
 
@@ -100,7 +111,7 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, monkeypatch, capl
     monkeypatch.setattr(tiles, "COPY_COST", 0)
     monkeypatch.delattr(tiles, "all_with_all")
     caplog.set_level(logging.INFO, "tomekin")
-    counts = library(900, copies=20)
+    counts = library(900, n_copies=20)
     search = Search(exact_up_to=0, audit_books=200, bands=6)
     found = rows_of(approximate.similar_pairs(spark.createDataFrame(packed(counts)), 0.5, search))
 
@@ -114,7 +125,7 @@ def test_approximate_neighbors_are_true_and_nearly_the_best(spark, monkeypatch,
     monkeypatch.setattr(tiles, "COPY_COST", 0)
     monkeypatch.delattr(similarity, "nearest_within")
     caplog.set_level(logging.INFO, "tomekin")
-    counts = library(900, copies=300)
+    counts = library(900, n_copies=300)
     search = Search(exact_up_to=0, audit_books=200, orderings=1, run_books=40)
     found = rows_of(approximate.nearest(spark.createDataFrame(packed(counts)), 5, search=search))
 
@@ -131,7 +142,7 @@ def test_approximate_neighbors_are_true_and_nearly_the_best(spark, monkeypatch,
 
 def test_a_search_that_cannot_pass_its_audit_becomes_exact(spark, monkeypatch):
     monkeypatch.setattr(tiles, "COPY_COST", 0)
-    counts = library(150, copies=5)
+    counts = library(150, n_copies=5)
     search = Search(quality=1.1, exact_up_to=0, orderings=1, run_books=20, doublings=0)
     found = approximate.nearest(spark.createDataFrame(packed(counts)), 3, search=search)
     assert_rows(found, true_neighbors(cosines(counts), 3))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekin.functions import sparse
-from tomekin.operators import tiles
+from tomekin.operators import copies, tiles
 from tomekin.operators.blocks import Block, best_columns, both_views, cosines, dot_products, strips
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.partitioning import make_room
@@ -69,8 +69,12 @@ def nearest(vectors: DataFrame, k: int = NEIGHBORS, candidates: DataFrame | None
 
 def nearest_within(books: tiles.Prepared, k: int) -> DataFrame:
     """Like ``nearest``, for vectors that are marked and prepared. Two books that are no candidates never meet."""
-    others = books.outsiders(F.col("pool") < 0, books.books - books.corpus_books)
-    return best_neighbors(neighbors_in(tiles.with_corpus(books.corpus(), others, within_corpus=True), k), k)
+
+    def search(some: tiles.Prepared) -> DataFrame:
+        others = some.outsiders(F.col("pool") < 0, some.books - some.corpus_books)
+        return best_neighbors(neighbors_in(tiles.with_corpus(some.corpus(), others, within_corpus=True), k), k)
+
+    return copies.search_once(books, k, search)
 
 
 def nearest_in(queries: tiles.Prepared, corpus: tiles.Prepared, k: int = NEIGHBORS) -> DataFrame:
@@ -89,11 +93,14 @@ def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> Dat
         within_fold = F.pmod(F.xxhash64("book_id"), F.lit(n_blocks))
         return F.floor((F.col("fold") * n_blocks + within_fold) / n_folds)
 
-    tiling = tiles.all_with_all(tiles.prepare(vectors.withColumn("pool", F.col("fold"))), block_of_few_folds)
-    found = tiling.compare(partial(_nearest_per_pool, k=k, above=-1.0), _NEIGHBOR_SCHEMA).select(
-        "book_id", "neighbor_id", F.col("pool").alias("neighbor_fold"), comparable("sim").alias("sim")
-    )
-    return top_k(found, ["book_id", "neighbor_fold"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
+    def search(books: tiles.Prepared) -> DataFrame:
+        tiling = tiles.all_with_all(books, block_of_few_folds)
+        found = tiling.compare(partial(_nearest_per_pool, k=k, above=-1.0), _NEIGHBOR_SCHEMA).select(
+            "book_id", "neighbor_id", F.col("pool").alias("neighbor_fold"), comparable("sim").alias("sim")
+        )
+        return top_k(found, ["book_id", "neighbor_fold"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
+
+    return copies.search_once(tiles.prepare(vectors.withColumn("pool", F.col("fold"))), k, search)
 
 
 def explain_nearest(vectors: DataFrame, k: int) -> DataFrame:
