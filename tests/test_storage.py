@@ -1,10 +1,12 @@
 """Versioned folders, tables that take upserts, scratch tables and resumable stages."""
 
 import random
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
@@ -59,6 +61,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_measured(spark, tmp_pat
     assert all(str(tmp_path) in file for file in table.frame.inputFiles())
 
 
+def test_figures_that_never_arrive_are_computed_from_the_table(spark, monkeypatch):
+    never = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait()))
+    monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0.1)
+    table = scratch.measure(spark.range(10), largest=F.max("id"))
+    assert (table.rows, table.figures) == (10, {"largest": 9})
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from copy import copy
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +37,6 @@ class Block:
     def __len__(self) -> int:
         return self.table.num_rows
 
-    @cached_property
     def normalized(self) -> "Block":
         """The same vectors with a length of 1."""
         scaled = copy(self)
@@ -76,7 +74,7 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     left_df, right_df = (np.bincount(words, minlength=n_words) for words in (left_words, right_words))
     is_common = left_df * right_df * _DENSE_ADVANTAGE > len(left) * len(right)
 
-    beyond_doubles = left.values.dtype.kind == "i" and 2**53 <= left.norms.max() * right.norms.max() < 2**63
+    beyond_doubles = left.values.dtype.kind == "i" and left.norms.max() * right.norms.max() >= 2**53
     dtype = np.int64 if beyond_doubles else np.float64
     columns = np.where(is_common, np.cumsum(is_common) - 1, -1)
     n_common = int(is_common.sum())
@@ -96,11 +94,12 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
 
 def cosines(left: Block, right: Block) -> np.ndarray:
     """The matrix of cosines; 0 where a vector is empty."""
-    return dot_products(left.normalized, right.normalized)
+    units = left.normalized()
+    return dot_products(units, units if left is right else right.normalized())
 
 
 def strips(n_rows: int) -> Iterator[slice]:
-    """Runs of rows that are small enough to be worked on in the processor's cache."""
+    """Runs of rows, which keep temporary arrays and output batches small even if every cell is wanted."""
     return (slice(first, first + _STRIP_ROWS) for first in range(0, n_rows, _STRIP_ROWS))
 
 
@@ -170,6 +169,7 @@ def _add_scattered(
 ) -> None:
     """Multiply each left entry with the ``postings[word]`` right entries of its word."""
     indexed = np.flatnonzero(postings[right_words])
+    # Sorting (word, entry) as one integer is several times faster than an argsort by word.
     indexed = np.sort(right_words[indexed] << 32 | indexed) & 0xFFFFFFFF
     right_rows, right_values = right.rows[indexed].astype(np.int32), right.values[indexed].astype(dots.dtype)
     posting_starts = np.cumsum(postings) - postings

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
@@ -218,10 +218,11 @@ class Run:
         self._set_aside("reports", name, rows)
 
     def _set_aside(self, kind: str, name: str, rows: DataFrame) -> None:
-        counted = Observation()
-        location = self.save(f"{kind}/{name}", rows.observe(counted, F.count(F.lit(1)).alias("rows")), write_parquet)
-        if counted.get["rows"]:
-            _log.warning("%s: %d rows, see %s", name, counted.get["rows"], location)
+        def write(location: str) -> None:
+            if count := scratch.write_measured(rows, location).rows:
+                _log.warning("%s: %d rows, see %s", name, count, location)
+
+        self.folder(kind, name).publish(write)
 
     def _given(self, name: str) -> str:
         if getattr(self.inputs, name):

@@ -5,6 +5,7 @@ outlives any executor, and tells the planner its true size.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from tomekin.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# After waiting this long for the figures of a write, they are computed from the written table.
+OBSERVATION_SECONDS = 30
 
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -59,13 +62,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Like ``materialize``, and in the same pass count the rows and evaluate the aggregates ``figures``."""
-    spark = frame.sparkSession
-    location = new_folder(spark, "table")
+    return write_measured(frame, new_folder(frame.sparkSession, "table"), **figures)
+
+
+def write_measured(frame: DataFrame, location: str, **figures: Column) -> Measured:
+    """Like ``measure``, for a table at a new ``location`` of the caller's."""
+    aggregates = [aggregate.alias(name) for name, aggregate in {"rows": F.count(F.lit(1)), **figures}.items()]
     observation = Observation()
-    aggregates = [aggregate.alias(name) for name, aggregate in figures.items()]
-    scan = _write_and_scan(frame.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates), location)
-    observed = dict(observation.get)
-    return Measured(scan, observed.pop("rows"), storage.size_in_bytes(spark, location), observed)
+    scan = _write_and_scan(frame.observe(observation, *aggregates), location)
+    observed = _wait_for(observation) or scan.agg(*aggregates).first().asDict()
+    return Measured(scan, observed.pop("rows"), storage.size_in_bytes(frame.sparkSession, location), observed)
 
 
 def measure_written(spark: SparkSession, location: str) -> Measured:
@@ -79,6 +85,15 @@ def _write_and_scan(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def _wait_for(observation: Observation) -> dict:
+    """The observed figures, or none. They arrive by an event, and a very busy application may drop events."""
+    observed = {}
+    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return dict(observed)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
