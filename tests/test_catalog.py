@@ -104,6 +104,21 @@ def test_paths(triples, pattern, books):
     assert_rows(patterns.answer(triples, GraphQuery(["?book"], [pattern])), [(BOOK + book,) for book in books])
 
 
+@pytest.mark.parametrize(("repeat", "books"), [("", "2"), ("?", "12"), ("+", "234"), ("*", "1234")])
+def test_repeated_steps_follow_a_series_even_in_a_circle(spark, make_tables, repeat, books):
+    sequels = {1: 2, 2: 3, 3: 4, 4: 2, 5: 1}
+    series = [ebook(book, f'<lib:sequel rdf:resource="ebooks/{sequel}"/>') for book, sequel in sequels.items()]
+    tables = make_tables(rdf_files=[("a.rdf", rdf_document(*series), day(0))])
+    query = GraphQuery(["?book"], [(f"<{BOOK}1>", f"lib:sequel{repeat}", "?book")])
+    assert_rows(graph.rdf_custom_query(spark, tables, query=query), [(BOOK + book,) for book in books])
+
+
+def test_a_condition_sees_variables_that_are_optional_or_not_selected(triples):
+    named = [("?agent", "lib:name", "?name")]
+    query = GraphQuery(["?book"], [("?book", "dcterms:creator", "?agent")], [named], condition="name IS NULL")
+    assert rows_of(patterns.answer(triples, query)) == [(f"{BOOK}2",)]
+
+
 @pytest.mark.parametrize(
     ("query", "message"),
     [

@@ -20,6 +20,11 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def word_runs(text: Column) -> Column:
+    """The runs of letters, digits and underscores in ``text``. Neither tokenizer looks beyond such a run."""
+    return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+
+
 def boundary_words(text: Column) -> Column:
     """The lower-cased words of ``text``, in order; null text has none.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.functions.stemming import english_stem
-from tomekin.functions.text import MIN_WORD_LENGTH, ascii_tokens, boundary_words, tally, trim_white_space
+from tomekin.functions.text import MIN_WORD_LENGTH, ascii_tokens, boundary_words, tally, trim_white_space, word_runs
 from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import number_rows
 from tomekin.sources.scratch import Measured, materialize, measure
@@ -99,13 +99,13 @@ def unique_word_counts(texts: DataFrame) -> DataFrame:
 
 
 def compare_tokenizers(documents: DataFrame) -> DataFrame:
-    """``lang, word, n_boundary, n_ascii``: how often each tokenizer finds a word in the texts of a language."""
-    text = F.col("text")
-    tokenized = documents.select(
-        F.coalesce("lang", F.lit("")).alias("lang"),
-        F.posexplode(F.array(boundary_words(text), ascii_tokens(text, MIN_WORD_LENGTH))).alias("tokenizer", "words"),
-    )
-    occurrences = tokenized.select("lang", "tokenizer", F.explode("words").alias("word"))
-    return occurrences.groupBy("lang", "word").agg(
-        F.count_if(F.col("tokenizer") == 0).alias("n_boundary"), F.count_if(F.col("tokenizer") == 1).alias("n_ascii")
-    )
+    """``lang, word, n_boundary, n_ascii``: how often each tokenizer finds a word in the texts of a language.
+
+    The texts are cut into runs once, and the tokenizers see only the distinct runs.
+    """
+    lang, run = F.coalesce("lang", F.lit("")).alias("lang"), F.col("run")
+    runs = documents.select(lang, F.explode(word_runs(F.col("text"))).alias("run")).groupBy("lang", "run").count()
+    by_each = F.posexplode(F.array(boundary_words(run), ascii_tokens(run, MIN_WORD_LENGTH))).alias("tokenizer", "words")
+    found = runs.select("lang", "count", by_each).withColumn("word", F.explode("words"))
+    n_boundary, n_ascii = (F.sum(F.when(F.col("tokenizer") == place, F.col("count")).otherwise(0)) for place in (0, 1))
+    return found.groupBy("lang", "word").agg(n_boundary.alias("n_boundary"), n_ascii.alias("n_ascii"))

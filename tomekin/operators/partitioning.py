@@ -3,16 +3,19 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 5_000_000
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input that lies in a few small files. Any other input is left unshuffled."""
+    """Give every core a share of an input that would be read by only a few. Any other input is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores, key)
-    return scan
+    readers = scan.rdd.getNumPartitions()
+    if cores / 2 < readers <= cores and len(scan.inputFiles()) <= cores / 2:
+        # A file is split by its bytes but read by its row groups, so most of these splits may be empty.
+        readers = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, key) if readers <= cores / 2 else scan
 
 
 def make_room(frame: DataFrame, key: str, rows_to_come: int) -> DataFrame:

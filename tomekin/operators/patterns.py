@@ -6,11 +6,13 @@ A query is data rather than text::
         select=["?book", "?title", "?editor"],
         where=[("?book", "rdf:type", "lib:ebook"), ("?book", "dcterms:title", "?title")],
         optional=[[("?book", "lib:editor/lib:name", "?editor")]],
+        condition="title LIKE '%Sea%'",
     )
 
 A pattern is ``(node, path, target)``. Either end is a ``?variable``, a ``prefix:name``, a ``<uri>`` or a
 ``"literal"``. A path is a sequence of steps joined by ``/``; a step may list alternatives with ``|``, and ``^``
-before a property follows it backwards.
+before a property follows it backwards. A step that ends in ``+`` is taken once or more, with ``*`` any number of
+times, and with ``?`` at most once.
 """
 
 import json
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
 from tomekin.sources.rdf import Namespaces
+from tomekin.sources.scratch import materialize, measure
 
 Pattern = Sequence[str]
 
@@ -34,15 +37,19 @@ _ALTERNATIVE_SEPARATOR = re.compile(r"\|(?![^<]*>)")
 
 @dataclass(frozen=True)
 class GraphQuery:
-    """All patterns of ``where`` must match. Each group of ``optional`` adds its variables if it matches as a whole."""
+    """All patterns of ``where`` must match. Each group of ``optional`` adds its variables if it matches as a whole.
+
+    ``condition`` is a test in Spark SQL that the matches must pass; it names the variables without their ``?``.
+    """
 
     select: Sequence[str]
     where: Sequence[Pattern]
     optional: Sequence[Sequence[Pattern]] = ()
+    condition: str = "true"
 
     @classmethod
     def from_json(cls, text: str) -> "GraphQuery":
-        """Read a JSON object with the fields ``select``, ``where`` and, if wanted, ``optional``."""
+        """Read a JSON object with the fields of this class."""
         return cls(**json.loads(text))
 
 
@@ -62,7 +69,8 @@ def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces = Names
     names = [_variable(term) for term in query.select]
     if not names or not set(names) <= set(rows.columns):
         raise ValueError(f"Select one or more of the variables {['?' + name for name in rows.columns]}.")
-    return rows.select(*[F.col(name)["value"].alias(name) for name in names]).distinct()
+    values = rows.select(*[F.col(name)["value"].alias(name) for name in rows.columns])
+    return values.where(query.condition).select(*names).distinct()
 
 
 def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Namespaces) -> DataFrame:
@@ -103,7 +111,21 @@ def _step(triples: DataFrame, step: str, namespaces: Namespaces) -> DataFrame:
         matching = triples.where(F.col("predicate") == namespaces.expand(prop.removeprefix("^")))
         return matching.select(start.alias("start"), end.alias("end"))
 
-    return reduce(DataFrame.union, map(follow, _ALTERNATIVE_SEPARATOR.split(step)))
+    ends = reduce(DataFrame.union, map(follow, _ALTERNATIVE_SEPARATOR.split(step.rstrip("+*?"))))
+    if step.endswith(("+", "*")):
+        ends = _repeated(ends)
+    if step.endswith(("*", "?")):
+        everything = triples.select(F.explode(F.array(node, target)).alias("start")).distinct()
+        ends = ends.union(everything.withColumn("end", F.col("start")))
+    return ends
+
+
+def _repeated(step: DataFrame) -> DataFrame:
+    """Go on from the newly reached nodes until there are none, which also ends a walk in a circle."""
+    reached = newest = edges = materialize(step.distinct())
+    while (further := measure(_then(newest, edges).subtract(reached))).rows:
+        reached, newest = reached.union(further.frame), further.frame
+    return reached
 
 
 def _then(first: DataFrame, second: DataFrame) -> DataFrame:

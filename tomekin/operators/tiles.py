@@ -7,6 +7,7 @@ it. What is shuffled is each vector once per partner block. Neither a common wor
 one tile larger than another.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -42,6 +43,8 @@ Kernel = Callable[[Block, Block], Iterator[pa.RecordBatch]]
 _TILES_PER_CORE = 4
 _MAX_TASKS = 200_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -102,6 +105,8 @@ class Tiling:
             for left, right in product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2):
                 yield from kernel(left, right)
 
+        if self.tasks > _MAX_TASKS and not self.repeats:
+            _log.warning("This comparison takes %d tiles; an approximate search may need far fewer.", self.tasks)
         # Tiles are dealt to tasks in turn; a hash would give some tasks several and others none.
         tasks = max(1, min(self.tasks, _MAX_TASKS))
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
