@@ -56,7 +56,7 @@ def cells(vectors: DataFrame, chunking: Chunking) -> DataFrame:
     tiling = tiles.all_with_all(
         replace(books, frame=books.frame.join(positions.frame, "book_id")),
         block=lambda n_blocks: F.floor(F.col("pos") * n_blocks / max(books.books, 1)),
-        most_books=tiles.WRITTEN_BLOCK_BOOKS,
+        all_written=True,
     )
     kernel = partial(_all_cells, starts=chunking.starts(books.books))
     return tiling.compare(kernel, "book_a bigint, book_b bigint, sim double, chunk bigint")

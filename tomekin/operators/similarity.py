@@ -30,7 +30,7 @@ _SLACK = 10.0**-TIE_DECIMALS
 
 def overlapping_pairs(vectors: DataFrame) -> DataFrame:
     """``book_a, book_b, dot, sim`` with ``book_a < book_b`` for all count vectors that share a word."""
-    tiling = tiles.all_with_all(tiles.prepare(vectors), most_books=tiles.WRITTEN_BLOCK_BOOKS)
+    tiling = tiles.all_with_all(tiles.prepare(vectors), all_written=True)
     return tiling.compare(_overlaps, "book_a bigint, book_b bigint, dot bigint, sim double")
 
 

@@ -32,7 +32,7 @@ BLOCK_ENTRIES = 4_000_000
 PART_BOOKS = 4096
 # Blocks smaller than this cost more to start than to compute.
 SMALL_BLOCK_BOOKS = 256
-# The size of blocks whose pairs are all written, so that one task's output stays small.
+# The most books of a block whose pairs are all written, so that one task's output stays small.
 WRITTEN_BLOCK_BOOKS = 2048
 # Sending a vector to a task and indexing it there takes as long as comparing it with this many others.
 COPY_COST = 800
@@ -84,6 +84,12 @@ class Prepared:
         several_tiles_each = max(PART_BOOKS, self.books / _blocks_making(_TILES_PER_CORE * self.cores))
         return math.ceil(min(self.largest_block, one_tile_each, several_tiles_each))
 
+    @property
+    def written_block_books(self) -> int:
+        """The size of a block if all pairs are written. That dwarfs the shuffle, so even shares matter more."""
+        several_tiles_each = max(2 * SMALL_BLOCK_BOOKS, self.books / _blocks_making(_TILES_PER_CORE * self.cores))
+        return math.ceil(min(self.block_books, WRITTEN_BLOCK_BOOKS, several_tiles_each))
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -128,11 +134,9 @@ def prepare(vectors: DataFrame) -> Prepared:
     return Prepared(saved.frame, saved.rows, saved.figures["corpus_books"], saved.figures["mean_entries"] or 0.0)
 
 
-def all_with_all(
-    vectors: Prepared, block: Callable[[int], Column] | None = None, most_books: int = BLOCK_BOOKS
-) -> Tiling:
+def all_with_all(vectors: Prepared, block: Callable[[int], Column] | None = None, all_written: bool = False) -> Tiling:
     """Every two books meet in exactly one tile. ``block`` deals books into a number of blocks; by default at random."""
-    n_blocks = _blocks_for(vectors.books, min(vectors.block_books, most_books))
+    n_blocks = _blocks_for(vectors.books, vectors.written_block_books if all_written else vectors.block_books)
     return Tiling(_place(vectors, (block or _random_block)(n_blocks), range(n_blocks)), _triangle(n_blocks))
 
 
