@@ -5,10 +5,10 @@ import random
 import pytest
 
 from tests.support import awkward, plain_learning
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.outputs import saved_csv, saved_lines, saved_rows
 from tomekin.operators import labels, stratify
-from tomekin.plans import experiments, multilabel
+from tomekin.plans import experiments, multilabel, multilabel_sql
 
 
 def random_labels(n_books: int) -> list[tuple[int, str]]:
@@ -58,6 +58,16 @@ def test_the_experiment_rejects_senseless_options(spark, awkward_tables, options
         experiments.mlknn_experiment(spark, awkward_tables, **options)
 
 
+@pytest.mark.parametrize("name", ["mlknn_cross_validate", "mlknn_subject_errors", "mlknn_calibration"])
+def test_subjects_so_common_that_they_are_predicted_without_any_neighbor(spark, make_tables, name):
+    rng, chances = random.Random(0), {"A": 0.85, "B": 0.65, "C": 0.3, "D": 0.1, "E": 0.02}
+    tables = make_tables(
+        book_labels=[(book, each) for book in range(300) for each, chance in chances.items() if rng.random() < chance],
+        stored_similarities=[(*rng.sample(range(300), 2), rng.random(), awkward.day(0)) for _ in range(250)],
+    )
+    assert_matches_sql(getattr(multilabel, name)(spark, tables), tables, getattr(multilabel_sql, name.upper()))
+
+
 def test_held_out_suggestions_are_mostly_right(spark, larger_tables):
     errors = multilabel.mlknn_subject_errors(spark, larger_tables).groupBy().sum("tp", "fp", "fn").first()
     right, wrong, missed = errors

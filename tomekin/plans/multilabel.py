@@ -10,7 +10,7 @@ from tomekin.concurrency import side_by_side
 from tomekin.operators import folds, labels, listing, mlknn, stored_pairs
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.labels import LabelSets
-from tomekin.operators.mlknn import SMOOTHING, Settings
+from tomekin.operators.mlknn import SMOOTHING, HeldOut, Settings
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.operators.stratify import stratify
 from tomekin.plans.run import Data, Run, write_parquet
@@ -160,14 +160,14 @@ def mlknn_calibration(
     return mlknn.calibration(_held_out_predictions(Run(spark, data), Settings(k, smoothing), n_folds), bins)
 
 
-def cross_validate_stored(run: Run, sets: LabelSets, settings: Settings, n_folds: int) -> DataFrame:
+def cross_validate_stored(run: Run, sets: LabelSets, settings: Settings, n_folds: int) -> HeldOut:
     """The held-out predictions for books that have a ``fold``, with neighbours by the run's saved scores."""
     own_fold = settings.pool == "test"
     by_fold = stored_pairs.nearest_by_fold(run.similarities(), sets.books, n_folds, settings.k, own_fold)
     return mlknn.cross_validate(by_fold, sets, settings)
 
 
-def _held_out_predictions(run: Run, settings: Settings, n_folds: int) -> DataFrame:
+def _held_out_predictions(run: Run, settings: Settings, n_folds: int) -> HeldOut:
     return cross_validate_stored(run, labels.encode(run.labels()).with_folds_by_id(n_folds), settings, n_folds)
 
 
