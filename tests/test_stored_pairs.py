@@ -10,6 +10,7 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.outputs import saved_rows, stopping_at
 from tomekin.operators import stored_pairs
 from tomekin.plans import stored, stored_sql
+from tomekin.plans.run import Inputs, Run
 from tomekin.sources.scratch import measure
 
 N_BOOKS = 150
@@ -67,3 +68,6 @@ def test_runs_merge_in_any_order_and_more_than_once(spark, make_tables, awkward_
     for delivery in (early, late):
         merged = stored.similarity_store_merge(spark, delivery, output)
         assert_matches_sql(merged, awkward_tables, stored_sql.SIMILARITY_STORE_MERGE)
+
+    as_input = Run(spark, Inputs(similarities=f"{output}/pairs")).similarities()
+    assert_rows(as_input, rows_of(merged.drop("n_runs")))

@@ -100,3 +100,9 @@ def test_a_job_with_a_pace_keeps_running_until_it_is_stopped(spark, awkward_tabl
             for query in spark.streams.active:
                 query.stop()
     assert [row[:3] for row in rows_of(job.result())] == [("sea", 3, 2)]
+
+
+def test_a_table_whose_rows_are_replaced_is_no_feed(spark, awkward_tables, output):
+    jobs.stream_clean_texts(spark, awkward_tables, output)
+    with pytest.raises(ValueError, match="versions"):
+        jobs.stream_word_counts(spark, Inputs(awkward_tables, texts=f"{output}/texts"))

@@ -9,7 +9,10 @@ ROWS_PER_TASK = 5_000_000
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input that would be read by only a few. Any other input is left unshuffled."""
+    """Give every core a share of an input that would be read by only a few. Any other input is left unshuffled.
+
+    ``scan`` must hold no shuffle or join, which counting its partitions would run.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     readers = scan.rdd.getNumPartitions()
     if cores / 2 < readers <= cores and len(scan.inputFiles()) <= cores / 2:

@@ -34,6 +34,8 @@ INPUT_TABLES = {
     "votes": "vote_lines",
     "documents": "documents",
 }
+# The inputs that other jobs keep in tables that take upserts, and the keys of those tables.
+_STORE_KEYS = {"texts": ["book_id"], "similarities": ["book_a", "book_b"]}
 
 
 @dataclass(frozen=True)
@@ -88,11 +90,19 @@ class Run:
             self.locate(name)
         return self
 
+    def given(self, name: str) -> str:
+        """The location that the user gave for the named input, by itself or by a folder of tables."""
+        if getattr(self.inputs, name):
+            return getattr(self.inputs, name)
+        if not self.inputs.tables:
+            raise MissingInputError("Give its location, or a folder of tables.")
+        return tables.table_location(self.inputs.tables, INPUT_TABLES[name])
+
     def locate(self, name: str) -> str:
         """Where to read the named input."""
         if name not in self._located:
             try:
-                self._located[name] = self.existing(self._given(name))
+                self._located[name] = self.existing(self.given(name))
             except MissingInputError as error:
                 raise MissingInputError(f"The input '{name}' is missing. {error}") from None
         return self._located[name]
@@ -124,12 +134,8 @@ class Run:
 
     def texts(self) -> DataFrame:
         """``book_id, text, saved_at``; or a text store, or a folder of ``<book_id>.txt`` files."""
-        location, store = self.locate("texts"), self._given("texts")
-        if not tables.holds_parquet(self.spark, location):
-            return self.text_files().drop("file_name")
-        if location == store:
-            return spread(tables.read_table(self.spark, location, "book_texts"), "book_id")
-        return KeyedTable(self.spark, store, tables.SCHEMAS["book_texts"], ["book_id"]).read()
+        texts = self._read("texts", lambda *_: self.text_files().drop("file_name"))
+        return texts if self._is_store("texts") else spread(texts, "book_id")
 
     def text_files(self) -> DataFrame:
         """``book_id, file_name, text, saved_at`` from a folder of texts; files without an id are quarantined."""
@@ -166,8 +172,7 @@ class Run:
             return json_files.read_similarity_chunks(self.spark, location).drop("chunk").withColumn("run_at", undated)
         if self.inputs.similarities and "sims" in (rows := self.spark.read.parquet(location)).columns:
             return dense_cells(rows).withColumn("run_at", undated)
-        scores = tables.read_table(self.spark, location, "stored_similarities")
-        return scores.withColumn("run_at", F.coalesce("run_at", undated))
+        return self._read_table("similarities").withColumn("run_at", F.coalesce("run_at", undated))
 
     def vote_lines(self) -> DataFrame:
         """``line_id, line``; or text files, whose lines are numbered from 1 in the order of their paths."""
@@ -224,19 +229,21 @@ class Run:
 
         self.folder(kind, name).publish(write)
 
-    def _given(self, name: str) -> str:
-        if getattr(self.inputs, name):
-            return getattr(self.inputs, name)
-        if not self.inputs.tables:
-            raise MissingInputError("Give its location, or a folder of tables.")
-        return tables.table_location(self.inputs.tables, INPUT_TABLES[name])
-
     def _read(self, name: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         location = self.locate(name)
         if tables.holds_parquet(self.spark, location):
-            return tables.read_table(self.spark, location, INPUT_TABLES[name])
+            return self._read_table(name)
         return read_files(self.spark, location)
 
+    def _read_table(self, name: str) -> DataFrame:
+        table = INPUT_TABLES[name]
+        if self._is_store(name):
+            return KeyedTable(self.spark, self.given(name), tables.SCHEMAS[table], _STORE_KEYS[name]).read()
+        return tables.read_table(self.spark, self.locate(name), table)
+
+    def _is_store(self, name: str) -> bool:
+        return name in _STORE_KEYS and self.locate(name) != self.given(name)
+
     def _read_table_or_csv(self, name: str) -> DataFrame:
         return self._read(name, lambda spark, at: csv_files.read_csv(spark, at, tables.SCHEMAS[INPUT_TABLES[name]]))
 

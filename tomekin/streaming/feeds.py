@@ -25,7 +25,9 @@ def arriving(run: Run, name: str, pace: Pace, location: str | None = None) -> Da
     receive Parquet only if its name ends in ``.parquet``.
     """
     spark = run.spark
-    location = run.existing(location) if location else run.locate(name)
+    location = location or run.require(name).given(name)
+    if run.existing(location) != location:
+        raise ValueError(f"{location} holds versions of a table, but a stream needs a folder that only gains files.")
     # Spark would otherwise pass over files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.files_per_batch:
