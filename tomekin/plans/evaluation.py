@@ -40,6 +40,9 @@ def vote_precision_by_position(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _valid_lines(run: Run) -> DataFrame:
+    """``line_id, book_id, votes``. Typed results have one record per book, whose id then numbers it."""
+    if (records := run.vote_records()) is not None:
+        return records.select(F.col("book_id").alias("line_id"), "book_id", "votes")
     parsed = materialize(voting.parse_lines(run.vote_lines()))
     run.quarantine("vote_lines", parsed.where("not is_valid").select("line_id", "line"))
     return parsed.where("is_valid").select("line_id", "book_id", "votes")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
+from tomekin.functions.votes import format_vote_line
 from tomekin.operators.matrix import dense_cells
 from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import number_rows
@@ -167,17 +168,22 @@ class Run:
 
     def similarities(self) -> DataFrame:
         """``book_a, book_b, sim, run_at``; or JSON chunks or a dense matrix, which count as the oldest run."""
-        location, undated = self.locate("similarities"), F.timestamp_seconds(F.lit(0))
-        if not tables.holds_parquet(self.spark, location):
-            return json_files.read_similarity_chunks(self.spark, location).drop("chunk").withColumn("run_at", undated)
-        if self.inputs.similarities and "sims" in (rows := self.spark.read.parquet(location)).columns:
-            return dense_cells(rows).withColumn("run_at", undated)
-        return self._read_table("similarities").withColumn("run_at", F.coalesce("run_at", undated))
+        if "sims" in self._own_columns("similarities"):
+            scores = dense_cells(self.spark.read.parquet(self.locate("similarities")))
+        else:
+            scores = self._read("similarities", json_files.read_similarity_chunks)
+        undated = F.timestamp_seconds(F.lit(0))
+        run_at = F.coalesce("run_at", undated) if "run_at" in scores.columns else undated
+        return scores.select("book_a", "book_b", "sim", run_at.alias("run_at"))
 
     def vote_lines(self) -> DataFrame:
         """``line_id, line``; or text files, whose lines are numbered from 1 in the order of their paths."""
         return spread(self._read("votes", _read_numbered_lines), "line_id")
 
+    def vote_records(self) -> DataFrame | None:
+        """``book_id, votes``, if the ``results`` table of a prediction was given in place of vote lines."""
+        return self.spark.read.parquet(self.locate("votes")) if "votes" in self._own_columns("votes") else None
+
     def documents(self) -> DataFrame:
         """``doc_id, text, lang``; or CSV files with a header."""
         return spread(self._read_table_or_csv("documents"), "doc_id")
@@ -237,10 +243,18 @@ class Run:
 
     def _read_table(self, name: str) -> DataFrame:
         table = INPUT_TABLES[name]
+        if (columns := self._own_columns(name)) and (lacking := tables.required_columns(table) - set(columns)):
+            raise ValueError(f"The input '{name}' lacks the columns {sorted(lacking)}; it has {columns}.")
         if self._is_store(name):
             return KeyedTable(self.spark, self.given(name), tables.SCHEMAS[table], _STORE_KEYS[name]).read()
         return tables.read_table(self.spark, self.locate(name), table)
 
+    def _own_columns(self, name: str) -> list[str]:
+        """The columns of a Parquet input that was given on its own. A folder of tables is taken on trust."""
+        location = self.locate(name)
+        is_own_table = getattr(self.inputs, name) and tables.holds_parquet(self.spark, location)
+        return self.spark.read.parquet(location).columns if is_own_table else []
+
     def _is_store(self, name: str) -> bool:
         return name in _STORE_KEYS and self.locate(name) != self.given(name)
 

@@ -24,6 +24,11 @@ SCHEMAS = {
 }
 
 
+def required_columns(table: str) -> set[str]:
+    """The columns that data must have to stand in for ``table``. Few jobs use the times, so these may be missing."""
+    return {column.split()[0] for column in SCHEMAS[table].split(", ") if not column.endswith(" timestamp")}
+
+
 def table_location(folder: str, table: str) -> str:
     """Where a folder of tables keeps ``table``."""
     return storage.join(folder, f"{table}.parquet")
