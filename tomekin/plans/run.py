@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
-from tomekin.functions.votes import format_vote_line
 from tomekin.operators.matrix import dense_cells
 from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import number_rows
@@ -37,6 +36,15 @@ INPUT_TABLES = {
 }
 # The inputs that other jobs keep in tables that take upserts, and the keys of those tables.
 _STORE_KEYS = {"texts": ["book_id"], "similarities": ["book_a", "book_b"]}
+# The inputs whose rows are each much work, and the column by which a small table of them is spread over the cores.
+_SPREAD_KEYS = {
+    "rdf": "file_path",
+    "mirror": "file_path",
+    "texts": "book_id",
+    "vectors": "book_id",
+    "votes": "line_id",
+    "documents": "doc_id",
+}
 
 
 @dataclass(frozen=True)
@@ -82,6 +90,7 @@ class Run:
         self.inputs = data if isinstance(data, Inputs) else Inputs(tables=str(data))
         self._output = output
         self._located: dict[str, str] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     # Inputs
 
@@ -114,8 +123,7 @@ class Run:
 
     def rdf_files(self) -> DataFrame:
         """``file_path, content, fetched_at``; or a tree of RDF/XML files."""
-        files = self._read("rdf", text_files.read_file_tree).withColumnRenamed("modified_at", "fetched_at")
-        return spread(files, "file_path")
+        return self._read("rdf", text_files.read_file_tree).withColumnRenamed("modified_at", "fetched_at")
 
     def catalog(self) -> DataFrame:
         """The flat catalog; or CSV files with a header."""
@@ -127,7 +135,7 @@ class Run:
 
     def mirror(self) -> DataFrame:
         """``file_path, content, modified_at``; or the root folder of a mirror."""
-        return spread(self._read("mirror", text_files.read_file_tree), "file_path")
+        return self._read("mirror", text_files.read_file_tree)
 
     def markers(self) -> DataFrame:
         """``kind, prefix``; or CSV files with a header."""
@@ -135,8 +143,7 @@ class Run:
 
     def texts(self) -> DataFrame:
         """``book_id, text, saved_at``; or a text store, or a folder of ``<book_id>.txt`` files."""
-        texts = self._read("texts", lambda *_: self.text_files().drop("file_name"))
-        return texts if self._is_store("texts") else spread(texts, "book_id")
+        return self._read("texts", lambda *_: self.text_files().drop("file_name"))
 
     def text_files(self) -> DataFrame:
         """``book_id, file_name, text, saved_at`` from a folder of texts; files without an id are quarantined."""
@@ -158,7 +165,7 @@ class Run:
 
     def vectors(self) -> DataFrame:
         """Packed count vectors; or JSON sparse vectors."""
-        return spread(self._read("vectors", lambda _, location: self.json_vectors(location)), "book_id")
+        return self._read("vectors", lambda _, location: self.json_vectors(location))
 
     def json_vectors(self, location: str, element: str = "bigint") -> DataFrame:
         """The sound JSON sparse vectors at ``location``; the others are quarantined."""
@@ -178,7 +185,7 @@ class Run:
 
     def vote_lines(self) -> DataFrame:
         """``line_id, line``; or text files, whose lines are numbered from 1 in the order of their paths."""
-        return spread(self._read("votes", _read_numbered_lines), "line_id")
+        return self._read("votes", _read_numbered_lines)
 
     def vote_records(self) -> DataFrame | None:
         """``book_id, votes``, if the ``results`` table of a prediction was given in place of vote lines."""
@@ -186,7 +193,7 @@ class Run:
 
     def documents(self) -> DataFrame:
         """``doc_id, text, lang``; or CSV files with a header."""
-        return spread(self._read_table_or_csv("documents"), "doc_id")
+        return self._read_table_or_csv("documents")
 
     # Outputs
 
@@ -236,18 +243,21 @@ class Run:
         self.folder(kind, name).publish(write)
 
     def _read(self, name: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        location = self.locate(name)
-        if tables.holds_parquet(self.spark, location):
-            return self._read_table(name)
-        return read_files(self.spark, location)
+        """An input is listed and checked once per run, however many steps use it."""
+        if name not in self._frames:
+            location = self.locate(name)
+            is_table = tables.holds_parquet(self.spark, location)
+            self._frames[name] = self._read_table(name) if is_table else read_files(self.spark, location)
+        return self._frames[name]
 
     def _read_table(self, name: str) -> DataFrame:
         table = INPUT_TABLES[name]
         if (columns := self._own_columns(name)) and (lacking := tables.required_columns(table) - set(columns)):
             raise ValueError(f"The input '{name}' lacks the columns {sorted(lacking)}; it has {columns}.")
-        if self._is_store(name):
+        if name in _STORE_KEYS and self.locate(name) != self.given(name):
             return KeyedTable(self.spark, self.given(name), tables.SCHEMAS[table], _STORE_KEYS[name]).read()
-        return tables.read_table(self.spark, self.locate(name), table)
+        scan = tables.read_table(self.spark, self.locate(name), table)
+        return spread(scan, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else scan
 
     def _own_columns(self, name: str) -> list[str]:
         """The columns of a Parquet input that was given on its own. A folder of tables is taken on trust."""
@@ -255,9 +265,6 @@ class Run:
         is_own_table = getattr(self.inputs, name) and tables.holds_parquet(self.spark, location)
         return self.spark.read.parquet(location).columns if is_own_table else []
 
-    def _is_store(self, name: str) -> bool:
-        return name in _STORE_KEYS and self.locate(name) != self.given(name)
-
     def _read_table_or_csv(self, name: str) -> DataFrame:
         return self._read(name, lambda spark, at: csv_files.read_csv(spark, at, tables.SCHEMAS[INPUT_TABLES[name]]))
 
