@@ -56,7 +56,7 @@ def test_merging_again_changes_nothing_and_a_stop_leaves_the_old_catalog(spark,
     assert_rows(graph.catalog_refresh_merge(spark, again, output).drop("status"), merged)
 
     run = Run(spark, make_tables(rdf_files=[("new.rdf", rdf_document(ebook(4711)), day(0))]), output)
-    with stopping_at(storage, "create_empty_file"):
+    with stopping_at(storage, "create_file"):
         run.save_table("catalog", run.catalog())
     assert_rows(Run(spark, again).catalog(), merged)
 

@@ -39,15 +39,24 @@ class Measured:
         return replace(self, frame=self.frame.select(*columns))
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The application's own folder within the shared one. It is removed when the application ends."""
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = storage.make_temporary_folder(spark, shared, "tomekin")
+    return _application_folders[key]
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location that all executors can reach and that lasts as long as the application."""
-    return storage.join(_block_folder.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
+    return storage.join(_block_folder.get() or application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
 
 
 @contextmanager
 def discarded_afterwards(spark: SparkSession) -> Iterator[None]:
     """Let the scratch tables that a block writes last only to its end, so an endless job does not pile them up."""
-    with storage.temporary_folder(spark, _application_folder(spark), "block") as folder:
+    with storage.temporary_folder(spark, application_folder(spark), "block") as folder:
         token = _block_folder.set(folder)
         try:
             yield
@@ -94,14 +103,6 @@ def _wait_for(observation: Observation) -> dict:
     return dict(observed)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = storage.make_temporary_folder(spark, shared, "tomekin")
-    return _application_folders[key]
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,10 +83,11 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.cancelDeleteOnExit(path)
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create an empty file; fail if there is one already."""
+def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file; fail if there is one already."""
     file_system, path = _open(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
 
 
 def _open(spark: SparkSession, location: str):

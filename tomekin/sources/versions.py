@@ -59,7 +59,7 @@ class VersionedFolder:
         name = f"v{number:06d}-{tag}" if tag else f"v{number:06d}"
         location = storage.join(self.location, name)
         write(location)
-        storage.create_empty_file(self.spark, storage.join(self._markers, name))
+        storage.create_file(self.spark, storage.join(self._markers, name))
         return location
 
     @property
