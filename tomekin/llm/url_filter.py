@@ -91,7 +91,7 @@ def host_reputation(
 
     They are the posterior mean of the host's share of bad pages, and the bound that the share exceeds with the given
     ``confidence``, by the normal approximation. Each outcome row counts, unless ``bad`` is null. Hosts that differ
-    only in a user name, a port or a final dot are one site; an IP address is its own domain.
+    only in a user name, a port or a final dot are one site; an IP address has no relatives.
     """
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), "bad")
     seen = labelled.union(hosts.select("host", F.lit(None)))
@@ -151,7 +151,7 @@ def _hierarchy(suffixes: Sequence[str]) -> dict[str, Column]:
     return {
         "site": site,
         "domain": F.when(is_address, site).otherwise(last(labels + 1)),
-        "suffix": F.when(is_address, "").otherwise(last(labels)),
+        "suffix": F.when(is_address, site).otherwise(last(labels)),
     }
 
 
