@@ -1,8 +1,8 @@
 """Prefix doubling with discarding: which suffixes of a set of texts share their first ``length`` bytes with another.
 
 Every byte has a position. The rank of a position at some depth is the smallest position whose suffix begins with the
-same ``depth`` bytes. The ranks of ``p`` and ``p + offset`` together stand for ``depth + offset`` bytes, so sorting these
-pairs and reranking doubles the depth. A position whose rank is unique stays so at any depth, and is discarded.
+same ``depth`` bytes. The ranks of ``p`` and ``p + offset`` together stand for ``depth + offset`` bytes, so sorting
+these pairs and reranking doubles the depth. A position whose rank is unique stays so at any depth, and is discarded.
 
 Inside a repeated passage, consecutive positions have consecutive ranks. A row therefore holds a run of ``n``
 positions, and a round shuffles a few rows per passage instead of one per byte.

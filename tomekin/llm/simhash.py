@@ -9,7 +9,7 @@ keys are longer. That loses no link, as both ends of a link in such a bucket are
 """
 
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -76,14 +76,14 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to 8, not {max_distance}.")
     links, blocks = [], max_distance + KEY_BLOCKS
     while True:
-        masks = long_array(_table_masks(blocks, max_distance))
+        masks, *must_differ = _tables(blocks, max_distance)
         entries = fingerprints.select("fingerprint", F.posexplode(masks).alias("table", "mask")).select(
             "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
         )
         is_crowded = F.col("count") > max(CROWDED_BUCKET, 2**max_distance)
         buckets = measure(entries.groupBy("table", "key").count().where("count > 1"), crowded=F.count_if(is_crowded))
         members = materialize(entries.join(buckets.frame, ["table", "key"]))
-        links.append(_verified_pairs(members.where(~is_crowded), masks, max_distance))
+        links.append(_verified_pairs(members.where(~is_crowded), must_differ, max_distance))
         if not buckets.figures["crowded"]:
             return reduce(DataFrame.union, links).distinct()
         fingerprints = materialize(members.where(is_crowded).select("fingerprint").distinct())
@@ -102,21 +102,29 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return equal.join(labelled.withColumnRenamed("row_salts", "salts"))
 
 
-def _verified_pairs(members: DataFrame, masks: Column, max_distance: int) -> DataFrame:
-    """A pair that shares several tables is reported only by the first."""
+def _verified_pairs(members: DataFrame, must_differ: list[Column], max_distance: int) -> DataFrame:
     low, high = (members.select("table", "key", F.col("fingerprint").alias(side)) for side in ("low", "high"))
     differing = F.col("low").bitwiseXOR(F.col("high"))
-    first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(differing)), 0) - 1
     is_link = (F.col("low") < F.col("high")) & (F.bit_count(differing) <= max_distance)
-    return low.join(high, ["table", "key"]).where(is_link & (F.col("table") == first_table)).select("low", "high")
+    for masks in must_differ:
+        is_link &= differing.bitwiseAND(masks[F.col("table")]) != 0
+    return low.join(high, ["table", "key"]).where(is_link).select("low", "high")
 
 
-def _table_masks(blocks: int, left_out: int) -> list[int]:
-    """The key bits of each table, as signed 64-bit numbers."""
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
-    block_masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    unsigned = [2**BITS - 1 - sum(free) for free in combinations(block_masks, left_out)]
-    return np.array(unsigned, np.uint64).view(np.int64).tolist()
+def _tables(blocks: int, left_out: int) -> list[Column]:
+    """Arrays with a mask per table: its key bits, and for each block it leaves out, bits in which a pair must differ.
+
+    A pair that differs in fewer blocks than are left out shares several tables. It is reported only by the one whose
+    further blocks are the lowest, so a block must differ unless all lower ones are left out too.
+    """
+    every_bit, edges = 2**BITS - 1, [BITS * block // blocks for block in range(blocks + 1)]
+    bits = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    tables = [
+        [every_bit - sum(bits[block] for block in free)]
+        + [every_bit if block == place else bits[block] for place, block in enumerate(free)]
+        for free in combinations(range(blocks), left_out)
+    ]
+    return [long_array(masks) for masks in np.array(tables, np.uint64).view(np.int64).T.tolist()]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
