@@ -5,10 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
-from tomekin.sources import storage
+from tomekin.sources import storage, task_files
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
@@ -22,7 +21,7 @@ def new_output_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that is hidden until it is complete. A task that runs again replaces it as a whole."""
-    file_system, path = _resolve(folder)
+    file_system, path = task_files.resolve(folder)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
@@ -31,11 +30,5 @@ def create(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_stream(uri: str) -> pa.NativeFile:
     """Read a file from its start. One whose name ends in ``.gz`` is decompressed."""
-    file_system, path = _resolve(uri)
+    file_system, path = task_files.resolve(uri)
     return file_system.open_input_stream(path, compression="gzip" if uri.endswith(".gz") else None, buffer_size=2**20)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
