@@ -10,6 +10,7 @@ code the place of each id among the distinct ones. All numbers are little-endian
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -51,56 +52,69 @@ class _Mixture:
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
-        lanes, width = len(alphabet_sizes), alphabet_sizes.max()
+        lanes, offsets = len(alphabet_sizes), arrays.offsets_of(alphabet_sizes)
         self._sizes, self._history, self._counted = alphabet_sizes.astype(np.int32), symbols, 0
-        self._rows, self._pair_rows = np.arange(lanes) * width, np.arange(lanes) * _PAIR_SLOTS
-        self._counts = (np.arange(width) < alphabet_sizes[:, None]).astype(np.int16)
-        self._after_one, self._after_two = np.zeros(lanes * width, np.int16), np.zeros(lanes * _PAIR_SLOTS, np.int16)
-        self._weight1, self._weight2, self._previous = np.zeros((3, lanes), np.int32)
-        self._slot1, self._slot2 = self._rows, self._pair_rows
+        self._rows, self._pair_rows = offsets[:-1], np.arange(lanes) * _PAIR_SLOTS
+        # All that is known of a symbol lies side by side, as fetching it from memory is most of the work.
+        self._table = np.zeros((offsets[-1], 4), np.int16)
+        self._counts, self._below, self._after_one, _ = self._table.T
+        self._counts += 1
+        self._after_two = np.zeros(lanes * _PAIR_SLOTS, np.int16)
+        self._weights, self._guesses = np.zeros((2, 2, lanes), np.int32)
+        self._slot1, self._slot2, self._previous = self._rows, self._pair_rows, np.zeros(lanes, np.int16)
         self._recount(0)
 
     def predict(self, step: int) -> None:
         """Form the distribution of the symbols at ``step``."""
         if step in _RECOUNTS:
             self._recount(step)
-        self._guess1, self._guess2 = self._after_one.take(self._slot1), self._after_two.take(self._slot2)
-        self._unit = (_TOTAL - self._weight1 - self._weight2) // self._total
+        self._guesses[1] = self._after_two.take(self._slot2)
+        # The share of one count: what the guesses leave, divided by all counts and rounded down.
+        self._unit = (_TOTAL - self._weights[0] - self._weights[1] >> 12) * self._reciprocal >> 6
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``points``. Without the guesses' weights, that is a matter of order 0."""
         if self._by_count is None:
-            lanes, width = self._counts.shape
-            self._by_count = np.repeat(np.tile(np.arange(width, dtype=np.int16), lanes), self._counts.ravel())
+            self._by_count = np.repeat(self._symbols, self._counts)
             self._by_count_rows = arrays.offsets_of(self._total)[:-1]
-        start1 = self._below.take(self._rows + self._guess1) * self._unit
-        start2 = self._below.take(self._rows + self._guess2) * self._unit
-        start2 += self._weight1 * (self._guess1 <= self._guess2)
-        points = np.maximum(np.minimum(points, start2), points - self._weight2)
-        points = np.maximum(np.minimum(points, start1), points - self._weight1)
+        (guess1, guess2), (weight1, weight2) = self._guesses, self._weights
+        start1, start2 = self._table.take(self._rows + self._guesses, axis=0)[..., 1] * self._unit
+        start2 += weight1 * (guess1 <= guess2)
+        points = np.maximum(np.minimum(points, start2), points - weight2)
+        points = np.maximum(np.minimum(points, start1), points - weight1)
         return self._by_count.take(self._by_count_rows + np.minimum(points // self._unit, self._total - 1))
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adapt to the symbols that came, and return the starts and widths that their intervals had."""
-        slot, right1, right2 = self._rows + symbols, self._guess1 == symbols, self._guess2 == symbols
-        start = self._below.take(slot) * self._unit
-        start += self._weight1 * (self._guess1 < symbols) + self._weight2 * (self._guess2 < symbols)
-        width = self._counts.take(slot) * self._unit + self._weight1 * right1 + self._weight2 * right2
-
-        self._weight1 += (_MOST_FOR_GUESSES * (right1 > right2) - self._weight1) >> _ADAPTATION_SHIFT
-        self._weight2 += (_MOST_FOR_GUESSES * right2 - self._weight2) >> _ADAPTATION_SHIFT
+        slot, guesses, weights = self._rows + symbols, self._guesses, self._weights
         self._after_one[self._slot1] = self._after_two[self._slot2] = symbols
-        symbols = symbols.astype(np.int32)
-        self._slot1 = slot
+        count, below, follower = self._table.take(slot, axis=0).T[:3].astype(np.int32, order="C")
+        # Each of these is all ones where its condition holds, and else zero.
+        off_by = guesses - symbols.astype(np.int32)
+        is_lower, is_right = off_by >> 31, np.abs(off_by) - 1 >> 31
+        before, own = weights & is_lower, weights & is_right
+        start, width = below * self._unit + before[0] + before[1], count * self._unit + own[0] + own[1]
+
+        is_right[0] &= ~is_right[1]
+        weights += (is_right & _MOST_FOR_GUESSES) - weights >> _ADAPTATION_SHIFT
         self._slot2 = self._pair_rows + (self._previous * _PAIR_MULTIPLIER + symbols & _PAIR_SLOTS - 1)
-        self._previous = symbols
+        guesses[0], self._slot1, self._previous = follower, slot, symbols
         return start, width
 
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        return arrays.expand(self._sizes)[1].astype(np.int16)
+
     def _recount(self, step: int) -> None:
-        for symbols in self._history[self._counted : step]:
-            np.add.at(self._counts.ravel(), self._rows + symbols, np.int16(1))
-        self._below = np.cumsum(self._counts, axis=1, dtype=np.int16) - self._counts
+        for first in range(0, len(self._rows), 64):
+            rows = self._rows[first : first + 64]
+            seen = np.bincount((self._history[self._counted : step, first : first + 64] + (rows - rows[0])).ravel())
+            self._counts[rows[0] : rows[0] + len(seen)] += seen
         self._counted, self._total, self._by_count = step, self._sizes + step, None
+        # Sums of 16 bits wrap around, but their differences within a lane are right.
+        sums = np.cumsum(self._counts, dtype=np.int16) - self._counts
+        self._below[:] = sums - np.repeat(sums[self._rows], self._sizes)
+        self._reciprocal = (1 << 18) // self._total
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -169,11 +183,11 @@ def _encode_symbols(symbols: np.ndarray, alphabet_sizes: np.ndarray) -> Iterator
 def _decode(blocks: Sequence[_Block]) -> Iterator[np.ndarray]:
     symbols = np.zeros((max(block.n_ids for block in blocks), len(blocks)), np.int16)
     model = _Mixture(np.array([len(block.alphabet) for block in blocks]), symbols)
-    digits = np.concatenate([block.digits for block in blocks]).astype(np.int64)
+    digits = np.concatenate([block.digits for block in blocks])
     read = arrays.offsets_of([len(block.digits) for block in blocks])[:-1]
     # The range is two bits short of two digits, so what is shifted in straddles two of them.
     spare = _DIGIT_BITS - _LOW_BITS
-    above_low = digits[read] << _LOW_BITS | digits[read + 1] >> spare
+    above_low = digits[read].astype(np.int64) << _LOW_BITS | digits[read + 1] >> spare
     inflow = (digits[:-1] & (1 << spare) - 1) << _LOW_BITS | digits[1:] >> spare
     span = np.full(len(blocks), 1 << _LOW_BITS + _DIGIT_BITS)
     for step in range(len(symbols)):
