@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the ``tokenizers`` library on whole texts."""
 
 import json
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,11 @@ tricky_texts = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=2), max
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 
 
+@cache
+def encoder_for(name: str) -> segments.SegmentEncoder:
+    return segments.library_encoder(Path(tokenizer_file(name)).read_text("utf-8"))
+
+
 @both_tokenizers
 def test_encoding_and_decoding_equal_the_library(spark, name):
     docs = [*ODD_DOCS, (30, prose(30, 600).replace(" ", "").replace(".", "")), (31, "a" * 50_001)]
@@ -48,11 +54,19 @@ def test_cutting_at_stable_boundaries_changes_no_token(name, text):
     cuts = [0, *np.flatnonzero(segments.stable_boundaries(np.frombuffer(data, np.uint8))), len(data)]
     parts = [ids_of(data[start:end].decode(), name) for start, end in zip(cuts, cuts[1:])]
     assert sum(parts, []) == ids_of(text, name)
+    assert encoder_for(name).encode(pa.array([text]))[0].tolist() == ids_of(text, name)
+
+
+@both_tokenizers
+def test_every_character_is_treated_within_a_word_as_the_library_does(name):
+    text = "".join(f" A{char}\n{char}b {char}.! a{char}  " for char in map(chr, range(0x3100)))
+    assert encoder_for(name).encode(pa.array([text]))[0].tolist() == ids_of(text, name)
 
 
 def test_an_encoder_gives_the_same_whatever_it_remembers(monkeypatch):
-    monkeypatch.setattr(segments, "MEMORY_BYTES", 20_000)
-    encoder = segments.library_encoder(Path(tokenizer_file(BYTE_BPE)).read_text())
+    monkeypatch.setattr(segments, "SLOT_BITS", 6)
+    monkeypatch.setattr(segments, "KNOWN_IDS", 1500)
+    encoder = segments.library_encoder.__wrapped__(Path(tokenizer_file(BYTE_BPE)).read_text("utf-8"))
     for seed in range(12):
         texts = [prose(seed, 200), "", ODD_TEXTS[seed] or "", prose(seed // 2, 50)]
         ids, offsets = encoder.encode(pa.array(texts))
@@ -81,7 +95,8 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, name, chunk_chars, ove
     # These have overlaps without any stable boundary, so they need wider ones.
     unaligned = [(40, "ab" * (chunk_chars + overlap)), (41, "x" + " " * (chunk_chars + 3 * overlap) + prose(41, 3000))]
     docs = [*ODD_DOCS, *unaligned, (42, " ".join(filter(None, ODD_TEXTS)) * 50)]
-    counted = count_tokens(frame(spark, docs).withColumn("n_tokens", F.lit("old")), tokenizer_file(name), chunk_chars, overlap)
+    rows = frame(spark, docs).withColumn("n_tokens", F.lit("old"))
+    counted = count_tokens(rows, tokenizer_file(name), chunk_chars, overlap)
     expected = [(doc_id, len((text or "").encode()), len(ids_of(text, name))) for doc_id, text in docs]
     assert_rows(collect(counted, "doc_id", "n_bytes", "n_tokens"), expected)
 

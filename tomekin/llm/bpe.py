@@ -6,7 +6,6 @@ Only the normalizer and the splitting pattern are the library's own, as they dep
 """
 
 import json
-import re
 from functools import cache
 
 import numpy as np
@@ -128,16 +127,12 @@ class _Model:
         for code in _BYTE_OF_CHARACTER:
             self._inner_ids[code], self._final_ids[code] = vocabulary[chr(code)], vocabulary[chr(code) + suffix]
 
-        library = segments.library_tokenizer(definition)
-        self._normalize = library.normalizer.normalize_str if library.normalizer else str
-        self._split = library.pre_tokenizer.pre_tokenize_str
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
+        self._split = segments.WordSplitter(segments.library_tokenizer(definition)).split
         self.encoder = segments.SegmentEncoder(self._encode_segments)
 
         self._joins_bytes = settings["decoder"] is not None
-        tokens = {token_id: token for token, token_id in (vocabulary | self._special_ids).items()}
+        tokens = {token_id: token for token, token_id in vocabulary.items()}
+        tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         spell = _token_bytes if self._joins_bytes else str.encode
         self._spellings = pa.array([spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)])
 
@@ -153,24 +148,22 @@ class _Model:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
         return texts.view(pa.string())
 
-    def _encode_segments(self, texts: list[str]) -> pa.ListArray:
+    def _encode_segments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A special token is a word of one symbol, which no merge can touch."""
-        words, first_words, specials = [], [0], {}
+        words, first_words = [], [0]
         for text in texts:
-            for part in self._special.split(text):
-                if part in self._special_ids:
-                    specials[len(words)] = self._special_ids[part]
-                    words.append("!")
-                else:
-                    words += [word for word, _ in self._split(self._normalize(part))]
+            words += self._split(text)
             first_words.append(len(words))
+        specials = {place: word for place, word in enumerate(words) if isinstance(word, int)}
+        for place in specials:
+            words[place] = "!"
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         characters, lasts = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
         symbols = self._inner_ids[characters]
         symbols[lasts] = self._final_ids[characters[lasts]]
         symbols[lasts[list(specials)]] = list(specials.values())
         tokens, word = self._merges.apply(symbols, lengths)
-        return arrays.list_array(tokens, np.searchsorted(word, first_words))
+        return tokens, np.searchsorted(word, first_words)
 
 
 @cache

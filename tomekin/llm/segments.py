@@ -11,23 +11,24 @@ lower-casing reach across neither place, and ``read_definition`` makes sure that
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tomekin.llm import arrays
 
-# A worker remembers the ids of segments up to this size in all, and then starts afresh.
-MEMORY_BYTES = 64 * 2**20
-# The library's encodings are large objects, so it is given this many segments at a time.
-LIBRARY_BATCH = 2048
+# An encoder has 2**21 slots of 32 bytes for the segments it has met, and starts afresh once it holds so many ids.
+SLOT_BITS, KNOWN_IDS = 21, 2**24
+# A key is a segment's bytes, with its length in the last. Longer segments are rare, and are not remembered.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8), -1).view(np.uint64)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The steps before merging, as a tokenizer's file states them, for which the boundaries are stable.
 _STABLE_STEPS = (
@@ -46,20 +47,25 @@ _STABLE_SPLITS = (
     },
 )
 
+# Latin, Greek and Cyrillic letters that stay letters in lower case. NFC composes none of them with another.
+_LETTERS = [char for char in map(chr, range(0x530)) if char.lower().isalpha()]
 _WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()]
-# There is a boundary between two bytes if the first one's entry in _CLOSES shares a bit with the second's in _OPENS.
-_OPENS, _CLOSES = np.zeros(256, np.uint8), np.ones(256, np.uint8)
-_OPENS[list(b" \t\n\r")], _OPENS[list(b".,;:!?")] = 1, 2
-_CLOSES[[char.encode()[-1] for char in _WHITE_SPACE]] = 0
-_CLOSES[[byte for byte in range(128) if chr(byte).isalpha()]] = 3
+# There is a boundary between two characters if what the first closes shares a bit with what the second opens. A
+# character of one or two bytes is looked up by its code point, and a longer one, cautiously, by its last byte.
+_OPENS, _CLOSES, _LAST_BYTE_CLOSES = np.zeros(256, np.uint8), np.ones(0x800, np.uint8), np.ones(256, np.uint8)
+_OPENS[list(b" \t\n\r")], _OPENS[list(b'.,;:!?"#$%&*()')] = 1, 2
+_CLOSES[[ord(char) for char in _LETTERS]], _CLOSES[[ord(char) for char in _WHITE_SPACE if ord(char) < 0x800]] = 3, 0
+_LAST_BYTE_CLOSES[:128], _LAST_BYTE_CLOSES[[char.encode()[-1] for char in _WHITE_SPACE]] = _CLOSES[:128], 0
 
 
 def stable_boundaries(data: np.ndarray) -> np.ndarray:
     """For each offset into UTF-8 ``data``, its end included, whether it is a stable boundary between two bytes."""
     content = data.tobytes()
-    closes, opens = (np.frombuffer(content.translate(table), np.uint8) for table in (_CLOSES, _OPENS))
+    closes = np.frombuffer(bytearray(content).translate(_LAST_BYTE_CLOSES), np.uint8)
+    leads = np.flatnonzero(data >> 5 == 0b110)
+    closes[leads + 1] = _CLOSES[(data[leads].astype(np.intp) & 0x1F) << 6 | data[leads + 1] & 0x3F]
     stable = np.zeros(len(data) + 1, bool)
-    stable[1:-1] = closes[:-1] & opens[1:]
+    stable[1:-1] = closes[:-1] & np.frombuffer(content.translate(_OPENS), np.uint8)[1:]
     return stable
 
 
@@ -80,46 +86,93 @@ def read_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+class WordSplitter:
+    """The words that the library's normalizer and pre-tokenizer make of a segment, as its model takes them.
+
+    Most segments are white space and letters, and so a single word. What becomes of each such character is asked of
+    the library once, which is several times faster than asking it about every segment.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
+
+        spaces = {char: words[0][:-1] for char in " \t\n\r" if len(words := self._ask(f"{char}a")) == 1}
+        letters = {char: words[0][1:-1] for char in _LETTERS if len(words := self._ask(f"a{char}a")) == 1}
+        self._images = str.maketrans(spaces | letters)
+        self._is_plain = re.compile(f"[{''.join(spaces)}]?[{''.join(letters)}]+").fullmatch
+
+    def split(self, segment: str) -> list[str | int]:
+        """The words in order, with the id of a special token in place of its text."""
+        if self._is_plain(segment):
+            return [segment.translate(self._images)]
+        words = []
+        for part in self._special.split(segment):
+            words += [self._special_ids[part]] if part in self._special_ids else self._ask(part)
+        return words
+
+    def _ask(self, text: str) -> list[str]:
+        return [word for word, _ in self._pre_tokenize(self._normalize(text))]
+
+
 class SegmentEncoder:
-    """Encodes texts by cutting them at stable boundaries. ``encode_new`` sees only segments that are new to it."""
+    """Encodes texts by cutting them at stable boundaries, and remembers the ids of the segments.
+
+    A segment has one slot, found by its hash, which holds the key of the last segment put there and where its ids lie.
+    ``encode_new`` sees only the distinct segments that are not found, and gives their ids end to end with offsets.
+    """
 
-    def __init__(self, encode_new: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode_new = encode_new
-        self._known: list[tuple[pa.BinaryArray, pa.ListArray]] = []
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        distinct_ids, which, first_segments = self._look_up(texts)
-        ids = distinct_ids.take(which)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_segments].astype(np.int64)
+        starts, counts, first_segments = self._look_up(texts)
+        offsets = arrays.offsets_of(counts)
+        places = np.repeat(starts - offsets[:-1], counts)
+        places += np.arange(len(places))
+        return self._ids.take(places), offsets[first_segments]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        distinct_ids, which, first_segments = self._look_up(texts)
-        return np.diff(arrays.offsets_of(distinct_ids.value_lengths().to_numpy()[which])[first_segments])
+        _, counts, first_segments = self._look_up(texts)
+        return np.diff(arrays.offsets_of(counts)[first_segments])
 
-    def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each segment start, how many they are, and which segment each text starts with."""
+        if self._n_ids > KNOWN_IDS:
+            self._forget()
         data, offsets = arrays.flat_bytes(texts)
         is_cut = stable_boundaries(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        segments = arrays.binary_array(data, cuts).dictionary_encode()
-        return self._ids_of(segments.dictionary), segments.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-    def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
-        if sum(segments.nbytes + ids.nbytes for segments, ids in self._known) > MEMORY_BYTES:
-            self._known = []
-        known = pa.chunked_array([segments for segments, _ in self._known], pa.binary())
-        known_ids = pa.chunked_array([ids for _, ids in self._known], pa.list_(pa.int32()))
-        places = pc.index_in(known, distinct)
-        found = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(distinct)), found)
-        new_segments = distinct.take(new)
-        new_ids = self._encode_new(new_segments.view(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([*known_ids.filter(places.is_valid()).chunks, new_ids])
-        if len(new):
-            self._known.append((new_segments, new_ids))
-        return ids.take(pc.inverse_permutation(np.concatenate([found, new])))
+        keys = _keys(data, cuts)
+        slots = _slots(keys)
+        found = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero((found[:, 0] != keys[:, 0]) | (found[:, 1] != keys[:, 1]) | (found[:, 2] != keys[:, 2]))
+
+        new = arrays.binary_array(data, cuts).take(missed).dictionary_encode()
+        found[missed, :3] = keys[missed]
+        found[missed, 3] = self._add(new.dictionary.view(pa.string()))[new.indices]
+        short = missed[cuts[missed + 1] - cuts[missed] < _KEY_BYTES]
+        self._slots[slots[short]] = found[short]
+        return *found.view(np.int32)[:, 6:].T, np.searchsorted(cuts, offsets)
+
+    def _add(self, segments: pa.StringArray) -> np.ndarray:
+        """Encode segments, and return the start and the number of each one's ids, packed into 64 bits."""
+        ids, offsets = self._encode_new(segments.to_numpy(zero_copy_only=False).tolist())
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self._ids):
+            self._ids = np.resize(self._ids, self._n_ids)
+        self._ids[start : self._n_ids] = ids
+        return np.column_stack([start + offsets[:-1], np.diff(offsets)]).astype(np.int32).view(np.uint64).ravel()
+
+    def _forget(self) -> None:
+        self._slots, self._ids, self._n_ids = np.zeros((2**SLOT_BITS, 4), np.uint64), np.zeros(KNOWN_IDS, np.int32), 0
 
 
 @cache
@@ -136,14 +189,15 @@ def library_tokenizer(definition: str) -> Tokenizer:
 def library_encoder(definition: str) -> SegmentEncoder:
     """An encoder whose ids come from the library, without added special tokens."""
     tokenizer = library_tokenizer(definition)
+    split, merge = WordSplitter(tokenizer).split, tokenizer.model.tokenize
 
-    def encode_new(segments: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(segments), LIBRARY_BATCH):
-            encodings = tokenizer.encode_batch_fast(segments[start : start + LIBRARY_BATCH], add_special_tokens=False)
-            ids += chain.from_iterable(encoding.ids for encoding in encodings)
-            lengths += map(len, encodings)
-        return arrays.list_array(np.array(ids, np.int32), arrays.offsets_of(lengths))
+    def encode_new(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = [], [0]
+        for segment in segments:
+            for word in split(segment):
+                ids += [token.id for token in merge(word)] if isinstance(word, str) else [word]
+            offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
 
     return SegmentEncoder(encode_new)
 
@@ -158,6 +212,20 @@ def id_type(packed: bool) -> str:
     return "binary" if packed else "array<int>"
 
 
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    keys = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))[cuts[:-1]].view(np.uint64).reshape(-1, 3)
+    lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+    keys &= _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    return keys
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    hashes = ((keys[:, 2] * _MULTIPLIER + keys[:, 1]) * _MULTIPLIER + keys[:, 0]) * _MULTIPLIER
+    return ((hashes ^ hashes >> 32) * _MULTIPLIER >> 64 - SLOT_BITS).view(np.int64)
+
+
 def _steps(step: dict | None, children: str) -> list[dict]:
     return [] if step is None else step.get(children, [step])
 
@@ -168,5 +236,7 @@ def _is_one_of(step: dict, known: tuple[dict, ...]) -> bool:
 
 
 def _stays_in_a_segment(token: dict) -> bool:
+    """It must also not look like a word, as words are not searched for special tokens."""
     reaches_out = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not reaches_out and not stable_boundaries(np.frombuffer(token["content"].encode(), np.uint8)).any()
+    is_cut = stable_boundaries(np.frombuffer(token["content"].encode(), np.uint8)).any()
+    return not (reaches_out or is_cut or token["content"].strip().isalpha())
