@@ -11,7 +11,7 @@ from tomekin.functions.ids import id_from_uri
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import first_per_group
 from tomekin.operators.statistics import every_combination
-from tomekin.sources.scratch import materialize, measure
+from tomekin.sources.scratch import materialize, measure, weigh
 
 # A subject is frequent if it has more entries than this quantile of all subjects.
 FREQUENT_QUANTILE = 0.995
@@ -189,7 +189,7 @@ def _pieces(rows: DataFrame, split_headings: bool) -> DataFrame:
 
 
 def _with_names(pieces: DataFrame, codes: DataFrame) -> DataFrame:
-    named = lookup_join(pieces, codes.withColumnRenamed("code", "piece"), "piece", "left", costly=True)
+    named = lookup_join(pieces, weigh(codes.withColumnRenamed("code", "piece")), "piece", "left", costly=True)
     return named.select(*pieces.columns, F.coalesce("class_name", "piece").alias("subject"))
 
 

@@ -1,11 +1,13 @@
-"""The join of a large table, in which one key may hold most rows, with a table of one or a few rows per key."""
+"""Joins in which one key may hold most rows."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.sources.scratch import Measured, materialize, measure
+from tomekin.sources.scratch import Measured, as_measured, materialize, measure
 
 # Parquet can hold very many rows in few bytes, so a broadcast is bounded by both.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -15,6 +17,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 HOT_KEY_RARITIES = (100_000, 1_000, 10)
 # Hot keys are found in a sample whose size is what this many average keys hold.
 SAMPLED_KEYS = 1_000_000
+# The most combinations of one key's rows that a single task makes.
+MAX_COMBINATIONS = 1_000_000
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -28,30 +32,79 @@ def lookup_join(
     """``facts.join(lookup, on, how)`` without sending all rows of a hot key to one task.
 
     The lookup is measured, and broadcast if it is small. If it is not, only its rows for the hot keys of ``facts``
-    are, and just the other facts are shuffled. That way reads ``facts`` three times; say that they are ``costly``
-    to have them written first.
+    are, and just the other facts are shuffled; if even those are too many, the hot keys are salted on both sides.
+    These ways read ``facts`` three times; say that they are ``costly`` to have them written first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops rows of its left side; it cannot be {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    if isinstance(lookup, DataFrame):
-        lookup = measure(lookup)
+    lookup = as_measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.frame), keys, how)
     return _split_join(materialize(facts) if costly else facts, lookup, keys, how)
 
 
+def combinations(required: Sequence[DataFrame], optional: Sequence[DataFrame], key: str) -> DataFrame:
+    """For each key of all ``required`` tables, every combination of one row of each table.
+
+    An ``optional`` table without the key gives nulls. A key with very many combinations is spread over all tasks.
+    The tables are read several times.
+    """
+    tables = [*required, *optional]
+    hows = ["inner"] * (len(required) - 1) + ["left"] * len(optional)
+    tagged = reduce(DataFrame.union, [table.select(key, F.lit(n).alias("table")) for n, table in enumerate(tables)])
+    sizes = tagged.groupBy(key, "table").count().groupBy(key).agg(F.product("count").alias("size"))
+    heavy = measure(sizes.where(F.col("size") > MAX_COMBINATIONS).select(key))
+
+    def combine(keep: str | None) -> DataFrame:
+        rows, *others = [lookup_join(table, heavy, key, keep) if keep else table for table in tables]
+        for table, how in zip(others, hows):
+            rows = _salted_join(rows, table, [key], how) if keep == "left_semi" else rows.join(table, key, how)
+        return rows
+
+    return combine("left_anti").union(combine("left_semi")) if heavy.rows else combine(None)
+
+
 def _split_join(facts: DataFrame, lookup: Measured, keys: list[str], how: str) -> DataFrame:
     sample = facts.select(*keys).sample(SAMPLED_KEYS / max(lookup.rows, SAMPLED_KEYS), seed=0)
     sizes = measure(sample.groupBy(*keys).count(), total=F.sum("count"), largest=F.max("count"))
     total, largest = (sizes.figures[name] or 0 for name in ("total", "largest"))
-    for rarity in HOT_KEY_RARITIES:
-        ordinary = max(1, total // rarity)
-        if largest <= ordinary:
-            break
-        hot_keys = F.broadcast(sizes.frame.where(F.col("count") > ordinary).select(*keys))
-        hot_rows = measure(lookup.frame.join(hot_keys, keys, "left_semi"))
+    limits = [limit for rarity in HOT_KEY_RARITIES if (limit := max(1, total // rarity)) < largest]
+    if not limits:
+        return facts.join(lookup.frame, keys, how)
+
+    def part(table: DataFrame, limit: int, keep: str) -> DataFrame:
+        return table.join(F.broadcast(sizes.frame.where(F.col("count") > limit).select(*keys)), keys, keep)
+
+    for limit in limits:
+        hot_rows = measure(part(lookup.frame, limit, "left_semi"))
         if fits_broadcast(hot_rows):
-            hot = facts.join(hot_keys, keys, "left_semi").join(F.broadcast(hot_rows.frame), keys, how)
-            return hot.union(facts.join(hot_keys, keys, "left_anti").join(lookup.frame, keys, how))
-    return facts.join(lookup.frame, keys, how)
+            hot = part(facts, limit, "left_semi").join(F.broadcast(hot_rows.frame), keys, how)
+            break
+    else:
+        limit = limits[0]
+        hot = _salted_join(part(facts, limit, "left_semi"), part(lookup.frame, limit, "left_semi"), keys, how)
+    return hot.union(part(facts, limit, "left_anti").join(part(lookup.frame, limit, "left_anti"), keys, how))
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join keys that are hot on both sides in a grid of tasks: a left row goes along a row, a right one down a column.
+
+    Rows find their line by their content, so that a task that runs again sends them the same way.
+    """
+    if how != "inner":
+        present = measure(right.select(*keys).distinct())
+        if how != "left":
+            return left.join(F.broadcast(present.frame) if fits_broadcast(present) else present.frame, keys, how)
+        left = materialize(left)
+        absent = left.select(*keys).distinct().join(present.frame, keys, "left_anti")
+        right = right.unionByName(absent, allowMissingColumns=True)
+    side = math.isqrt(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+
+    def in_grid(table: DataFrame, own: str, every: str) -> DataFrame:
+        placed = table.withColumn(own, F.pmod(F.xxhash64("*"), F.lit(side)).cast("int"))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+
+    cell = [*keys, "_row", "_column"]
+    spread = in_grid(left, "_row", "_column").repartition(side * side, *cell)
+    return spread.join(in_grid(right, "_column", "_row").hint("merge"), cell).drop("_row", "_column")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tomekin.functions.text import boundary_words
 from tomekin.operators.joins import lookup_join
+from tomekin.sources.scratch import weigh
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8 %.
 HLL_LOG_REGISTERS = 14
@@ -41,7 +42,7 @@ def frequent_words(occurrences: DataFrame, stop_words: DataFrame, share: float,
     tracked = F.lit(int(_FREQUENT_ITEMS_ERROR / error) + 1)
     most_reported = F.lit(min(int(1 / (share - tolerance)) + 1, int(1 / error)))
 
-    counted = lookup_join(occurrences, stop_words, "word", "left_anti")
+    counted = lookup_join(occurrences, weigh(stop_words), "word", "left_anti")
     grouped = counted.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
     partial = grouped.agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("total")

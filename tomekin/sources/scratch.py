@@ -74,6 +74,11 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     return write_measured(frame, new_folder(frame.sparkSession, "table"), **figures)
 
 
+def as_measured(table: DataFrame | Measured) -> Measured:
+    """``measure`` a table unless that has been done."""
+    return table if isinstance(table, Measured) else measure(table)
+
+
 def write_measured(frame: DataFrame, location: str, **figures: Column) -> Measured:
     """Like ``measure``, for a table at a new ``location`` of the caller's."""
     aggregates = [aggregate.alias(name) for name, aggregate in {"rows": F.count(F.lit(1)), **figures}.items()]
@@ -89,6 +94,12 @@ def measure_written(spark: SparkSession, location: str) -> Measured:
     return Measured(scan, scan.count(), storage.size_in_bytes(spark, location))
 
 
+def weigh(scan: DataFrame) -> Measured:
+    """The size of a frame that is cheap to compute again, such as a small input, without writing it."""
+    rows, size = scan.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return Measured(scan, rows, size or 0)
+
+
 def _write_and_scan(frame: DataFrame, location: str) -> DataFrame:
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
@@ -108,7 +119,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tomekin-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
