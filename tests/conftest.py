@@ -11,6 +11,12 @@ from tomekin.operators import copies, joins, tiles
 from tomekin.session import build_session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     """Small partitions are not merged, so that even these tables are spread over several tasks."""
@@ -30,13 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The smallest sample library."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
     """A sample library of 200 texts."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +78,8 @@ def tiny_broadcasts(monkeypatch):
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Makes a few dozen books fill several blocks, each of several parts, and be searched for copies."""
+    """Makes a few dozen books fill several written blocks, each of several parts, and be searched for copies."""
     monkeypatch.setattr(copies, "LOOK_ABOVE", 0)
+    monkeypatch.setattr(tiles, "SHUFFLED_COPIES", 2)
     for name, books in {"BLOCK_BOOKS": 20, "PART_BOOKS": 8, "SMALL_BLOCK_BOOKS": 6}.items():
         monkeypatch.setattr(tiles, name, books)

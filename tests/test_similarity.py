@@ -1,7 +1,7 @@
 """Exact and approximate similarity search, against one dense matrix product."""
 
-import logging
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import as_tuples, run_sql
+from tomekin.concurrency import side_by_side
+from tomekin.errors import SearchError
 from tomekin.operators import approximate, blocks, copies, similarity, tiles
 from tomekin.operators.approximate import Search
-from tomekin.plans import prediction, prediction_sql, tfidf, tfidf_sql
+from tomekin.plans import prediction, prediction_sql, tfidf
+from tomekin.plans.shared_sql import COSINES, RANKED, TFIDF_CELLS
+from tomekin.sources import task_files
 
 
 def packed(counts: np.ndarray) -> pa.Table:
@@ -107,52 +112,78 @@ def test_buckets_that_save_nothing_are_given_up(spark):
     assert not tiles.within_buckets(books, books.frame.select("book_id", F.lit(1).alias("bucket"))).repeats
 
 
-def test_approximate_pairs_are_true_and_nearly_complete(spark, monkeypatch, caplog):
-    monkeypatch.setattr(tiles, "COPY_COST", 0)
-    monkeypatch.delattr(tiles, "all_with_all")
-    caplog.set_level(logging.INFO, "tomekin")
-    counts = library(900, n_copies=20)
-    search = Search(exact_up_to=0, audit_books=200, bands=6)
-    found = rows_of(approximate.similar_pairs(spark.createDataFrame(packed(counts)), 0.5, search))
-
-    sims, keys = cosines(counts), {(a, b) for a, b, _ in found}
-    assert_rows(found, [pair for pair in true_pairs(sims, 0.5) if pair[:2] in keys])
-    assert np.mean([pair[:2] in keys for pair in true_pairs(sims, 0.6)]) >= 0.95
-    assert len(caplog.records) > 1, "six bands should have failed the first audit"
-
-
-def test_approximate_neighbors_are_true_and_nearly_the_best(spark, monkeypatch, caplog):
-    monkeypatch.setattr(tiles, "COPY_COST", 0)
-    monkeypatch.delattr(similarity, "nearest_within")
-    caplog.set_level(logging.INFO, "tomekin")
-    counts = library(900, n_copies=300)
-    search = Search(exact_up_to=0, audit_books=200, orderings=1, run_books=40)
-    found = rows_of(approximate.nearest(spark.createDataFrame(packed(counts)), 5, search=search))
-
-    sims, got = cosines(counts), np.zeros((900, 5))
-    best = -np.sort(-sims)[:, :5]
-    for book, rank, neighbor, sim in found:
-        assert sim == pytest.approx(sims[book, neighbor]) and sim > 0
-        got[book, rank - 1] = sim
-    assert len({(book, neighbor) for book, _, neighbor, _ in found}) == len(found)
-    assert np.mean(got[:-1].sum(axis=1) / best[:-1].sum(axis=1)) >= 0.9
-    assert np.mean((got >= best - 0.01)[best >= 0.5]) >= 0.95
-    assert len(caplog.records) > 1, "one ordering should have failed the first audit"
-
-
-def test_a_search_that_cannot_pass_its_audit_becomes_exact(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "COPY_COST", 0)
-    counts = library(150, n_copies=5)
-    search = Search(quality=1.1, exact_up_to=0, orderings=1, run_books=20, doublings=0)
-    found = approximate.nearest(spark.createDataFrame(packed(counts)), 3, search=search)
-    assert_rows(found, true_neighbors(cosines(counts), 3))
-
-
-def test_the_approximate_jobs_are_exact_on_a_small_library(spark, awkward_tables):
-    pairs = f"SELECT book_a, book_b, sim AS sim_estimate FROM ({prediction_sql.SIMILARITY_PAIRS}) WHERE sim >= 0.5"
-    for job, statement in (
-        (prediction.approx_similarity_pairs, pairs),
-        (prediction.approx_predict_subjects, prediction_sql.PREDICT_SUBJECTS),
-        (tfidf.approx_nearest_books, tfidf_sql.TFIDF_NEAREST_BOOKS),
-    ):
-        assert_matches_sql(job(spark, awkward_tables), awkward_tables, statement)
+@pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize("reachable", [True, False], ids=["written", "shuffled"])
+def test_many_blocks_are_not_shuffled_to_their_tiles_if_tasks_can_read_them(spark, monkeypatch, capsys, reachable):
+    monkeypatch.setattr(task_files, "is_reachable", lambda _: reachable)
+    counts = library(180, n_copies=0)
+    found = similarity.pairs_at_least(spark.createDataFrame(packed(counts)), 0.3)
+    found.explain("formatted")
+    assert ("vec_data" not in capsys.readouterr().out) == reachable
+    assert_rows(found, true_pairs(cosines(counts), 0.3))
+
+
+@settings(deadline=None, max_examples=40, database=None)
+@given(st.integers(0, 2**32), st.integers(1, 40))
+def test_cosines_within_groups_are_those_of_the_whole_matrix(seed, n_books):
+    rng = np.random.default_rng(seed)
+    counts, group = rng.poisson(0.3, (n_books, 12)), np.sort(rng.integers(-2, 3, n_books))
+    found = np.zeros((n_books, n_books))
+    one, other, sims = blocks.cosines_in_groups(blocks.Block(packed(counts)), group)
+    found[one, other] = sims
+    np.testing.assert_allclose(found, np.triu(cosines(counts) * (group[:, None] == group)))
+
+
+def assert_nearly_all_pairs(found: list[tuple], truth: list[tuple]) -> None:
+    keys = {pair[:2] for pair in found}
+    assert_rows(found, [pair for pair in truth if pair[:2] in keys])
+    clear = {pair[:2] for pair in truth if pair[2] >= 0.6}
+    assert len(clear & keys) >= 0.95 * len(clear)
+
+
+def assert_nearly_the_best(found: list[tuple], ranked: list[tuple], k: int = 10) -> None:
+    """``ranked`` has all true neighbours of each book, not only the first ``k``."""
+    sims, got = {(book, other): sim for book, _, other, sim in ranked}, {row[:2]: row[3] for row in found}
+    assert all(sim == pytest.approx(sims.pop((book, other))) for book, _, other, sim in found)
+    places = [(book, sim, got.get((book, rank), 0)) for book, rank, _, sim in ranked if rank <= k]
+    sums = [np.sum([place[1:] for place in own], axis=0) for _, own in groupby(sorted(places), lambda place: place[0])]
+    assert np.mean([reached / best for best, reached in sums]) >= 0.9
+    close = [reached >= best - 0.01 for _, best, reached in places if best >= 0.5]
+    assert sum(close) >= 0.95 * len(close)
+
+
+def test_approximate_searches_with_a_third_of_copies(spark):
+    counts = library(450, n_copies=150)
+    vectors, sims = spark.createDataFrame(packed(counts)), cosines(counts)
+    assert_nearly_all_pairs(rows_of(approximate.similar_pairs(vectors, 0.5)), true_pairs(sims, 0.5))
+    assert_nearly_the_best(rows_of(approximate.nearest(vectors)), true_neighbors(sims, 450))
+
+
+@pytest.mark.parametrize("tables", ["awkward_tables", "larger_tables"])
+def test_the_approximate_jobs_keep_to_their_errors(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    jobs = prediction.approx_similarity_pairs, tfidf.approx_nearest_books, prediction.approx_predict_subjects
+    pairs, neighbors, votes = side_by_side(spark, *[lambda job=job: rows_of(job(spark, folder)) for job in jobs])
+
+    def exactly(statement: str) -> list[tuple]:
+        return as_tuples(run_sql(folder, statement))
+
+    all_pairs = exactly(f"SELECT book_a, book_b, sim FROM ({prediction_sql.SIMILARITY_PAIRS}) WHERE sim > 0.4999999")
+    assert_nearly_all_pairs(pairs, all_pairs)
+    assert_nearly_the_best(neighbors, exactly(f"WITH {TFIDF_CELLS}, {COSINES}, {RANKED} SELECT * FROM ranked"))
+    tops = [{row[:2] for row in rows if row[3] == 1} for rows in (votes, exactly(prediction_sql.PREDICT_SUBJECTS))]
+    assert len(tops[0] & tops[1]) >= 0.9 * len(tops[1])
+
+
+def test_a_search_that_cannot_pass_its_audit_fails(spark):
+    vectors = spark.createDataFrame(packed(library(150, n_copies=5)))
+    with pytest.raises(SearchError):
+        approximate.nearest(vectors, 3, search=Search(quality=1.1, refinements=1, attempts=1))
+
+
+def test_an_empty_sample_passes_no_audit(spark):
+    vectors = spark.createDataFrame(packed(library(150, n_copies=0)))
+    with pytest.raises(SearchError):
+        approximate.similar_pairs(vectors, 0.5, Search(audit_books=0, bands=1, attempts=2))
+    with pytest.raises(SearchError):
+        approximate.nearest(vectors, 3, search=Search(audit_books=0, words=1, group_books=4, refinements=1, attempts=1))

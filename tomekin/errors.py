@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class StageError(RuntimeError):
     """A stage of a multi-stage job failed. The stages before it are saved and are not run again."""
+
+
+class SearchError(RuntimeError):
+    """An approximate search did not reach the quality asked of it within its attempts."""

@@ -98,6 +98,35 @@ def cosines(left: Block, right: Block) -> np.ndarray:
     return dot_products(units, units if left is right else right.normalized())
 
 
+def cosines_in_groups(block: Block, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both rows and the cosine of every two books that have a word and their ``group`` in common.
+
+    The books are sorted by group, and the groups are small. Once the entries are sorted by group and word, each is
+    multiplied with the one, two, three ... places further on, for as long as these still agree in both.
+    """
+    _, group, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    keys = group[block.rows] << 32 | block.words
+    order = np.argsort(keys, kind="stable")
+    keys, rows, values = np.append(keys[order], -1), block.rows[order], block.normalized().values[order]
+    width, step = sizes.max(), 1
+    sums = np.zeros(len(block) * width)
+    entries = np.flatnonzero(keys[:-1] == keys[1:])
+    while len(entries):
+        partners = entries + step
+        np.add.at(sums, rows[entries] * (width - 1) + rows[partners], values[entries] * values[partners])
+        entries, step = entries[keys[partners] == keys[partners + 1]], step + 1
+    cells = np.flatnonzero(sums)
+    one, distance = np.divmod(cells, width)
+    return one, one + distance, sums[cells]
+
+
+def heavy_words(block: Block, places: range) -> np.ndarray:
+    """For each non-empty vector, the words at ``places`` in the order of falling weight, which it repeats if short."""
+    by_weight = block.words[np.lexsort((-block.values, block.rows))]
+    lengths = np.bincount(block.rows)[:, None]
+    return by_weight[np.cumsum(lengths, axis=0) - lengths + np.array(places) % lengths]
+
+
 def strips(n_rows: int) -> Iterator[slice]:
     """Runs of rows, which keep temporary arrays and output batches small even if every cell is wanted."""
     return (slice(first, first + _STRIP_ROWS) for first in range(0, n_rows, _STRIP_ROWS))

@@ -1,4 +1,4 @@
-"""Keeping heaps of equal vectors out of a neighbour search.
+"""Keeping heaps of equal vectors out of a search.
 
 Ties go to the lower id. Of the equal vectors of a pool, therefore, none beyond the first ``k + 1`` is ever among a
 book's ``k`` nearest, and all of these *surplus* books have the same neighbours as the last of the first ``k + 1``.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import top_k
-from tomekin.operators.tiles import Prepared
+from tomekin.operators.tiles import Prepared, prepare
 from tomekin.sources.scratch import materialize, measure
 
 # Among up to this many books, looking for copies takes longer than comparing them.
@@ -20,6 +20,8 @@ LOOK_ABOVE = 20_000
 # A smaller share of surplus books does not repay the join that leaves them out.
 MIN_SURPLUS_SHARE = 0.02
 
+_HASH = ["hash_0", "hash_1"]
+
 
 def search_once(books: Prepared, k: int, search: Callable[[Prepared], DataFrame]) -> DataFrame:
     """The rows of ``search(books)``, a search for ``k`` neighbours per book and pool, without its surplus books."""
@@ -41,10 +43,33 @@ def search_once(books: Prepared, k: int, search: Callable[[Prepared], DataFrame]
     return found.unionByName(lookup_join(surplus.frame.drop("pool"), of_stand_ins, "stand_in").drop("stand_in"))
 
 
+def pairs_once(books: Prepared, search: Callable[[Prepared], DataFrame]) -> DataFrame:
+    """The rows of ``search(books)``, a search for ``book_a, book_b, sim``, with only the first of all equal vectors."""
+    hashed = _hashed(books.frame)
+    heaps = hashed.groupBy(_HASH).agg(F.min("book_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = measure(lookup_join(hashed, heaps, _HASH).select("book_id", "first"))
+    if not members.rows:
+        return search(books)
+    firsts = books.frame.join(members.frame.where("book_id != first"), "book_id", "left_anti")
+    own_pairs = members.frame.where("book_id = first").withColumn("sim", F.lit(1.0))
+    pairs = search(prepare(firsts)).union(own_pairs).withColumn("is_own", F.col("book_a") == F.col("book_b"))
+    for side in ("book_a", "book_b"):
+        of_side = members.select(F.col("first").alias(side), "book_id")
+        pairs = lookup_join(pairs.repartition("book_a", "book_b"), of_side, side, "left", costly=True)
+        pairs = pairs.withColumn(side, F.coalesce("book_id", side)).drop("book_id")
+    once = pairs.where("not is_own or book_a < book_b")
+    return once.selectExpr("least(book_a, book_b) as book_a", "greatest(book_a, book_b) as book_b", "sim")
+
+
+def _hashed(vectors: DataFrame) -> DataFrame:
+    """Vectors are told apart by a hash of 128 bits."""
+    halves = (F.xxhash64(F.lit(salt), "pool", "vec_index", "vec_data").alias(name) for salt, name in enumerate(_HASH))
+    return vectors.select("book_id", "pool", *halves)
+
+
 def _surplus(vectors: DataFrame, k: int) -> DataFrame:
-    """``book_id, pool, stand_in``. Vectors are told apart by a hash of 128 bits."""
-    halves = {f"hash_{salt}": F.xxhash64(F.lit(salt), "pool", "vec_index", "vec_data") for salt in (0, 1)}
-    hashed = vectors.withColumns(halves).select("book_id", "pool", *halves)
-    last_kept = top_k(hashed, list(halves), ["book_id"], k + 1).where(F.col("rank") == k + 1)
-    heaped = lookup_join(hashed, last_kept.select(*halves, F.col("book_id").alias("stand_in")), list(halves))
-    return heaped.where(F.col("book_id") > F.col("stand_in")).drop(*halves)
+    """``book_id, pool, stand_in``."""
+    hashed = _hashed(vectors)
+    last_kept = top_k(hashed, _HASH, ["book_id"], k + 1).where(F.col("rank") == k + 1)
+    heaped = lookup_join(hashed, last_kept.select(*_HASH, F.col("book_id").alias("stand_in")), _HASH)
+    return heaped.where(F.col("book_id") > F.col("stand_in")).drop(*_HASH)

@@ -47,13 +47,18 @@ def pairs_at_least(vectors: DataFrame, threshold: float) -> DataFrame:
 
 def pairs_in(tiling: tiles.Tiling, threshold: float) -> DataFrame:
     """``book_a, book_b, sim``, once each, for the pairs that meet in ``tiling`` and reach ``threshold``."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+    check_threshold(threshold)
     kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0))
     found = tiling.compare(kernel, "book_a bigint, book_b bigint, sim double").where(comparable("sim") >= threshold)
     return once_each(found) if tiling.repeats else found
 
 
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that all pairs reach, or none."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+
+
 def once_each(pairs: DataFrame) -> DataFrame:
     """Drop the repeats of pairs that met in several tiles, whose ``sim`` may differ in the last bit."""
     return pairs.groupBy(*pairs.drop("sim").columns).agg(F.max("sim").alias("sim"))

@@ -3,24 +3,29 @@
 A join of word lists with themselves would shuffle one row for every word that two books share, and would send
 all pairs of a common word to one task. Instead, books are dealt into *blocks* of bounded size, and a task gets
 one *tile*: two blocks, which it multiplies in memory and reduces to what the caller wants before anything leaves
-it. What is shuffled is each vector once per partner block. Neither a common word nor a heap of copies makes
-one tile larger than another.
+it. Neither a common word nor a heap of copies makes one tile larger than another.
+
+While there are few blocks, each is shuffled to its tiles. Beyond that it is shuffled and written once, and its tiles
+read it from there, so the shuffle grows only in step with the books. The reads and the arithmetic stay quadratic.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.blocks import Block, cut
 from tomekin.operators.joins import lookup_join
-from tomekin.sources.scratch import materialize, measure
+from tomekin.sources import scratch, storage, task_files
+from tomekin.sources.scratch import Measured, materialize, measure
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
@@ -36,6 +41,8 @@ SMALL_BLOCK_BOOKS = 256
 WRITTEN_BLOCK_BOOKS = 2048
 # Sending a vector to a task and indexing it there takes as long as comparing it with this many others.
 COPY_COST = 800
+# A block that has more tiles than this is written rather than shuffled to each.
+SHUFFLED_COPIES = 8
 
 # Gets a part of each of a tile's blocks; for a part against itself, both are the same object.
 Kernel = Callable[[Block, Block], Iterator[pa.RecordBatch]]
@@ -57,6 +64,12 @@ class Prepared:
     books: int
     corpus_books: int
     mean_entries: float
+    bytes: int
+
+    @property
+    def table(self) -> Measured:
+        """The vectors as the lookup of a join."""
+        return Measured(self.frame, self.books, self.bytes)
 
     def corpus(self) -> "Prepared":
         """The books that may be neighbours."""
@@ -93,51 +106,80 @@ class Prepared:
 
 @dataclass(frozen=True)
 class Tiling:
-    """Packed vectors, each with the ``block`` it lies in and the array of ``partners`` that this block meets.
+    """Packed vectors, each with its ``block``, which meets the blocks ``first_partner`` to ``last_partner``.
 
-    Blocks meet only within the same ``group``. Unless the tiling ``repeats`` books, no pair meets twice.
+    Blocks meet only within the same ``group``. Unless the tiling ``repeats`` books, there is one group and no pair
+    meets twice; the average book is then in ``copies`` tiles.
     """
 
     placed: DataFrame
     tasks: int
     repeats: bool = False
+    copies: float = 1
 
     def compare(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every tile."""
+        if self.tasks > _MAX_TASKS and not self.repeats:
+            _log.warning("This comparison takes %d tiles; an approximate search may need far fewer.", self.tasks)
+        if self.copies > SHUFFLED_COPIES:
+            folder = storage.qualify(self.placed.sparkSession, scratch.new_folder(self.placed.sparkSession, "blocks"))
+            if task_files.is_reachable(folder):
+                return self._compare_written(kernel, schema, folder)
+            _log.warning("Tasks cannot read %s, so every block is shuffled to each of its tiles.", folder)
 
         def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(list(batches)).sort_by([("pool", "ascending"), ("book_id", "ascending")])
-            sides = [cut(rows.filter(pc.equal(rows["block"], block)), PART_BOOKS) for block in dict.fromkeys(key[-2:])]
-            for left, right in product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2):
-                yield from kernel(left, right)
+            rows = pa.Table.from_batches(list(batches))
+            sides = [rows.filter(pc.equal(rows["block"], block)) for block in dict.fromkeys(key[-2:])]
+            yield from _meet(kernel, [_in_parts(side) for side in sides])
 
-        if self.tasks > _MAX_TASKS and not self.repeats:
-            _log.warning("This comparison takes %d tiles; an approximate search may need far fewer.", self.tasks)
-        # Tiles are dealt to tasks in turn; a hash would give some tasks several and others none.
+        return self._to_tiles(self.placed).groupBy("task", "group", "low", "high").applyInArrow(on_tile, schema)
+
+    def _compare_written(self, kernel: Kernel, schema: str, folder: str) -> DataFrame:
+        self.placed.repartition("block").write.partitionBy("block").parquet(folder)
+        written = self.placed.sparkSession.read.schema(self.placed.schema).parquet(folder)
+
+        def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, path = task_files.resolve(folder)
+
+            @lru_cache(2)
+            def parts_of(block: int) -> list[Block]:
+                return _in_parts(pq.read_table(f"{path}/block={block}", filesystem=file_system, use_threads=False))
+
+            for tile in (tile for batch in batches for tile in batch.to_pylist()):
+                yield from _meet(kernel, [parts_of(block) for block in dict.fromkeys([tile["low"], tile["high"]])])
+
+        # A block that got no book was not written, so a tile counts only if both of its blocks name it.
+        blocks = written.select("group", "block", "first_partner", "last_partner").distinct()
+        named = self._to_tiles(blocks).groupBy("task", "low", "high").count().where("count = 2 or low = high")
+        return named.sortWithinPartitions("low", "high").mapInArrow(on_tiles, schema)
+
+    def _to_tiles(self, rows: DataFrame) -> DataFrame:
+        """Copy rows to each ``low, high`` tile of their block. Tasks get tiles in turn, as a hash leaves some idle."""
         tasks = max(1, min(self.tasks, _MAX_TASKS))
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
         serial = F.pmod("group", F.lit(tasks)) + F.shiftright(high.cast("bigint") * (high + 1), 1) + low
-        copies = self.placed.withColumn("partner", F.explode("partners")).withColumns(
+        copies = rows.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner"))).withColumns(
             {"task": (serial % tasks).cast("int"), "low": low, "high": high}
         )
-        tiles = copies.drop("partner", "partners").repartitionById(tasks, "task")
-        return tiles.groupBy("task", "group", "low", "high").applyInArrow(on_tile, schema)
+        return copies.drop("partner", "first_partner", "last_partner").repartitionById(tasks, "task")
 
 
-def prepare(vectors: DataFrame) -> Prepared:
-    """Write packed vectors to a scratch table and measure them. Without a ``pool``, all are in the pool 0."""
-    saved = measure(
-        vectors if "pool" in vectors.columns else vectors.withColumn("pool", F.lit(0)),
-        corpus_books=F.count_if(F.col("pool") >= 0),
-        mean_entries=F.avg(F.array_size("vec_index")),
-    )
-    return Prepared(saved.frame, saved.rows, saved.figures["corpus_books"], saved.figures["mean_entries"] or 0.0)
+def prepare(vectors: DataFrame | Measured) -> Prepared:
+    """Measure packed vectors, and write them unless they are written. Without a ``pool``, all are in the pool 0."""
+    frame = vectors.frame if isinstance(vectors, Measured) else vectors
+    frame = frame if "pool" in frame.columns else frame.withColumn("pool", F.lit(0))
+    corpus_books, entries = F.count_if(F.col("pool") >= 0), F.coalesce(F.avg(F.array_size("vec_index")), F.lit(0.0))
+    if isinstance(vectors, Measured):
+        return Prepared(frame, vectors.rows, *frame.agg(corpus_books, entries).first(), vectors.bytes)
+    saved = measure(frame, corpus_books=corpus_books, entries=entries)
+    return Prepared(saved.frame, saved.rows, saved.figures["corpus_books"], saved.figures["entries"], saved.bytes)
 
 
 def all_with_all(vectors: Prepared, block: Callable[[int], Column] | None = None, all_written: bool = False) -> Tiling:
     """Every two books meet in exactly one tile. ``block`` deals books into a number of blocks; by default at random."""
     n_blocks = _blocks_for(vectors.books, vectors.written_block_books if all_written else vectors.block_books)
-    return Tiling(_place(vectors, (block or _random_block)(n_blocks), range(n_blocks)), _triangle(n_blocks))
+    placed = _place(vectors, (block or _random_block)(n_blocks), range(n_blocks))
+    return Tiling(placed, _triangle(n_blocks), copies=n_blocks)
 
 
 def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tiling:
@@ -149,7 +191,9 @@ def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tili
     placed = _place(corpus, _random_block(corpus_blocks), corpus_partners).unionByName(
         _place(others, corpus_blocks + _random_block(other_blocks or 1), range(corpus_blocks))
     )
-    return Tiling(placed, corpus_blocks * other_blocks + (_triangle(corpus_blocks) if within_corpus else 0))
+    tasks = corpus_blocks * other_blocks + (_triangle(corpus_blocks) if within_corpus else 0)
+    copies = (corpus.books * len(corpus_partners) + others.books * corpus_blocks) / max(corpus.books + others.books, 1)
+    return Tiling(placed, tasks, copies=copies)
 
 
 def within_buckets(vectors: Prepared, members: DataFrame) -> Tiling:
@@ -186,14 +230,24 @@ def within_groups(vectors: Prepared, seats: DataFrame, copies: int) -> Tiling:
     per_book = materialize(seats.groupBy("book_id").agg(F.collect_set(F.struct("group", "n_blocks")).alias("seats")))
     seated = vectors.frame.join(per_book, "book_id").select(*vectors.frame.columns, F.inline("seats"))
     n_blocks = F.col("n_blocks")
-    placed = seated.withColumns({"block": _random_block(n_blocks), "partners": F.sequence(F.lit(0), n_blocks - 1)})
+    partners = {"first_partner": F.lit(0), "last_partner": n_blocks - 1}
+    placed = seated.withColumns({"block": _random_block(n_blocks), **partners})
     tasks = max(_TILES_PER_CORE * vectors.cores, _blocks_for(copies, 2 * vectors.largest_block))
     return Tiling(placed.drop("n_blocks"), tasks, repeats=True)
 
 
+def _in_parts(block: pa.Table) -> list[Block]:
+    return cut(block.sort_by([("pool", "ascending"), ("book_id", "ascending")]), PART_BOOKS)
+
+
+def _meet(kernel: Kernel, sides: list[list[Block]]) -> Iterator[pa.RecordBatch]:
+    for left, right in product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2):
+        yield from kernel(left, right)
+
+
 def _place(vectors: Prepared, block: Column, partners: range) -> DataFrame:
-    each_partner = F.sequence(F.lit(partners.start), F.lit(partners.stop - 1))
-    placed = vectors.frame.withColumns({"group": F.lit(0), "block": block.cast("int"), "partners": each_partner})
+    ends = {"first_partner": F.lit(partners.start), "last_partner": F.lit(partners.stop - 1)}
+    placed = vectors.frame.withColumns({"group": F.lit(0), "block": block.cast("int"), **ends})
     return placed if vectors.books and partners else placed.limit(0)
 
 
