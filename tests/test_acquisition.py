@@ -50,7 +50,7 @@ def test_a_missing_input_stops_the_run_before_anything_is_written(spark, awkward
 def test_catalog_and_mirror_may_be_trees_of_files(spark, awkward_tables, tmp_path):
     def tree(table: str) -> str:
         files = {path: content for path, content, _ in read_rows(awkward_tables, table) if content is not None}
-        return write_files(tmp_path / f"{table} on disk", files | {awkward.mirror_path(12): "*** OPENS"})
+        return write_files(tmp_path / f"{table} on disk", files)
 
     inputs = Inputs(awkward_tables, rdf=tree("rdf_files"), mirror=tree("mirror_files"))
     assert_rows(acquisition.acquire_corpus(spark, inputs), plain_catalog.acquire_corpus(awkward_tables))
@@ -75,6 +75,36 @@ def test_fetching_again_only_completes_the_store(spark, awkward_tables, output,
     assert sizes.unique_word_counts(spark, Inputs(texts=f"{output}/texts")).count() == len(expected)
 
 
+def test_a_later_fetch_equals_a_first_one_and_writes_only_changes(spark, make_tables, output):
+    def fetch(files: dict[int, str], start: str) -> int:
+        tables = make_tables(
+            mirror_files=[(awkward.mirror_path(book), content, day(0)) for book, content in files.items()],
+            boilerplate_markers=[("start", start)],
+            text_listing=[(f"{book}.txt",) for book in (1, 2, 3)],
+        )
+        assert_rows(acquisition.fetch_clean_texts(spark, tables, output), plain_catalog.fetch_clean_texts(tables))
+        return len(saved_rows(output, "texts"))
+
+    assert fetch({1: "A\nB\nsame", 2: "old body", 3: "soon gone"}, "A") == 3
+    changed = {1: "A\nB\nsame", 2: "new body"}
+    assert [fetch(changed, "A"), fetch(changed, "A"), fetch(changed, "B")] == [2, 0, 2]
+    assert saved_rows(output, "reports/books_without_file") == [(3,)]
+    assert sizes.unique_word_counts(spark, Inputs(texts=f"{output}/texts")).count() == 2
+
+
+def test_a_corpus_has_no_texts_once_the_mirror_is_empty(spark, awkward_tables, empty_tables, output):
+    acquisition.acquire_corpus(spark, awkward_tables, output)
+    emptied = Inputs(awkward_tables, mirror=f"{empty_tables}/mirror_files.parquet")
+    expected = [(*row[:4], None, None) for row in plain_catalog.acquire_corpus(awkward_tables)]
+    assert_rows(acquisition.acquire_corpus(spark, emptied, output), expected)
+
+
+def test_the_mirror_root_loses_white_space_and_final_slashes(spark, make_tables):
+    tables = make_tables(catalog_rows=[("http://books.example/ebooks/19", *[None] * 5)])
+    uris = rows_of(acquisition.mirror_candidate_uris(spark, tables, root=" ftp://m.example/a// \n").select("uri"))
+    assert uris == [(f"ftp://m.example/a/1/19/19{ending}",) for ending in ("-0.txt", "-8.txt", ".txt")]
+
+
 def test_upserts_replace_only_older_texts(spark, awkward_tables, make_tables, output):
     first = rows_of(acquisition.text_store_upsert(spark, awkward_tables, output))
     assert {row[3] for row in first} == {"inserted", "updated", "kept"}

@@ -14,7 +14,7 @@ from tests.support.outputs import write_files
 from tomekin.errors import MissingInputError, StageError
 from tomekin.plans.run import Inputs, Run
 from tomekin.plans.stages import run_stages
-from tomekin.sources import keyed, scratch, versions
+from tomekin.sources import keyed, scratch, storage, versions
 
 
 def test_readers_never_see_a_half_written_version(spark, output):
@@ -52,6 +52,19 @@ def test_upserts_behave_like_a_dict_through_merges_and_compactions(spark, output
     assert "merged-changes" in tags and tags.count("") == 2
 
 
+@pytest.mark.parametrize("most_keys", [500, 2])
+def test_some_keys_are_read_alone_and_deleted_ones_are_gone(spark, output, monkeypatch, capsys, most_keys):
+    monkeypatch.setattr(keyed, "MAX_FILTER_KEYS", most_keys)
+    table = keyed.KeyedTable(spark, output, "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(100).selectExpr("id as key", "0L as value"))
+    monkeypatch.delattr(storage, "children")
+    table.upsert(spark.range(5).selectExpr("id as key", "1L as value", f"id = 3 as {keyed.DELETED}"))
+    some = table.read(only=spark.range(3, 15).toDF("key"))
+    some.explain("formatted")
+    assert ("PushedFilters: [Or(In(key" in capsys.readouterr().out) == (most_keys > 12)
+    assert_rows(some, [(4, 1), *((key, 0) for key in range(5, 15))])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_measured(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

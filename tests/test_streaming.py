@@ -80,7 +80,8 @@ def test_plain_mirror_files_are_cleaned_as_they_arrive(spark, awkward_tables, tm
 
 
 def test_a_job_with_a_pace_keeps_running_until_it_is_stopped(spark, awkward_tables, tmp_path, output):
-    inputs = Inputs(awkward_tables, texts=write_files(tmp_path / "texts", {"1.txt": "sea sea"}))
+    files = {"1.txt": "sea sea", "1.bak": "sea", "notes.txt": "sea"}
+    inputs = Inputs(awkward_tables, texts=write_files(tmp_path / "texts", files))
 
     def wait_for_writes(count: int) -> None:
         deadline = time.monotonic() + 120
@@ -95,11 +96,13 @@ def test_a_job_with_a_pace_keeps_running_until_it_is_stopped(spark, awkward_tabl
             write_files(tmp_path, {"2.txt": "the sea"})
             (tmp_path / "2.txt").rename(tmp_path / "texts" / "2.txt")
             wait_for_writes(2)
-            spark.streams.active[0].processAllAvailable()
+            for query in spark.streams.active:
+                query.processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert [row[:3] for row in rows_of(job.result())] == [("sea", 3, 2)]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine/stray_texts")) == [("1.bak",), ("notes.txt",)]
 
 
 def test_a_table_whose_rows_are_replaced_is_no_feed(spark, awkward_tables, output):

@@ -30,15 +30,13 @@ def stray_files(mirror: DataFrame) -> DataFrame:
     return mirror.select("file_path", problem.alias("problem")).dropna(subset="problem")
 
 
-def preferred_files(mirror: DataFrame) -> DataFrame:
-    """``book_id, file_path, modified_at``: of each book's files that have content, the one with the best ending."""
-    path = F.col("file_path")
-    files = mirror.where(F.col("content").isNotNull()).select(
-        id_from_mirror_path(path).alias("book_id"), "file_path", "modified_at"
-    )
-    return first_per_group(files.dropna(subset="book_id"), ["book_id"], [mirror_attempt(path)])
+def with_book_ids(mirror: DataFrame) -> DataFrame:
+    """The files that lie at a book's path, with its ``book_id``."""
+    return mirror.withColumn("book_id", id_from_mirror_path(F.col("file_path"))).dropna(subset="book_id")
 
 
-def with_content(files: Measured | DataFrame, mirror: DataFrame) -> DataFrame:
-    """Add ``content`` to chosen files. Choosing by path first keeps the texts themselves out of that shuffle."""
-    return lookup_join(mirror.select("file_path", "content"), files, "file_path")
+def preferred_files(mirror: DataFrame, only: Measured | None = None) -> DataFrame:
+    """Of each book's files that have content, the one with the best ending; for all books, or ``only`` these."""
+    files = with_book_ids(mirror) if only is None else lookup_join(with_book_ids(mirror), only, "book_id", "left_semi")
+    order = [mirror_attempt(F.col("file_path")), F.desc("modified_at")]
+    return first_per_group(files.where(F.col("content").isNotNull()), ["book_id"], order)

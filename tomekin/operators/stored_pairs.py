@@ -90,10 +90,8 @@ def nearest_by_fold(stored: DataFrame, books: Measured, n_folds: int, k: int, ow
     return _best(contenders, ["book_id", "neighbor_fold"], k).drop("rank")
 
 
-def changed_neighbors(known: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """The ``book_id, neighbors`` records that new scores add to, or change in, the ``known`` ones."""
-    offered = materialize(nearest(stored, k))
-    touched = known.join(offered.where(F.col("rank") == 1), "book_id", "left_semi")
+def changed_neighbors(touched: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """The ``book_id, neighbors`` records that the ``nearest`` of new scores add to, or change in, their books' own."""
     both = offered.unionByName(unpack_ranked(touched, "neighbors")).repartition("book_id")
     merged = pack_ranked(_best(both, ["book_id"], k), "neighbors")
     compared = merged.join(touched.toDF("book_id", "before"), "book_id", "left")

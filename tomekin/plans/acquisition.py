@@ -1,8 +1,12 @@
 """Jobs that get cleaned texts from a mirror into the text store."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomekin.concurrency import side_by_side
 from tomekin.functions.ids import MAX_CATALOG_ID
 from tomekin.operators import boilerplate, catalog, listing, mirror
 from tomekin.plans.catalog import WORKS_SCHEMA, choose_eligible, save_labels, save_works
@@ -10,21 +14,45 @@ from tomekin.plans.graph import load_graph
 from tomekin.plans.run import Data, Run
 from tomekin.plans.stages import run_stages
 from tomekin.sources import csv_files, text_files
-from tomekin.sources.keyed import KeyedTable
-from tomekin.sources.scratch import Measured, materialize, measure
+from tomekin.sources.keyed import DELETED, KeyedTable
+from tomekin.sources.scratch import materialize, measure
 
 DEFAULT_MIRROR_ROOT = "http://mirror.example/books"
 
 
 def text_store(run: Run) -> KeyedTable:
     """The run's store of cleaned texts. Any job can read its folder as the input ``texts``."""
-    return run.keyed_table("texts", "book_id bigint, file_path string, text string, saved_at timestamp", "book_id")
+    schema = "book_id bigint, file_path string, text string, saved_at timestamp, source_hash bigint"
+    return run.keyed_table("texts", schema, "book_id")
+
+
+def cleaned(files: DataFrame, markers: boilerplate.Markers) -> DataFrame:
+    """Rows for the text store from ``mirror.preferred_files`` rows."""
+    texts = boilerplate.strip(files.withColumn("source_hash", _source_hash(markers)), markers)
+    return texts.withColumn("saved_at", F.col("modified_at"))
+
 
+def acquisition_stages(run: Run) -> dict[str, Callable[[], object]]:
+    """The stages from catalog files and mirror to the saved works, labels and texts."""
+    run.require("rdf", "subject_codes", "mirror", "markers")
 
-def cleaned(files: Measured | DataFrame, all_files: DataFrame, markers: boilerplate.Markers) -> DataFrame:
-    """Rows for the text store from ``mirror.preferred_files`` rows. Only these files are stripped."""
-    texts = boilerplate.strip(mirror.with_content(files, all_files), markers)
-    return texts.select("book_id", "file_path", "text", F.col("modified_at").alias("saved_at"))
+    def select() -> None:
+        eligible = choose_eligible(run, materialize(csv_files.read_catalog_csv(run.spark, run.saved("catalog"))))
+        side_by_side(run.spark, lambda: save_works(run, eligible.works), lambda: save_labels(run, eligible.labels))
+
+    return {
+        "collate": lambda: run.save_csv("catalog", load_graph(run).flat_catalog()),
+        "select": select,
+        "fetch": lambda: _fetch(run, _saved_works(run).select("book_id")),
+    }
+
+
+def acquired_corpus(run: Run) -> DataFrame:
+    """``book_id, title, subject, labels, file_path, text`` from what ``acquisition_stages`` saved."""
+    labels = csv_files.read_labels_csv(run.spark, run.saved("labels"))
+    label_lists = labels.groupBy("book_id").agg(F.sort_array(F.collect_list("subject")).alias("labels"))
+    corpus = _saved_works(run).join(label_lists, "book_id").join(_fetched_texts(run), "book_id", "left")
+    return corpus.select("book_id", "title", "subject", "labels", "file_path", "text")
 
 
 def strip_boilerplate(spark: SparkSession, data: Data) -> DataFrame:
@@ -51,8 +79,8 @@ def fetch_clean_texts(
 ) -> DataFrame:
     """Store the cleaned text of every wanted book that the mirror has.
 
-    The wanted books are those of the listing, or of the first column of ``ids_csv``. Books that are already
-    stored from their preferred file are skipped, so running the job again only completes the store. With
+    The wanted books are those of the listing, or of the first column of ``ids_csv``. A later run cleans only the books
+    whose file or markers have changed, and removes those whose file is gone, so it gives what a first run would. With
     ``as_files`` the texts are also written as ``<book_id>.txt`` files, for tools that cannot read Parquet.
     """
     run = Run(spark, data, output).require("mirror", "markers")
@@ -64,7 +92,7 @@ def fetch_clean_texts(
     run.quarantine("wanted_ids", requests.where(~is_valid))
     wanted = requests.where(is_valid).select("book_id").distinct()
     _fetch(run, wanted)
-    texts = text_store(run).read().join(wanted, "book_id", "left_semi").drop("saved_at")
+    texts = _fetched_texts(run).join(wanted, "book_id", "left_semi")
     if as_files:
         run.save("text_files", texts, text_files.write_text_files)
     return texts
@@ -76,27 +104,9 @@ def acquire_corpus(spark: SparkSession, data: Data, output: str | None = None, *
     The stages are 'collate', 'select' and 'fetch'; a stopped run goes on at the first unfinished one. A work
     without a mirror file is reported, and stays in the result with a null text.
     """
-    run = Run(spark, data, output).require("rdf", "subject_codes", "mirror", "markers")
-
-    def works() -> DataFrame:
-        return csv_files.read_csv(spark, run.saved("eligible_works"), WORKS_SCHEMA)
-
-    def select() -> None:
-        eligible = choose_eligible(run, materialize(csv_files.read_catalog_csv(spark, run.saved("catalog"))))
-        save_works(run, eligible.works)
-        save_labels(run, eligible.labels)
-
-    stages = {
-        "collate": lambda: run.save_csv("catalog", load_graph(run).flat_catalog()),
-        "select": select,
-        "fetch": lambda: _fetch(run, works().select("book_id")),
-    }
-    run_stages(run, stages, restart=restart)
-
-    labels = csv_files.read_labels_csv(spark, run.saved("labels"))
-    label_lists = labels.groupBy("book_id").agg(F.sort_array(F.collect_list("subject")).alias("labels"))
-    corpus = works().join(label_lists, "book_id").join(text_store(run).read(), "book_id", "left")
-    return corpus.select("book_id", "title", "subject", "labels", "file_path", "text")
+    run = Run(spark, data, output)
+    run_stages(run, acquisition_stages(run), restart=restart)
+    return acquired_corpus(run)
 
 
 def text_store_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -106,23 +116,43 @@ def text_store_upsert(spark: SparkSession, data: Data, output: str | None = None
     The result is the whole store, with the ``action`` taken for each book: 'inserted', 'updated' or 'kept'.
     """
     run = Run(spark, data, output).require("mirror", "markers")
-    store, all_files = text_store(run), run.mirror()
+    store = text_store(run)
     if store.is_new():
-        store.upsert(run.texts().withColumn("file_path", F.lit(None).cast("string")))
+        store.upsert(run.texts())
 
-    stored = store.read().select("book_id", "saved_at", F.lit(True).alias("is_stored"))
-    action = F.when(F.isnull("is_stored"), "inserted").when(F.col("modified_at") > F.col("saved_at"), "updated")
-    offers = mirror.preferred_files(all_files).join(stored, "book_id", "left").withColumn("action", action)
-    changes = measure(offers.select("book_id", "file_path", "modified_at", "action").dropna(subset="action"))
-    store.upsert(cleaned(changes, all_files, boilerplate.collect_markers(run.markers())))
+    stored = store.read().select("book_id", "saved_at", F.lit(True).alias("was_stored"))
+    offers = mirror.preferred_files(run.mirror()).join(stored, "book_id", "left")
+    newer = offers.where(F.isnull("was_stored") | (F.col("modified_at") > F.col("saved_at")))
+    written = store.upsert(cleaned(newer, boilerplate.collect_markers(run.markers())))
 
-    result = store.read().join(changes.frame.select("book_id", "action"), "book_id", "left")
+    action = F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("action")
+    changes = written.join(stored, "book_id", "left").select("book_id", action)
+    result = store.read().join(changes, "book_id", "left")
     return result.select("book_id", "text", "saved_at", "action").fillna({"action": "kept"})
 
 
-def _fetch(run: Run, wanted: DataFrame) -> None:
-    store, all_files = text_store(run), run.mirror()
-    found = measure(mirror.preferred_files(all_files).join(wanted, "book_id", "left_semi"))
-    run.report("books_without_file", wanted.join(found.frame, "book_id", "left_anti"))
-    pending = found if store.is_new() else found.frame.join(store.read(), ["book_id", "file_path"], "left_anti")
-    store.upsert(cleaned(pending, all_files, boilerplate.collect_markers(run.markers())))
+def _fetch(run: Run, books: DataFrame) -> None:
+    store, markers, wanted = text_store(run), boilerplate.collect_markers(run.markers()), measure(books)
+    offers = mirror.preferred_files(run.mirror(), wanted)
+    if not store.is_new():
+        stored = store.read().selectExpr("book_id", "file_path as stored_path", "source_hash as stored_hash")
+        offers = wanted.frame.join(offers, "book_id", "left").join(stored, "book_id", "left")
+        is_gone, is_current = F.isnull("file_path"), F.col("stored_hash").eqNullSafe(_source_hash(markers))
+        is_due = F.when(is_gone, F.isnotnull("stored_path")).otherwise(~is_current)
+        offers = offers.where(is_due).withColumn(DELETED, is_gone)
+    store.upsert(cleaned(offers, markers))
+    run.report("books_without_file", wanted.frame.join(_fetched_texts(run), "book_id", "left_anti"))
+
+
+def _fetched_texts(run: Run) -> DataFrame:
+    """The stored texts that come from the mirror."""
+    return text_store(run).read().where(F.isnotnull("file_path")).select("book_id", "file_path", "text")
+
+
+def _saved_works(run: Run) -> DataFrame:
+    return csv_files.read_csv(run.spark, run.saved("eligible_works"), WORKS_SCHEMA)
+
+
+def _source_hash(markers: boilerplate.Markers) -> Column:
+    """A hash of all that a stored text depends on."""
+    return F.xxhash64("file_path", "modified_at", "content", F.lit(json.dumps(markers)))

@@ -1,7 +1,8 @@
 """Parquet tables that take upserts at the cost of the changed rows, not of the whole table."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from tomekin.sources.versions import Version, VersionedFolder
 
 # Every change set makes reading slower, so at this many they are merged.
 MAX_CHANGE_SETS = 16
+# Up to this many keys become a filter of the scan, in lists as short as Spark hands on to Parquet.
+MAX_FILTER_KEYS, _KEYS_PER_LIST = 500, 10
+# An upserted row for which this column is true removes its key.
+DELETED = "_deleted"
 
 _CHANGE = "change"
 _MERGED_CHANGES = "merged-changes"
@@ -31,54 +36,84 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return self._folder.latest() is None
+        return not self._live
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not change the returned DataFrame."""
-        full, *change_sets = self._live_versions() or [None]
-        if full is None:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later upserts do not change the returned DataFrame.
+
+        With ``only``, just the rows whose first key column occurs there. The others are not shuffled, and for a few
+        keys the row groups that cannot hold them are not even read.
+        """
+        if self.is_new():
             return self._spark.createDataFrame([], self._schema).limit(0)
-        if not change_sets:
-            return self._scan(full.location)
-        changed = self._newest_rows(change_sets)
-        return changed.unionByName(self._scan(full.location).join(changed, self._key, "left_anti"))
+        narrow = (lambda rows: rows) if only is None else self._narrowing(only)
+        full, *change_sets = self._live
+        rows = narrow(self._scan(full))
+        if change_sets:
+            changed = self._newest_rows([narrow(self._scan(version)) for version in change_sets])
+            rows = changed.unionByName(rows.join(changed, self._key, "left_anti"))
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(self._schema.names)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all at once or not at all; return them as written."""
-        written = self._folder.publish(rows.to(self._schema).write.parquet, tag="" if self.is_new() else _CHANGE)
+        schema = self._stored_schema if DELETED in rows.columns else self._schema
+        written = self._publish(rows.to(schema), "" if self.is_new() else _CHANGE)
         self._bound_change_sets()
-        return self._scan(written)
+        return self._scan(written).drop(DELETED)
 
     def compact(self) -> None:
-        """Write the table as one full version again."""
-        self._folder.publish(self.read().write.parquet)
+        """Write the table as one full version again, sorted so that a key lies in one row group."""
+        self._publish(self.read().orderBy(*self._key), "")
+
+    @cached_property
+    def _live(self) -> list[Version]:
+        """The full version and the change sets since. They are listed once, as the table takes one writer."""
+        return reduce(_after, self._folder.versions(), [])
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self._schema)).add(DELETED, "boolean")
+
+    def _publish(self, rows: DataFrame, tag: str) -> Version:
+        before = self._live
+        self._folder.publish(rows.write.parquet, tag)
+        self._live = _after(before, self._folder.published)
+        return self._folder.published
 
     def _bound_change_sets(self) -> None:
         """The full table is rewritten only once the changes outweigh it."""
-        full, *change_sets = self._live_versions()
+        full, *change_sets = self._live
         if len(change_sets) < MAX_CHANGE_SETS:
             return
         if self._bytes(change_sets) < self._bytes([full]):
-            self._folder.publish(self._newest_rows(change_sets).write.parquet, tag=_MERGED_CHANGES)
+            self._publish(self._newest_rows([self._scan(version) for version in change_sets]), _MERGED_CHANGES)
         else:
             self.compact()
 
-    def _live_versions(self) -> list[Version]:
-        live: list[Version] = []
-        for version in self._folder.versions():
-            still_needed = {_CHANGE: live, _MERGED_CHANGES: live[:1]}.get(version.tag, [])
-            live = [*still_needed, version]
-        return live
+    def _narrowing(self, only: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        column = self._key[0]
+        keys = only.select(column).distinct()
+        few = [key for (key,) in keys.take(MAX_FILTER_KEYS + 1)]
+        if len(few) > MAX_FILTER_KEYS:
+            return lambda rows: rows.join(keys, column, "left_semi")
+        lists = (F.col(column).isin(few[at : at + _KEYS_PER_LIST]) for at in range(0, len(few), _KEYS_PER_LIST))
+        is_wanted = reduce(or_, lists, F.lit(False))
+        return lambda rows: rows.where(is_wanted)
 
     def _bytes(self, versions: Sequence[Version]) -> int:
         return sum(storage.size_in_bytes(self._spark, version.location) for version in versions)
 
-    def _scan(self, location: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(location)
+    def _scan(self, version: Version) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(version.location)
 
-    def _newest_rows(self, versions: Sequence[Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._scan(versions[0].location)
-        numbered = [self._scan(each.location).withColumn("version", F.lit(each.number)) for each in versions]
+    def _newest_rows(self, scans: Sequence[DataFrame]) -> DataFrame:
+        if len(scans) == 1:
+            return scans[0]
+        numbered = [scan.withColumn("version", F.lit(number)) for number, scan in enumerate(scans)]
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("version")))
         return reduce(DataFrame.union, numbered).withColumn("age", age).where("age = 1").drop("version", "age")
+
+
+def _after(live: list[Version], version: Version) -> list[Version]:
+    """The versions that are still needed once ``version`` is written."""
+    return [*{_CHANGE: live, _MERGED_CHANGES: live[:1]}.get(version.tag, []), version]

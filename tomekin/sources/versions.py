@@ -12,7 +12,7 @@ also on object stores without an atomic rename. Removing superseded versions is
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -32,12 +32,16 @@ class Version:
     location: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedFolder:
-    """A folder that holds the versions of one output. It takes one writer at a time."""
+    """A folder that holds the versions of one output.
+
+    It takes one writer at a time, so an object lists it for its first write only, however many follow.
+    """
 
     spark: SparkSession
     location: str
+    published: Version | None = field(default=None, init=False)
 
     def exists(self) -> bool:
         """Whether a write to this folder was ever begun."""
@@ -54,12 +58,13 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], None], tag: str = "") -> str:
         """Let ``write`` fill a new version, make that the current one, and return its location."""
         storage.make_folder(self.spark, self._markers)
-        begun = self._named_in(self.location) + self.versions()
-        number = 1 + max((version.number for version in begun), default=0)
+        begun = [self.published] if self.published else self._named_in(self.location) + self.versions()
+        number, self.published = 1 + max((version.number for version in begun), default=0), None
         name = f"v{number:06d}-{tag}" if tag else f"v{number:06d}"
         location = storage.join(self.location, name)
         write(location)
         storage.create_file(self.spark, storage.join(self._markers, name))
+        self.published = Version(number, tag, location)
         return location
 
     @property

@@ -1,11 +1,14 @@
 """Inputs as streams of files, and the loop that consumes them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tomekin.functions.ids import text_file_name
 from tomekin.plans.run import INPUT_TABLES, Run
 from tomekin.sources import scratch, storage, tables, text_files
 
@@ -17,19 +20,24 @@ class Pace:
     files_per_batch: int | None = None
     every_seconds: int | None = None
 
+    @property
+    def trigger(self) -> dict:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        return {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
+
 
 def arriving(run: Run, name: str, pace: Pace, location: str | None = None) -> DataFrame:
     """The named input as a stream with its declared schema, from ``location`` if that is given.
 
     Catalog files, mirror files and texts may also arrive as plain files; a folder that is still empty is taken to
-    receive Parquet only if its name ends in ``.parquet``.
+    receive Parquet only if its name ends in ``.parquet``. A stream cannot wait for a better file of a book, so a
+    text counts only under the name ``<book_id>.txt``.
     """
     spark = run.spark
     location = location or run.require(name).given(name)
     if run.existing(location) != location:
         raise ValueError(f"{location} holds versions of a table, but a stream needs a folder that only gains files.")
-    # Spark would otherwise pass over files that are a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = _reader(run)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
 
@@ -41,7 +49,7 @@ def arriving(run: Run, name: str, pace: Pace, location: str | None = None) -> Da
 
     reader = reader.format("binaryFile").schema(text_files.BINARY_FILE_SCHEMA)
     if name == "texts":
-        return text_files.decode_text_files(reader.load(location)).where(F.isnotnull("book_id")).drop("file_name")
+        return text_files.decode_text_files(reader.load(location)).where(_is_named_by_id()).drop("file_name")
     tree = text_files.decode_file_tree(reader.option("recursiveFileLookup", True).load(location), location)
     return tree.withColumnRenamed("modified_at", "fetched_at") if name == "rdf" else tree
 
@@ -55,15 +63,40 @@ def consume(
         with scratch.discarded_afterwards(run.spark):
             handle(batch)
 
-    trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", storage.join(run.output, "checkpoints", name))
-        .trigger(**trigger)
-        .start()
-    )
-    try:
+    with _running(run, name, stream.writeStream.outputMode(mode).foreachBatch(on_batch), pace) as query:
         query.awaitTermination()
+
+
+@contextmanager
+def quarantining_stray_texts(run: Run, pace: Pace, location: str | None = None) -> Iterator[None]:
+    """While a block runs, add the text files that ``arriving`` leaves out to ``quarantine/stray_texts``."""
+    location = location or run.given("texts")
+    if tables.holds_parquet(run.spark, location):
+        yield
+        return
+    files = _reader(run).format("binaryFile").schema(text_files.BINARY_FILE_SCHEMA).load(location)
+    strays = text_files.decode_text_files(files).where(~_is_named_by_id()).select("file_name")
+    writer = strays.writeStream.format("parquet").option("path", storage.join(run.output, "quarantine", "stray_texts"))
+    with _running(run, "stray_texts", writer, pace) as query:
+        yield
+        if not pace.every_seconds:
+            query.awaitTermination()
+
+
+def _reader(run: Run) -> DataStreamReader:
+    """Spark would otherwise pass over files that are a week older than the newest one it has seen."""
+    return run.spark.readStream.option("maxFileAge", "36500d")
+
+
+def _is_named_by_id() -> Column:
+    return F.col("file_name").eqNullSafe(text_file_name(F.col("book_id")))
+
+
+@contextmanager
+def _running(run: Run, name: str, writer: DataStreamWriter, pace: Pace) -> Iterator[StreamingQuery]:
+    progress = storage.join(run.output, "checkpoints", name)
+    query = writer.option("checkpointLocation", progress).trigger(**pace.trigger).start()
+    try:
+        yield query
     finally:
         query.stop()

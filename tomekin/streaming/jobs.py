@@ -15,8 +15,8 @@ from tomekin.plans.prediction import Prediction
 from tomekin.plans.run import Data, Run
 from tomekin.sources import storage
 from tomekin.sources.keyed import KeyedTable
-from tomekin.sources.scratch import Measured, measure_written
-from tomekin.streaming.feeds import Pace, arriving, consume
+from tomekin.sources.scratch import Measured, materialize, measure_written
+from tomekin.streaming.feeds import Pace, arriving, consume, quarantining_stray_texts
 
 
 def stream_clean_texts(spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
@@ -30,13 +30,14 @@ def stream_clean_texts(spark: SparkSession, data: Data, output: str | None = Non
 
     def take(files: DataFrame) -> None:
         strays.upsert(mirror.stray_files(files))
-        stored = store.read().select("book_id", mirror_attempt(F.col("file_path")).alias("stored_attempt"))
+        touched = store.read(only=mirror.with_book_ids(files))
+        stored = touched.select("book_id", mirror_attempt(F.col("file_path")).alias("stored_attempt"))
         offers = mirror.preferred_files(files).join(stored, "book_id", "left")
         is_better = F.isnull("stored_attempt") | (mirror_attempt(F.col("file_path")) < F.col("stored_attempt"))
-        store.upsert(cleaned(offers.where(is_better), files, markers))
+        store.upsert(cleaned(offers.where(is_better), markers))
 
     consume(run, "texts", arriving(run, "mirror", pace), take, pace)
-    return store.read().drop("saved_at")
+    return store.read().select("book_id", "file_path", "text")
 
 
 def stream_catalog_upsert(
@@ -56,8 +57,8 @@ def stream_catalog_upsert(
         graph = CatalogGraph.from_files(spread(files, "file_path"), run.inputs.namespaces)
         unreadable.upsert(graph.unreadable_files())
         records = graph.file_records().join(files.select("file_path", "fetched_at"), "file_path")
-        newest = first_per_group(records, ["book"], [F.desc("fetched_at"), F.desc("file_path")])
-        offers = newest.join(books.read().select("book", freshness.alias("stored")), "book", "left")
+        newest = materialize(first_per_group(records, ["book"], [F.desc("fetched_at"), F.desc("file_path")]))
+        offers = newest.join(books.read(only=newest).select("book", freshness.alias("stored")), "book", "left")
         books.upsert(offers.where(F.isnull("stored") | (freshness > F.col("stored"))))
 
     consume(run, "book_records", arriving(run, "rdf", pace), take, pace)
@@ -89,7 +90,8 @@ def stream_word_counts(
     def take(changed: DataFrame) -> None:
         table.upsert(changed.where(F.col("n") >= min_count).join(stop_words, "word", "left_anti"))
 
-    consume(run, "word_counts", counts, take, pace, mode="update")
+    with quarantining_stray_texts(run, pace):
+        consume(run, "word_counts", counts, take, pace, mode="update")
     return table.read()
 
 
@@ -118,7 +120,8 @@ def stream_predict_subjects(
         votes = voting.vote(similarity.nearest_in(tiles.prepare(queries), corpus, k), ballots, k)
         results.upsert(pack_ranked(votes, "votes"))
 
-    consume(run, "results", arriving(run, "texts", pace, arrivals), take, pace)
+    with quarantining_stray_texts(run, pace, arrivals):
+        consume(run, "results", arriving(run, "texts", pace, arrivals), take, pace)
     return unpack_ranked(results.read(), "votes").select("book_id", "subject", "score", "rank")
 
 
@@ -135,7 +138,8 @@ def stream_nearest_books(
     table = run.keyed_table("nearest_books", schema, "book_id")
 
     def take(scores: DataFrame) -> None:
-        table.upsert(stored_pairs.changed_neighbors(table.read(), scores, k))
+        offered = materialize(stored_pairs.nearest(scores, k))
+        table.upsert(stored_pairs.changed_neighbors(table.read(only=offered), offered, k))
 
     consume(run, "nearest_books", arriving(run, "similarities", pace), take, pace)
     return unpack_ranked(table.read(), "neighbors")
