@@ -11,6 +11,7 @@ import numpy as np
 from tests.support.tables import read_rows
 
 RDF, TERMS, LIB = "{http://ns.example/rdf#}", "{http://ns.example/terms/}", "{http://ns.example/library/}"
+AUTHOR_PATH = f"{TERMS}creator", f"{LIB}name"
 
 
 def strip(content: str, markers: list[tuple[str, str]], header_lines: int = 600, body_lines: int = 100) -> list[str]:
@@ -157,6 +158,44 @@ def rdf_triples(folder):
     return triples
 
 
+def rdf_query_answers(folder):
+    targets = defaultdict(list)
+    for node, predicate, target, is_literal in rdf_triples(folder):
+        targets[(node, False), predicate].append((target, is_literal))
+
+    def follow(book: str, *path: str) -> list[str]:
+        reached = [(book, False)]
+        for step in path:
+            reached = [target for node in reached for target in targets.get((node, _uri(step)), [])]
+        return [value for value, _ in reached]
+
+    for book in {node for (node, _), _ in targets}:
+        dated, authors = [follow(book, TERMS + field) for field in ("title", "issued")], follow(book, *AUTHOR_PATH)
+        languages, subjects = (follow(book, TERMS + field, f"{RDF}value") for field in ("language", "subject"))
+        none = [None]
+        yield from product(["authors"], [book], none, none, none, authors, none)
+        yield from product(["subjects"], [book], none, none, none, none, subjects)
+        yield from product(["required"], [book], *dated, languages, none, none)
+        yield from product(["all"], [book], *dated, languages or none, authors or none, subjects or none)
+
+
+def rdf_vocabulary(folder):
+    triples, types, uses = rdf_triples(folder), defaultdict(set), defaultdict(list)
+    for node, predicate, target, _ in triples:
+        if predicate == _uri(f"{RDF}type"):
+            types[node].add(target)
+    for node, predicate, _, is_literal in triples:
+        for node_type in types[node] or [""]:
+            uses[node_type, predicate].append((node, is_literal))
+    used = {path for path, *_ in _documents(folder)}
+    contents = "".join(content for path, content, _ in read_rows(folder, "rdf_files") if path in used)
+    declared = set(re.findall(r'xmlns:(\w+)="([^"]+)"', contents))
+    for (node_type, predicate), rows in uses.items():
+        fitting = [(-len(uri), prefix, predicate[len(uri) :]) for prefix, uri in declared if predicate.startswith(uri)]
+        short_name = ":".join(min(fitting)[1:]) if fitting else None
+        yield node_type, predicate, short_name, len(rows), sum(row[1] for row in rows), len(dict(rows))
+
+
 def _uri(tag: str) -> str:
     return re.sub("[{}]", "", tag)
 

@@ -15,10 +15,13 @@ from tomekin.operators.patterns import GraphQuery
 from tomekin.plans import catalog, catalog_sql, graph
 from tomekin.plans.run import Inputs, Run
 from tomekin.sources import csv_files, storage
-from tomekin.sources.rdf import Namespaces
+from tomekin.sources.rdf import STANDARD_NAMESPACES, Namespaces
 
 FIELDS = ["book", "title", "published", "language", "author", "subject"]
 BOOK = "http://books.example/ebooks/"
+NAMESPACES = Namespaces(
+    rdf="http://ns.example/rdf#", dcterms="http://ns.example/terms/", lib="http://ns.example/library/"
+)
 
 
 @pytest.fixture(scope="module")
@@ -61,12 +64,24 @@ def test_merging_again_changes_nothing_and_a_stop_leaves_the_old_catalog(spark,
     assert_rows(Run(spark, again).catalog(), merged)
 
 
-def test_a_catalog_may_use_other_namespaces(spark, make_tables):
-    content = rdf_document(ebook(1, language=["en"])).replace("http://ns.example/", "urn:other:")
-    namespaces = Namespaces(rdf="urn:other:rdf#", dcterms="urn:other:terms/", lib="urn:other:library/")
+def test_a_catalog_is_read_in_the_namespaces_that_its_files_declare(spark, make_tables):
+    content = rdf_document(ebook(1, agent("dcterms:creator", 1, "Ann"), language=["en"]))
+    for prefix, standard in STANDARD_NAMESPACES.items():
+        content = content.replace(NAMESPACES[prefix], standard)
+    content = content.replace(NAMESPACES["lib"], "urn:own:").replace("lib:", "own:").replace(":lib=", ":own=")
     tables = make_tables(rdf_files=[("a.rdf", content, day(0))])
-    assert graph.rdf_required_attributes(spark, tables).count() == 0
-    assert graph.rdf_required_attributes(spark, Inputs(tables, namespaces=namespaces)).count() == 1
+    assert rows_of(graph.catalog_collate(spark, tables)) == [(f"{BOOK}1", "A title", "2001-02-03", "en", "Ann", None)]
+    query = GraphQuery(["?name"], [("?agent", "own:name", "?name")])
+    assert rows_of(graph.rdf_custom_query(spark, tables, query=query)) == [("Ann",)]
+    assert graph.rdf_book_authors(spark, Inputs(tables, namespaces=Namespaces(lib="urn:other:"))).isEmpty()
+
+
+@pytest.mark.parametrize("distinct", [True, False])
+def test_an_answer_may_keep_its_repeats(triples, awkward_tables, distinct):
+    query = GraphQuery(["?book", "?subject"], [("?book", "dcterms:subject/rdf:value", "?subject")], distinct=distinct)
+    matches = [(row[1], row[-1]) for row in plain_catalog.rdf_query_answers(awkward_tables) if row[0] == "subjects"]
+    assert len(set(matches)) < len(matches)
+    assert_rows(patterns.answer(triples, query, NAMESPACES), set(matches) if distinct else matches)
 
 
 def test_a_graph_query_can_state_the_flat_catalog(spark, sample_tables, output):
@@ -101,7 +116,8 @@ def test_an_optional_group_matches_as_a_whole(spark, make_tables):
     ],
 )
 def test_paths(triples, pattern, books):
-    assert_rows(patterns.answer(triples, GraphQuery(["?book"], [pattern])), [(BOOK + book,) for book in books])
+    found = patterns.answer(triples, GraphQuery(["?book"], [pattern]), NAMESPACES)
+    assert_rows(found, [(BOOK + book,) for book in books])
 
 
 @pytest.mark.parametrize(("repeat", "books"), [("", "2"), ("?", "12"), ("+", "234"), ("*", "1234")])
@@ -116,7 +132,7 @@ def test_repeated_steps_follow_a_series_even_in_a_circle(spark, make_tables, rep
 def test_a_condition_sees_variables_that_are_optional_or_not_selected(triples):
     named = [("?agent", "lib:name", "?name")]
     query = GraphQuery(["?book"], [("?book", "dcterms:creator", "?agent")], [named], condition="name IS NULL")
-    assert rows_of(patterns.answer(triples, query)) == [(f"{BOOK}2",)]
+    assert rows_of(patterns.answer(triples, query, NAMESPACES)) == [(f"{BOOK}2",)]
 
 
 @pytest.mark.parametrize(
@@ -130,4 +146,4 @@ def test_a_condition_sees_variables_that_are_optional_or_not_selected(triples):
 )
 def test_queries_that_make_no_sense_or_pair_everything_are_refused(triples, query, message):
     with pytest.raises(ValueError, match=message):
-        patterns.answer(triples, query)
+        patterns.answer(triples, query, NAMESPACES)

@@ -6,10 +6,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.operators.joins import lookup_join
-from tomekin.sources.rdf import Namespaces, parse_statements
+from tomekin.operators.joins import combinations, lookup_join
+from tomekin.operators.ranking import first_per_group
+from tomekin.sources.rdf import STANDARD_NAMESPACES, Namespaces, parse_statements
 from tomekin.sources.scratch import materialize
 
+# Queries can use this many of the files' prefixes, the most used ones; others must be given or written out.
+MAX_PREFIXES = 1000
+
+# What ``lib`` stands for if no file holds a book.
+_NO_NAMESPACE = "about:invalid#"
+
 
 @dataclass(frozen=True)
 class CatalogGraph:
@@ -19,10 +26,18 @@ class CatalogGraph:
     namespaces: Namespaces
 
     @classmethod
-    def from_files(cls, files: DataFrame, namespaces: Namespaces = Namespaces()) -> "CatalogGraph":
-        """Parse the ``.rdf`` files among ``file_path, content`` rows, once."""
-        records = files.where(F.col("file_path").endswith(".rdf"))
-        return cls(materialize(parse_statements(records, namespaces)), namespaces)
+    def from_files(cls, files: DataFrame, given: Namespaces) -> "CatalogGraph":
+        """Parse the ``.rdf`` files among ``file_path, content`` rows, once.
+
+        A prefix that is not ``given`` stands for the namespace that most files bind it to, the first among equals.
+        """
+        parsed = materialize(parse_statements(files.where(F.col("file_path").endswith(".rdf")), given.get("rdf")))
+        by_use = _bindings(parsed).orderBy(F.desc("n_declaring"), "namespace", "prefix").take(MAX_PREFIXES)
+        declared = {prefix: namespace for prefix, namespace, _ in reversed(by_use)}
+        namespaces = Namespaces(STANDARD_NAMESPACES | {"lib": _NO_NAMESPACE} | declared | given)
+        is_untold_type = F.col("node").isNotNull() & F.col("predicate").isNull()
+        predicate = F.when(is_untold_type, namespaces.expand("rdf:type")).otherwise(F.col("predicate"))
+        return cls(parsed.withColumn("predicate", predicate), namespaces)
 
     def unreadable_files(self) -> DataFrame:
         """``file_path, problem`` of the files that are not well-formed XML. They add nothing to the graph."""
@@ -30,8 +45,29 @@ class CatalogGraph:
 
     def triples(self) -> DataFrame:
         """The distinct ``node, predicate, target, is_literal``."""
-        readable = self.statements.where(F.col("problem").isNull())
-        return readable.select("node", "predicate", "target", "is_literal").distinct()
+        stated = self.statements.where(F.col("node").isNotNull())
+        return stated.select("node", "predicate", "target", "is_literal").distinct()
+
+    def vocabulary(self) -> DataFrame:
+        """``node_type, predicate, short_name, n_triples, n_literals, n_nodes``; a node without a type has the type ''.
+
+        The short name uses the longest namespace that some file declares for the predicate, and its first prefix.
+        """
+        triples = materialize(self.triples())
+        typing = triples.where(F.col("predicate") == self.namespaces.expand("rdf:type"))
+        types = typing.select("node", F.col("target").alias("node_type")).distinct()
+        typed = lookup_join(triples, types, "node", "left").fillna({"node_type": ""})
+        counts = typed.groupBy("node_type", "predicate").agg(
+            F.count("*").alias("n_triples"),
+            F.count_if("is_literal").alias("n_literals"),
+            F.count_distinct("node").alias("n_nodes"),
+        )
+        cuts = triples.select("predicate").distinct().selectExpr("*", "explode(sequence(1, length(predicate))) as cut")
+        splits = cuts.selectExpr("predicate", "left(predicate, cut) as namespace", "substr(predicate, cut + 1) as rest")
+        fitting = splits.join(_bindings(self.statements).where("n_declaring > 0"), "namespace")
+        best = first_per_group(fitting, ["predicate"], [F.length("rest"), "prefix"])
+        named = counts.join(best.selectExpr("predicate", "prefix || ':' || rest as short_name"), "predicate", "left")
+        return named.select("node_type", "predicate", "short_name", "n_triples", "n_literals", "n_nodes")
 
     def subjects(self) -> DataFrame:
         """The distinct ``book, subject``: headings and class codes as they are written."""
@@ -43,14 +79,12 @@ class CatalogGraph:
 
     def required_attributes(self) -> DataFrame:
         """The combinations of ``book, title, published, language``, for the books that have all of them."""
-        return self._dated_titles().join(self._values("language"), "book")
+        return combinations([*self._titles_and_dates(), self._values("language")], [], "book")
 
     def flat_catalog(self) -> DataFrame:
         """The combinations of ``book, title, published, language, author, subject``; the last three are optional."""
-        rows = self._dated_titles()
-        for optional in (self._values("language"), self._creator_names(), self._values("subject")):
-            rows = rows.join(optional, "book", "left")
-        return rows
+        optional = [self._values("language"), self._creator_names(), self._values("subject")]
+        return combinations(self._titles_and_dates(), optional, "book")
 
     def file_records(self) -> DataFrame:
         """``book, file_path, titles, languages, subjects``: what each file alone says about each of its books."""
@@ -96,9 +130,14 @@ class CatalogGraph:
     def _of_books(self, values: DataFrame) -> DataFrame:
         return lookup_join(values, self._values("ebook").select("book"), "book", "left_semi")
 
-    def _dated_titles(self) -> DataFrame:
-        return self._of_books(self._values("title")).join(self._values("published"), "book")
+    def _titles_and_dates(self) -> list[DataFrame]:
+        return [self._values("ebook").select("book"), self._values("title"), self._values("published")]
 
     def _creator_names(self) -> DataFrame:
         names = self._values("name").toDF("creator", "author")
         return lookup_join(self._values("creator"), names, "creator").select("book", "author").distinct()
+
+
+def _bindings(statements: DataFrame) -> DataFrame:
+    bound = statements.where(F.col("prefix").isNotNull())
+    return bound.groupBy("prefix", "namespace").agg(F.sum("n_declaring").alias("n_declaring"))

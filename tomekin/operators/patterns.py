@@ -40,12 +40,14 @@ class GraphQuery:
     """All patterns of ``where`` must match. Each group of ``optional`` adds its variables if it matches as a whole.
 
     ``condition`` is a test in Spark SQL that the matches must pass; it names the variables without their ``?``.
+    Unless the answer is to be ``distinct``, it has a row for every match, also where the selected values are equal.
     """
 
     select: Sequence[str]
     where: Sequence[Pattern]
     optional: Sequence[Sequence[Pattern]] = ()
     condition: str = "true"
+    distinct: bool = True
 
     @classmethod
     def from_json(cls, text: str) -> "GraphQuery":
@@ -53,8 +55,8 @@ class GraphQuery:
         return cls(**json.loads(text))
 
 
-def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces = Namespaces()) -> DataFrame:
-    """The distinct values of the selected variables, as string columns named after them.
+def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces) -> DataFrame:
+    """The values of the selected variables, as string columns named after them.
 
     ``triples`` is scanned once per step with the step's property as a filter, so it should be a written table.
     """
@@ -70,7 +72,8 @@ def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces = Names
     if not names or not set(names) <= set(rows.columns):
         raise ValueError(f"Select one or more of the variables {['?' + name for name in rows.columns]}.")
     values = rows.select(*[F.col(name)["value"].alias(name) for name in rows.columns])
-    return values.where(query.condition).select(*names).distinct()
+    selected = values.where(query.condition).select(*names)
+    return selected.distinct() if query.distinct else selected
 
 
 def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Namespaces) -> DataFrame:
@@ -116,7 +119,7 @@ def _step(triples: DataFrame, step: str, namespaces: Namespaces) -> DataFrame:
         ends = _repeated(ends)
     if step.endswith(("*", "?")):
         everything = triples.select(F.explode(F.array(node, target)).alias("start")).distinct()
-        ends = ends.union(everything.withColumn("end", F.col("start")))
+        ends = ends.union(everything.withColumn("end", F.col("start"))).distinct()
     return ends
 
 

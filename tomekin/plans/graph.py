@@ -1,9 +1,14 @@
 """Jobs on the RDF/XML catalog files."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tomekin.concurrency import side_by_side
 from tomekin.operators import catalog, patterns
 from tomekin.operators.graph import CatalogGraph
+from tomekin.operators.joins import combinations
 from tomekin.operators.patterns import GraphQuery
 from tomekin.plans.run import Data, Run
 from tomekin.sources.scratch import materialize
@@ -17,6 +22,21 @@ CONTRIBUTORS_AND_SHELVES = GraphQuery(
         [("?book", "lib:bookshelf/rdf:value", "?shelf")],
     ],
 )
+# The way from a book to each field of the catalog.
+FIELD_PATHS = {
+    "title": "dcterms:title",
+    "published": "dcterms:issued",
+    "language": "dcterms:language/rdf:value",
+    "author": "dcterms:creator/lib:name",
+    "subject": "dcterms:subject/rdf:value",
+}
+# The saved queries, each with the fields that it needs and those that it adds if they are there.
+SAVED_QUERIES = {
+    "all": (["title", "published"], ["language", "author", "subject"]),
+    "required": (["title", "published", "language"], []),
+    "authors": (["author"], []),
+    "subjects": (["subject"], []),
+}
 
 
 def load_graph(run: Run) -> CatalogGraph:
@@ -65,8 +85,39 @@ def rdf_custom_query(
 ) -> DataFrame:
     """Answer a graph query with property paths and optional patterns, and write the answer as CSV."""
     run = Run(spark, data, output)
-    triples = materialize(load_graph(run).triples())
-    return run.save_csv("answer", patterns.answer(triples, query, run.inputs.namespaces))
+    graph = load_graph(run)
+    return run.save_csv("answer", patterns.answer(materialize(graph.triples()), query, graph.namespaces))
+
+
+def rdf_query_answers(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Answer the saved graph queries with one row per match, repeats included, and write each answer as CSV.
+
+    A value that a book reaches in two ways, such as a subject that two files state, matches twice. Any node that has
+    the needed fields counts as a book. Each path is followed once for all queries.
+    """
+    run = Run(spark, data, output)
+    graph = load_graph(run)
+    triples = materialize(graph.triples())
+
+    def follow(field: str) -> DataFrame:
+        query = GraphQuery(["?book", f"?{field}"], [("?book", FIELD_PATHS[field], f"?{field}")], distinct=False)
+        return patterns.answer(triples, query, graph.namespaces)
+
+    matches = dict(zip(FIELD_PATHS, side_by_side(spark, *[partial(follow, field) for field in FIELD_PATHS])))
+
+    def save(name: str) -> DataFrame:
+        required, optional = ([matches[field] for field in fields] for fields in SAVED_QUERIES[name])
+        saved = run.save_csv(f"answers/{name}", combinations(required, optional, "book"))
+        return saved.select(F.lit(name).alias("query_name"), "*")
+
+    answers = side_by_side(spark, *[partial(save, name) for name in SAVED_QUERIES])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+
+
+def rdf_vocabulary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Show which properties each kind of node has, under the prefixes that the files declare, to write queries by."""
+    run = Run(spark, data, output)
+    return run.save_table("vocabulary", load_graph(run).vocabulary())
 
 
 def catalog_refresh_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -6,13 +6,14 @@ file is parsed in a task by the standard library. Everything that spans files is
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from urllib.parse import urljoin
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tomekin.workers import send_with_tasks
 
@@ -27,56 +28,78 @@ STATEMENT_COLUMNS = {
     "parent": "string",
     "parent_predicate": "string",
     "problem": "string",
+    "prefix": "string",
+    "namespace": "string",
+    "n_declaring": "int64",
 }
+# The standard namespaces of RDF and of Dublin Core. That of books and agents is a catalog's own.
+STANDARD_NAMESPACES = {"rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#", "dcterms": "http://purl.org/dc/terms/"}
 
 _XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
 _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
+# Where a file does not declare one of the prefixes that the jobs use, it is taken from the element of this name.
+_TELLING_ELEMENTS = {"rdf": "RDF", "dcterms": "issued", "lib": "ebook"}
 
 
-@dataclass(frozen=True)
-class Namespaces:
-    """The namespace URIs that the catalog's prefixes stand for."""
-
-    rdf: str = "http://ns.example/rdf#"
-    dcterms: str = "http://ns.example/terms/"
-    lib: str = "http://ns.example/library/"
+class Namespaces(dict[str, str]):
+    """The namespace URI that each prefix stands for."""
 
     def expand(self, name: str) -> str:
         """The URI that ``prefix:local`` or ``<uri>`` stands for."""
         if name.startswith("<") and name.endswith(">"):
             return name[1:-1]
         prefix, _, local = name.partition(":")
-        if prefix not in vars(self):
-            raise ValueError(f"{name!r} is neither <uri> nor a name with one of the prefixes {sorted(vars(self))}.")
-        return getattr(self, prefix) + local
+        if prefix not in self:
+            raise ValueError(f"{name!r} is neither <uri> nor a name with one of the prefixes {sorted(self)}.")
+        return self[prefix] + local
 
 
-def parse_statements(files: DataFrame, namespaces: Namespaces = Namespaces()) -> DataFrame:
-    """One row per triple of each ``file_path, content`` row.
+def parse_statements(files: DataFrame, rdf: str | None = None) -> DataFrame:
+    """One row per triple of each ``file_path, content`` row, in the ``rdf`` namespace given or else the file's own.
 
-    ``parent`` and ``parent_predicate`` tell under which property of which node the triple's own node was
-    written, if any. An unreadable file gives a single row that holds only its path and the ``problem``.
+    ``parent`` and ``parent_predicate`` tell under which property of which node the triple's own node was written, if
+    any. The type of a node has a null ``predicate`` if its file names no RDF namespace. An unreadable file gives a
+    single row that holds only its path and the ``problem``. Further rows tell which ``namespace`` a ``prefix`` stands
+    for, and how many readable files declare that rather than imply it.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in STATEMENT_COLUMNS.items())
     row_type = pa.struct({name: pa.type_for_alias(kind) for name, kind in STATEMENT_COLUMNS.items()})
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
-            rows = [row for path, content in contents for row in _file_rows(path, content, namespaces.rdf)]
+            rows, bindings = [], Counter()
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
+                try:
+                    root, declared = _parse(content or "")
+                    implied = _implied_prefixes(root, dict(declared))
+                    statements = _statements(root, path, rdf or implied.get("rdf") or dict(declared).get("rdf"))
+                except (ElementTree.ParseError, ValueError, RecursionError) as error:
+                    rows.append((path, *[None] * 6, str(error), None, None, None))
+                    continue
+                rows += [(path, *statement, None, None, None, None) for statement in statements]
+                bindings.update(dict.fromkeys(implied.items(), 0) | dict.fromkeys(declared, 1))
+            rows += [(*[None] * 8, *binding, n) for binding, n in bindings.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return files.select("file_path", "content").mapInArrow(parse_batches, schema)
+    return files.select("file_path", "content").mapInArrow(parse_batches, from_arrow_type(row_type))
+
+
+def _parse(content: str) -> tuple[ElementTree.Element, list[tuple[str, str]]]:
+    """The root of a document, and each prefix that it declares with its namespace."""
+    parser = ElementTree.XMLPullParser(["start-ns", "end"])
+    parser.feed(content)
+    events = list(parser.read_events())
+    parser.close()
+    events += parser.read_events()
+    return events[-1][1], [binding for event, binding in events if event == "start-ns" and binding[0]]
 
 
-def _file_rows(path: str, content: str | None, rdf: str) -> list[tuple]:
-    try:
-        return [(path, *statement, None) for statement in _statements(ElementTree.fromstring(content or ""), path, rdf)]
-    except (ElementTree.ParseError, ValueError, RecursionError) as error:
-        return [(path, None, None, None, None, None, None, str(error))]
+def _implied_prefixes(root: ElementTree.Element, declared: dict[str, str]) -> dict[str, str]:
+    missing = {local: prefix for prefix, local in _TELLING_ELEMENTS.items() if prefix not in declared}
+    tags = (element.tag.rpartition("}") for element in (root.iter() if missing else ()))
+    return {missing[local]: namespace[1:] for namespace, _, local in tags if local in missing}
 
 
-def _statements(root: ElementTree.Element, path: str, rdf: str) -> list[tuple]:
+def _statements(root: ElementTree.Element, path: str, rdf: str | None) -> list[tuple]:
     """Walk a document in which nodes and properties alternate."""
     about, node_id, resource, description = (
         f"{{{rdf}}}{name}" for name in ("about", "nodeID", "resource", "Description")
@@ -89,7 +112,7 @@ def _statements(root: ElementTree.Element, path: str, rdf: str) -> list[tuple]:
         number = next(node_numbers)
         name = _resolve(base, node.get(about)) if about in node.attrib else f"_:{path}#{node.get(node_id, number)}"
         if node.tag != description:
-            found.append((name, rdf + "type", _uri_of(node), False, *written_under))
+            found.append((name, rdf and rdf + "type", _uri_of(node), False, *written_under))
         for prop in node:
             predicate, prop_base = _uri_of(prop), _base_of(prop, base)
             targets = [visit(nested, prop_base, (name, predicate)) for nested in prop]
