@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 from pathlib import Path
 from types import NoneType, UnionType
@@ -16,7 +17,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tomekin import __version__
-from tomekin.errors import MissingInputError, StageError
+from tomekin.errors import MissingInputError, SearchError, StageError
 from tomekin.operators.matrix import Chunking
 from tomekin.operators.patterns import GraphQuery
 from tomekin.plans import (
@@ -73,7 +74,7 @@ def jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 2 for a missing input or a wrong option, and 1 for a failed stage."""
+    """Run one job. The exit status is 2 for a missing input or a wrong option, and 1 for a failed step."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tomekin").setLevel(logging.INFO)
@@ -82,8 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingInputError, ValueError) as error:
         print(f"tomekin: {error}", file=sys.stderr)
         return 2
-    except StageError as error:
-        print(f"tomekin: {error}\n{error.__cause__}", file=sys.stderr)
+    except (SearchError, StageError) as error:
+        print(f"tomekin: {error}\n{error.__cause__ or ''}".rstrip(), file=sys.stderr)
         return 1
     if options.show:
         result.show(options.show, truncate=60)
@@ -106,8 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataFrame:
-    locations = {name: getattr(options, name) for name in ("tables", *INPUT_TABLES)}
-    inputs = Inputs(**locations, raw_labels=options.raw_labels, namespaces=options.namespaces)
+    inputs = Inputs(**{field.name: getattr(options, field.name) for field in fields(Inputs)})
     keywords = {each.name: getattr(options, f"job_{each.name}") for each in _keyword_parameters(job)}
     if "output" in inspect.signature(job).parameters:
         return job(spark, inputs, options.output, **keywords)
@@ -123,12 +123,13 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     for name, table in INPUT_TABLES.items():
         inputs.add_argument(_flag(name), metavar="LOCATION", help=f"in place of the table {table}")
     inputs.add_argument("--raw-labels", action="store_true", help="split label lines at their first comma only")
+    inputs.add_argument("--listing-of-paths", action="store_true", help="the listing holds paths between white space")
     inputs.add_argument(
         "--namespaces",
         type=_fields_of(Namespaces, str),
         default=Namespaces(),
         metavar="PREFIX=URI,...",
-        help="what rdf, dcterms and lib stand for in the catalog files",
+        help="what prefixes stand for, in place of what the catalog files declare",
     )
 
 

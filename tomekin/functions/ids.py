@@ -28,6 +28,11 @@ def id_from_listing_line(line: Column) -> Column:
     return F.regexp_extract(line, r"\A\s*(0|-?[1-9][0-9]*)\.txt\s*\z", 1).try_cast("bigint")
 
 
+def id_from_path(path: Column) -> Column:
+    """The last name of a path, up to its last dot if it has one, as a number; null unless that is 1 to 18 digits."""
+    return F.regexp_extract(path, r"(?:\A|/)([0-9]{1,18})(?:\.[^./]*)?/*\z", 1).try_cast("bigint")
+
+
 def text_file_name(book_id: Column) -> Column:
     """The name of a book's cleaned text, which is also its line in a listing."""
     return F.concat(book_id.cast("string"), F.lit(".txt"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tomekin.functions.stemming import english_stem
 from tomekin.functions.text import MIN_WORD_LENGTH, ascii_tokens, boundary_words, tally, trim_white_space, word_runs
-from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import number_rows
 from tomekin.sources.scratch import Measured, materialize, measure
 
@@ -59,8 +58,7 @@ def with_stems(totals: DataFrame) -> DataFrame:
     The result is written, as the optimizer would otherwise move a filter on ``stem`` below the aggregation that
     made the vocabulary, and stem every occurrence.
     """
-    vocabulary = measure(totals)
-    shares = make_room(vocabulary.frame, "word", vocabulary.rows)
+    shares = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "word")
     return materialize(shares.withColumn("stem", english_stem(F.col("word"))))
 
 
@@ -92,10 +90,14 @@ def extend(known: DataFrame, additions: DataFrame, min_count: int = MIN_COUNT) -
     return merged.frame.where(~is_due).withColumn("word_id", F.col("old_id")).unionByName(numbered.frame)
 
 
+def unique_words(text: Column) -> Column:
+    """The number of distinct words of a text, stop words included."""
+    return F.array_size(F.array_distinct(boundary_words(text))).cast("bigint")
+
+
 def unique_word_counts(texts: DataFrame) -> DataFrame:
-    """``book_id, unique_words``: the number of distinct words of each text, stop words included."""
-    distinct = F.array_size(F.array_distinct(boundary_words(F.col("text"))))
-    return texts.select("book_id", distinct.cast("bigint").alias("unique_words"))
+    """``book_id, unique_words`` for each text."""
+    return texts.select("book_id", unique_words(F.col("text")).alias("unique_words"))
 
 
 def compare_tokenizers(documents: DataFrame) -> DataFrame:

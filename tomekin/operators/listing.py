@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.functions.ids import MAX_CATALOG_ID, id_from_listing_line
+from tomekin.functions.ids import MAX_CATALOG_ID, id_from_listing_line, id_from_path
 from tomekin.functions.text import trim_white_space
 
 
@@ -18,6 +18,12 @@ def parse(lines: DataFrame, catalog_ids_only: bool = False) -> DataFrame:
     return lines.where(trim_white_space(F.col("line")) != "").select("line", book_id.alias("book_id"))
 
 
+def parse_paths(lines: DataFrame) -> DataFrame:
+    """``entry, book_id`` for a free-form listing of paths or names between white space, such as ``ls`` prints."""
+    entries = lines.select(F.explode(F.regexp_extract_all("line", F.lit(r"\S+"), 0)).alias("entry"))
+    return entries.withColumn("book_id", id_from_path(F.col("entry")))
+
+
 def listed_books(lines: DataFrame, catalog_ids_only: bool = False) -> DataFrame:
     """The distinct ``book_id`` that the listing names."""
     return parse(lines, catalog_ids_only).select("book_id").dropna().distinct()

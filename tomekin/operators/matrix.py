@@ -14,7 +14,7 @@ from tomekin.operators import tiles
 from tomekin.operators.blocks import Block, both_views, cosines, strips
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import number_rows
-from tomekin.sources.scratch import measure
+from tomekin.sources.scratch import Measured, materialize, measure
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
@@ -45,7 +45,7 @@ class Chunking:
         return _halve(0, n_books, self.count // across), _halve(0, n_books, across)
 
 
-def cells(vectors: DataFrame, chunking: Chunking) -> DataFrame:
+def cells(vectors: DataFrame | Measured, chunking: Chunking) -> DataFrame:
     """``book_a, book_b, sim, chunk`` for every ordered pair of books.
 
     ``sim`` is 1 on the diagonal, and elsewhere null if either vector is empty. Each pair is computed once and
@@ -78,28 +78,26 @@ def describe_chunks(matrix: DataFrame) -> DataFrame:
 def dense_rows(matrix: DataFrame, books: DataFrame) -> DataFrame:
     """``book_id, pos, sims``: the rows, in single precision, of the matrix restricted to the distinct ``books``.
 
-    Rows and columns are in id order. A missing or repeated cell would shift a row's values, so it fails the job.
+    Rows and columns are in id order. Neighbouring cells are packed into arrays where they are read, so what is
+    shuffled is little more than their values. A missing or repeated cell would shift a row, so it fails the job.
     """
-    ids = measure(books.select("book_id"))
-    for axis in ("book_a", "book_b"):
-        matrix = lookup_join(matrix, ids.select(F.col("book_id").alias(axis)), axis, "left_semi")
-    row = F.sort_array(F.collect_list(F.struct("book_b", F.col("sim").cast("float").alias("sim"))))
+    present = materialize(matrix.selectExpr("stack(2, book_a, book_b) as book_id").distinct())
+    ids = number_rows(present.join(books, "book_id", "left_semi"), ["book_id"], "pos")
+    for axis, position in (("book_a", "pos"), ("book_b", "column")):
+        matrix = lookup_join(matrix, ids.select(F.col("book_id").alias(axis), F.col("pos").alias(position)), axis)
+    values = matrix.select(F.col("book_a").alias("book_id"), "pos", "column", F.col("sim").cast("float"))
+    stretches = values.mapInArrow(_stretches, "book_id bigint, pos bigint, column bigint, sims array<float>")
+
+    parts = F.sort_array(F.collect_list(F.struct("column", "sims"))).alias("parts")
+    width = F.aggregate("parts", F.lit(0), lambda at, part: F.when(part["column"] == at, at + F.size(part["sims"])))
+    packed = stretches.groupBy("book_id", "pos").agg(parts)
     rows = measure(
-        matrix.groupBy(F.col("book_a").alias("book_id"))
-        .agg(row.alias("row"))
-        .select(
-            "book_id",
-            (F.array_position("row.book_b", F.col("book_id")) - 1).alias("pos"),
-            F.col("row.sim").alias("sims"),
-            F.xxhash64("row.book_b").alias("columns"),
-        ),
-        is_square=(F.min("columns") == F.max("columns"))
-        & (F.min("pos") >= 0)
-        & (F.max(F.array_size("sims")) == F.count("*")),
+        packed.select("book_id", "pos", F.flatten("parts.sims").alias("sims"), width.alias("width")),
+        whole=F.count_if(F.col("width") == ids.rows),
     )
-    if rows.rows and not rows.figures["is_square"]:
+    if rows.figures["whole"] != ids.rows:
         raise ValueError("The chunks do not hold every cell of a square matrix exactly once.")
-    return rows.frame.drop("columns")
+    return rows.frame.drop("width")
 
 
 def dense_cells(rows: DataFrame) -> DataFrame:
@@ -109,6 +107,15 @@ def dense_cells(rows: DataFrame) -> DataFrame:
     return named.select("book_a", "book_b", F.col("sim").cast("double"))
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = batch.sort_by([("pos", "ascending"), ("column", "ascending")])
+        row, column = cells["pos"].to_numpy(), cells["column"].to_numpy()
+        firsts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(column, prepend=0) != 1))
+        sims = pa.ListArray.from_arrays(np.append(firsts, len(row)), cells["sim"])
+        yield cells.drop_columns("sim").take(firsts).append_column("sims", sims)
+
+
 def _halve(first: int, n_books: int, parts: int) -> list[int]:
     if parts == 1:
         return [first]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
-from tomekin.sources.scratch import Measured, materialize, measure
+from tomekin.sources.scratch import Measured, as_measured, materialize, measure
 
 PACKED = ("book_id", "vec_index", "vec_data")
 # Weights up to this size are rounding noise and are left out.
@@ -69,21 +69,22 @@ def document_frequencies(vectors: Measured) -> DataFrame:
     return words.withColumn("idf", F.log10(vectors.rows / F.col("df")))
 
 
-def tfidf_cells(vectors: DataFrame) -> DataFrame:
+def tfidf_cells(vectors: DataFrame | Measured) -> DataFrame:
     """The vectors' other columns with ``word_id, n, weight``, where ``weight = n * idf``.
 
     The weight is null for a word that all books hold, and an empty vector has one cell of nulls.
     """
-    saved = measure(vectors)
-    cells = saved.frame.select(*_other_columns(vectors), F.inline_outer(_entries()))
+    saved = as_measured(vectors)
+    cells = saved.frame.select(*_other_columns(saved.frame), F.inline_outer(_entries()))
     weight = F.col("n") * F.col("idf")
     with_idf = lookup_join(cells, document_frequencies(saved).select("word_id", "idf"), "word_id", "left")
     return with_idf.withColumn("weight", F.when(F.abs(weight) > NEGLIGIBLE_WEIGHT, weight)).drop("idf")
 
 
-def tfidf(vectors: DataFrame) -> DataFrame:
+def tfidf(vectors: DataFrame | Measured) -> DataFrame:
     """The packed TF-IDF vector of each packed count vector, empty if no weight remains. Other columns are kept."""
-    return pack(tfidf_cells(vectors), "weight", _other_columns(vectors))
+    saved = as_measured(vectors)
+    return pack(tfidf_cells(saved), "weight", _other_columns(saved.frame))
 
 
 def merge_by_subject(vectors: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,19 +2,23 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
+from tomekin.functions.ids import text_file_name
+from tomekin.operators.joins import lookup_join
+from tomekin.operators.listing import parse_paths
 from tomekin.operators.matrix import dense_cells
 from tomekin.operators.partitioning import spread
-from tomekin.operators.ranking import number_rows
+from tomekin.operators.ranking import first_per_group, number_rows
 from tomekin.sources import csv_files, json_files, scratch, storage, tables, text_files, versions
 from tomekin.sources.keyed import KeyedTable
 from tomekin.sources.rdf import Namespaces
+from tomekin.sources.scratch import Measured
 
 _log = logging.getLogger(__name__)
 
@@ -53,6 +57,9 @@ class Inputs:
 
     An input that is given may be a Parquet table, files in the input's own format, or an output folder of another
     job. An input that is not given is taken from the folder ``tables``.
+
+    With ``listing_of_paths``, the listing may hold any paths or names that end in a book's id, between white space.
+    ``namespaces`` overrule what the catalog files themselves declare.
     """
 
     tables: str | None = None
@@ -70,7 +77,8 @@ class Inputs:
     votes: str | None = None
     documents: str | None = None
     raw_labels: bool = False
-    namespaces: Namespaces = Namespaces()
+    listing_of_paths: bool = False
+    namespaces: Namespaces = field(default_factory=Namespaces)
 
 
 Data = str | Inputs
@@ -146,32 +154,53 @@ class Run:
         return self._read("texts", lambda *_: self.text_files().drop("file_name"))
 
     def text_files(self) -> DataFrame:
-        """``book_id, file_name, text, saved_at`` from a folder of texts; files without an id are quarantined."""
+        """``book_id, file_name, text, saved_at`` from a folder of texts, with one file per book.
+
+        That is ``<book_id>.txt``, or else the first by name. The others, and files without an id, are quarantined.
+        """
         files = text_files.read_text_files(self.spark, self.locate("texts"))
-        self.quarantine("text_files", files.where(F.isnull("book_id")).select("file_name"))
-        return files.where(F.isnotnull("book_id"))
+        names, name = files.select("book_id", "file_name"), F.col("file_name")
+        chosen = first_per_group(names.dropna(), ["book_id"], [name != text_file_name(F.col("book_id")), name])
+        problem = F.when(F.isnull("book_id"), "no book id").otherwise("another file has this book id")
+        others = names.join(chosen, "file_name", "left_anti").select("file_name", problem.alias("problem"))
+        return lookup_join(files, self.quarantine("text_files", others), "file_name", "left_anti").select(files.columns)
 
     def stop_words(self) -> DataFrame:
         """``line``; or a text file."""
         return self._read("stop_words", text_files.read_lines).select("line")
 
     def labels(self) -> DataFrame:
-        """``book_id, subject``; or CSV files without a header."""
-        return self._read("labels", lambda spark, at: csv_files.read_labels_csv(spark, at, self.inputs.raw_labels))
+        """``book_id, subject``; or CSV files without a header, whose records without an id are quarantined."""
+
+        def read_files(spark: SparkSession, location: str) -> DataFrame:
+            records = csv_files.read_label_records(spark, location, self.inputs.raw_labels)
+            return self.sound_rows("labels", records, F.isnull("book_id"), "field", "subject").frame.drop("field")
+
+        return self._read("labels", read_files)
 
     def listing(self) -> DataFrame:
-        """``line``; or a text file."""
-        return self._read("listing", text_files.read_lines).select("line")
+        """``line``; or a text file. Each entry of a listing of paths becomes a line, or else is quarantined."""
+        return self._lines_of_paths if self.inputs.listing_of_paths else self._listing_lines()
 
     def vectors(self) -> DataFrame:
         """Packed count vectors; or JSON sparse vectors."""
-        return self._read("vectors", lambda _, location: self.json_vectors(location))
-
-    def json_vectors(self, location: str, element: str = "bigint") -> DataFrame:
-        """The sound JSON sparse vectors at ``location``; the others are quarantined."""
-        vectors = scratch.materialize(json_files.read_vectors_json(self.spark, location, element))
-        self.quarantine("vectors", vectors.where(F.isnotnull("problem")).select("file_name", "book_id", "problem"))
-        return vectors.where(F.isnull("problem")).drop("file_name", "problem")
+        return self._read("vectors", lambda _, location: self.json_vectors(location).frame)
+
+    def json_vectors(self, location: str, element: str = "bigint", only: DataFrame | None = None) -> Measured:
+        """The JSON sparse vectors at ``location``, of all books or ``only`` these; unsound ones are quarantined."""
+        vectors, is_unsound = json_files.read_vectors_json(self.spark, location, element), F.isnotnull("problem")
+        if only is not None:
+            marked = vectors.join(only.withColumn("is_wanted", F.lit(True)), "book_id", "left")
+            vectors = marked.where(is_unsound | F.col("is_wanted")).drop("is_wanted")
+        sound = self.sound_rows("vectors", vectors, is_unsound, "file_name", "book_id", "problem")
+        return sound.select(*vectors.drop("file_name", "problem").columns)
+
+    def sound_rows(self, name: str, parsed: DataFrame, is_unsound: Column, *reported: str) -> Measured:
+        """Write a parsed input, quarantine the ``reported`` columns of its unsound rows, and return the others."""
+        saved = scratch.measure(parsed, unsound=F.count_if(is_unsound))
+        if saved.figures["unsound"] or self.folder("quarantine", name).exists():
+            self.quarantine(name, saved.frame.where(is_unsound).select(*reported))
+        return replace(saved, frame=saved.frame.where(~is_unsound), rows=saved.rows - saved.figures["unsound"])
 
     def similarities(self) -> DataFrame:
         """``book_a, book_b, sim, run_at``; or JSON chunks or a dense matrix, which count as the oldest run."""
@@ -227,20 +256,28 @@ class Run:
         """A named output that takes upserts."""
         return KeyedTable(self.spark, self.folder(name).location, schema, key)
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Save input rows that the job cannot use under ``quarantine/<name>``."""
-        self._set_aside("quarantine", name, rows)
+    def quarantine(self, name: str, rows: DataFrame) -> Measured:
+        """Save input rows that the job cannot use under ``quarantine/<name>``, and return them as saved."""
+        return self._set_aside("quarantine", name, rows)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Save findings that do not stop the job under ``reports/<name>``."""
         self._set_aside("reports", name, rows)
 
-    def _set_aside(self, kind: str, name: str, rows: DataFrame) -> None:
-        def write(location: str) -> None:
-            if count := scratch.write_measured(rows, location).rows:
-                _log.warning("%s: %d rows, see %s", name, count, location)
+    def _set_aside(self, kind: str, name: str, rows: DataFrame) -> Measured:
+        saved = []
+        location = self.folder(kind, name).publish(lambda at: saved.append(scratch.write_measured(rows, at)))
+        if saved[0].rows:
+            _log.warning("%s: %d rows, see %s", name, saved[0].rows, location)
+        return saved[0]
 
-        self.folder(kind, name).publish(write)
+    def _listing_lines(self) -> DataFrame:
+        return self._read("listing", text_files.read_lines).select("line")
+
+    @cached_property
+    def _lines_of_paths(self) -> DataFrame:
+        entries = self.sound_rows("listing_entries", parse_paths(self._listing_lines()), F.isnull("book_id"), "entry")
+        return entries.frame.select(text_file_name(F.col("book_id")).alias("line"))
 
     def _read(self, name: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         """An input is listed and checked once per run, however many steps use it."""

@@ -44,19 +44,23 @@ def write_labels_csv(labels: DataFrame, location: str) -> None:
     write_csv(labels.select("book_id", "subject"), location, header=False)
 
 
-def read_labels_csv(spark: SparkSession, location: str, raw: bool = False) -> DataFrame:
-    """Read the headerless labels file as ``book_id, subject``; lines that start with no id are not labels.
+def read_labels_csv(spark: SparkSession, location: str) -> DataFrame:
+    """``book_id, subject`` as ``write_labels_csv`` wrote them."""
+    return read_csv(spark, location, SCHEMAS["book_labels"], header=False).fillna({"subject": ""})
+
+
+def read_label_records(spark: SparkSession, location: str, raw: bool = False) -> DataFrame:
+    """``book_id, subject, field`` from any headerless labels file; the id is null where the first ``field`` is none.
 
     With ``raw``, a line is only split at its first comma, and any CSV quoting stays part of the subject.
     """
     if raw:
         fields = F.split("value", ",", 2)
-        labels = spark.read.text(location).select(
-            fields[0].try_cast("bigint").alias("book_id"), F.get(fields, 1).alias("subject")
-        )
+        records = spark.read.text(location).where("value != ''").select(fields[0], F.get(fields, 1))
     else:
-        labels = read_csv(spark, location, SCHEMAS["book_labels"], header=False)
-    return labels.where(F.col("book_id").isNotNull()).fillna({"subject": ""})
+        records = read_csv(spark, location, "field string, subject string", header=False)
+    named = records.toDF("field", "subject").fillna("")
+    return named.select(F.col("field").try_cast("bigint").alias("book_id"), "subject", "field")
 
 
 def read_id_column(spark: SparkSession, location: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -56,6 +57,12 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, empty ones included, spelt as ``qualify`` would."""
+    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, path = _open(spark, folder)

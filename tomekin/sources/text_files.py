@@ -3,13 +3,13 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions.ids import id_from_file_name, text_file_name
 from tomekin.functions.votes import format_vote_line
-from tomekin.sources import storage
+from tomekin.sources import storage, task_files
+from tomekin.sources.scratch import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
@@ -23,9 +23,9 @@ def read_lines(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path, content, modified_at`` for every non-empty file below ``root``, at any depth."""
+    """``file_path, content, modified_at`` for every file below ``root``, at any depth."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _in_fewer_tasks(decode_file_tree(files, root))
+    return decode_file_tree(_with_empty_files(files), root)
 
 
 def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
@@ -37,11 +37,11 @@ def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
-    """``book_id, file_name, text, saved_at`` for the non-empty files of a folder, a file or a list of them.
+    """``book_id, file_name, text, saved_at`` for the files of a folder, a file or a list of them.
 
     ``book_id`` is null where the file's name gives none.
     """
-    return _in_fewer_tasks(decode_text_files(spark.read.format("binaryFile").load(_as_list(locations))))
+    return decode_text_files(_with_empty_files(spark.read.format("binaryFile").load(_as_list(locations))))
 
 
 def decode_text_files(files: DataFrame) -> DataFrame:
@@ -62,11 +62,10 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     A task that runs twice writes the same files again.
     """
     storage.make_folder(files.sparkSession, folder)
-    uri = storage.qualify(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = storage.qualify(files.sparkSession, folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_local = uri.startswith("file:")
-        file_system, root = (LocalFileSystem(), uri.removeprefix("file:")) if is_local else FileSystem.from_uri(uri)
+        file_system, root = task_files.resolve(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 with file_system.open_output_stream(f"{root}/{name.as_py()}", compression=None) as stream:
@@ -96,13 +95,13 @@ def write_unique_word_counts(counts: DataFrame, location: str) -> None:
 
 
 def read_unique_word_counts(spark: SparkSession, location: str) -> DataFrame:
-    """``book_id, unique_words`` from ``name count`` lines; names may have folders. Other lines are skipped."""
+    """``book_id, unique_words, line`` from ``name count`` lines; names may have folders. Other lines give a null."""
     line = r"\A\s*(?:.*/)?([^/\s]+)\s+([0-9]+)\s*\z"
-    counts = spark.read.text(location).select(
+    return spark.read.text(location).select(
         id_from_file_name(F.regexp_extract("value", line, 1)).alias("book_id"),
         F.regexp_extract("value", line, 2).try_cast("bigint").alias("unique_words"),
+        F.col("value").alias("line"),
     )
-    return counts.dropna()
 
 
 def write_vote_lines(results: DataFrame, location: str) -> None:
@@ -110,16 +109,30 @@ def write_vote_lines(results: DataFrame, location: str) -> None:
     results.select(format_vote_line(F.col("book_id"), F.col("votes"))).write.text(location)
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them. They are added here, dated at the start of 1970."""
+    listed, files = storage.listed_files(files), _in_fewer_tasks(files)
+    if len(listed) == files.count():
+        return files
+    paths = files.sparkSession.createDataFrame(pa.table({"path": listed}))
+    empty = paths.join(files, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "0L", "x''")
+    return files.union(materialize(empty))
+
+
 def _in_fewer_tasks(files: DataFrame) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.coalesce(max(cores, files.rdd.getNumPartitions() // SPLITS_PER_TASK))
 
 
 def _decoded(files: DataFrame) -> DataFrame:
-    """Files are UTF-8, or else Latin-1, as the ``-8.txt`` editions on mirrors are."""
+    """Files are UTF-8, or else Latin-1, as the ``-8.txt`` editions on mirrors are.
+
+    The content is declared never to be null, so that a test for that reads no file.
+    """
     as_utf8 = F.col("content").cast("string")
     content = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode("content", "ISO-8859-1"))
-    return files.select("path", content.alias("content"), F.col("modificationTime").alias("modified_at"))
+    content = F.coalesce(content, F.lit("")).alias("content")
+    return files.select("path", content, F.col("modificationTime").alias("modified_at"))
 
 
 def _as_list(locations: str | Sequence[str]) -> list[str]:
