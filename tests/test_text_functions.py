@@ -47,6 +47,30 @@ def test_an_unended_last_line_counts(apply):
     assert apply(text.count_lines, ["", "a", "a\n", "\r\n\r\n", "a\rb\nc", "a\fb"]) == [0, 1, 1, 2, 3, 1]
 
 
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        "skis:ski skies:sky dying:die lying:lie tying:tie idly:idl gently:gentl ugly:ugli early:earli only:onli "
+        "singly:singl sky:sky news:news howe:howe atlas:atlas cosmos:cosmos bias:bias andes:andes",
+        "innings:inning outings:outing cannings:canning herrings:herring earrings:earring proceeds:proceed "
+        "exceeds:exceed succeeds:succeed",
+        "conditional:condit frequency:frequenc hesitancy:hesit comfortably:comfort differently:differ organizer:organ "
+        "organization:organ operational:oper predication:predic operator:oper feudalism:feudal formality:formal "
+        "radically:radic hopefulness:hope famously:famous callousness:callous decisiveness:decis sensitivity:sensit "
+        "sensibility:sensibl possibly:possibl analogy:analog hopefully:hope carelessly:careless quickly:quick",
+        "conditionally:condit sensationally:sensat formalize:formal duplicate:duplic electricity:electr "
+        "electrical:electr hopeful:hope goodness:good demonstrative:demonstr",
+        "revival:reviv allowance:allow inference:infer airliner:airlin gyroscopic:gyroscop adjustable:adjust "
+        "defensible:defens irritant:irrit replacement:replac adjustment:adjust dependent:depend criticism:critic "
+        "activate:activ angularity:angular homologous:homolog effective:effect bowdlerize:bowdler adoption:adopt",
+    ],
+    ids=["fixed stems", "plural only", "step 2", "step 3", "step 4"],
+)
+def test_a_stem_worked_out_by_hand_for_every_entry_of_the_tables(apply, pairs):
+    words, stems = zip(*(pair.split(":") for pair in pairs.split()))
+    assert apply(stemming.english_stem, words) == list(stems)
+
+
 def test_known_stems(apply):
     pairs = (
         "consigned:consign consistency:consist consolation:consol conspiracy:conspiraci constables:constabl "
