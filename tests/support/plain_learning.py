@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import fmean
 
-from tests.support.plain_catalog import listed
+from tests.support.plain_catalog import acquire_corpus, listed
 from tests.support.porter2 import stem
 from tests.support.tables import as_tuples, read_rows, run_sql
 from tomekin.plans.catalog_sql import ELIGIBLE_LABELS
@@ -64,7 +64,23 @@ def stemmed_subject_vote(folder):
     counts, labels = _stem_counts(folder), defaultdict(list)
     for book, subject in read_rows(folder, "book_labels"):
         labels[book].append(subject)
-    for book, sims in _tfidf_cosines(counts, listed(folder, counts)).items():
+    return _votes(_tfidf_cosines(counts, listed(folder, counts)), labels)
+
+
+def acquire_and_predict(folder):
+    corpus = {book: (title, labels, text) for book, title, _, labels, _, text in acquire_corpus(folder)}
+    runs = {book: re.findall(r"\w+", corpus[book][2]) for book in sorted(corpus) if corpus[book][2] is not None}
+    stopped = {line.strip() for (line,) in read_rows(folder, "stop_words")}
+    totals = Counter(run.lower() for own in runs.values() for run in own)
+    words = {word for word, n in totals.items() if n >= 3 and re.fullmatch("[a-z]{3,}", word)} - stopped
+    counts = {book: Counter(word for word in map(str.lower, own) if word in words) for book, own in runs.items()}
+    cosines = {a: {b: cosine(counts[a], counts[b]) for b in counts} for a in counts}
+    for book, subject, score, rank in _votes(cosines, {book: corpus[book][1] for book in counts}):
+        yield book, corpus[book][0], subject, score, rank, any(subject in label for label in corpus[book][1])
+
+
+def _votes(cosines: dict[int, dict], labels: dict[int, list[str]]):
+    for book, sims in cosines.items():
         others = [other for other, sim in sims.items() if sim and other != book and other in labels]
         scores = Counter()
         for other in sorted(others, key=lambda other: -round(sims[other], 9))[:10]:

@@ -20,6 +20,7 @@ TESTED_ELSEWHERE = {
     "approx_unique_word_quantiles",
     "approx_unique_words",
     "label_lists",
+    "listed_vector_sizes",
     "load_text_folder",
     "predict_subjects_sampled",
     "rdf_custom_query",

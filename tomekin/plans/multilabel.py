@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.concurrency import side_by_side
-from tomekin.operators import folds, labels, listing, mlknn, stored_pairs
+from tomekin.operators import classifiers, folds, labels, listing, mlknn, stored_pairs, voting
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.labels import LabelSets
 from tomekin.operators.mlknn import SMOOTHING, HeldOut, Settings
@@ -160,6 +160,23 @@ def mlknn_calibration(
     return mlknn.calibration(_held_out_predictions(Run(spark, data), Settings(k, smoothing), n_folds), bins)
 
 
+def classifier_comparison(
+    spark: SparkSession, data: Data, *, k: int = NEIGHBORS, smoothing: float = SMOOTHING, n_folds: int = FOLDS
+) -> DataFrame:
+    """Help choose a classifier: score multi-label kNN, the vote and the commonest subjects on the same folds."""
+    run = Run(spark, data)
+    sets = labels.encode(run.labels()).with_folds_by_id(n_folds)
+    by_fold = materialize(stored_pairs.nearest_by_fold(run.similarities(), sets.books, n_folds, k))
+    methods = {
+        "mlknn": lambda: classifiers.mlknn_ranks(mlknn.cross_validate(by_fold, sets, Settings(k, smoothing))),
+        "vote": lambda: classifiers.vote_ranks(by_fold, sets, voting.ballots(run.labels()), k),
+        "prior": lambda: classifiers.prior_ranks(sets, n_folds),
+    }
+    metrics = map(classifiers.ranking_metrics, side_by_side(spark, *methods.values()))
+    named = [per_fold.select(F.lit(name).alias("method"), "*") for name, per_fold in zip(methods, metrics)]
+    return reduce(DataFrame.union, named)
+
+
 def cross_validate_stored(run: Run, sets: LabelSets, settings: Settings, n_folds: int) -> HeldOut:
     """The held-out predictions for books that have a ``fold``, with neighbours by the run's saved scores."""
     own_fold = settings.pool == "test"

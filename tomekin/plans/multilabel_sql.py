@@ -110,3 +110,28 @@ MLKNN_CALIBRATION = f"""WITH {_MODEL_PER_FOLD}
 SELECT least(floor(round(10 * probability, 9)), 9)::INT AS bin, count(*) AS n, avg(probability) AS mean_probability,
     avg(has_subject::INT) AS share_true
 FROM held_out GROUP BY bin"""
+
+CLASSIFIER_COMPARISON = f"""WITH {_MODEL_PER_FOLD},
+votes AS (
+    SELECT model, neighbors.book_id, subject, sum(sim) / 10 AS vote
+    FROM neighbors JOIN scores USING (book_id, neighbor_id) JOIN book_labels ON book_labels.book_id = neighbor_id
+    GROUP BY ALL
+),
+carriers AS (SELECT model, subject, sum(n_has) AS n FROM fitted GROUP BY ALL),
+by_method AS (
+    SELECT unnest(['mlknn', 'vote', 'prior']) AS method, fold, book_id, subject, has_subject,
+        unnest([probability, coalesce(vote, 0), n::DOUBLE]) AS score
+    FROM held_out LEFT JOIN votes USING (model, book_id, subject) JOIN carriers USING (model, subject)
+),
+true_ranks AS (
+    SELECT method, fold, book_id, row_number() OVER by_score AS rank, sum(has_subject::INT) OVER by_score AS place
+    FROM by_method WINDOW by_score AS (PARTITION BY method, book_id ORDER BY round(score, 9) DESC, subject)
+    QUALIFY has_subject
+),
+per_book AS (
+    SELECT method, fold, book_id, min(rank) AS best, max(rank) AS worst, avg(place / rank) AS mean_precision
+    FROM true_ranks GROUP BY ALL
+)
+SELECT method, fold, count(*) AS n_books, avg((best = 1)::INT) AS top_accuracy, avg(worst) - 1 AS coverage,
+    avg(mean_precision) AS average_precision
+FROM per_book GROUP BY ALL"""
