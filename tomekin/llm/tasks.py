@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tomekin.sources import scratch, storage
 
-# Spark sizes a batch by its rows. The work on texts takes many times their bytes, so it is done in slices of this size.
-SLICE_BYTES = 4 * 2**20
+# The work on texts takes many times their bytes, so it is done in slices of a batch. Those of steps that add up what
+# their rows have in common are larger than those of steps that treat each row alone.
+SLICE_BYTES, PER_TEXT_BYTES = 4 * 2**20, 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,7 +37,7 @@ def per_text(
     """A struct column. ``compute`` makes its fields from slices that hold ``text`` and the ``others``."""
 
     def run(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(map(pa.RecordBatch.from_struct_array, inputs)):
+        for batch in text_slices(map(pa.RecordBatch.from_struct_array, inputs), limit=PER_TEXT_BYTES):
             yield pa.record_batch(compute(batch)).to_struct_array()
 
     _supply_package(spark)
@@ -44,10 +45,10 @@ def per_text(
     return F.arrow_udf(run, schema)(F.struct(*columns))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in slices with about ``SLICE_BYTES`` in ``column``. No row is split."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Batches:
+    """The same rows in slices with about ``limit`` bytes in ``column``. No row is split."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES)
+        yield from slices(batch, pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit)
 
 
 def slices(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Batches:
