@@ -1,5 +1,6 @@
 """The queries and the pipeline on whole tables: the smallest sample, a corpus with planted cases, and empty tables."""
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ import corpus_pipeline
 from tests.llm import plain
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, IN_LANGUAGES, ODD_DOCS, PAGES, collect, frame, prose, read, table
 from tests.support.compare import assert_rows
-from tomekin.llm import queries
+from tests.support.tables import as_tuples
+from tomekin.llm import queries, queries_sql
 from tomekin.llm.skew import SaltedGroups
 from tomekin.sources.scratch import materialize
 
@@ -72,6 +74,17 @@ def test_results_equal_the_plain_versions(spark, sample_tables, query):
     assert_rows(result.select(result.columns[: len(expected[0])]), expected)
 
 
+@pytest.mark.parametrize("name", ["warc_revisits", "benchmark_decontamination"])
+def test_results_equal_their_sql(spark, larger_tables, name):
+    with duckdb.connect() as connection:
+        for view in SCHEMAS:
+            connection.read_parquet(f"{larger_tables}/{view}.parquet").create_view(view)
+        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    result = getattr(queries, name)(spark, larger_tables)
+    assert result.columns == expected.column_names
+    assert_rows(result, as_tuples(expected))
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
