@@ -123,6 +123,14 @@ def test_many_blocks_are_not_shuffled_to_their_tiles_if_tasks_can_read_them(spar
     assert_rows(found, true_pairs(cosines(counts), 0.3))
 
 
+@pytest.mark.parametrize("most_entries", [10**6, 0], ids=["broadcast", "tiles"])
+def test_a_few_books_find_their_neighbors_in_a_corpus(spark, monkeypatch, most_entries):
+    monkeypatch.setattr(tiles, "BROADCAST_ENTRIES", most_entries)
+    counts = library(60, n_copies=3)
+    few, corpus = (tiles.prepare(spark.createDataFrame(packed(rows))) for rows in (counts[:9], counts))
+    assert_rows(similarity.nearest_in(few, corpus, 4), true_neighbors(cosines(counts)[:9], 4))
+
+
 @settings(deadline=None, max_examples=40, database=None)
 @given(st.integers(0, 2**32), st.integers(1, 40))
 def test_cosines_within_groups_are_those_of_the_whole_matrix(seed, n_books):

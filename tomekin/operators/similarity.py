@@ -45,7 +45,7 @@ def pairs_at_least(vectors: DataFrame, threshold: float) -> DataFrame:
     return pairs_in(tiles.within_buckets(books, _telling_words(books.frame, threshold)), threshold)
 
 
-def pairs_in(tiling: tiles.Tiling, threshold: float) -> DataFrame:
+def pairs_in(tiling: tiles.Tiling | tiles.Sweep, threshold: float) -> DataFrame:
     """``book_a, book_b, sim``, once each, for the pairs that meet in ``tiling`` and reach ``threshold``."""
     check_threshold(threshold)
     kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0))
@@ -85,7 +85,7 @@ def nearest_within(books: tiles.Prepared, k: int) -> DataFrame:
 def nearest_in(queries: tiles.Prepared, corpus: tiles.Prepared, k: int = NEIGHBORS) -> DataFrame:
     """Like ``nearest``, for the books of ``queries`` alone and with neighbours from ``corpus`` alone."""
     seekers = queries.outsiders(F.lit(True), queries.books)
-    return best_neighbors(neighbors_in(tiles.with_corpus(corpus, seekers, within_corpus=False), k), k)
+    return best_neighbors(neighbors_in(tiles.against_corpus(corpus, seekers), k), k)
 
 
 def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> DataFrame:
@@ -130,7 +130,7 @@ def mark_candidates(vectors: DataFrame, candidates: DataFrame | None) -> DataFra
     return vectors.join(candidates.select("book_id", F.lit(0).alias("pool")), "book_id", "left").fillna({"pool": -1})
 
 
-def neighbors_in(tiling: tiles.Tiling, k: int) -> DataFrame:
+def neighbors_in(tiling: tiles.Tiling | tiles.Sweep, k: int) -> DataFrame:
     """``book_id, neighbor_id, sim``: each marked book's ``k`` best neighbours within each of its tiles."""
     return tiling.compare(partial(_nearest_per_pool, k=k, above=0.0), _NEIGHBOR_SCHEMA).drop("pool")
 

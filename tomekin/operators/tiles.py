@@ -43,6 +43,8 @@ WRITTEN_BLOCK_BOOKS = 2048
 COPY_COST = 800
 # A block that has more tiles than this is written rather than shuffled to each.
 SHUFFLED_COPIES = 8
+# One part of books with up to this many entries is broadcast, so that the corpus can stay where it is.
+BROADCAST_ENTRIES = 1_000_000
 
 # Gets a part of each of a tile's blocks; for a part against itself, both are the same object.
 Kernel = Callable[[Block, Block], Iterator[pa.RecordBatch]]
@@ -164,6 +166,26 @@ class Tiling:
         return copies.drop("partner", "first_partner", "last_partner").repartitionById(tasks, "task")
 
 
+@dataclass(frozen=True)
+class Sweep:
+    """A few books that every task gets, and compares with the part of the corpus that it reads."""
+
+    few: Prepared
+    corpus: Prepared
+    repeats = False
+
+    def compare(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Like ``Tiling.compare``, without any shuffle."""
+        few = self.corpus.frame.sparkSession.sparkContext.broadcast(self.few.frame.toArrow())
+
+        def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = _in_parts(few.value)
+            for batch in batches:
+                yield from _meet(kernel, [parts, _in_parts(pa.Table.from_batches([batch]))])
+
+        return self.corpus.frame.mapInArrow(on_batches, schema)
+
+
 def prepare(vectors: DataFrame | Measured) -> Prepared:
     """Measure packed vectors, and write them unless they are written. Without a ``pool``, all are in the pool 0."""
     frame = vectors.frame if isinstance(vectors, Measured) else vectors
@@ -196,6 +218,12 @@ def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tili
     return Tiling(placed, tasks, copies=copies)
 
 
+def against_corpus(corpus: Prepared, others: Prepared) -> Tiling | Sweep:
+    """The ``others`` meet every book of the corpus, and no other two meet."""
+    is_few = others.books <= PART_BOOKS and others.books * others.mean_entries <= BROADCAST_ENTRIES
+    return Sweep(others, corpus) if is_few else with_corpus(corpus, others, within_corpus=False)
+
+
 def within_buckets(vectors: Prepared, members: DataFrame) -> Tiling:
     """Books that share a non-negative ``bucket`` in ``members`` meet in at least one tile.
 

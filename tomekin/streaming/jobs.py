@@ -111,7 +111,7 @@ def stream_predict_subjects(
     """
     run = Run(spark, data, output)
     words, corpus_vectors, ballots = _labelled_corpus(run)
-    corpus = tiles.prepare(corpus_vectors.frame)
+    corpus = tiles.prepare(corpus_vectors)
     results = run.keyed_table("results", "book_id bigint, votes array<struct<subject:string,score:double>>", "book_id")
 
     def take(texts: DataFrame) -> None:
