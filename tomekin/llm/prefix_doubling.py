@@ -25,8 +25,8 @@ from tomekin.sources.scratch import materialize, measure
 
 # The first ranks come from comparing this many bytes. Much shorter strings repeat by chance, and form no runs.
 FIRST_DEPTH = 50
-# A bucket of more pieces than this is ranked by many tasks instead of one.
-CROWDED_BUCKET = 10_000
+# A bucket of more pieces than this is ranked by many tasks instead of one. So many occurrences weigh as one piece.
+CROWDED_BUCKET, OCCURRENCES_PER_PIECE = 10_000, 50
 # Runs of pairs are cut at the multiples of this rank, which bounds the distinct runs that can overlap one another.
 CELL = 256
 # A task ranks about this many positions at a time.
@@ -35,6 +35,8 @@ _PARTITION_POSITIONS = 2**40
 
 # A run: the position of its text, whether that text stands for several, its own first position, and its length.
 _RUN = "origin long, copied boolean, start long, n long"
+# Equal pieces of a batch travel as one row, with the first position of any, and whether there are several.
+_PIECE = f"bucket long, piece binary, n long, leader long, several boolean, occurrences array<struct<{_RUN}>>"
 
 
 def place(texts: DataFrame) -> DataFrame:
@@ -67,20 +69,22 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _first_ranks(texts: DataFrame, depth: int) -> DataFrame:
     """Rank by the bytes themselves. Texts are cut into overlapping pieces so that equal prefixes share a bucket."""
-    pieces = tasks.map_batches(texts, partial(_cut_pieces, depth=depth), f"{_RUN}, bucket long, piece binary")
-    crowded = measure(pieces.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET).select("bucket"))
+    pieces = tasks.map_batches(texts, partial(_cut_pieces, depth=depth), _PIECE)
+    loads = pieces.groupBy("bucket").agg(F.sum(1 + F.size("occurrences") / OCCURRENCES_PER_PIECE).alias("load"))
+    crowded = measure(loads.where(F.col("load") > CROWDED_BUCKET).select("bucket"))
     ordinary = lookup_join(pieces, crowded, "bucket", "left_anti") if crowded.rows else pieces
-    ranks = _as_runs(_rank_buckets(ordinary, partial(_number_prefixes, depth=depth), ["origin", "copied", "start"]))
+    parts = _rank_buckets(ordinary, partial(_number_prefixes, depth=depth), ["occurrences"])
     if crowded.rows:
-        ranks = ranks.union(_rank_crowded(materialize(lookup_join(pieces, crowded, "bucket", "left_semi")), depth))
-    return ranks
+        spread = _rank_crowded(materialize(lookup_join(pieces, crowded, "bucket", "left_semi")), depth)
+        parts = parts.union(spread.select(parts.columns))
+    return _as_runs(parts.select("*", F.inline("occurrences")))
 
 
 def _rank_crowded(pieces: DataFrame, depth: int) -> DataFrame:
     """Rank one of all equal pieces, position by position, so that no bucket has to meet in a task."""
-    equal = SaltedGroups(pieces, ["piece"], ["start"])
+    equal = SaltedGroups(pieces, ["piece"], ["leader"])
     offset = F.explode(F.sequence(F.lit(0), F.length("piece") - depth))
-    positions = _representatives(equal).withColumn("offset", offset)
+    positions = _representatives(equal, "leader", "several").withColumn("offset", offset)
     positions = positions.withColumn("prefix", F.substring("piece", F.col("offset") + 1, depth))
     ranked = SaltedGroups(positions, ["prefix"], ["leader"]).with_totals(
         F.min(F.col("leader") + F.col("offset")).alias("rank"), (F.max("several") | (F.count("*") > 1)).alias("shared")
@@ -92,20 +96,19 @@ def _rank_crowded(pieces: DataFrame, depth: int) -> DataFrame:
         .groupBy("piece", "salts", "stretch", "shift")
         .agg(F.min("offset").alias("offset"), F.count("*").alias("length"), F.min("rank").alias("rank"))
     )
-    return _as_runs(equal.join(parts))
+    return equal.join(parts)
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
     """Rank runs of pairs. Two pairs can only be equal if their ranks differ alike and the first lie in one cell."""
     equal = SaltedGroups(pairs, ["first", "second", "n"], ["start"])
-    distinct = _representatives(equal).withColumnsRenamed({"leader": "start", "several": "copied"})
     bucket = F.xxhash64(F.col("second") - F.col("first"), F.col("first") - F.col("first") % CELL)
-    parts = _rank_buckets(distinct.withColumn("bucket", bucket), _number_pairs, ["first", "second", "n", "salts"])
-    return _as_runs(equal.join(parts))
+    distinct = _representatives(equal, "start", "copied").withColumn("bucket", bucket)
+    return _as_runs(equal.join(_rank_buckets(distinct, _number_pairs, ["first", "second", "n", "salts"])))
 
 
-def _representatives(equal: SaltedGroups) -> DataFrame:
-    return equal.agg(F.min("start").alias("leader"), (F.max("copied") | (F.count("*") > 1)).alias("several"))
+def _representatives(equal: SaltedGroups, start: str, several: str) -> DataFrame:
+    return equal.agg(F.min(start).alias("leader"), (F.max(several) | (F.count("*") > 1)).alias("several"))
 
 
 def _rank_buckets(runs: DataFrame, number: Callable[..., np.ndarray], kept: list[str]) -> DataFrame:
@@ -132,10 +135,10 @@ def _rank_buckets(runs: DataFrame, number: Callable[..., np.ndarray], kept: list
 
 def _ranks(batch: pa.RecordBatch, run: np.ndarray, offset: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """For each position the smallest one with its number, or -1 if it has that to itself."""
-    copies = 1 + batch["copied"].to_numpy(zero_copy_only=False)
+    copies = 1 + batch["several"].to_numpy(zero_copy_only=False)
     occurrences = np.bincount(numbers, copies[run])
     leaders = np.full(len(occurrences), np.iinfo(np.int64).max)
-    np.minimum.at(leaders, numbers, batch["start"].to_numpy()[run] + offset)
+    np.minimum.at(leaders, numbers, batch["leader"].to_numpy()[run] + offset)
     return np.where(occurrences > 1, leaders, -1)[numbers]
 
 
@@ -160,8 +163,22 @@ def _cut_pieces(batches: tasks.Batches, depth: int) -> tasks.Batches:
         text, start, n, bucket = minimizers.bundles(data, offsets, depth, core=max(1, depth // 3))
         content, firsts = data.tobytes(), offsets[text] + start
         pieces = [content[first:end] for first, end in zip(firsts.tolist(), (firsts + n + depth - 1).tolist())]
-        columns = _run_columns(batch, text, batch["origin"].to_numpy()[text] + start, n)
-        yield pa.record_batch(columns | {"bucket": bucket, "piece": pa.array(pieces, pa.binary())})
+        distinct = pa.array(pieces, pa.binary()).dictionary_encode()
+        start += batch["origin"].to_numpy()[text]
+        order = np.lexsort((start, distinct.indices))
+        groups = arrays.offsets_of(np.bincount(distinct.indices))
+        runs = pa.record_batch(_run_columns(batch, text[order], start[order], n[order])).to_struct_array()
+        first = order[groups[:-1]]
+        yield pa.record_batch(
+            {
+                "bucket": bucket[first],
+                "piece": distinct.dictionary,
+                "n": n[first],
+                "leader": start[first],
+                "several": (np.diff(groups) > 1) | batch["copied"].to_numpy(zero_copy_only=False)[text[first]],
+                "occurrences": arrays.list_array(runs, groups),
+            }
+        )
 
 
 def _pair(batch: pa.RecordBatch, offset: int) -> dict:
