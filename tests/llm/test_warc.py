@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import PAGES, frame, prose
@@ -67,8 +68,9 @@ def test_existing_archives_are_deduplicated_into_new_ones(spark, records, tmp_pa
     old, new = str(tmp_path / "old crawl"), str(tmp_path / "new")
     warc.write_archives(records.where("page_id = 4").distinct(), old)
     Path(old, "foreign.warc").write_bytes(FOREIGN)
-    warc.write_archives(warc.deduplicate(warc.read_archives(spark, old)), new)
-    back = warc.resolve_revisits(warc.read_archives(spark, new))
+    clashing = {name: F.lit(name) for name in ("copies", "original", "salt", "refers_to")}
+    warc.write_archives(warc.deduplicate(warc.read_archives(spark, old).withColumns(clashing)), new)
+    back = warc.resolve_revisits(warc.read_archives(spark, new).withColumns(clashing))
     expected = [
         ("http://d.example/", "response", b"ab", None),
         ("http://g.example/", "revisit", b"ab", 4),

@@ -57,8 +57,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     Of the responses with equal payloads, that with the largest ``page_id`` stays; a null id is the smallest, and the
     record id breaks ties. The others become revisits of it, with fresh ids, and so do the further copies of a repeated
     record. Revisits that are there already are pointed to it as well, or left as they are if no response has their
-    digest. An empty table gives an empty one.
+    digest. Columns that are no part of a record are left out. An empty table gives an empty one.
     """
+    records = _as_records(records)
     headers = records.drop("payload")
     headers = materialize(headers.groupBy(headers.columns).agg(F.count("*").alias("copies")))
     block = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_BLOCK)))
@@ -87,8 +88,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload_bytes`` and ``payload`` of the response that has its digest.
 
     Adds ``refers_to``, the ``page_id`` of that response; it is null for responses. A revisit without such a response
-    keeps nulls. Drop ``payload`` first if it is not needed, and only headers are shuffled.
+    keeps nulls. Drop ``payload`` first if it is not needed, and only headers are shuffled. Columns that are no part
+    of a record are left out.
     """
+    records = records.select([name for name in warc_format.SCHEMA.names if name in records.columns])
     content = [name for name in ("payload_bytes", "payload") if name in records.columns]
     joined = _with_originals(materialize(records), ["page_id", "record_id", *content], [])
     refers_to = F.when(F.col("record_type") == "revisit", F.col("original.page_id"))
