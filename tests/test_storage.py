@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.outputs import write_files
 from tomekin.errors import MissingInputError, StageError
+from tomekin.plans import catalog
 from tomekin.plans.run import Inputs, Run
 from tomekin.plans.stages import run_stages
 from tomekin.sources import keyed, scratch, storage, versions
@@ -99,6 +100,14 @@ def test_a_block_discards_its_own_scratch_tables_only(spark):
     assert is_there(before) and is_there(scratch.materialize(spark.range(3))) and not is_there(within)
 
 
+def test_a_job_that_saves_its_result_leaves_no_scratch_table(spark, awkward_tables):
+    folder = scratch.application_folder(spark)
+    before = set(storage.children(spark, folder))
+    result = catalog.eligible_labels(spark, awkward_tables)
+    assert [name.split("-")[0] for name in set(storage.children(spark, folder)) - before] == ["output"]
+    assert result.count() > 0
+
+
 def test_stages_resume_restart_and_notice_newer_input(spark, output):
     def run(failing: str = "", **options) -> str:
         done = []

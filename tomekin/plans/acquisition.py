@@ -11,7 +11,7 @@ from tomekin.functions.ids import MAX_CATALOG_ID
 from tomekin.operators import boilerplate, catalog, listing, mirror
 from tomekin.plans.catalog import WORKS_SCHEMA, choose_eligible, save_labels, save_works
 from tomekin.plans.graph import load_graph
-from tomekin.plans.run import Data, Run
+from tomekin.plans.run import Data, Run, cleans_up
 from tomekin.plans.stages import run_stages
 from tomekin.sources import csv_files, text_files
 from tomekin.sources.keyed import DELETED, KeyedTable
@@ -98,6 +98,7 @@ def fetch_clean_texts(
     return texts
 
 
+@cleans_up
 def acquire_corpus(spark: SparkSession, data: Data, output: str | None = None, *, restart: bool = False) -> DataFrame:
     """Go from catalog files and mirror to the eligible works with their labels and cleaned texts.
 

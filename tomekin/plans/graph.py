@@ -10,7 +10,7 @@ from tomekin.operators import catalog, patterns
 from tomekin.operators.graph import CatalogGraph
 from tomekin.operators.joins import combinations
 from tomekin.operators.patterns import GraphQuery
-from tomekin.plans.run import Data, Run
+from tomekin.plans.run import Data, Run, cleans_up
 from tomekin.sources.scratch import materialize
 
 # Who worked on each book, in either role, and on which shelves it stands.
@@ -46,6 +46,7 @@ def load_graph(run: Run) -> CatalogGraph:
     return graph
 
 
+@cleans_up
 def catalog_collate(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Turn the catalog files into the flat catalog CSV.
 
@@ -56,30 +57,35 @@ def catalog_collate(spark: SparkSession, data: Data, output: str | None = None)
     return run.save_csv("catalog", load_graph(run).flat_catalog())
 
 
+@cleans_up
 def rdf_required_attributes(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write title, date and language, as CSV, for the books that have all three."""
     run = Run(spark, data, output)
     return run.save_csv("required_attributes", load_graph(run).required_attributes())
 
 
+@cleans_up
 def rdf_book_authors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write every book's authors as CSV, also those that only another file names."""
     run = Run(spark, data, output)
     return run.save_csv("book_authors", load_graph(run).authors())
 
 
+@cleans_up
 def rdf_book_subjects(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write every book's subject headings and class codes as CSV."""
     run = Run(spark, data, output)
     return run.save_csv("book_subjects", load_graph(run).subjects())
 
 
+@cleans_up
 def rdf_triples(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge all catalog files into one table of distinct triples."""
     run = Run(spark, data, output)
     return run.save_table("triples", load_graph(run).triples())
 
 
+@cleans_up
 def rdf_custom_query(
     spark: SparkSession, data: Data, output: str | None = None, *, query: GraphQuery = CONTRIBUTORS_AND_SHELVES
 ) -> DataFrame:
@@ -89,6 +95,7 @@ def rdf_custom_query(
     return run.save_csv("answer", patterns.answer(materialize(graph.triples()), query, graph.namespaces))
 
 
+@cleans_up
 def rdf_query_answers(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Answer the saved graph queries with one row per match, repeats included, and write each answer as CSV.
 
@@ -114,12 +121,14 @@ def rdf_query_answers(spark: SparkSession, data: Data, output: str | None = None
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
 
 
+@cleans_up
 def rdf_vocabulary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Show which properties each kind of node has, under the prefixes that the files declare, to write queries by."""
     run = Run(spark, data, output)
     return run.save_table("vocabulary", load_graph(run).vocabulary())
 
 
+@cleans_up
 def catalog_refresh_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge newly delivered catalog files into the flat catalog.
 

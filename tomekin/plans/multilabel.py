@@ -13,7 +13,7 @@ from tomekin.operators.labels import LabelSets
 from tomekin.operators.mlknn import SMOOTHING, HeldOut, Settings
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.operators.stratify import stratify
-from tomekin.plans.run import Data, Run, write_parquet
+from tomekin.plans.run import Data, Run, cleans_up, write_parquet
 from tomekin.sources.scratch import materialize
 
 FOLDS = 10
@@ -25,6 +25,7 @@ def label_priors(spark: SparkSession, data: Data, *, smoothing: float = SMOOTHIN
     return mlknn.priors(Run(spark, data).labels(), smoothing)
 
 
+@cleans_up
 def label_matrix(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Build the one-hot matrix of listed books by subjects. The table ``matrix_columns`` names its columns."""
     run = Run(spark, data, output).require("labels", "listing")
@@ -60,6 +61,7 @@ def fold_balance(spark: SparkSession, data: Data, *, n_folds: int = FOLDS) -> Da
     return stratified.select(F.lit("stratified").alias("method"), "*").union(by_id.select(F.lit("by_id"), "*"))
 
 
+@cleans_up
 def fold_subsets(
     spark: SparkSession,
     data: Data,

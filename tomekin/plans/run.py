@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +90,17 @@ def write_parquet(frame: DataFrame, location: str) -> None:
     frame.write.parquet(location)
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads nothing but its saved outputs, so that its scratch tables go when it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch.discarded_afterwards(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 class Run:
     """One run of a job."""
 
@@ -229,7 +240,7 @@ class Run:
     @cached_property
     def output(self) -> str:
         """The folder that the run writes to."""
-        return self._output or scratch.new_folder(self.spark, "output")
+        return self._output or scratch.new_folder(self.spark, "output", lasting=True)
 
     def folder(self, *names: str) -> versions.VersionedFolder:
         """The versioned folder of a named output."""

@@ -48,9 +48,10 @@ def application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location that all executors can reach and that lasts as long as the application."""
-    return storage.join(_block_folder.get() or application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
+def new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """An unused location that all executors can reach. A ``lasting`` one outlives ``discarded_afterwards``."""
+    block = None if lasting else _block_folder.get()
+    return storage.join(block or application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
 
 
 @contextmanager

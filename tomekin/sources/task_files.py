@@ -15,7 +15,7 @@ def resolve(uri: str) -> tuple[FileSystem, str]:
 
 
 def is_reachable(uri: str) -> bool:
-    """Whether PyArrow has a driver for the URI's file system and is let in."""
+    """Whether PyArrow knows the URI's file system and is let in."""
     try:
         file_system, path = resolve(uri)
         file_system.get_file_info(path)
