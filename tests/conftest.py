@@ -1,6 +1,7 @@
 """The session and the folders of tables that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -18,17 +19,20 @@ def sample_folder(name: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """Small partitions are not merged, so that even these tables are spread over several tasks."""
-    session = build_session(
-        {
-            "spark.master": "local[3]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+def spark(tmp_path_factory):
+    """Small partitions are not merged, so that even these tables are spread over several tasks.
+
+    Spark starts in another folder, so that its workers, as on a cluster, do not find the package by themselves.
+    """
+    settings = {
+        "spark.master": "local[3]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -18,7 +18,6 @@ from tomekin.operators import approximate, blocks, copies, similarity, tiles
 from tomekin.operators.approximate import Search
 from tomekin.plans import prediction, prediction_sql, tfidf
 from tomekin.plans.shared_sql import COSINES, RANKED, TFIDF_CELLS
-from tomekin.sources import task_files
 
 
 def packed(counts: np.ndarray) -> pa.Table:
@@ -115,7 +114,7 @@ def test_buckets_that_save_nothing_are_given_up(spark):
 @pytest.mark.usefixtures("tiny_blocks")
 @pytest.mark.parametrize("reachable", [True, False], ids=["written", "shuffled"])
 def test_many_blocks_are_not_shuffled_to_their_tiles_if_tasks_can_read_them(spark, monkeypatch, capsys, reachable):
-    monkeypatch.setattr(task_files, "is_reachable", lambda _: reachable)
+    monkeypatch.setattr(tiles, "is_reachable", lambda _: reachable)
     counts = library(180, n_copies=0)
     found = similarity.pairs_at_least(spark.createDataFrame(packed(counts)), 0.3)
     found.explain("formatted")

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tomekin.operators.blocks import Block, cut
 from tomekin.operators.joins import lookup_join
-from tomekin.sources import scratch, storage, task_files
+from tomekin.sources import scratch, storage
 from tomekin.sources.scratch import Measured, materialize, measure
+from tomekin.sources.task_files import is_reachable, resolve
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
@@ -125,7 +126,7 @@ class Tiling:
             _log.warning("This comparison takes %d tiles; an approximate search may need far fewer.", self.tasks)
         if self.copies > SHUFFLED_COPIES:
             folder = storage.qualify(self.placed.sparkSession, scratch.new_folder(self.placed.sparkSession, "blocks"))
-            if task_files.is_reachable(folder):
+            if is_reachable(folder):
                 return self._compare_written(kernel, schema, folder)
             _log.warning("Tasks cannot read %s, so every block is shuffled to each of its tiles.", folder)
 
@@ -141,7 +142,7 @@ class Tiling:
         written = self.placed.sparkSession.read.schema(self.placed.schema).parquet(folder)
 
         def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, path = task_files.resolve(folder)
+            file_system, path = resolve(folder)
 
             @lru_cache(2)
             def parts_of(block: int) -> list[Block]:

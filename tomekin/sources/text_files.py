@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tomekin.functions.ids import id_from_file_name, text_file_name
 from tomekin.functions.votes import format_vote_line
-from tomekin.sources import storage, task_files
+from tomekin.sources import storage
 from tomekin.sources.scratch import materialize
+from tomekin.sources.task_files import resolve
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
@@ -65,7 +66,7 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     uri = storage.qualify(files.sparkSession, folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = task_files.resolve(uri)
+        file_system, root = resolve(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 with file_system.open_output_stream(f"{root}/{name.as_py()}", compression=None) as stream:

@@ -6,5 +6,8 @@ from pyspark import cloudpickle
 
 
 def send_with_tasks(module_name: str) -> None:
-    """Let a module's code travel inside the tasks that use it, so executors need no copy of this package."""
+    """Let a module's code travel inside the tasks that use it, so executors need no copy of this package.
+
+    A task must refer to the module's functions by their own names. The module as a whole would bring its imports.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
