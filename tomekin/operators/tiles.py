@@ -6,7 +6,7 @@ one *tile*: two blocks, which it multiplies in memory and reduces to what the ca
 it. Neither a common word nor a heap of copies makes one tile larger than another.
 
 While there are few blocks, each is shuffled to its tiles. Beyond that it is shuffled and written once, and its tiles
-read it from there, so the shuffle grows only in step with the books. The reads and the arithmetic stay quadratic.
+read it from there. These reads, the arithmetic and the few best rows that each tile gives for a book stay quadratic.
 """
 
 import logging
