@@ -118,7 +118,7 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _sum_shares(batches: tasks.Batches, rules: QualityRules) -> tasks.Batches:
-    for batch in tasks.text_slices(batches):
+    for batch in tasks.text_slices(batches, limit=tasks.SMALL_SLICE_BYTES):
         words, languages = Words.of(batch["text"]), batch["lang"].dictionary_encode()
         counts = statistics(batch["text"], words)
         weight = batch["weight"].to_numpy() * ~rules.fail_base(counts)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tomekin.sources import scratch, storage
 
-# The work on texts takes many times their bytes, so it is done in slices of a batch. Those of steps that add up what
-# their rows have in common are larger than those of steps that treat each row alone.
-SLICE_BYTES, PER_TEXT_BYTES = 4 * 2**20, 2**20
+# The work on texts takes many times their bytes, so it is done in slices of a batch. Steps that split texts into
+# words take the most, and have the smaller slices.
+SLICE_BYTES, SMALL_SLICE_BYTES = 4 * 2**20, 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,8 +27,13 @@ _supplying = threading.Lock()
 
 def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``frame.mapInArrow`` for a function of this package."""
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        _release_memory()
+
     _supply_package(frame.sparkSession)
-    return frame.mapInArrow(transform, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def per_text(
@@ -37,8 +42,9 @@ def per_text(
     """A struct column. ``compute`` makes its fields from slices that hold ``text`` and the ``others``."""
 
     def run(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(map(pa.RecordBatch.from_struct_array, inputs), limit=PER_TEXT_BYTES):
+        for batch in text_slices(map(pa.RecordBatch.from_struct_array, inputs), limit=SMALL_SLICE_BYTES):
             yield pa.record_batch(compute(batch)).to_struct_array()
+        _release_memory()
 
     _supply_package(spark)
     columns = [column.alias(name) for name, column in {"text": text, **others}.items()]
@@ -72,6 +78,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         yield pa.concat_batches(waiting)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep the task's peak of memory meanwhile."""
+    pa.default_memory_pool().release_unused()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Make the package importable on the executors, where a worker then keeps its tokenizers from task to task."""
     context = spark.sparkContext
