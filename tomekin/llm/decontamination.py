@@ -44,7 +44,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     anchors = measure(_anchors(windows.frame, guarantees, gram_words))
     candidates = _extended_hits(docs, anchors, guarantees, gram_words, window_words)
     items = windows.select(F.array_join("words", " ").alias("window"), "item_id")
-    found = materialize(_by_document(candidates, items))
+    found = measure(_by_document(candidates, items))
 
     counted = docs.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
     n_hit = F.coalesce("n_hit", F.lit(0))

@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomekin.operators.joins import lookup_join
+from tomekin.sources.scratch import Measured
+
 # Results find their document by its id and its text together. Rows that agree in both get the same result.
 KEY = ["id_hash", "text_hash"]
 
@@ -41,10 +44,10 @@ def keyed(docs: DataFrame, without: Iterable[str] = ()) -> DataFrame:
     return docs.select(*document_key(), F.struct(*other_columns(docs, without)).alias("document"))
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, results: Measured) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``KEY``; they are null where it has none.
 
-    Give it a written table: Spark then knows whether to broadcast it, and else can split a heap of repeated rows.
+    The documents are shuffled only if the results are too many to broadcast, and a heap of repeated rows never is.
     """
-    names = [name for name in results.columns if name not in KEY]
-    return keyed(docs, names).join(results, KEY, "left").select("document.*", *names)
+    names = [name for name in results.frame.columns if name not in KEY]
+    return lookup_join(keyed(docs, names), results, KEY, "left").select("document.*", *names)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tomekin.llm import arrays, minimizers, prefix_doubling, tasks
 from tomekin.llm.frames import KEY, attach, document_key, text_bytes, with_fields
 from tomekin.llm.skew import SaltedGroups
+from tomekin.sources import scratch
 from tomekin.sources.scratch import materialize
 
 # A longer region is cut into several, so a huge document is ranked by many tasks.
@@ -40,10 +41,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be at least 1, not {min_bytes}.")
-    with _shuffle_files_dropped(docs.sparkSession):
-        spans = materialize(_repeated_spans(docs.select(*document_key(), text_bytes().alias("text")), min_bytes))
+    spark, texts = docs.sparkSession, docs.select(*document_key(), text_bytes().alias("text"))
+    location = scratch.new_folder(spark, "spans")
+    with _shuffle_files_dropped(spark), scratch.discarded_afterwards(spark):
+        spans = scratch.write_measured(_repeated_spans(texts, min_bytes), location)
     found = F.col("removed_spans")
-    cut = tasks.per_text(docs.sparkSession, _cut, _CUT, F.when(found.isNotNull(), text_bytes()), spans=found)
+    cut = tasks.per_text(spark, _cut, _CUT, F.when(found.isNotNull(), text_bytes()), spans=found)
     return with_fields(attach(docs, spans), cut).withColumns(
         {
             "kept_bytes": F.coalesce("kept_bytes", text_bytes()),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tomekin.llm import segments, tasks
 from tomekin.llm.frames import KEY, attach, document_key, valid_text, with_fields
-from tomekin.sources.scratch import measure
+from tomekin.sources.scratch import Measured, measure
 
 WIDENING = 8
 
@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 16_384
     return with_fields(docs.where(~is_huge), counts).union(attach(huge, spliced))
 
 
-def _count_in_chunks(texts: DataFrame, definition: Broadcast, step: int, overlap: int) -> DataFrame:
+def _count_in_chunks(texts: DataFrame, definition: Broadcast, step: int, overlap: int) -> Measured:
     """``KEY, n_tokens``. The widening ends at the latest when a text is a single chunk."""
     counted, pending = [], texts
     while True:
@@ -60,7 +60,7 @@ def _count_in_chunks(texts: DataFrame, definition: Broadcast, step: int, overlap
         totals = measure(totals, unaligned=F.count_if(F.col("n_tokens").isNull()))
         counted.append(totals.frame.where("n_tokens is not null"))
         if not totals.figures["unaligned"]:
-            return reduce(DataFrame.union, counted)
+            return measure(reduce(DataFrame.union, counted)) if len(counted) > 1 else totals
         pending = texts.join(totals.frame.where("n_tokens is null"), KEY, "left_semi")
         overlap *= WIDENING
         step = max(step, 2 * overlap)
