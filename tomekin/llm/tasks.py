@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code in tasks, on batches of bounded size."""
 
+import ctypes
 import io
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -18,9 +20,12 @@ from tomekin.sources import scratch, storage
 # The work on texts takes many times their bytes, so it is done in slices of a batch. Steps that split texts into
 # words take the most, and have the smaller slices.
 SLICE_BYTES, SMALL_SLICE_BYTES = 4 * 2**20, 2**20
+# A batch on its way to Python is held several times over, on and off the heap, so Spark's 64 MB are lowered to this.
+BATCH_BYTES = 8 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
@@ -32,7 +37,7 @@ def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schem
         yield from transform(batches)
         _release_memory()
 
-    _supply_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(run, schema)
 
 
@@ -46,7 +51,7 @@ def per_text(
             yield pa.record_batch(compute(batch)).to_struct_array()
         _release_memory()
 
-    _supply_package(spark)
+    _prepare(spark)
     columns = [column.alias(name) for name, column in {"text": text, **others}.items()]
     return F.arrow_udf(run, schema)(F.struct(*columns))
 
@@ -79,8 +84,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
 
 
 def _release_memory() -> None:
-    """A worker outlives its task, and Arrow would keep the task's peak of memory meanwhile."""
+    """A worker outlives its task, and both allocators would keep the task's peak of memory meanwhile."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own, and supply the package."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_package(spark)
 
 
 def _supply_package(spark: SparkSession) -> None:
