@@ -30,7 +30,7 @@ def encoder_for(name: str) -> segments.SegmentEncoder:
 
 @both_tokenizers
 def test_encoding_and_decoding_equal_the_library(spark, name):
-    docs = [*ODD_DOCS, (30, prose(30, 600).replace(" ", "").replace(".", "")), (31, "a" * 50_001)]
+    docs = [*ODD_DOCS, (30, prose(30, 30_000).replace(" ", "").replace(".", "")), (31, "a" * 50_001)]
     encoded = bpe.encode(frame(spark, docs).withColumn("Token_Ids", F.lit("old")), tokenizer_file(name))
     found = collect(bpe.decode(encoded, tokenizer_file(name)), "doc_id", "n_tokens", "token_ids", "decoded")
     ids = [(doc_id, ids_of(text, name)) for doc_id, text in docs]
@@ -90,6 +90,22 @@ def test_merge_rounds_equal_merging_one_pair_at_a_time(pairs, words):
     assert [tokens[owners == number].tolist() for number in range(len(words))] == [merged(word) for word in words]
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_words_far_longer_than_a_token_merge_as_if_rank_by_rank(seed):
+    draw, pairs = np.random.default_rng(seed), []
+    while len(pairs) < 2 + seed % 7:
+        if (pair := tuple(draw.integers(3 + len(pairs), size=2).tolist())) not in pairs:
+            pairs.append(pair)
+    words = [np.repeat(draw.integers(3, size=runs), draw.choice([1, 1, 1, 2, 3, 41], runs)) for runs in (1, 300, 2, 90)]
+    expected = ["".join(map(chr, word)) for word in words]
+    for rank, (left, right) in enumerate(pairs):
+        expected = [word.replace(chr(left) + chr(right), chr(3 + rank)) for word in expected]
+
+    table = bpe.MergeTable(np.array([(*pair, 3 + rank) for rank, pair in enumerate(pairs)]))
+    tokens, owners = table.apply(np.concatenate(words), np.array([len(word) for word in words]))
+    assert ["".join(map(chr, tokens[owners == number])) for number in range(len(words))] == expected
+
+
 @pytest.mark.parametrize("name, chunk_chars, overlap", [(BYTE_BPE, 16_384, 128), (BYTE_BPE, 24, 6), (WORD_BPE, 40, 20)])
 def test_spliced_counts_equal_those_of_whole_texts(spark, name, chunk_chars, overlap):
     # These have overlaps without any stable boundary, so they need wider ones.

@@ -2,6 +2,7 @@
 
 The symbols of many words lie in one flat array. In each round every word merges its pair of lowest rank, and the pairs
 that this forms are looked up by binary search among the sorted pair keys. A word leaves once it has no known pair.
+A word much longer than any token merges at many places a round: wherever no lower rank is near enough to matter.
 Only the normalizer and the splitting pattern are the library's own, as they depend on its Unicode tables.
 """
 
@@ -75,6 +76,10 @@ class MergeTable:
         made_at = np.full(merges.max(initial=0) + 1, -1)
         np.maximum.at(made_at, self._products, np.arange(len(keys)))
         self._all_at_once = bool((np.maximum(made_at[left], made_at[right]) < np.arange(len(keys))).all())
+        sizes = [1] * len(made_at)
+        for first, second, product in merges.reshape(-1, 3).tolist() if self._all_at_once else ():
+            sizes[product] = max(sizes[product], sizes[first] + sizes[second])
+        self._longest_token = max(sizes)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words of the given ``lengths``, none empty. Returns their tokens in order, and the word of each."""
@@ -88,7 +93,11 @@ class MergeTable:
             tokens.append(symbols[~stays])
             token_words.append(word[~stays])
 
-            merging = self._choose(np.flatnonzero(stays & (ranks == lowest)), word)
+            if self._all_at_once:
+                merging = self._certain_pairs(ranks, word)
+            else:
+                places = np.flatnonzero(stays & (ranks == lowest))
+                merging = places[np.diff(word[places], prepend=-1) != 0]
             symbols[merging] = self._products[ranks[merging]]
             stays[merging + 1] = False
             ranks[merging] = ranks[merging - 1] = -1
@@ -106,12 +115,23 @@ class MergeTable:
         is_merge = (self._keys[found] == keys) & (word[places] == word[following]) & (places < following)
         return np.where(is_merge, self._ranks[found], _NO_MERGE)
 
-    def _choose(self, places: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Of overlapping pairs, as in ``aaa``, every other one from the left; or else each word's leftmost."""
-        if not self._all_at_once:
-            return places[np.diff(word[places], prepend=-1) != 0]
+    def _certain_pairs(self, ranks: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The pairs that have no lower rank within a token's length in their word, and so are sure to be merged.
+
+        A token that took one of their symbols earlier would have to grow from such a lower pair. Of overlapping pairs,
+        as in ``aaa``, every other one from the left is merged, once the first of them is sure.
+        """
+        is_cut = np.append(True, word[1:] != word[:-1])
+        is_cut[:: self._longest_token] = True
+        cuts = np.flatnonzero(is_cut)
+        own, goes_on = np.minimum.reduceat(ranks, cuts), np.diff(word[cuts]) == 0
+        before = np.append(_NO_MERGE, np.where(goes_on, own[:-1], _NO_MERGE))
+        after = np.append(np.where(goes_on, own[1:], _NO_MERGE), _NO_MERGE)
+        nearby = np.repeat(np.minimum.reduce([before, own, after]), np.diff(cuts, append=len(word)))
+
+        places = np.flatnonzero((ranks == nearby) & (ranks != _NO_MERGE))
         chain_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-        return places[(places - chain_start) % 2 == 0]
+        return places[((places - chain_start) % 2 == 0) & (ranks[chain_start - 1] != ranks[places])]
 
 
 class _Model:
