@@ -73,6 +73,12 @@ def test_hosts_inherit_a_reputation_until_they_earn_their_own(spark):
     assert dict(judge(spark, list(expected), outcomes, "url", "verdict", rules=rules)) == expected
 
 
+def test_without_labels_the_bound_is_the_quantile_of_the_even_prior(spark):
+    ((mean, low),) = judge(spark, ["http://a.example/"], [], "bad_rate", "bad_rate_low")
+    # A twentieth of Beta(5, 5) lies below 0.25137.
+    assert (mean, low) == pytest.approx((0.5, 0.25137), abs=1e-4)
+
+
 def test_shrunken_rates_are_nearer_the_truth_than_raw_ones_and_the_bound_holds(spark):
     draw, truth, raw, outcomes = np.random.default_rng(0), {}, {}, []
     for domain, domain_rate in enumerate(draw.beta(2, 4, 60)):

@@ -56,6 +56,16 @@ def per_text(
     return F.arrow_udf(run, schema)(F.struct(*columns))
 
 
+def per_row(spark: SparkSession, compute: Callable[[pa.RecordBatch], pa.Array], kind: str, **columns: Column) -> Column:
+    """A column of the SQL type ``kind``, which ``compute`` makes from batches of some narrow ``columns``."""
+
+    def run(rows: pa.Array) -> pa.Array:
+        return compute(pa.RecordBatch.from_struct_array(rows))
+
+    _prepare(spark)
+    return F.arrow_udf(run, kind)(F.struct(*(column.alias(name) for name, column in columns.items())))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Batches:
     """The same rows in slices with about ``limit`` bytes in ``column``. No row is split."""
     for batch in batches:

@@ -8,13 +8,13 @@ labels so inherits its relatives' reputation, and one with many earns its own.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.functions.building import constant
+from tomekin.llm.beta import quantile_column
 from tomekin.llm.frames import other_columns
 from tomekin.llm.skew import SaltedGroups
 from tomekin.operators.joins import lookup_join
@@ -89,10 +89,12 @@ def host_reputation(
 ) -> DataFrame:
     """``host, bad_rate, bad_rate_low`` for each ``host`` of ``hosts`` and of ``outcomes`` (``url, bad``).
 
-    They are the posterior mean of the host's share of bad pages, and the bound that the share exceeds with the given
-    ``confidence``, by the normal approximation. Each outcome row counts, unless ``bad`` is null. Hosts that differ
-    only in a user name, a port or a final dot are one site; an IP address has no relatives.
+    They are the mean of the beta posterior of the host's share of bad pages, and the quantile of it that the share
+    exceeds with the given ``confidence``. Each outcome row counts, unless ``bad`` is null. Hosts that differ only in a
+    user name, a port or a final dot are one site; an IP address has no relatives.
     """
+    if not 0 < confidence < 1:
+        raise ValueError(f"The confidence must lie between 0 and 1, not at {confidence}.")
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), "bad")
     seen = labelled.union(hosts.select("host", F.lit(None)))
     seen = seen.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
@@ -103,15 +105,20 @@ def host_reputation(
         counts = materialize(SaltedGroups(counts, [level], ["host"]).with_totals(*sums))
     strengths = _prior_strengths(counts)
 
-    mean = (F.col("crawl_bad") + 1) / (F.col("crawl_n") + 2)
+    # The weights of bad and of good pages are kept apart, as one minus a mean near one could round to zero.
+    alpha, beta = F.col("alpha"), F.col("beta")
+
+    def updated(prior: DataFrame, level: str, bad: Column, n: Column) -> DataFrame:
+        scale = strengths[level] / (alpha + beta)
+        return prior.withColumns({"alpha": scale * alpha + bad, "beta": scale * beta + (n - bad)})
+
+    belief = counts.withColumns({"alpha": F.col("crawl_bad") + 1, "beta": F.col("crawl_n") - F.col("crawl_bad") + 1})
     for level, child in (("suffix", "domain"), ("domain", "site")):
         # The child's own pages are left out, or they would count once more at each level.
-        bad, n = (F.col(f"{level}_{name}") - F.col(f"{child}_{name}") for name in ("bad", "n"))
-        mean = (strengths[level] * mean + bad) / (strengths[level] + n)
-    weight = strengths["site"] + F.col("site_n")
-    mean = (strengths["site"] * mean + F.col("site_bad")) / weight
-    low = mean - NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (weight + 1))
-    return counts.select("host", mean.alias("bad_rate"), F.greatest(low, F.lit(0.0)).alias("bad_rate_low"))
+        belief = updated(belief, level, *(F.col(f"{level}_{name}") - F.col(f"{child}_{name}") for name in ("bad", "n")))
+    belief = updated(belief, "site", F.col("site_bad"), F.col("site_n"))
+    low = quantile_column(hosts.sparkSession, 1 - confidence, alpha, beta)
+    return belief.select("host", (alpha / (alpha + beta)).alias("bad_rate"), low.alias("bad_rate_low"))
 
 
 def _prior_strengths(counts: DataFrame) -> dict[str, float]:
