@@ -49,6 +49,15 @@ def test_passages_short_items_and_odd_rows(spark):
     assert_like_brute_force(spark, docs + ODD_DOCS, items)
 
 
+@pytest.mark.parametrize("sizes, winnowings", [([7, 8, 9, 10], [7]), ([1, 2, 3, 4, 5, 9, 10], [1, 2, 4, 5])])
+def test_short_items_share_winnowings_and_match_only_whole(spark, sizes, winnowings):
+    assert decontamination.guaranteed_lengths(sizes, 5) == winnowings
+    words = {size: [f"w{size}x{place}" for place in range(size)] for size in sizes}
+    texts = [part for item in words.values() for part in (item, item[:-1], item[1:], ["a", *item, "z"])]
+    items = [(size, " ".join(item)) for size, item in words.items()]
+    assert_like_brute_force(spark, list(enumerate(map(" ".join, texts))), items)
+
+
 @pytest.mark.parametrize("window, gram", [(10, 5), (6, 2)])
 def test_tied_hashes_with_a_full_sieve_and_no_broadcast(spark, monkeypatch, tiny_broadcasts, window, gram):
     monkeypatch.setattr(decontamination, "SIEVE_BITS", 64)

@@ -7,6 +7,8 @@ benchmark windows around it and compared word by word: nothing is missed, and a
 All of it runs in the JVM, and only the words around a hit are shuffled.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word.")
-    windows = measure(_windows(benchmark, window_words), guarantees=F.collect_set("guarantee"))
-    guarantees = sorted(windows.figures["guarantees"]) or [window_words]
+    windows = measure(_windows(benchmark, window_words), sizes=F.collect_set(F.size("words")))
+    guarantees = guaranteed_lengths(windows.figures["sizes"] or [window_words], gram_words)
     anchors = measure(_anchors(windows.frame, guarantees, gram_words))
     candidates = _extended_hits(docs, anchors, guarantees, gram_words, window_words)
     items = windows.select(F.array_join("words", " ").alias("window"), "item_id")
@@ -60,15 +62,22 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def guaranteed_lengths(window_sizes: list[int], gram_words: int) -> list[int]:
+    """The lengths of shared spans, rising, for each of which the corpus is winnowed.
+
+    All windows that hold a k-gram share the winnowing of the shortest. Smaller ones need smaller k-grams, which give
+    more false hits, so they share one only with windows of less than twice their size.
+    """
+    kinds = groupby(sorted(window_sizes), lambda size: size.bit_length() if size < gram_words else None)
+    return [min(sizes) for _, sizes in kinds]
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``item_id, words, guarantee``. Each guarantee costs a winnowing of the corpus, so short items share a few."""
+    """The distinct ``item_id, words``."""
     items = benchmark.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
     windows = items.withColumn("start", start).select("item_id", F.slice("words", "start", window_words).alias("words"))
-    size = F.size("words")
-    choices = [window_words, *(2**power for power in range(window_words.bit_length()))]
-    guarantee = F.greatest(*(F.when(size >= choice, choice) for choice in choices))
-    return windows.where(size > 0).distinct().withColumn("guarantee", guarantee)
+    return windows.where(F.size("words") > 0).distinct()
 
 
 def _winnow(words: Column, guarantee: int, gram_words: int) -> Column:
@@ -97,10 +106,8 @@ def _unpack(mark: Column) -> dict[str, Column]:
 
 def _anchors(windows: DataFrame, guarantees: list[int], gram_words: int) -> DataFrame:
     """``fingerprint, extents``: how far before it the windows start that it stands for, and how long they are."""
-    marks = (
-        F.when(F.col("guarantee") == guarantee, F.get(_winnow(F.col("words"), guarantee, gram_words), 0))
-        for guarantee in guarantees
-    )
+    # A window has no mark for a guarantee above its size, and takes that of the longest one that it reaches.
+    marks = (F.get(_winnow(F.col("words"), guarantee, gram_words), 0) for guarantee in reversed(guarantees))
     extent = F.struct(F.col("place").alias("before"), F.size("words").alias("length"))
     anchored = windows.withColumns(_unpack(F.coalesce(*marks)))
     return anchored.groupBy("fingerprint").agg(F.collect_set(extent).alias("extents"))
