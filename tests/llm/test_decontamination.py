@@ -49,6 +49,11 @@ def test_passages_short_items_and_odd_rows(spark):
     assert_like_brute_force(spark, docs + ODD_DOCS, items)
 
 
+def test_words_end_only_at_ascii_characters_other_than_letters_and_digits(spark):
+    codes = [*range(0x100), 0x130, 0x2003, 0x212A, 0x1F600]
+    assert_like_brute_force(spark, [(code, f"Left{chr(code)}Right") for code in codes], [(1, "left right")])
+
+
 @pytest.mark.parametrize("sizes, winnowings", [([7, 8, 9, 10], [7]), ([1, 2, 3, 4, 5, 9, 10], [1, 2, 4, 5])])
 def test_short_items_share_winnowings_and_match_only_whole(spark, sizes, winnowings):
     assert decontamination.guaranteed_lengths(sizes, 5) == winnowings

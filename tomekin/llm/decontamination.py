@@ -17,7 +17,9 @@ from tomekin.llm.frames import KEY, attach, document_key
 from tomekin.operators.joins import lookup_join
 from tomekin.sources.scratch import Measured, materialize, measure
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Anything but the ASCII characters that are neither letters nor digits. Java looks single characters up in a table,
+# whereas it tries the ranges of a class one by one, which takes up to ten times as long.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The bits of the sieve that every executor gets. It has a row per 64 of them, however large the benchmark is.
 SIEVE_BITS = 2**26
 
@@ -48,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     items = windows.select(F.array_join("words", " ").alias("window"), "item_id")
     found = measure(_by_document(candidates, items))
 
-    counted = docs.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
+    counted = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     lists = {name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")}
     return attach(counted, found).withColumns({"n_hit": n_hit, **lists, "contaminated": n_hit > 0})
