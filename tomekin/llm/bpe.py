@@ -7,7 +7,6 @@ Only the normalizer and the splitting pattern are the library's own, as they dep
 """
 
 import json
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tomekin.llm import arrays, segments, tasks
 from tomekin.llm.frames import valid_text, with_fields
@@ -147,7 +147,7 @@ class _Model:
         for code in _BYTE_OF_CHARACTER:
             self._inner_ids[code], self._final_ids[code] = vocabulary[chr(code)], vocabulary[chr(code) + suffix]
 
-        self._split = segments.WordSplitter(segments.library_tokenizer(definition)).split
+        self._split = segments.WordSplitter(Tokenizer.from_str(definition)).split
         self.encoder = segments.SegmentEncoder(self._encode_segments)
 
         self._joins_bytes = settings["decoder"] is not None
@@ -186,7 +186,7 @@ class _Model:
         return tokens, np.searchsorted(word, first_words)
 
 
-@cache
+@tasks.kept_while_used
 def _model(definition: str) -> _Model:
     return _Model(definition)
 

@@ -1,11 +1,13 @@
 """Running NumPy and Arrow code in tasks, on batches of bounded size."""
 
 import ctypes
+import gc
 import io
 import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -28,6 +30,8 @@ Batches = Iterator[pa.RecordBatch]
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
+_kept: dict[tuple, object] = {}
+_used_by_task: set[tuple] = set()
 
 
 def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -66,6 +70,20 @@ def per_row(spark: SparkSession, compute: Callable[[pa.RecordBatch], pa.Array],
     return F.arrow_udf(run, kind)(F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
+def kept_while_used(build: Callable) -> Callable:
+    """Like ``functools.cache``, but a worker forgets a result at the end of the first task that does not ask for it."""
+
+    @wraps(build)
+    def get(*arguments):
+        key = (build, *arguments)
+        if key not in _kept:
+            _kept[key] = build(*arguments)
+        _used_by_task.add(key)
+        return _kept[key]
+
+    return get
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Batches:
     """The same rows in slices with about ``limit`` bytes in ``column``. No row is split."""
     for batch in batches:
@@ -95,6 +113,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
 
 def _release_memory() -> None:
     """A worker outlives its task, and both allocators would keep the task's peak of memory meanwhile."""
+    for key in _kept.keys() - _used_by_task:
+        del _kept[key]
+        gc.collect()
+    _used_by_task.clear()
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)
