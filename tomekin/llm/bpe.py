@@ -19,6 +19,9 @@ from tokenizers import Tokenizer
 from tomekin.llm import arrays, segments, tasks
 from tomekin.llm.frames import valid_text, with_fields
 
+# Merging in batches is cheap, so a worker spends only 32 MB on the segments that it has met.
+SLOT_BITS, KNOWN_IDS = 19, 2**22
+
 _NO_MERGE = np.iinfo(np.int32).max
 # A byte-level vocabulary writes these bytes as the characters of the same number, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -148,7 +151,7 @@ class _Model:
             self._inner_ids[code], self._final_ids[code] = vocabulary[chr(code)], vocabulary[chr(code) + suffix]
 
         self._split = segments.WordSplitter(Tokenizer.from_str(definition)).split
-        self.encoder = segments.SegmentEncoder(self._encode_segments)
+        self.encoder = segments.SegmentEncoder(self._encode_segments, SLOT_BITS, KNOWN_IDS)
 
         self._joins_bytes = settings["decoder"] is not None
         tokens = {token_id: token for token, token_id in vocabulary.items()}

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tomekin.llm import arrays
 
-# An encoder has 2**21 slots of 32 bytes for the segments it has met, and starts afresh once it holds so many ids.
+# By default an encoder has 2**21 slots of 32 bytes for segments, and starts afresh once it holds so many ids.
 SLOT_BITS, KNOWN_IDS = 21, 2**24
 # A key is a segment's bytes, with its length in the last. Longer segments are rare, and are not remembered.
 _KEY_BYTES = 24
@@ -125,8 +125,14 @@ class SegmentEncoder:
     ``encode_new`` sees only the distinct segments that are not found, and gives their ids end to end with offsets.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(
+        self,
+        encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        slot_bits: int | None = None,
+        known_ids: int | None = None,
+    ):
         self._encode_new = encode_new
+        self._slot_bits, self._known_ids = slot_bits or SLOT_BITS, known_ids or KNOWN_IDS
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +150,14 @@ class SegmentEncoder:
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the ids of each segment start, how many they are, and which segment each text starts with."""
-        if self._n_ids > KNOWN_IDS:
+        if self._n_ids > self._known_ids:
             self._forget()
         data, offsets = arrays.flat_bytes(texts)
         is_cut = stable_boundaries(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         keys = _keys(data, cuts)
-        slots = _slots(keys)
+        slots = _slots(keys, self._slot_bits)
         found = self._slots.take(slots, axis=0)
         missed = np.flatnonzero((found[:, 0] != keys[:, 0]) | (found[:, 1] != keys[:, 1]) | (found[:, 2] != keys[:, 2]))
 
@@ -172,7 +178,8 @@ class SegmentEncoder:
         return np.column_stack([start + offsets[:-1], np.diff(offsets)]).astype(np.int32).view(np.uint64).ravel()
 
     def _forget(self) -> None:
-        self._slots, self._ids, self._n_ids = np.zeros((2**SLOT_BITS, 4), np.uint64), np.zeros(KNOWN_IDS, np.int32), 0
+        self._slots = np.zeros((2**self._slot_bits, 4), np.uint64)
+        self._ids, self._n_ids = np.zeros(self._known_ids, np.int32), 0
 
 
 @cache
@@ -221,9 +228,9 @@ def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
+def _slots(keys: np.ndarray, slot_bits: int) -> np.ndarray:
     hashes = ((keys[:, 2] * _MULTIPLIER + keys[:, 1]) * _MULTIPLIER + keys[:, 0]) * _MULTIPLIER
-    return ((hashes ^ hashes >> 32) * _MULTIPLIER >> 64 - SLOT_BITS).view(np.int64)
+    return ((hashes ^ hashes >> 32) * _MULTIPLIER >> 64 - slot_bits).view(np.int64)
 
 
 def _steps(step: dict | None, children: str) -> list[dict]:
