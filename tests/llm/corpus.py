@@ -12,6 +12,8 @@ from tests.support.tables import as_tuples
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 IN_LANGUAGES = DOCUMENTS.append(pa.field("lang", pa.string()))
+FROM_SOURCES = IN_LANGUAGES.append(pa.field("source", pa.string()))
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 

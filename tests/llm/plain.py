@@ -2,12 +2,15 @@
 
 import base64
 import hashlib
+import math
 import re
 import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
@@ -83,6 +86,89 @@ def url_parts(url: str | None, rules) -> tuple:
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
 
 
+def host_posteriors(hosts: set[str], outcomes: list[tuple[str, bool]], long_suffixes: set[str]) -> dict[str, tuple]:
+    """The parameters of each host's beta posterior."""
+
+    def lineage(host: str) -> tuple[str, ...]:
+        labels = host.split(".")
+        length = 2 if ".".join(labels[-2:]) in long_suffixes else 1
+        return "crawl", ".".join(labels[-length:]), ".".join(labels[-length - 1 :]), host
+
+    pages, bad = Counter(), Counter()
+    for host, is_bad in outcomes:
+        for depth in range(1, 5):
+            pages[lineage(host)[:depth]] += 1
+            bad[lineage(host)[:depth]] += is_bad
+
+    def strength(depth: int) -> float:
+        excess = most = 0
+        for member, n in pages.items():
+            if len(member) == depth:
+                rate = bad[member[:-1]] / pages[member[:-1]]
+                by_chance = rate * (1 - rate) * (1 - n / pages[member[:-1]])
+                excess, most = excess + n * (bad[member] / n - rate) ** 2 - by_chance, most + by_chance * (n - 1)
+        return 10 if not most else 200 if excess <= 0 else min(max(most / excess - 1, 1), 200)
+
+    posteriors = {}
+    for host in hosts:
+        mean = (bad["crawl",] + 1) / (pages["crawl",] + 2)
+        for depth in (2, 3, 4):
+            own, child = lineage(host)[:depth], (*lineage(host), "no child")[: depth + 1]
+            weight = strength(depth) + pages[own] - pages[child]
+            mean = (strength(depth) * mean + bad[own] - bad[child]) / weight
+        posteriors[host] = mean * weight, (1 - mean) * weight
+    return posteriors
+
+
+def quality_verdicts(docs: list[tuple]) -> list[tuple]:
+    """``kept, char_distance, word_distance`` for rows of id, text and language."""
+
+    def class_of(char: str) -> str:
+        category = unicodedata.category(char)
+        own = {"Ll": "lower", "Lu": "upper", "Lt": "upper"}.get(category, category[0].replace("M", "L"))
+        return "mark" if char in ".," else "break" if char in "\n\r" else own
+
+    def shares(items: list) -> Counter:
+        return Counter({item: n / len(items) for item, n in Counter(items).items()})
+
+    def words_of(text: str | None) -> list[str]:
+        trimmed = (word.strip(".,;:!?\"'()") for word in split_words(text))
+        return ["".join(char.lower()[0] for char in word) for word in trimmed]
+
+    def distance(one: Counter, other: Counter) -> float:
+        pairs = [(one[item], other[item]) for item in one | other]
+        return math.sqrt(sum(part * math.log2(2 * part / sum(pair)) / 2 for pair in pairs for part in pair if part > 0))
+
+    n_docs, chars, words, by_rank = Counter(), defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    for text, lang in {(text, lang) for _, text, lang in docs if not base_statistics(text)[-1]}:
+        n_docs[lang] += 1
+        chars[lang].update(shares(list(map(class_of, text))))
+        words[lang].update(shares(words_of(text)))
+    ranks, entries = {}, []
+    for lang, totals in words.items():
+        top = sorted((-round(share, 9), word) for word, share in totals.items())[:32]
+        by_rank[lang].update({rank: -share for rank, (share, _) in enumerate(top)})
+        ranks[lang] = {word: rank for rank, (_, word) in enumerate(top)}
+        entries += [(*entry, rank) for rank, entry in enumerate(top)]
+    ranks[None] = {word: rank for _, word, rank in sorted(entries, reverse=True)}
+
+    def reference(sums: dict, lang: str | None) -> Counter:
+        pooled = Counter({item: total / n_docs.total() for item, total in sum(sums.values(), Counter()).items()})
+        own = Counter({item: total / (n_docs[lang] + 1) for item, total in (sums[lang] + pooled).items()})
+        return pooled if lang is None else own
+
+    rows = []
+    for _, text, lang in docs:
+        classes, bins = list(map(class_of, text or "")), list(map(ranks.get(lang, ranks[None]).get, words_of(text)))
+        common = reference(by_rank, lang)
+        of_chars = distance(shares(classes), reference(chars, lang)) if len(classes) >= 200 else None
+        of_words = distance(shares(bins), Counter({**common, None: 1 - common.total()})) if len(bins) >= 50 else None
+        odd_chars = of_chars and of_chars > math.sqrt(0.2**2 + 12 / len(classes))
+        odd_words = of_words and of_words > math.sqrt(0.3**2 + 8 / len(bins))
+        rows.append((not (base_statistics(text)[-1] or odd_chars or odd_words), of_chars, of_words))
+    return rows
+
+
 def base_statistics(text: str | None) -> tuple:
     """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed``."""
     words = split_words(text)
@@ -157,3 +243,65 @@ def near_duplicates(docs: list[tuple], distance: int = 2) -> list[tuple]:
         smallest = min({docs[row][0] for row in group} - {None}, default=None)
         rows += [(docs[row][0], prints[row], smallest) for row in group]
     return rows
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+def source_audit(docs: list[tuple], min_docs: int = 3, top_terms: int = 200) -> list[tuple]:
+    """``lang, source, part, item, value, rank`` for rows of id, text, language and source."""
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for _, text, lang, source in docs:
+        counts[lang or ""][source or ""].update(terms(text))
+        holders[lang or ""].update(set(terms(text)))
+
+    def shares(counted: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(counted[term] + 1 for term in kept)
+        return {term: 1 + 10**9 * (counted[term] + 1) // total for term in kept}
+
+    def parts(p: dict, q: dict) -> dict[str, int]:
+        return {term: (p[term] - q[term]) ** 2 // q[term] for term in p}
+
+    rows = []
+    for lang, sources in counts.items():
+        kept = [term for term, n in holders[lang].items() if n >= min_docs]
+        q, of_sources = shares(sum(sources.values(), Counter()), kept), {s: shares(sources[s], kept) for s in sources}
+        for source, p in of_sources.items():
+            pairs = {other: sum(parts(p, of_sources[other]).values()) for other in sources if other != source}
+            overused = {term: f for term, f in parts(p, q).items() if sources[source][term] and p[term] > q[term]}
+            for part, values, most in (("pair", pairs, None), ("term", overused, top_terms)):
+                ordered = sorted(values.items(), key=lambda entry: (-entry[1], entry[0]))[:most]
+                rows += [(lang, source, part, *entry, rank) for rank, entry in enumerate(ordered, 1)]
+    return rows
+
+
+def k_means(vectors: list[tuple], dimensions: int = 64, k: int = 8, rounds: int = 10) -> tuple[list[tuple], list[list]]:
+    """``vec_id, cluster, distance`` for each usable vector, and the centroids."""
+    usable = [
+        (vec_id, [math.floor(1024 * x) for x in vector])
+        for vec_id, vector in vectors
+        if len(vector or ()) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    lots = sorted((vec_id is None, sha256(f"3:{vec_id}".encode()), point) for vec_id, point in usable)
+    centroids = [point for *_, point in lots[:k]]
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        distances = [sum((x - c) ** 2 for x, c in zip(point, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, point in usable:
+            members[nearest(point)[0]].append(point)
+        for cluster, points in members.items():
+            centroids[cluster] = [sum(column) // len(points) for column in zip(*points)]
+    return [(vec_id, *nearest(point)) for vec_id, point in usable], centroids
+
+
+def mixture(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
+    """The likeliest shares of the rows of a matrix of likelihoods by language and word, and their log-likelihood."""
+    shares = np.full(len(likelihoods), 1 / len(likelihoods))
+    for _ in range(200):
+        shares = shares * (likelihoods / (shares @ likelihoods)).mean(axis=1)
+    return shares, np.log(shares @ likelihoods).sum()

@@ -1,8 +1,13 @@
 """Ragged data as one flat NumPy array with offsets, and its conversion to and from Arrow."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
+# Work on a text takes many times its bytes, so a longer text than this is worked through in pieces.
+PIECE_BYTES = 2**20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, followed by where the last one ends."""
@@ -15,6 +20,21 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - offsets_of(lengths)[owner]
 
 
+def run_edges(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
+
+
+def piece_cuts(data: bytes | np.ndarray, boundary: bytes) -> list[int]:
+    """The edges of pieces of about ``PIECE_BYTES`` that are cut only where the pattern ``boundary`` matches."""
+    cuts = [0]
+    while len(data) > cuts[-1] + PIECE_BYTES and (match := re.compile(boundary).search(data, cuts[-1] + PIECE_BYTES)):
+        cuts.append(match.start())
+    return [*cuts, len(data)]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite sorted spans that overlap or touch. Returns the index of each union's first span, and the union's end."""
     reach = np.maximum.accumulate(ends)
@@ -41,6 +61,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """``values`` as a single list."""
+    return list_array(values, np.array([0, len(values)]))
+
+
 def number_rows(matrix: np.ndarray) -> np.ndarray:
     """A small number for each row of a matrix; exactly the equal rows get the same."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)

@@ -22,9 +22,9 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def valid_text() -> Column:
+def valid_text(column: str = "text") -> Column:
     """The text with U+FFFD for bytes that are not UTF-8; a null text is empty."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def other_columns(frame: DataFrame, names: Iterable[str]) -> list[Column]:

@@ -45,6 +45,21 @@ def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schem
     return frame.mapInArrow(run, schema)
 
 
+def per_group(
+    frame: DataFrame, keys: list[str], compute: Callable[[Batches], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The ``keys`` of each group with the columns that ``compute`` makes of its rows, which it gets batch by batch."""
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            n_rows = len(next(iter(columns.values())))
+            yield pa.record_batch({name: pa.repeat(value, n_rows) for name, value in zip(keys, key)} | columns)
+
+    _prepare(frame.sparkSession)
+    key_schema = ", ".join(f"{name} {kind}" for name, kind in frame.select(keys).dtypes)
+    return frame.groupBy(keys).applyInArrow(run, f"{key_schema}, {schema}")
+
+
 def per_text(
     spark: SparkSession, compute: Callable[[pa.RecordBatch], dict], schema: str, text: Column, **others: Column
 ) -> Column:
