@@ -1,4 +1,4 @@
-"""What two of the reports return, in DuckDB's SQL. These statements are plain rather than fast."""
+"""What three of the reports return, in DuckDB's SQL. These statements are plain rather than fast."""
 
 WARC_REVISITS = """
 WITH digests AS (
@@ -39,3 +39,36 @@ hits AS (
 SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (serial) GROUP BY serial, doc_id, n_words"""
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS serial, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+terms AS (
+    SELECT serial, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+kept AS (SELECT lang, term, count(*)::HUGEINT AS n FROM terms GROUP BY ALL HAVING count(DISTINCT serial) >= 3),
+of_languages AS (SELECT lang, term, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept),
+counts AS (
+    SELECT lang, source, term, q, coalesce(n, 0)::HUGEINT AS n
+    FROM sources JOIN of_languages USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM terms GROUP BY ALL) USING (lang, source, term)
+),
+shares AS (SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts),
+sums AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // other.p) AS value
+    FROM shares own JOIN shares other USING (lang, term) GROUP BY ALL
+),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 200"""
