@@ -2,6 +2,9 @@
 
 Prose of one language has a steady mix of character classes and of common words. Menus, shouting, symbol spam and
 stuck generators do not, which shows in the Jensen-Shannon distance, from 0 to 1, to the language's reference.
+
+Languages differ in their common words, but much less in the share of their commonest, their second commonest and so on.
+Words are therefore binned by that rank, which lets all languages be pooled into a prior for each of them.
 """
 
 import unicodedata
@@ -14,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.llm import tasks
+from tomekin.functions.building import constant
+from tomekin.llm import arrays, tasks
 from tomekin.llm.frames import other_columns, valid_text
-from tomekin.llm.text_statistics import STATISTICS, Words, statistics
+from tomekin.llm.text_statistics import STATISTICS, statistics
+from tomekin.llm.words import Words
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import top_k
-from tomekin.sources.scratch import materialize
+from tomekin.sources.scratch import measure
 
 # The Unicode categories of each class. All the rest is one more class, and sentence marks and line breaks two others.
 CHARACTER_CLASSES = (("Ll",), ("Lu", "Lt"), ("Lm", "Lo", "M"), ("N",), ("Z",), ("P",), ("S",))
@@ -27,6 +32,8 @@ SENTENCE_MARKS, LINE_BREAKS = ".,", "\n\r"
 N_CLASSES = len(CHARACTER_CLASSES) + 3
 # These are trimmed from both ends of a word before it is looked up.
 WORD_TRIMMINGS = ".,;:!?\"'()"
+# The pooled reference knows this many of the languages' common words.
+POOLED_WORDS = 1024
 
 _SCORES = [*STATISTICS, "base_failed", "char_distance", "word_distance", "kept"]
 
@@ -55,36 +62,47 @@ class QualityRules:
 
 
 def fit_references(
-    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 32, min_docs: int = 10
+    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 32, prior_docs: float = 1.0
 ) -> DataFrame:
-    """``lang, char_shares, words, word_shares``: the mean histograms of each ``lang`` of a corpus.
+    """``lang, char_shares, word_shares, words, ranks``: the mean histograms of each ``lang`` of a corpus.
 
     All documents that pass the base rules count, long or short alike; copies of one text share a single document's
-    weight. ``words`` are the ``common_words`` with the largest shares, the first in the alphabet among equals. There is
-    no reference for a null language, nor for one with fewer than ``min_docs`` such documents.
+    weight. ``words`` are the ``common_words`` with the largest shares, the first in the alphabet among equals, and
+    ``ranks`` are their places in ``word_shares``.
+
+    The row with a null ``lang`` pools all documents, those without a language included, and knows the weightiest words
+    of all languages. Each language counts ``prior_docs`` such average documents beside its own, so that a few odd ones
+    cannot set their own standard. If no document passes the base rules, there is no row.
     """
-    texts = docs.where(F.col("lang").isNotNull())
-    texts = texts.select("lang", valid_text().alias("text"), F.xxhash64("lang", "text").alias("hash"))
+    texts = docs.select("lang", valid_text().alias("text"), F.xxhash64("lang", "text").alias("hash"))
     copies = texts.groupBy("hash").count().where("count > 1")
     weighted = lookup_join(texts, copies, "hash", "left").selectExpr("lang", "text", "1d / nvl(count, 1) as weight")
     schema = "lang string, char_class int, word string, share double"
     shares = tasks.map_batches(weighted, partial(_sum_shares, rules=rules), schema)
     # Each class is a group of its own here, and the words of a language are one.
     sums = shares.groupBy("lang", "char_class", "word").agg(F.round(F.sum("share"), 9).alias("share"))
-    largest = materialize(top_k(sums, ["lang", "char_class"], [F.desc("share"), "word"], common_words))
-
-    def histogram(bin_name: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col(bin_name).isNotNull(), F.struct(bin_name, "share"))))
-
-    def means(name: str) -> Column:
-        return F.transform(name, lambda entry: entry["share"] / F.col("n_docs"))
-
-    n_docs = F.round(F.sum(F.when(F.col("word").isNull(), F.col("share")))).alias("n_docs")
-    histograms = histogram("char_class").alias("chars"), histogram("word").alias("top")
-    languages = largest.groupBy("lang").agg(*histograms, n_docs)
-    return languages.where(F.col("n_docs") >= max(min_docs, 1)).select(
-        "lang", means("chars").alias("char_shares"), F.col("top.word").alias("words"), means("top").alias("word_shares")
-    )
+    largest = top_k(sums, ["lang", "char_class"], [F.desc("share"), "word"], common_words)
+
+    n_bins = N_CLASSES + common_words
+    by_bin = F.expr("array(" + ", ".join(f"sum(if(bin = {place}, share, 0d))" for place in range(n_bins)) + ")")
+    n_docs = F.round(F.sum(F.when(F.isnull("word"), F.col("share"))))
+    binned = largest.withColumn("bin", F.coalesce("char_class", N_CLASSES + F.col("rank") - 1))
+    binned = measure(binned, sums=by_bin, n_docs=n_docs)
+    all_docs = binned.figures["n_docs"] or 0
+    pooled = constant([total / all_docs for total in binned.figures["sums"]] if all_docs else [], "array<double>")
+
+    def reference(rows: DataFrame, lang: Column, means: Column) -> DataFrame:
+        histograms = {"char_shares": F.slice(means, 1, N_CLASSES), "word_shares": F.slice(means, N_CLASSES + 1, n_bins)}
+        columns = {"lang": lang, **histograms, "words": F.col("top.word"), "ranks": F.col("top.place")}
+        return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+    entry = F.when(F.isnotnull("word"), F.struct(-F.col("share"), "word", (F.col("rank") - 1).alias("place")))
+    top = F.sort_array(F.collect_list(entry)).alias("top")
+    languages = binned.frame.dropna(subset="lang").groupBy("lang").agg(by_bin.alias("sums"), n_docs.alias("n"), top)
+    shrunk = F.zip_with("sums", pooled, lambda own, prior: (own + prior_docs * prior) / (F.col("n") + prior_docs))
+    weightiest = binned.frame.dropna(subset="word").orderBy(F.desc("share"), "word", "rank").limit(POOLED_WORDS)
+    pool = reference(weightiest.agg(top).where(F.lit(all_docs > 0)), F.lit(None), pooled)
+    return reference(languages.where("n > 0"), F.col("lang"), shrunk).union(pool)
 
 
 def judge_quality(
@@ -93,17 +111,21 @@ def judge_quality(
     """Add the counts of ``text_statistics``, ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
 
     ``references`` come from ``fit_references``, by default on ``docs`` themselves. A document is kept if it passes the
-    base rules and neither distance is too large. A distance is null, and no reason to reject, if the text is too short
-    for it or its ``lang`` is null or has no reference. A null or empty text has no words, and so fails the base rules.
-    Every row is judged, whatever its id and also if it is repeated. Texts are not shuffled.
+    base rules and neither distance is too large. One whose ``lang`` is null or has no reference is compared with the
+    pooled one. A distance is null, and no reason to reject, if the text is too short for it or there are no references.
+
+    A null or empty text has no words, and so fails the base rules. A very long one is judged whole, and worked through
+    in pieces. Every row is judged, whatever its id and also if it is repeated. An empty table gives an empty one.
     """
-    references = fit_references(docs, rules) if references is None else references
+    references = measure(fit_references(docs, rules) if references is None else references)
+    pooled = references.frame.where(F.isnull("lang")).first()
     packed = docs.select("lang", F.struct(*other_columns(docs, _SCORES)).alias("document"))
     joined = lookup_join(packed, references, "lang", "left").withColumn("text", F.col("document.text"))
     schema = ", ".join(f"{name} long" for name in STATISTICS)
     schema += ", base_failed boolean, char_distance double, word_distance double, kept boolean"
-    reference = {name: F.col(name) for name in references.columns}
-    scores = tasks.per_text(docs.sparkSession, partial(_score, rules=rules), schema, valid_text(), **reference)
+    reference = {name: F.col(name) for name in references.frame.columns}
+    score = partial(_score, rules=rules, pooled=pooled and pooled.asDict())
+    scores = tasks.per_text(docs.sparkSession, score, schema, valid_text(), **reference)
     return joined.select("document.*", F.inline(F.array(scores)))
 
 
@@ -119,8 +141,9 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 def _sum_shares(batches: tasks.Batches, rules: QualityRules) -> tasks.Batches:
     for batch in tasks.text_slices(batches, limit=tasks.SMALL_SLICE_BYTES):
-        words, languages = Words.of(batch["text"]), batch["lang"].dictionary_encode()
-        counts = statistics(batch["text"], words)
+        words, languages = Words.of(batch["text"]), batch["lang"].dictionary_encode(null_encoding="encode")
+        tally = words.tally()
+        counts = statistics(batch["text"], words, tally)
         weight = batch["weight"].to_numpy() * ~rules.fail_base(counts)
         language = languages.indices.to_numpy().astype(np.int64)
 
@@ -130,8 +153,9 @@ def _sum_shares(batches: tasks.Batches, rules: QualityRules) -> tasks.Batches:
         yield _share_rows(languages.dictionary.take(which), by_class.ravel(), char_class=char_class)
 
         plain = _plain(words.distinct).dictionary_encode()
-        pairs = pa.array(language[words.text] << 32 | plain.indices.to_numpy()[words.ids]).dictionary_encode()
-        by_pair = np.bincount(pairs.indices, weight[words.text] / counts["n_words"][words.text]).astype(float)
+        pairs = pa.array(language[tally.text] << 32 | plain.indices.to_numpy()[tally.ids]).dictionary_encode()
+        per_word = weight / np.maximum(counts["n_words"], 1)
+        by_pair = np.bincount(pairs.indices, tally.counts * per_word[tally.text]).astype(float)
         which, word = np.divmod(pairs.dictionary.to_numpy()[by_pair > 0], 1 << 32)
         yield _share_rows(languages.dictionary.take(which), by_pair[by_pair > 0], word=plain.dictionary.take(word))
 
@@ -144,19 +168,23 @@ def _share_rows(
     return pa.record_batch({"lang": lang, "char_class": char_class, "word": word, "share": share})
 
 
-def _score(batch: pa.RecordBatch, rules: QualityRules) -> dict:
+def _score(batch: pa.RecordBatch, rules: QualityRules, pooled: dict | None) -> dict:
     words = Words.of(batch["text"])
-    counts, classes, plain = statistics(batch["text"], words), _class_counts(batch["text"]), _plain(words.distinct)
+    tally, plain = words.tally(), _plain(words.distinct)
+    counts, classes = statistics(batch["text"], words, tally), _class_counts(batch["text"])
+    language = batch["lang"].dictionary_encode(null_encoding="encode").indices.to_numpy()
     char_distance, word_distance = np.full((2, batch.num_rows), np.nan)
-    for lang in batch["lang"].filter(batch["words"].is_valid()).unique():
-        rows = pc.equal(batch["lang"], lang).fill_null(False).to_numpy(zero_copy_only=False)
-        reference = {name: batch[name][rows.argmax()].values for name in ("char_shares", "words", "word_shares")}
-        char_distance[rows] = jensen_shannon_distance(_shares(classes[rows]), reference["char_shares"].to_numpy())
-
-        common = reference["word_shares"].to_numpy()
-        bins = pc.index_in(plain, reference["words"]).fill_null(len(common)).to_numpy()
-        own = rows[words.text]
-        histograms = _histograms(words.text[own], bins[words.ids[own]], batch.num_rows, len(common) + 1)
+    for number, first in zip(*np.unique(language, return_index=True)):
+        (own,) = batch.drop_columns("text").slice(first, 1).to_pylist()
+        if (reference := pooled if own["words"] is None else own) is None:
+            continue
+        rows, common = language == number, np.array(reference["word_shares"])
+        char_distance[rows] = jensen_shannon_distance(_shares(classes[rows]), np.array(reference["char_shares"]))
+
+        places = pc.index_in(plain, pa.array(reference["words"], pa.string())).fill_null(-1).to_numpy()
+        bins, n_bins = np.array([*reference["ranks"], len(common)])[places], len(common) + 1
+        text, word, times = (column[rows[tally.text]] for column in tally)
+        histograms = np.bincount(text * n_bins + bins[word], times, batch.num_rows * n_bins).reshape(-1, n_bins)
         word_distance[rows] = jensen_shannon_distance(_shares(histograms[rows]), np.append(common, 1 - common.sum()))
 
     n_chars, n_words, base_failed = classes.sum(axis=1), counts["n_words"], rules.fail_base(counts)
@@ -177,8 +205,12 @@ def _plain(words: pa.Array) -> pa.Array:
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
-    classes = (_class_table().take(np.frombuffer(text.encode("utf-32-le"), "<u4")) for text in texts.to_pylist())
-    return np.array([np.bincount(of_text, minlength=N_CLASSES) for of_text in classes])
+    counts = np.zeros((len(texts), N_CLASSES), np.int64)
+    for of_text, text in zip(counts, texts.to_pylist()):
+        for first in range(0, len(text), arrays.PIECE_BYTES):
+            code_points = np.frombuffer(text[first : first + arrays.PIECE_BYTES].encode("utf-32-le"), "<u4")
+            of_text += np.bincount(_class_table().take(code_points), minlength=N_CLASSES)
+    return counts
 
 
 @cache
@@ -193,9 +225,5 @@ def _class_table() -> np.ndarray:
     return table
 
 
-def _histograms(rows: np.ndarray, bins: np.ndarray, n_rows: int, n_bins: int) -> np.ndarray:
-    return np.bincount(rows * n_bins + bins, minlength=n_rows * n_bins).reshape(n_rows, n_bins)
-
-
 def _shares(histograms: np.ndarray) -> np.ndarray:
     return histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)

@@ -6,69 +6,60 @@
 * ``n_repeat_words``: the words in any ``PHRASE_WORDS`` consecutive words that the text has twice or more.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tomekin.llm import arrays
+from tomekin.llm.words import LINES, Tally, Words
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 PHRASE_WORDS = 5
+PHRASES_AT_A_TIME = 2**18
 
 
-class Words(NamedTuple):
-    """The words of some texts in order: the text of each, and its place among the ``distinct`` ones."""
-
-    text: np.ndarray
-    ids: np.ndarray
-    distinct: pa.StringArray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """The words of texts that are not null."""
-        split = pc.ascii_split_whitespace(texts)
-        is_word = pc.not_equal(split.flatten(), "")
-        words = split.flatten().filter(is_word).dictionary_encode()
-        return cls(split.value_parent_indices().filter(is_word).to_numpy(), words.indices.to_numpy(), words.dictionary)
-
+def statistics(texts: pa.Array, words: Words, tally: Tally) -> dict[str, np.ndarray]:
+    """Each of ``STATISTICS`` for every text, given the texts' ``words`` and their ``tally``."""
 
-def statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
-    """Each of ``STATISTICS`` for every text."""
-
-    def per_text(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    def per_text(owners: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return np.bincount(owners, weights, len(texts)).astype(np.int64)
 
-    encoded = texts.cast(pa.binary()).to_pylist()
+    lines = Words.of(texts, LINES)
+    has_word = pc.not_equal(pc.ascii_ltrim_whitespace(lines.distinct), "").to_numpy(zero_copy_only=False)
+    text_of_line, line, times = lines.tally()
+    n_symbols = [len(text) - len(text.translate(None, SYMBOLS)) for text in texts.cast(pa.binary()).to_pylist()]
     return {
-        "n_words": per_text(words.text),
-        "word_chars": per_text(words.text, pc.utf8_length(words.distinct).to_numpy()[words.ids]),
-        "n_symbols": np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in encoded], np.int64),
-        "n_dup_lines": per_text(_texts_of_repeated_lines(texts)),
-        "n_repeat_words": per_text(words.text[_in_repeated_phrase(words)]),
+        "n_words": np.diff(words.offsets),
+        "word_chars": per_text(tally.text, pc.utf8_length(words.distinct).to_numpy()[tally.ids] * tally.counts),
+        "n_symbols": np.array(n_symbols, np.int64),
+        "n_dup_lines": per_text(text_of_line, (times - 1) * has_word[line]),
+        "n_repeat_words": _words_in_repeated_phrases(words),
     }
 
 
-def _texts_of_repeated_lines(texts: pa.Array) -> np.ndarray:
-    split = pc.split_pattern(texts, "\n")
-    lines = split.flatten()
-    has_word = pc.not_equal(pc.ascii_ltrim_whitespace(lines), "").to_numpy(zero_copy_only=False)
-    keys = split.value_parent_indices().to_numpy() << 32 | lines.dictionary_encode().indices.to_numpy()
-    keys = np.sort(keys[has_word])
-    return keys[1:][keys[1:] == keys[:-1]] >> 32
-
-
-def _in_repeated_phrase(words: Words) -> np.ndarray:
-    covered = np.zeros(len(words.ids), bool)
-    if len(words.ids) <= PHRASE_WORDS:
-        return covered
-    starts = np.flatnonzero(words.text[: 1 - PHRASE_WORDS] == words.text[PHRASE_WORDS - 1 :])
-    phrases = sliding_window_view(words.ids, PHRASE_WORDS)[starts]
-    numbers = arrays.number_rows(np.column_stack([words.text[starts].astype(phrases.dtype), phrases]))
-    starts = starts[np.bincount(numbers)[numbers] > 1]
-    for step in range(PHRASE_WORDS):
-        covered[starts + step] = True
-    return covered
+def _words_in_repeated_phrases(words: Words) -> np.ndarray:
+    """Phrases are compared stretch by stretch. One of each kind goes on to meet those of the other stretches."""
+    owners, covered = words.owners(), np.zeros(len(words.ids) + 1, bool)
+    n_phrases = len(words.ids) - PHRASE_WORDS + 1
+
+    def mark_repeats(starts: np.ndarray) -> np.ndarray:
+        phrases = np.column_stack([owners[starts], sliding_window_view(words.ids, PHRASE_WORDS)[starts]])
+        kinds = arrays.number_rows(phrases)
+        times = np.bincount(kinds)
+        repeated, one_of_each = starts[times[kinds] > 1], np.empty(len(times), np.int32)
+        for step in range(1, PHRASE_WORDS + 1):
+            covered[repeated + step] = True
+        one_of_each[kinds] = starts
+        return one_of_each
+
+    firsts = range(0, n_phrases, PHRASES_AT_A_TIME)
+    stretches = (np.arange(first, min(first + PHRASES_AT_A_TIME, n_phrases)) for first in firsts)
+    left = [mark_repeats(starts[owners[starts] == owners[starts + PHRASE_WORDS - 1]]) for starts in stretches]
+    if len(left) > 1:
+        starts = np.concatenate(left)
+        portions = sum(words.ids[step:][starts] for step in range(PHRASE_WORDS)) % len(left)
+        for portion in range(len(left)):
+            mark_repeats(starts[portions == portion])
+    return np.diff(np.cumsum(covered, dtype=np.int32)[words.offsets]).astype(np.int64)
