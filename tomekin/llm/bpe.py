@@ -33,7 +33,8 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False, decoded:
 
     ``packed`` ids are a binary of little-endian unsigned 32-bit integers instead of an array. With ``decoded``, the
     same pass also adds what ``decode`` would. Rows are encoded one by one and nothing is shuffled, so ids and repeats
-    do not matter. A null text counts as empty and has no ids; a text of any length is encoded whole.
+    do not matter. A null text counts as empty and has no ids; a text of any length is encoded whole, piece by piece. An
+    empty table gives an empty one.
     """
     definition = _read_definition(docs.sparkSession, tokenizer_file)
 
@@ -158,6 +159,7 @@ class _Model:
         tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         spell = _token_bytes if self._joins_bytes else str.encode
         self._spellings = pa.array([spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)])
+        self._lengths = np.array([len(tokens.get(n, "")) for n in range(max(tokens) + 1)], np.int32)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
         """Without a decoder, tokens are joined by spaces. A byte-level one joins their bytes and mends the UTF-8."""
@@ -172,21 +174,35 @@ class _Model:
         return texts.view(pa.string())
 
     def _encode_segments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A special token is a word of one symbol, which no merge can touch."""
+        """A special token or a very long word stands in as one symbol, whose token is then replaced."""
         words, first_words = [], [0]
         for text in texts:
             words += self._split(text)
             first_words.append(len(words))
-        specials = {place: word for place, word in enumerate(words) if isinstance(word, int)}
-        for place in specials:
+        apart = {
+            place: [word] if isinstance(word, int) else segments.merge_in_windows(word, self._merge_window)
+            for place, word in enumerate(words)
+            if isinstance(word, int) or len(word) > segments.LONG_WORD
+        }
+        for place in apart:
             words[place] = "!"
+        tokens, word = self._merge_words(words)
+        counts = np.bincount(word, minlength=len(words))
+        before, *from_stand_ins = np.split(tokens, np.searchsorted(word, list(apart)))
+        parts = [part for ids, rest in zip(apart.values(), from_stand_ins) for part in (ids, rest[1:])]
+        counts[list(apart)] = [len(ids) for ids in apart.values()]
+        return np.concatenate([before, *parts], dtype=np.int32), arrays.offsets_of(counts)[first_words]
+
+    def _merge_window(self, window: str) -> tuple[np.ndarray, np.ndarray]:
+        tokens, _ = self._merge_words([window])
+        return tokens, self._lengths[tokens]
+
+    def _merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         characters, lasts = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
         symbols = self._inner_ids[characters]
         symbols[lasts] = self._final_ids[characters[lasts]]
-        symbols[lasts[list(specials)]] = list(specials.values())
-        tokens, word = self._merges.apply(symbols, lengths)
-        return tokens, np.searchsorted(word, first_words)
+        return self._merges.apply(symbols, lengths)
 
 
 @tasks.kept_while_used

@@ -39,7 +39,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     * ``item_ids``: the distinct ids of the items that have such a window, sorted as strings.
 
     A null text has no words, and an item without words no window. An item with a null id hits words but is not listed.
-    Every document row gets its own result, whatever its id. With an empty benchmark nothing is contaminated.
+    Every document row gets its own result, whatever its id and also if it is repeated. A very long text is searched
+    whole, within its own row. With an empty benchmark nothing is contaminated; an empty table gives an empty one.
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word.")

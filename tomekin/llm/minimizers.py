@@ -25,10 +25,10 @@ class Bundles(NamedTuple):
 
 
 def bundles(data: np.ndarray, offsets: np.ndarray, window: int, core: int) -> Bundles:
-    """Bundle all windows of ``window`` bytes of the texts in ``data``, by cores of ``core`` bytes."""
+    """Bundle all windows of ``window`` bytes in ``data`` by cores of ``core`` bytes. Texts may reach beyond it."""
     starts, anchors = _anchor_changes(data, window, core)
     text = np.searchsorted(offsets, anchors, "right") - 1
-    ends = np.minimum(np.append(starts, len(data))[1:], offsets[text + 1] - window + 1)
+    ends = np.minimum(np.append(starts, len(data) - window + 1)[1:], offsets[text + 1] - window + 1)
     starts = np.maximum(starts, offsets[text])
     inside = starts < ends
     view = memoryview(data)

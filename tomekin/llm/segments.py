@@ -12,6 +12,7 @@ lower-casing reach across neither place, and ``read_definition`` makes sure that
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import cache
 
@@ -21,10 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tomekin.llm import arrays
+from tomekin.llm import arrays, tasks
 
 # By default an encoder has 2**21 slots of 32 bytes for segments, and starts afresh once it holds so many ids.
 SLOT_BITS, KNOWN_IDS = 21, 2**24
+# A longer word than this is merged in windows.
+LONG_WORD = 2**16
 # A key is a segment's bytes, with its length in the last. Longer segments are rare, and are not remembered.
 _KEY_BYTES = 24
 _KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8), -1).view(np.uint64)
@@ -56,6 +59,7 @@ _OPENS, _CLOSES, _LAST_BYTE_CLOSES = np.zeros(256, np.uint8), np.ones(0x800, np.
 _OPENS[list(b" \t\n\r")], _OPENS[list(b'.,;:!?"#$%&*()')] = 1, 2
 _CLOSES[[ord(char) for char in _LETTERS]], _CLOSES[[ord(char) for char in _WHITE_SPACE if ord(char) < 0x800]] = 3, 0
 _LAST_BYTE_CLOSES[:128], _LAST_BYTE_CLOSES[[char.encode()[-1] for char in _WHITE_SPACE]] = _CLOSES[:128], 0
+_BEFORE_WHITE_SPACE = rb"(?<=[^%b])[ \t\n\r]" % bytes(np.flatnonzero(_LAST_BYTE_CLOSES == 0).tolist())
 
 
 def stable_boundaries(data: np.ndarray) -> np.ndarray:
@@ -69,6 +73,26 @@ def stable_boundaries(data: np.ndarray) -> np.ndarray:
     return stable
 
 
+def merge_in_windows(word: str, merge: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The ids of a very long word, where ``merge`` gives the ids of a part of it and the symbols that each covers.
+
+    A row of tokens is the encoding of its text exactly if every two neighbours are the encoding of theirs. So each
+    window starts at a token well within the one before, and must begin with that same token. If one does not, all
+    windows are made twice as wide.
+    """
+    width, start, parts, expected = LONG_WORD, 0, [], None
+    while True:
+        ids, lengths = merge(word[start : start + width])
+        kept, fits = len(ids) * 7 // 8, not parts or ids[0] == expected
+        if fits and start + width >= len(word):
+            return np.concatenate([*parts, ids])
+        if fits and kept:
+            parts.append(ids[:kept])
+            start, expected = start + int(lengths[:kept].sum()), ids[kept]
+        else:
+            width, start, parts = 2 * width, 0, []
+
+
 def read_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """Broadcast a byte-level BPE tokenizer's JSON file, which only the caller's machine needs to have."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -136,18 +160,25 @@ class SegmentEncoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
-        starts, counts, first_segments = self._look_up(texts)
-        offsets = arrays.offsets_of(counts)
-        places = np.repeat(starts - offsets[:-1], counts)
-        places += np.arange(len(places))
-        return self._ids.take(places), offsets[first_segments]
+        """The ids of all texts end to end, and their offsets. A long text is encoded piece by piece."""
+        data, offsets = arrays.flat_bytes(texts)
+        cuts = np.sort(np.append(offsets, arrays.piece_cuts(data, _BEFORE_WHITE_SPACE)))
+        pieces = pa.record_batch({"text": arrays.binary_array(data, cuts)})
+        ids, counts = zip(*(self._encode_at_once(part["text"]) for part in tasks.text_slices([pieces])))
+        return np.concatenate(ids), arrays.offsets_of(np.concatenate(counts))[np.searchsorted(cuts, offsets)]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         _, counts, first_segments = self._look_up(texts)
         return np.diff(arrays.offsets_of(counts)[first_segments])
 
+    def _encode_at_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        starts, counts, first_segments = self._look_up(texts)
+        offsets = arrays.offsets_of(counts)
+        places = np.repeat(starts - offsets[:-1], counts)
+        places += np.arange(len(places))
+        return self._ids.take(places), np.diff(offsets[first_segments])
+
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the ids of each segment start, how many they are, and which segment each text starts with."""
         if self._n_ids > self._known_ids:
@@ -198,11 +229,19 @@ def library_encoder(definition: str) -> SegmentEncoder:
     tokenizer = library_tokenizer(definition)
     split, merge = WordSplitter(tokenizer).split, tokenizer.model.tokenize
 
+    def merge_window(window: str) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.array([(token.id, len(token.value)) for token in merge(window)], np.int32).T)
+
     def encode_new(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = [], [0]
+        ids, offsets = array("i"), [0]
         for segment in segments:
             for word in split(segment):
-                ids += [token.id for token in merge(word)] if isinstance(word, str) else [word]
+                if isinstance(word, int):
+                    ids.append(word)
+                elif len(word) <= LONG_WORD:
+                    ids.fromlist([token.id for token in merge(word)])
+                else:
+                    ids.frombytes(merge_in_windows(word, merge_window).tobytes())
             offsets.append(len(ids))
         return np.array(ids, np.int32), np.array(offsets)
 

@@ -8,6 +8,7 @@ Equal fingerprints take part once. A crowded bucket is not joined; its members g
 keys are longer. That loses no link, as both ends of a link in such a bucket are among its members.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, pairwise, repeat
 
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.functions.building import long_array
-from tomekin.llm import tasks
+from tomekin.llm import arrays, tasks
 from tomekin.llm.components import component_roots
 from tomekin.llm.frames import KEY, document_key, keyed, text_bytes, with_fields
 from tomekin.llm.skew import SaltedGroups
+from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import first_per_group
 from tomekin.sources.scratch import materialize, measure
 
@@ -37,7 +39,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add ``fingerprint``, whose bits are those set in over half of the XXH64 hashes of the text's shingles.
 
     A to Z are lower-cased, words are split at ASCII white space and joined by spaces, and repeated shingles count
-    again. A text of fewer words is one shingle. A null text, or one without words, has the fingerprint 0.
+    again. A text of fewer words is one shingle. A null text, or one without words, has the fingerprint 0. A very long
+    text is hashed whole, piece by piece.
     """
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}.")
@@ -53,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that a row can reach, its own included; it is null only if all those ids are. Rows are not linked by
-    having the same id. An empty table gives an empty one.
+    having the same id. Null, empty and very long texts are as in ``with_fingerprints``. An empty table gives an empty
+    one.
     """
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
@@ -61,13 +65,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that with the smallest id, and a null id last.
 
-    Among rows of the same id, hashes of the text and then of the whole row decide.
+    Among rows of the same id, hashes of the text and then of the whole row decide. Only such rows are sorted, and while
+    the dropped ones are few enough to be broadcast, no other text is shuffled.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = materialize(leaders.groupBy("root").agg(*(F.min(name).alias(name) for name in KEY)).select(KEY))
-    rows = keyed(docs).withColumn("tie", F.xxhash64(F.col("document").cast("string")))
-    return first_per_group(rows, KEY, ["tie"]).join(kept, KEY, "left_semi").select("document.*")
+    grouped = materialize(_grouped(docs, shingle_words, max_distance).select(*KEY, "doc_id", "root", "component_id"))
+    leaders = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", *KEY).count()
+    kept = materialize(leaders.groupBy("root").agg(F.min(F.struct(*KEY, "count")).alias("row")).select("row.*"))
+    others = grouped.select(KEY).distinct().join(kept.where("count = 1"), KEY, "left_anti")
+    rows = lookup_join(keyed(docs), others, KEY, "left_anti")
+    if (repeated := measure(kept.where("count > 1").select(KEY))).rows:
+        tie = F.xxhash64(F.col("document").cast("string"))
+        rows = rows.union(first_per_group(lookup_join(keyed(docs), repeated, KEY, "left_semi"), KEY, [tie]))
+    return rows.select("document.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -128,8 +137,19 @@ def _tables(blocks: int, left_out: int) -> list[Column]:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
-    return np.packbits(votes > len(hashes) // 2).view("<i8")[0]
+    votes = n_shingles = 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
+    return np.packbits(votes > n_shingles // 2).view("<i8")[0]
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterator[tuple[bytes, ...]]]:
+    """The shingles of each piece of a text, with the last words of the piece before."""
+    words, n_words = [], 0
+    for first, end in pairwise(arrays.piece_cuts(text, rb"\s")):
+        new = text[first:end].lower().split()
+        words, n_words = words[max(len(words) + 1 - shingle_words, 0) :] + new, n_words + len(new)
+        length = shingle_words if end < len(text) else min(shingle_words, n_words)
+        yield zip(*(words[start:] for start in range(length)))

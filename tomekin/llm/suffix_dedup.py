@@ -37,7 +37,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     * ``kept_bytes``: exactly the remaining bytes; and ``kept_text``: the same without characters that were cut in two.
 
     Every row is a document, whatever its id, so repeated rows remove each other. A null text counts as empty, and
-    keeps a null ``kept_text``. An empty table gives an empty one.
+    keeps a null ``kept_text``. A very long text is screened in stretches and ranked by many tasks. An empty table gives
+    an empty one.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be at least 1, not {min_bytes}.")
@@ -70,11 +71,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _open_regions(texts: DataFrame, length: int) -> DataFrame:
     """``KEY, at, text``: the stretches of documents that hold all windows whose core occurs more than once."""
-    schema = "id_hash long, text_hash long, start long, n long, core long"
+    schema = "id_hash long, text_hash long, start long, n long, core long, times long"
     bundles = tasks.map_batches(texts, partial(_bundle, length=length), schema)
     # A core that occurs once knows where, so the counts need not be joined back.
     cores = bundles.groupBy("core").agg(
-        F.count("*").alias("count"), *(F.min(name).alias(name) for name in (*KEY, "start", "n"))
+        F.sum("times").alias("count"), *(F.min(name).alias(name) for name in (*KEY, "start", "n"))
     )
     unique = cores.where("count = 1").groupBy(KEY).agg(F.collect_list(F.struct("start", "n")).alias("unique"))
     screened = texts.join(materialize(unique), KEY, "left")
@@ -83,10 +84,16 @@ def _open_regions(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _bundle(batches: tasks.Batches, length: int) -> tasks.Batches:
+    """In a run of one byte or a few, every window has its own anchor. Such neighbours with one core are one row."""
     for batch in tasks.text_slices(batches):
-        found = minimizers.bundles(*arrays.flat_bytes(batch["text"]), length, core=(length + 1) // 2)
-        keys = {name: batch[name].take(found.text) for name in KEY}
-        yield pa.record_batch(keys | {"start": found.start, "n": found.n, "core": found.core})
+        data, offsets = arrays.flat_bytes(batch["text"])
+        for first in range(0, len(data), arrays.PIECE_BYTES):
+            stretch = data[first : first + arrays.PIECE_BYTES + length - 1]
+            found = minimizers.bundles(stretch, offsets - first, length, core=(length + 1) // 2)
+            edges = arrays.run_edges(found.core)
+            text, start, n, core = (column[edges[:-1]] for column in found)
+            keys = {name: batch[name].take(text) for name in KEY}
+            yield pa.record_batch(keys | {"start": start, "n": n, "core": core, "times": np.diff(edges)})
 
 
 def _between_unique(batches: tasks.Batches, length: int) -> tasks.Batches:

@@ -36,7 +36,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Returns the manifest: ``part, file_name, n_docs, n_tokens, n_bytes``. ``folder`` must be new. Every row is written,
     also a repeated one; null ids come first, and equal ids in the order of their texts' hashes. A null text counts as
-    empty, and is just the end id. Other columns are not stored. An empty table gives a manifest without files.
+    empty, and is just the end id; a very long one is encoded piece by piece, and stored whole. Other columns are not
+    stored. An empty table gives a manifest without files.
     """
     if end_id < 0:
         raise ValueError(f"end_id must not be negative, as {end_id} is.")
