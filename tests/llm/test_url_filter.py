@@ -38,9 +38,9 @@ def labelled(host: str, bad: int, good: int) -> list[tuple]:
     return [(f"http://{host}/page", True)] * bad + [(f"http://{host}/page", False)] * good
 
 
-def judge(spark, urls, outcomes, *columns, rules=()):
+def judge(spark, urls, outcomes, *columns, **options):
     pages = frame(spark, [(url,) for url in urls], URLS).withColumn("Verdict", F.lit("old"))
-    return collect(judge_urls(pages, spark.createDataFrame(table(outcomes, OUTCOMES)), rules), *columns)
+    return collect(judge_urls(pages, spark.createDataFrame(table(outcomes, OUTCOMES)), **options), *columns)
 
 
 def test_the_longest_rule_decides_and_nothing_else_blocks_without_labels(spark):
@@ -73,6 +73,18 @@ def test_hosts_inherit_a_reputation_until_they_earn_their_own(spark):
     assert dict(judge(spark, list(expected), outcomes, "url", "verdict", rules=rules)) == expected
 
 
+def test_a_table_of_suffixes_decides_which_hosts_are_relatives(spark):
+    suffixes = spark.createDataFrame([("com.tr",), ("*.ck",), ("!www.ck",), ("com.tr",), (None,)], "suffix string")
+    outcomes = [row for n in range(12) for host in "ab" for row in labelled(f"{host}.good{n}.org", 1, 19)]
+    for domain in ("spam.com.tr", "spam.co.ck", "www.ck"):
+        outcomes += [row for host in "abc" for row in labelled(f"{host}.{domain}", 19, 1)]
+    outcomes += [row for domain in ("com.tr", "co.ck") for n in range(6) for row in labelled(f"ok{n}.{domain}", 1, 19)]
+    expected = dict.fromkeys(["new.spam.com.tr", "new.spam.co.ck", "new.www.ck"], "block")
+    expected |= dict.fromkeys(["new.com.tr", "new.co.ck"], "allow")
+    urls = [f"http://{host}/" for host in expected]
+    assert dict(judge(spark, urls, outcomes, "host", "verdict", suffixes=suffixes)) == expected
+
+
 def test_without_labels_the_bound_is_the_quantile_of_the_even_prior(spark):
     ((mean, low),) = judge(spark, ["http://a.example/"], [], "bad_rate", "bad_rate_low")
     # A twentieth of Beta(5, 5) lies below 0.25137.

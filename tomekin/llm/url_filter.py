@@ -6,21 +6,21 @@ is shrunk is estimated from how much its members differ (empirical Bayes, by the
 labels so inherits its relatives' reputation, and one with many earns its own.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekin.functions.building import constant
 from tomekin.llm.beta import quantile_column
 from tomekin.llm.frames import other_columns
 from tomekin.llm.skew import SaltedGroups
 from tomekin.operators.joins import lookup_join
 from tomekin.sources.scratch import materialize, measure
 
-# Common public suffixes of more than one label. Give the full public list for a real crawl.
+# Common public suffixes of more than one label, for want of a table of suffixes.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
 # A prior weighs as much as this many labelled pages: at least, at most, and where the labels cannot tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 200.0, 10.0
@@ -54,13 +54,19 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def read_suffix_list(spark: SparkSession, location: str) -> DataFrame:
+    """``suffix`` for each entry of a file in the format of the Public Suffix List."""
+    entries = spark.read.text(location).select(F.lower(F.regexp_extract("value", r"\S+", 0)).alias("suffix"))
+    return entries.where((F.col("suffix") != "") & ~F.col("suffix").startswith("//"))
+
+
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
     rules: Iterable[UrlRule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low`` to rows with a ``url``.
 
@@ -68,7 +74,8 @@ def judge_urls(
     page is blocked if its host's ``bad_rate_low`` (see ``host_reputation``) is above ``max_bad_rate``.
 
     Every row is judged, also a repeated one. A null URL, or one without ``://``, has an empty host and path; all those
-    count as one host. Without any labels, only the rules block. The pages are not shuffled while the hosts are few.
+    count as one host. A URL of any length is read whole. Without any labels, only the rules block, and an empty table
+    gives an empty one. Rules are joined to the distinct hosts, and the pages are not shuffled while these are few.
     """
     packed = pages.select(
         F.struct(*other_columns(pages, _JUDGEMENT)).alias("page"),
@@ -76,7 +83,9 @@ def judge_urls(
         path_of(F.col("url")).alias("path"),
     )
     reputation = host_reputation(packed.select("host"), outcomes, confidence, suffixes)
-    judged = lookup_join(packed, reputation, "host", "left").withColumn("fitting", _fitting_rule(rules))
+    hosts = reputation.join(_rules_by_host(reputation.select("host"), list(rules)), "host", "left")
+    fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    judged = lookup_join(packed, hosts, "host", "left").withColumn("fitting", fitting)
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     judged = judged.withColumns(
         {"rule": F.concat("fitting.host", "fitting.path"), "verdict": F.coalesce("fitting.verdict", by_reputation)}
@@ -85,20 +94,23 @@ def judge_urls(
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = LONG_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """``host, bad_rate, bad_rate_low`` for each ``host`` of ``hosts`` and of ``outcomes`` (``url, bad``).
 
     They are the mean of the beta posterior of the host's share of bad pages, and the quantile of it that the share
     exceeds with the given ``confidence``. Each outcome row counts, unless ``bad`` is null. Hosts that differ only in a
     user name, a port or a final dot are one site; an IP address has no relatives.
+
+    ``suffixes`` has a ``suffix`` in each row, as ``read_suffix_list`` gives them: the longest that ends a site is its
+    public one, ``*.`` stands for any one label, and an entry that starts with ``!`` is an exception to such a wildcard.
     """
     if not 0 < confidence < 1:
         raise ValueError(f"The confidence must lie between 0 and 1, not at {confidence}.")
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), "bad")
     seen = labelled.union(hosts.select("host", F.lit(None)))
     seen = seen.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
-    seen = measure(seen.withColumns(_hierarchy(suffixes)), crawl_n=F.sum("n"), crawl_bad=F.sum("bad"))
+    seen = measure(_with_hierarchy(seen, suffixes), crawl_n=F.sum("n"), crawl_bad=F.sum("bad"))
     counts = seen.frame.withColumns({name: F.lit(total or 0) for name, total in seen.figures.items()})
     for level in _PARENTS:
         sums = (F.sum(name).alias(f"{level}_{name}") for name in ("n", "bad"))
@@ -145,29 +157,45 @@ def _strength(excess: float | None, most: float | None) -> float:
     return MAX_STRENGTH if excess <= 0 else min(max(most / excess - 1, MIN_STRENGTH), MAX_STRENGTH)
 
 
-def _hierarchy(suffixes: Sequence[str]) -> dict[str, Column]:
-    site = F.regexp_replace("host", r"(?s)\A.*@|\.?(:[0-9]*)?\z", "")
-    labels = F.lit(1)
-    for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", -size).isin(*suffixes), size).otherwise(labels)
-    is_address = site.rlike(r"\A([0-9.]+|\[.*\])\z")
+def _with_hierarchy(hosts: DataFrame, suffixes: DataFrame | None) -> DataFrame:
+    """Add ``site``, ``domain`` and ``suffix`` to rows of distinct hosts."""
+    if suffixes is None:
+        suffixes = hosts.sparkSession.createDataFrame(pa.table({"suffix": list(LONG_SUFFIXES)}))
+    entry, site = F.col("entry"), F.col("site")
+    entries = measure(suffixes.select(F.col("suffix").alias("entry")).distinct(), longest=F.max(_n_labels(entry)))
+    sites = hosts.withColumn("site", F.regexp_replace("host", r"(?s)\A.*@|\.?(:[0-9]*)?\z", ""))
+    tails = _with_tails(sites, "site", entries.figures["longest"] or 1)
+    spellings = F.array("tail", F.regexp_replace("tail", r"\A[^.]*", "*"), F.concat(F.lit("!"), "tail"))
+    fitting = lookup_join(tails.select("host", F.explode(spellings).alias("entry")), entries, "entry")
+    of_exception = F.max(F.when(entry.startswith("!"), _n_labels(entry) - 1))
+    lengths = fitting.groupBy("host").agg(F.coalesce(of_exception, F.max(_n_labels(entry))).alias("length"))
+
+    def level(further_labels: int) -> Column:
+        tail = _last_labels(site, F.coalesce("length", F.lit(1)) + further_labels)
+        return F.when(site.rlike(r"\A([0-9.]+|\[.*\])\z"), site).otherwise(tail)
+
+    return sites.join(lengths, "host", "left").withColumns({"domain": level(1), "suffix": level(0)}).drop("length")
+
+
+def _rules_by_host(hosts: DataFrame, rules: list[UrlRule]) -> DataFrame:
+    """``host, rules``: the rules of the host and of its parents, as structs of which the largest wins."""
+    schema = pa.schema(dict.fromkeys(("verdict", "host", "path"), pa.string()))
+    precedence = F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"), "verdict"
+    table = hosts.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(vars, rules)), schema))
+    table = table.select(F.col("host").alias("tail"), F.struct(*precedence, "host", "path").alias("rule"))
+    tails = _with_tails(hosts, "host", max((rule.host.count(".") + 1 for rule in rules), default=1))
+    return lookup_join(tails, table, "tail").groupBy("host").agg(F.collect_list("rule").alias("rules"))
 
-    def last(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -count)
 
-    return {
-        "site": site,
-        "domain": F.when(is_address, site).otherwise(last(labels + 1)),
-        "suffix": F.when(is_address, site).otherwise(last(labels)),
-    }
+def _with_tails(rows: DataFrame, name: str, most_labels: int) -> DataFrame:
+    """A row for each ``tail`` of a name: its last label, its last two, and so on."""
+    counts = F.sequence(F.lit(1), F.least(_n_labels(F.col(name)), F.lit(most_labels)))
+    return rows.withColumn("tail", F.explode(F.transform(counts, lambda count: _last_labels(F.col(name), count))))
 
 
-def _fitting_rule(rules: Iterable[UrlRule]) -> Column:
-    ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    table = constant([vars(rule) for rule in ordered], "array<struct<verdict: string, host: string, path: string>>")
+def _n_labels(name: Column) -> Column:
+    return F.regexp_count(name, F.lit(r"\.")) + 1
 
-    def fits(rule: Column) -> Column:
-        dot = F.lit(".")
-        return F.concat(dot, "host").endswith(F.concat(dot, rule["host"])) & F.col("path").startswith(rule["path"])
 
-    return F.get(F.filter(table, fits), 0)
+def _last_labels(name: Column, count: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -count)
