@@ -1,22 +1,48 @@
 """The queries and the pipeline on whole tables: the smallest sample, a corpus with planted cases, and empty tables."""
 
+import re
+import zlib
+from collections import Counter
+
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, IN_LANGUAGES, ODD_DOCS, PAGES, collect, frame, prose, read, table
+from tests.llm.corpus import (
+    BENCHMARK,
+    DOCUMENTS,
+    EMBEDDINGS,
+    FROM_SOURCES,
+    IN_LANGUAGES,
+    ODD_DOCS,
+    PAGES,
+    collect,
+    frame,
+    prose,
+    read,
+    table,
+)
 from tests.support.compare import assert_rows
 from tests.support.tables import as_tuples
-from tomekin.llm import queries, queries_sql
+from tomekin.llm import queries, queries_sql, sharding
 from tomekin.llm.skew import SaltedGroups
 from tomekin.sources.scratch import materialize
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
-SCHEMAS = {"documents": IN_LANGUAGES, "benchmark": BENCHMARK, "pages": PAGES, "labels": LABELS}
+SCHEMAS = {
+    "documents": FROM_SOURCES,
+    "benchmark": BENCHMARK,
+    "pages": PAGES,
+    "labels": LABELS,
+    "embeddings": EMBEDDINGS,
+}
 
 
 def expected_rows(name: str, folder: str) -> list[tuple]:
@@ -33,7 +59,8 @@ def expected_rows(name: str, folder: str) -> list[tuple]:
         case "url_verdicts":
             return [(page_id, *plain.url_parts(url, queries.URL_RULES)[:3]) for page_id, url, _ in pages]
         case "quality_rules":
-            return [(doc_id, *plain.base_statistics(text)) for doc_id, text in docs]
+            verdicts = plain.quality_verdicts(read(folder, "documents", IN_LANGUAGES))
+            return [(doc_id, *plain.base_statistics(text), *verdict) for (doc_id, text), verdict in zip(docs, verdicts)]
         case "bpe_round_trip":
             return [(doc_id, *plain.round_trip(text)) for doc_id, text in docs]
         case "range_coded_tokens":
@@ -45,7 +72,21 @@ def expected_rows(name: str, folder: str) -> list[tuple]:
             ]
         case "simhash_near_dedup":
             return [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in plain.near_duplicates(docs)]
-    return [(doc_id,) for doc_id, _ in docs]
+        case "lookup_table_shards":
+            owners = sharding.fill_table(queries.SHARDS)
+            hashes = np.array([xxhash.xxh64_intdigest(str(doc_id).encode(), 42) for doc_id, _ in docs], np.uint64)
+            slots = (hashes.view(np.int64) % len(owners)).tolist()
+            return [(n, slot, owners[slot], len((text or "").encode())) for (n, text), slot in zip(docs, slots)]
+        case "source_divergence":
+            return plain.source_audit(read(folder, "documents", FROM_SOURCES))
+        case "centroid_clusters":
+            (rows, centroids), inertias = plain.k_means(read(folder, "embeddings", EMBEDDINGS)), Counter()
+            for _, cluster, distance in rows:
+                inertias[cluster] += distance
+            digests = [plain.sha256(",".join(map(str, centroid)).encode()) for centroid in centroids]
+            return [(*row, inertias[row[1]], inertias.total(), digests[row[1]]) for row in rows]
+        case "document_languages":
+            return [(doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, _ in docs]
 
 
 QUERIES = [
@@ -59,6 +100,9 @@ QUERIES = [
     queries.benchmark_decontamination,
     queries.simhash_near_dedup,
     queries.lookup_table_shards,
+    queries.source_divergence,
+    queries.centroid_clusters,
+    queries.document_languages,
 ]
 
 
@@ -71,10 +115,10 @@ def write_folder(folder, **tables: list[tuple]) -> str:
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_results_equal_the_plain_versions(spark, sample_tables, query):
     result, expected = query(spark, sample_tables), expected_rows(query.__name__, sample_tables)
-    assert_rows(result.select(result.columns[: len(expected[0])]), expected)
+    assert_rows(result.select(result.columns[: len(expected[0])]), expected, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("name", ["warc_revisits", "benchmark_decontamination"])
+@pytest.mark.parametrize("name", ["warc_revisits", "benchmark_decontamination", "source_divergence"])
 def test_results_equal_their_sql(spark, larger_tables, name):
     with duckdb.connect() as connection:
         for view in SCHEMAS:
@@ -90,10 +134,44 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_decontamination, queries.lookup_table_shards])
+def test_decontamination_and_sharding_plan_no_python_step(spark, sample_tables, monkeypatch, capsys, query):
+    def explain_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    query(spark, sample_tables).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1 and not re.search("Python|InArrow|InPandas|ExistingRDD", plans)
+
+
+def test_reputation_blocks_hosts_as_a_plain_posterior_says(spark, tmp_path):
+    # A made-up crawl, with the bad and the good pages of each host.
+    crawl = {f"h{n}.spam.com.tr": (12, n) for n in range(4)}
+    crawl |= {f"h{n % 3}.good{n // 3}.org": (n % 4, 9) for n in range(12)}
+    crawl |= {"new.spam.com.tr": (0, 0), "shop.com.tr": (1, 14), "new.shop.com.tr": (0, 0), "x.good0.org": (30, 1)}
+    outcomes = [(host, place < bad) for host, (bad, good) in crawl.items() for place in range(bad + good)]
+    urls = [f"http://{host}/{number}" for number, (host, _) in enumerate(outcomes)] + [f"http://{h}/" for h in crawl]
+    labels = [(number, int(not is_bad), 0) for number, (_, is_bad) in enumerate(outcomes)]
+    folder = write_folder(tmp_path, pages=[(number, url, "") for number, url in enumerate(urls)], labels=labels)
+    (tmp_path / "suffixes.dat").write_text("// A comment\n\ntr\ncom.tr\n")
+
+    judged = queries.url_verdicts(spark, folder, str(tmp_path / "suffixes.dat")).collect()
+    posteriors = plain.host_posteriors(set(crawl), outcomes, {"com.tr"})
+    lows = {host: np.quantile(np.random.default_rng(0).beta(*both, 10**5), 0.05) for host, both in posteriors.items()}
+    for page in judged:
+        assert page.bad_rate == pytest.approx(posteriors[page.host][0] / sum(posteriors[page.host]))
+        assert page.bad_rate_low == pytest.approx(lows[page.host], abs=0.005)
+        assert page.verdict == ("block" if lows[page.host] > 0.5 else "allow")
+    blocked = {page.host for page in judged if page.verdict == "block"}
+    assert len(judged) == len(urls) and {"h0.spam.com.tr", "x.good0.org"} <= blocked and "shop.com.tr" not in blocked
+
+
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
-    # A made-up corpus: prose, then junk, copies, a shared passage and a benchmark leak.
+    # A made-up corpus: prose, then junk, copies, a shared passage of 51 short words and a benchmark leak.
     clean = {number: prose(number, 150) for number in range(100, 120)}
-    passage, item = prose(1, 90), prose(2, 30)
+    passage, item = " ".join(word[:4] for word in prose(1, 51).split()), prose(2, 30)
     planted = {1: None, 2: prose(3, 200).upper(), 200: clean[100], 201: clean[101].replace(" the ", "  The ", 1)}
     planted |= {300: prose(4, 60) + "\n" + passage, 301: passage + " " + prose(5, 60), 302: passage}
     planted[400] = f"{prose(6, 50)} {item}"

@@ -4,6 +4,7 @@
 * ``quality``, ``simhash``, ``suffix_dedup``, ``decontamination``: removing junk, near copies, repeated passages and
   benchmark leaks;
 * ``bpe``, ``token_counts``, ``token_files``, ``sharding``: tokenizing, counting, storing and placing documents;
+* ``language_id``, ``divergence``, ``clustering``: finding out what a corpus holds, by language, source and embedding;
 * ``queries``: each of them applied to a folder of tables.
 
 Documents are a DataFrame with ``doc_id`` and ``text``. An operator that adds columns keeps all others, whatever their

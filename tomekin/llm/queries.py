@@ -1,9 +1,10 @@
 """Each operator applied to a whole table of a folder of Parquet tables, with the settings used in production.
 
-The results are reports: one row per document or page, with digests in place of texts and token ids. Files that a job
-writes on the way go to ``output``, or else to a scratch folder that lasts as long as the application.
+The results are reports, mostly of one row per document, page or vector, with digests in place of texts and token ids.
+Files that a job writes on the way go to ``output``, or else to a scratch folder that lasts as long as the application.
 """
 
+import hashlib
 import os
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -12,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.errors import MissingInputError
+from tomekin.functions.building import constant, long_array
 from tomekin.llm import (
     bpe,
+    clustering,
     decontamination,
+    divergence,
+    language_id,
     quality,
     sharding,
     simhash,
@@ -26,6 +31,7 @@ from tomekin.llm import (
 )
 from tomekin.llm.text_statistics import STATISTICS
 from tomekin.llm.url_filter import UrlRule
+from tomekin.operators.joins import lookup_join
 from tomekin.sources import scratch, storage
 from tomekin.sources.tables import table_location
 
@@ -34,6 +40,8 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 END_ID = 1
 SHARDS = range(64)
+EMBEDDING_DIMENSIONS = 64
+UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 URL_RULES = (
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),
@@ -52,10 +60,15 @@ def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
-def warc_revisits(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Archive the pages with each payload once, and report every record as it is read back."""
+def warc_revisits(
+    spark: SparkSession, tables: str, output: str | None = None, fetched_at: datetime = UNKNOWN_TIME
+) -> DataFrame:
+    """Archive the pages with each payload once, and report every record as it is read back.
+
+    The table has no times, so all records are dated ``fetched_at``. Runs with the same date write the same records.
+    """
     folder = output or scratch.new_folder(spark, "archives")
-    records = warc.records_of_pages(read_table(spark, tables, "pages", "page_id", "url", "html"), datetime.now(UTC))
+    records = warc.records_of_pages(read_table(spark, tables, "pages", "page_id", "url", "html"), fetched_at)
     warc.write_archives(warc.deduplicate(records, min_bytes=0), folder)
     resolved = warc.resolve_revisits(warc.read_archives(spark, folder).drop("payload", "http_head"))
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -68,11 +81,15 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | No
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each page is allowed, by ``URL_RULES`` and by the reputation that labelled pages give its host."""
+def url_verdicts(spark: SparkSession, tables: str, suffix_list: str | None = None) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` and by the reputation that labelled pages give its host.
+
+    For a real crawl, give the location of a copy of the Public Suffix List as ``suffix_list``.
+    """
     pages = spark.read.parquet(table_location(tables, "pages")).select("page_id", "url")
     outcomes = page_outcomes(pages, spark.read.parquet(table_location(tables, "labels")))
-    return url_filter.judge_urls(pages, outcomes, URL_RULES).drop("url")
+    suffixes = url_filter.read_suffix_list(spark, suffix_list) if suffix_list else None
+    return url_filter.judge_urls(pages, outcomes, URL_RULES, suffixes=suffixes).drop("url")
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,6 +138,35 @@ def lookup_table_shards(spark: SparkSession, tables: str, output: str | None = N
     return stored.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
 
 
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it overuses most."""
+    docs = read_table(spark, tables, "documents", "text", "lang", "source")
+    return divergence.audit_sources(docs, min_docs=3, top_terms=200, smoothing=1)
+
+
+def centroid_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each embedding among eight, its squared distance, the inertias, and a digest of its centroid."""
+    embeddings = spark.read.parquet(table_location(tables, "embeddings"))
+    found = clustering.cluster_vectors(embeddings, EMBEDDING_DIMENSIONS, k=8, rounds=10, scale=1024, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": long_array(found.inertias)[F.col("cluster")],
+            "inertia": F.lit(sum(found.inertias)).cast("long"),
+            "centroid_sha256": constant(digests, "array<string>")[F.col("cluster")],
+        }
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the third of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_table(spark, tables, "documents", "doc_id", "text", "lang").withColumn("held_out", held_out)
+    model = language_id.fit_languages(docs.where("not held_out"))
+    found = language_id.identify_languages(docs.drop("lang"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", F.array_size("lang_shares").alias("n_languages"))
+
+
 def encode_with_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` and the packed ``token_ids`` of each document."""
     encoded = bpe.encode(docs, tokenizer_file(TRAINING_TOKENIZER, tokenizers), packed=True, decoded=True)
@@ -132,8 +178,8 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """``url, bad`` for the pages whose path ends in the id of a labelled document. Poor or toxic ones are bad."""
     number = F.regexp_extract(url_filter.path_of(F.col("url")), r"/([0-9]+)(?:\.[a-z]+|/)?\z", 1)
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
-    outcomes = scratch.materialize(labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad")))
-    return pages.select("url", number.try_cast("long").alias("doc_id")).join(outcomes, "doc_id").drop("doc_id")
+    numbered = pages.select("url", number.try_cast("long").alias("doc_id")).dropna(subset="doc_id")
+    return lookup_join(numbered, labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad")), "doc_id").drop("doc_id")
 
 
 def read_table(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
