@@ -1,35 +1,48 @@
 """From raw documents to token ids: drop junk, near copies, repeated passages and benchmark leaks, then encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given, whatever these are named. An empty input gives an empty output.
+return the columns that they were given, whatever these are named. An empty input gives an empty output. Every stage
+reads every text to its end, however long it is.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.llm import decontamination, quality, simhash, suffix_dedup
 from tomekin.llm.queries import encode_with_digests, for_all_cores
-from tomekin.sources.scratch import materialize
+from tomekin.sources import scratch, storage
 from tomekin.sources.tables import table_location
 
+# Repeated passages of over 50 words are to go. Prose takes five bytes a word or more, and this still holds at four.
+PASSAGE_BYTES = 200
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them all null and empty texts."""
+    """Drop the documents that the quality rules reject, among them all null and empty texts.
+
+    A null language is judged against all languages together, a very long text as a whole, and repeated rows alike.
+    """
     judged = quality.judge_quality(for_all_cores(docs).select("text", "lang", _whole_row()))
     return judged.where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose fingerprints are within two bits."""
+    """Keep one row, that with the smallest id, of each group whose fingerprints are within two bits.
+
+    Null and empty texts make one group, and repeated rows fall into one. A very long text votes with all its shingles.
+    """
     return simhash.drop_near_duplicates(for_all_cores(docs), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every passage of ``PASSAGE_BYTES`` that occurs twice, and bring ``n_chars`` up to date.
 
     A document of which this leaves only white space goes. One that loses nothing stays as it is, even if it is null.
+    Repeated rows cut each other, and a very long text is cut like any other.
     """
-    cut = suffix_dedup.remove_repeats(for_all_cores(docs).select("doc_id", "text", _whole_row()), min_bytes=400)
+    cut = suffix_dedup.remove_repeats(for_all_cores(docs).select("doc_id", "text", _whole_row()), PASSAGE_BYTES)
     is_whole = F.col("n_removed") == 0
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -39,14 +52,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay, repeated rows share their fate, and one such passage drops even a very long text.
+    """
     benchmark = spark.read.parquet(table_location(sf_dir, "benchmark"))
     found = decontamination.find_contamination(for_all_cores(docs).select("doc_id", "text", _whole_row()), benchmark)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with digests of them and of the text that they decode to."""
+    """The token ids of each document, with digests of them and of the text that they decode to.
+
+    A null text has no ids, a very long one keeps all of them, and a repeated row is encoded again.
+    """
     return encode_with_digests(for_all_cores(docs.select("doc_id", "text")))
 
 
@@ -60,11 +79,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
+    """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next.
+
+    A stage's own tables go when it ends, and its result once the next stage has written its own.
+    """
     docs = spark.read.parquet(table_location(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as folders:
+        for name, stage in filters:
+            with folders.pop_all(), scratch.discarded_afterwards(spark):
+                folder = folders.enter_context(storage.temporary_folder(spark, scratch.application_folder(spark), name))
+                docs = scratch.write_measured(stage(spark, docs, sf_dir), storage.join(folder, "documents")).frame
+        return scratch.materialize(last(spark, docs, sf_dir))
 
 
 def _whole_row() -> Column:
