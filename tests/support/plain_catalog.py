@@ -137,6 +137,12 @@ def rdf_book_subjects(folder):
     return _pooled(folder, "subject")
 
 
+def rdf_field_forms(folder):
+    for field in ("title", "issued", "language", "author", "subject"):
+        name = "published" if field == "issued" else field
+        yield from ((book, name, value, "element") for book, value in _pooled(folder, field))
+
+
 def rdf_triples(folder):
     triples = set()
     for path, _, root, base in _documents(folder):

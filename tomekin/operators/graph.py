@@ -3,41 +3,32 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import combinations, lookup_join
+from tomekin.operators.prefixes import Prefixes
 from tomekin.operators.ranking import first_per_group
-from tomekin.sources.rdf import STANDARD_NAMESPACES, Namespaces, parse_statements
+from tomekin.sources.rdf import Namespaces, parse_statements
 from tomekin.sources.scratch import materialize
 
-# Queries can use this many of the files' prefixes, the most used ones; others must be given or written out.
-MAX_PREFIXES = 1000
-
-# What ``lib`` stands for if no file holds a book.
-_NO_NAMESPACE = "about:invalid#"
-
 
 @dataclass(frozen=True)
 class CatalogGraph:
     """The parsed statements of a set of catalog files, as ``sources.rdf.parse_statements`` gives them."""
 
     statements: DataFrame
-    namespaces: Namespaces
+    prefixes: Prefixes
 
     @classmethod
-    def from_files(cls, files: DataFrame, given: Namespaces) -> "CatalogGraph":
+    def from_files(cls, files: DataFrame, given: Namespaces, short_forms: bool = True) -> "CatalogGraph":
         """Parse the ``.rdf`` files among ``file_path, content`` rows, once.
 
-        A prefix that is not ``given`` stands for the namespace that most files bind it to, the first among equals.
+        Each file is read in its own namespaces, unless they are ``given``, whichever other files come with it.
         """
-        parsed = materialize(parse_statements(files.where(F.col("file_path").endswith(".rdf")), given.get("rdf")))
-        by_use = _bindings(parsed).orderBy(F.desc("n_declaring"), "namespace", "prefix").take(MAX_PREFIXES)
-        declared = {prefix: namespace for prefix, namespace, _ in reversed(by_use)}
-        namespaces = Namespaces(STANDARD_NAMESPACES | {"lib": _NO_NAMESPACE} | declared | given)
-        is_untold_type = F.col("node").isNotNull() & F.col("predicate").isNull()
-        predicate = F.when(is_untold_type, namespaces.expand("rdf:type")).otherwise(F.col("predicate"))
-        return cls(parsed.withColumn("predicate", predicate), namespaces)
+        parsed = materialize(parse_statements(files.where(F.col("file_path").endswith(".rdf")), given, short_forms))
+        bound = parsed.where(F.col("prefix").isNotNull()).groupBy("prefix", "namespace")
+        return cls(parsed, Prefixes(bound.agg(F.sum("n_declaring").alias("n_declaring")), given))
 
     def unreadable_files(self) -> DataFrame:
         """``file_path, problem`` of the files that are not well-formed XML. They add nothing to the graph."""
@@ -54,7 +45,7 @@ class CatalogGraph:
         The short name uses the longest namespace that some file declares for the predicate, and its first prefix.
         """
         triples = materialize(self.triples())
-        typing = triples.where(F.col("predicate") == self.namespaces.expand("rdf:type"))
+        typing = self.prefixes.keep(triples, F.col("predicate"), "rdf:type")
         types = typing.select("node", F.col("target").alias("node_type")).distinct()
         typed = lookup_join(triples, types, "node", "left").fillna({"node_type": ""})
         counts = typed.groupBy("node_type", "predicate").agg(
@@ -64,7 +55,7 @@ class CatalogGraph:
         )
         cuts = triples.select("predicate").distinct().selectExpr("*", "explode(sequence(1, length(predicate))) as cut")
         splits = cuts.selectExpr("predicate", "left(predicate, cut) as namespace", "substr(predicate, cut + 1) as rest")
-        fitting = splits.join(_bindings(self.statements).where("n_declaring > 0"), "namespace")
+        fitting = splits.join(self.prefixes.bindings.where("n_declaring > 0"), "namespace")
         best = first_per_group(fitting, ["predicate"], [F.length("rest"), "prefix"])
         named = counts.join(best.selectExpr("predicate", "prefix || ':' || rest as short_name"), "predicate", "left")
         return named.select("node_type", "predicate", "short_name", "n_triples", "n_literals", "n_nodes")
@@ -96,33 +87,38 @@ class CatalogGraph:
         records = self._facts().groupBy("book", "file_path").agg(*lists, F.bool_or(field == "ebook").alias("is_book"))
         return records.where("is_book").drop("is_book")
 
-    def _facts(self) -> DataFrame:
-        """``file_path, book, field, value`` for the statements that the catalog is made of."""
-
-        def means(column: str, name: str) -> Column:
-            return F.col(column) == self.namespaces.expand(name)
+    def field_forms(self) -> DataFrame:
+        """The distinct ``book, field, value, form``: each value of each book, and how its files write it."""
+        facts, field = materialize(self._facts().drop("file_path").distinct()), F.col("field")
+        names = facts.where(field == "name").select(F.col("book").alias("creator"), "value", "form")
+        creators = facts.where(field == "creator").select("book", F.col("value").alias("creator"))
+        authors = lookup_join(creators, names, "creator").withColumn("field", F.lit("author")).drop("creator")
+        values = facts.where(~field.isin("ebook", "creator", "name")).unionByName(authors.distinct())
+        return lookup_join(values, facts.where(field == "ebook").select("book"), "book", "left_semi")
 
-        text, link = F.col("is_literal"), ~F.col("is_literal")
-        nested_value = text & means("predicate", "rdf:value")
+    def _facts(self) -> DataFrame:
+        """``file_path, book, field, value, form`` for the statements that the catalog is made of."""
+        text, link, name, under = F.col("is_literal"), ~F.col("is_literal"), F.col("name"), F.col("parent_name")
+        nested_value = text & (name == "rdf:value")
         field = (
-            F.when(link & means("predicate", "rdf:type") & means("target", "lib:ebook"), "ebook")
-            .when(link & means("predicate", "dcterms:creator"), "creator")
-            .when(text & means("predicate", "lib:name"), "name")
-            .when(text & means("predicate", "dcterms:title"), "title")
-            .when(text & means("predicate", "dcterms:issued"), "published")
-            .when(nested_value & means("parent_predicate", "dcterms:language"), "language")
-            .when(nested_value & means("parent_predicate", "dcterms:subject"), "subject")
+            F.when(F.col("type_name") == "lib:ebook", "ebook")
+            .when(link & (name == "dcterms:creator"), "creator")
+            .when(text & (name == "lib:name"), "name")
+            .when(text & (name == "dcterms:title"), "title")
+            .when(text & (name == "dcterms:issued"), "published")
+            .when(nested_value & (under == "dcterms:language"), "language")
+            .when(nested_value & (under == "dcterms:subject"), "subject")
         )
         about = F.when(nested_value, F.col("parent")).otherwise(F.col("node"))
         facts = self.statements.select(
-            "file_path", about.alias("book"), field.alias("field"), F.col("target").alias("value")
+            "file_path", about.alias("book"), field.alias("field"), F.col("target").alias("value"), "form"
         )
         return facts.where(F.col("field").isNotNull())
 
     @cached_property
     def _pooled_facts(self) -> DataFrame:
-        """Each fact once, however many files repeat it."""
-        return materialize(self._facts().drop("file_path").distinct())
+        """Each fact once, however many files repeat it and in whatever form."""
+        return materialize(self._facts().drop("file_path", "form").distinct())
 
     def _values(self, field: str) -> DataFrame:
         return self._pooled_facts.where(F.col("field") == field).select("book", F.col("value").alias(field))
@@ -136,8 +132,3 @@ class CatalogGraph:
     def _creator_names(self) -> DataFrame:
         names = self._values("name").toDF("creator", "author")
         return lookup_join(self._values("creator"), names, "creator").select("book", "author").distinct()
-
-
-def _bindings(statements: DataFrame) -> DataFrame:
-    bound = statements.where(F.col("prefix").isNotNull())
-    return bound.groupBy("prefix", "namespace").agg(F.sum("n_declaring").alias("n_declaring"))

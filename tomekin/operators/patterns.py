@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
+from tomekin.operators.prefixes import Prefixes
 from tomekin.sources.rdf import Namespaces
 from tomekin.sources.scratch import materialize, measure
 
 Pattern = Sequence[str]
+Names = Namespaces | Prefixes
 
 # A separator counts unless it stands inside <...>.
 _STEP_SEPARATOR = re.compile(r"/(?![^<]*>)")
@@ -55,7 +57,7 @@ class GraphQuery:
         return cls(**json.loads(text))
 
 
-def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces) -> DataFrame:
+def answer(triples: DataFrame, query: GraphQuery, namespaces: Names) -> DataFrame:
     """The values of the selected variables, as string columns named after them.
 
     ``triples`` is scanned once per step with the step's property as a filter, so it should be a written table.
@@ -76,7 +78,7 @@ def answer(triples: DataFrame, query: GraphQuery, namespaces: Namespaces) -> Dat
     return selected.distinct() if query.distinct else selected
 
 
-def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Namespaces) -> DataFrame:
+def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Names) -> DataFrame:
     if not patterns:
         raise ValueError("A group of patterns must not be empty.")
     rows, *waiting = [_match(triples, pattern, namespaces) for pattern in patterns]
@@ -89,7 +91,7 @@ def _match_all(triples: DataFrame, patterns: Sequence[Pattern], namespaces: Name
     return rows
 
 
-def _match(triples: DataFrame, pattern: Pattern, namespaces: Namespaces) -> DataFrame:
+def _match(triples: DataFrame, pattern: Pattern, namespaces: Names) -> DataFrame:
     node, path, target = pattern
     steps = [_step(triples, step, namespaces) for step in _STEP_SEPARATOR.split(path)]
     ends = reduce(_then, steps)
@@ -98,20 +100,20 @@ def _match(triples: DataFrame, pattern: Pattern, namespaces: Namespaces) -> Data
         name = _variable(term)
         if name is None:
             is_literal = len(term) > 1 and term[0] == term[-1] == '"'
-            value = term[1:-1] if is_literal else namespaces.expand(term)
-            ends = ends.where((F.col(column)["value"] == value) & (F.col(column)["is_literal"] == is_literal))
+            ends, value = ends.where(F.col(column)["is_literal"] == is_literal), F.col(column)["value"]
+            ends = ends.where(value == term[1:-1]) if is_literal else namespaces.keep(ends, value, term)
         elif variables.setdefault(name, column) != column:
             ends = ends.where(F.col("start") == F.col("end"))
     return ends.select(*[F.col(column).alias(name) for name, column in variables.items()])
 
 
-def _step(triples: DataFrame, step: str, namespaces: Namespaces) -> DataFrame:
+def _step(triples: DataFrame, step: str, namespaces: Names) -> DataFrame:
     """``start, end``. A value carries whether it is a literal, so text that spells a URI never joins with it."""
     node, target = _value(F.col("node"), F.lit(False)), _value(F.col("target"), F.col("is_literal"))
 
     def follow(prop: str) -> DataFrame:
         start, end = (target, node) if prop.startswith("^") else (node, target)
-        matching = triples.where(F.col("predicate") == namespaces.expand(prop.removeprefix("^")))
+        matching = namespaces.keep(triples, F.col("predicate"), prop.removeprefix("^"))
         return matching.select(start.alias("start"), end.alias("end"))
 
     ends = reduce(DataFrame.union, map(follow, _ALTERNATIVE_SEPARATOR.split(step.rstrip("+*?"))))

@@ -39,9 +39,9 @@ SAVED_QUERIES = {
 }
 
 
-def load_graph(run: Run) -> CatalogGraph:
+def load_graph(run: Run, short_forms: bool = True) -> CatalogGraph:
     """Parse the run's catalog files; the unreadable ones are quarantined."""
-    graph = CatalogGraph.from_files(run.rdf_files(), run.inputs.namespaces)
+    graph = CatalogGraph.from_files(run.rdf_files(), run.inputs.namespaces, short_forms)
     run.quarantine("catalog_files", graph.unreadable_files())
     return graph
 
@@ -79,10 +79,24 @@ def rdf_book_subjects(spark: SparkSession, data: Data, output: str | None = None
 
 
 @cleans_up
-def rdf_triples(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Merge all catalog files into one table of distinct triples."""
+def rdf_field_forms(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """List every title, date, language, author and subject of every book, with the form in which a file writes it.
+
+    The ``form`` is 'attribute' or 'resource' for the short forms of RDF/XML, and else 'element'. It shows what a tool
+    that reads only the long form would lose.
+    """
     run = Run(spark, data, output)
-    return run.save_table("triples", load_graph(run).triples())
+    return run.save_table("field_forms", load_graph(run).field_forms())
+
+
+@cleans_up
+def rdf_triples(spark: SparkSession, data: Data, output: str | None = None, *, short_forms: bool = False) -> DataFrame:
+    """Merge all catalog files into one table of distinct triples.
+
+    Elements are nodes and properties by turns. With ``short_forms``, attributes and ``rdf:parseType`` count as well.
+    """
+    run = Run(spark, data, output)
+    return run.save_table("triples", load_graph(run, short_forms).triples())
 
 
 @cleans_up
@@ -92,7 +106,7 @@ def rdf_custom_query(
     """Answer a graph query with property paths and optional patterns, and write the answer as CSV."""
     run = Run(spark, data, output)
     graph = load_graph(run)
-    return run.save_csv("answer", patterns.answer(materialize(graph.triples()), query, graph.namespaces))
+    return run.save_csv("answer", patterns.answer(materialize(graph.triples()), query, graph.prefixes))
 
 
 @cleans_up
@@ -108,7 +122,7 @@ def rdf_query_answers(spark: SparkSession, data: Data, output: str | None = None
 
     def follow(field: str) -> DataFrame:
         query = GraphQuery(["?book", f"?{field}"], [("?book", FIELD_PATHS[field], f"?{field}")], distinct=False)
-        return patterns.answer(triples, query, graph.namespaces)
+        return patterns.answer(triples, query, graph.prefixes)
 
     matches = dict(zip(FIELD_PATHS, side_by_side(spark, *[partial(follow, field) for field in FIELD_PATHS])))
 
@@ -122,10 +136,15 @@ def rdf_query_answers(spark: SparkSession, data: Data, output: str | None = None
 
 
 @cleans_up
-def rdf_vocabulary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Show which properties each kind of node has, under the prefixes that the files declare, to write queries by."""
+def rdf_vocabulary(
+    spark: SparkSession, data: Data, output: str | None = None, *, short_forms: bool = False
+) -> DataFrame:
+    """Show which properties each kind of node has, under the prefixes that the files declare, to write queries by.
+
+    The graph is that of ``rdf_triples``, with or without ``short_forms``.
+    """
     run = Run(spark, data, output)
-    return run.save_table("vocabulary", load_graph(run).vocabulary())
+    return run.save_table("vocabulary", load_graph(run, short_forms).vocabulary())
 
 
 @cleans_up

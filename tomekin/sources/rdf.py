@@ -1,18 +1,27 @@
 """RDF/XML catalog files as a table of statements.
 
 Spark's XML reader matches prefixes rather than namespaces and needs the elements declared in advance, so each
-file is parsed in a task by the standard library. Everything that spans files is left to Spark.
+file is parsed in a task by the standard library. A file is read in its own namespaces, and its rows depend on no other
+file. Everything that spans files is left to Spark.
+
+In the long form of RDF/XML, nodes and properties alternate. The *short forms* leave elements out::
+
+    <lib:ebook dcterms:title="Tides">                       a property as an attribute of its node
+      <dcterms:language rdf:value="en"/>                    a node as the attributes of the property that leads to it
+      <dcterms:subject rdf:parseType="Resource">            a property that is its own node
+        <rdf:value>Sea</rdf:value>
 """
 
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from urllib.parse import urljoin
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tomekin.workers import send_with_tasks
@@ -25,8 +34,11 @@ STATEMENT_COLUMNS = {
     "predicate": "string",
     "target": "string",
     "is_literal": "boolean",
+    "form": "string",
+    "name": "string",
+    "type_name": "string",
     "parent": "string",
-    "parent_predicate": "string",
+    "parent_name": "string",
     "problem": "string",
     "prefix": "string",
     "namespace": "string",
@@ -34,11 +46,17 @@ STATEMENT_COLUMNS = {
 }
 # The standard namespaces of RDF and of Dublin Core. That of books and agents is a catalog's own.
 STANDARD_NAMESPACES = {"rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#", "dcterms": "http://purl.org/dc/terms/"}
+# The prefixes that the jobs use. Where a file does not declare one, the first of these names that it has tells it.
+TELLING_NAMES = {
+    "rdf": ("RDF",),
+    "dcterms": ("issued", "title", "language", "subject", "creator"),
+    "lib": ("ebook", "agent", "name"),
+}
 
-_XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
+_XML = "http://www.w3.org/XML/1998/namespace"
+# The attributes of RDF that shape a document and state no property.
+_SYNTAX = ("about", "nodeID", "ID", "resource", "datatype", "parseType")
 _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
-# Where a file does not declare one of the prefixes that the jobs use, it is taken from the element of this name.
-_TELLING_ELEMENTS = {"rdf": "RDF", "dcterms": "issued", "lib": "ebook"}
 
 
 class Namespaces(dict[str, str]):
@@ -50,86 +68,155 @@ class Namespaces(dict[str, str]):
             return name[1:-1]
         prefix, _, local = name.partition(":")
         if prefix not in self:
-            raise ValueError(f"{name!r} is neither <uri> nor a name with one of the prefixes {sorted(self)}.")
+            raise ValueError(f"{name!r} is neither <uri> nor a name with one of the given or declared prefixes.")
         return self[prefix] + local
 
+    def keep(self, rows: DataFrame, uri: Column, name: str) -> DataFrame:
+        """The rows whose ``uri`` is the one that ``name`` stands for."""
+        return rows.where(uri == self.expand(name))
 
-def parse_statements(files: DataFrame, rdf: str | None = None) -> DataFrame:
-    """One row per triple of each ``file_path, content`` row, in the ``rdf`` namespace given or else the file's own.
 
-    ``parent`` and ``parent_predicate`` tell under which property of which node the triple's own node was written, if
-    any. The type of a node has a null ``predicate`` if its file names no RDF namespace. An unreadable file gives a
-    single row that holds only its path and the ``problem``. Further rows tell which ``namespace`` a ``prefix`` stands
-    for, and how many readable files declare that rather than imply it.
+def parse_statements(files: DataFrame, given: Mapping[str, str], short_forms: bool = True) -> DataFrame:
+    """One row per triple of each ``file_path, content`` row.
+
+    ``name`` is the predicate under one of the prefixes of ``TELLING_NAMES``, as ``given`` or else as the triple's own
+    file binds them, and ``type_name`` is the same for the target of a type. ``parent`` and ``parent_name`` tell under
+    which property of which node the triple's own node was written. ``form`` is 'attribute' if the target stands in an
+    attribute, 'resource' if in a child of a property that is its own node, and else 'element'.
+
+    An unreadable file gives a single row that holds only its path and the ``problem``. Further rows tell which
+    ``namespace`` a ``prefix`` stands for, and how many readable files declare that rather than imply it.
     """
     row_type = pa.struct({name: pa.type_for_alias(kind) for name, kind in STATEMENT_COLUMNS.items()})
+    given, no_triple, no_binding = dict(given), [None] * 9, [None] * 3
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, bindings = [], Counter()
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
                 try:
-                    root, declared = _parse(content or "")
-                    implied = _implied_prefixes(root, dict(declared))
-                    statements = _statements(root, path, rdf or implied.get("rdf") or dict(declared).get("rdf"))
+                    document = _Document(path, content or "", given, short_forms)
+                    rows += [(path, *triple, None, *no_binding) for triple in document.triples()]
                 except (ElementTree.ParseError, ValueError, RecursionError) as error:
-                    rows.append((path, *[None] * 6, str(error), None, None, None))
+                    rows.append((path, *no_triple, str(error), *no_binding))
                     continue
-                rows += [(path, *statement, None, None, None, None) for statement in statements]
-                bindings.update(dict.fromkeys(implied.items(), 0) | dict.fromkeys(declared, 1))
-            rows += [(*[None] * 8, *binding, n) for binding, n in bindings.items()]
+                bindings.update(dict.fromkeys(document.own, 0) | dict.fromkeys(document.declared, 1))
+            rows += [(None, *no_triple, None, *binding, n) for binding, n in bindings.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return files.select("file_path", "content").mapInArrow(parse_batches, from_arrow_type(row_type))
 
 
-def _parse(content: str) -> tuple[ElementTree.Element, list[tuple[str, str]]]:
+class _Document:
+    """One file. ``declared`` has its ``prefix, namespace`` pairs, and ``own`` those of the prefixes that jobs use."""
+
+    def __init__(self, path: str, content: str, given: dict[str, str], short_forms: bool):
+        self._root, self.declared = _parse(content)
+        self.own = [(prefix, uri) for prefix in TELLING_NAMES for uri in self._namespaces_of(prefix, given)]
+        self._rdf = self.own[0][1]
+        self._path, self._short_forms = path, short_forms
+        self._node_numbers, self._found = itertools.count(1), []
+
+    def triples(self) -> list[tuple]:
+        """The columns from ``node`` to ``parent_name``."""
+        for node in self._root:
+            self._visit_node(node, _base_of(self._root, ""), (None, None))
+        return self._found
+
+    def _namespaces_of(self, prefix: str, given: dict[str, str]) -> list[str]:
+        if prefix in given:
+            return [given[prefix]]
+        if declared := [uri for each, uri in self.declared if each == prefix]:
+            return declared
+        tags = [_split(tag) for element in self._root.iter() for tag in (element.tag, *element.attrib)]
+        told = [uri for telling in TELLING_NAMES[prefix] for uri, local in tags if uri and local == telling]
+        return told[:1] or [uri for each, uri in STANDARD_NAMESPACES.items() if each == prefix]
+
+    def _name(self, uri: str) -> str | None:
+        """One namespace may serve several prefixes; a name that tells one of them then takes that one."""
+        fitting = [(prefix, uri[len(namespace) :]) for prefix, namespace in self.own if uri.startswith(namespace)]
+        if len(fitting) > 1:
+            fitting.sort(key=lambda name: (len(name[1]), name[1] not in TELLING_NAMES[name[0]]))
+        return ":".join(fitting[0]) if fitting else None
+
+    def _syntax(self, element: Element, local: str) -> str | None:
+        return element.get(f"{{{self._rdf}}}{local}")
+
+    def _state(self, node: str, predicate: str, target: str, is_literal: bool, form: str, under: tuple) -> None:
+        name = self._name(predicate)
+        type_name = self._name(target) if name == "rdf:type" and not is_literal else None
+        self._found.append((node, predicate, target, is_literal, form, name, type_name, *under))
+
+    def _node_name(self, element: Element, base: str, naming_attribute: str) -> str:
+        number, uri = next(self._node_numbers), self._syntax(element, naming_attribute)
+        if uri is not None:
+            return _resolve(base, uri)
+        node_id = self._syntax(element, "nodeID")
+        return f"_:{self._path}#{number if node_id is None else node_id}"
+
+    def _visit_node(self, element: Element, base: str, under: tuple) -> str:
+        base = _base_of(element, base)
+        node, kind = self._node_name(element, base, "about"), "".join(_split(element.tag))
+        if kind != self._rdf + "Description":
+            self._state(node, self._rdf + "type", kind, False, "element", under)
+        self._state_attributes(node, self._property_attributes(element), base, under)
+        for prop in element:
+            self._visit_property(node, prop, base, "element", under)
+        return node
+
+    def _visit_property(self, node: str, prop: Element, base: str, form: str, under: tuple) -> None:
+        predicate = "".join(_split(prop.tag))
+        if self._short_forms and self._syntax(prop, "parseType") == "Literal":
+            targets, text = [], "".join(prop.itertext())
+        else:
+            targets, text = self._targets(prop, _base_of(prop, base), (node, self._name(predicate))), prop.text or ""
+        for target in targets or [text]:
+            self._state(node, predicate, target, not targets, form, under)
+
+    def _targets(self, prop: Element, base: str, here: tuple) -> list[str]:
+        """Visit the nodes that a property leads to."""
+        is_own_node = self._short_forms and self._syntax(prop, "parseType") == "Resource"
+        if len(prop) and not is_own_node:
+            return [self._visit_node(nested, base, here) for nested in prop]
+        attributes, resource = self._property_attributes(prop), self._syntax(prop, "resource")
+        is_empty = not (prop.text or "").strip()
+        if is_own_node or (self._short_forms and is_empty and (attributes or self._syntax(prop, "nodeID"))):
+            node = self._node_name(prop, base, "resource")
+            self._state_attributes(node, attributes, base, here)
+            for child in prop:
+                self._visit_property(node, child, base, "resource", here)
+            return [node]
+        return [] if resource is None else [_resolve(base, resource)]
+
+    def _property_attributes(self, element: Element) -> dict[str, str]:
+        if not self._short_forms:
+            return {}
+        named = ((*_split(tag), value) for tag, value in element.items())
+        return {
+            uri + local: value
+            for uri, local, value in named
+            if uri not in ("", _XML) and not (uri == self._rdf and local in _SYNTAX)
+        }
+
+    def _state_attributes(self, node: str, attributes: dict[str, str], base: str, under: tuple) -> None:
+        for predicate, value in attributes.items():
+            is_literal = predicate != self._rdf + "type"
+            self._state(node, predicate, value if is_literal else _resolve(base, value), is_literal, "attribute", under)
+
+
+def _parse(content: str) -> tuple[Element, list[tuple[str, str]]]:
     """The root of a document, and each prefix that it declares with its namespace."""
     parser = ElementTree.XMLPullParser(["start-ns", "end"])
     parser.feed(content)
     events = list(parser.read_events())
     parser.close()
     events += parser.read_events()
-    return events[-1][1], [binding for event, binding in events if event == "start-ns" and binding[0]]
-
-
-def _implied_prefixes(root: ElementTree.Element, declared: dict[str, str]) -> dict[str, str]:
-    missing = {local: prefix for prefix, local in _TELLING_ELEMENTS.items() if prefix not in declared}
-    tags = (element.tag.rpartition("}") for element in (root.iter() if missing else ()))
-    return {missing[local]: namespace[1:] for namespace, _, local in tags if local in missing}
-
-
-def _statements(root: ElementTree.Element, path: str, rdf: str | None) -> list[tuple]:
-    """Walk a document in which nodes and properties alternate."""
-    about, node_id, resource, description = (
-        f"{{{rdf}}}{name}" for name in ("about", "nodeID", "resource", "Description")
-    )
-    node_numbers = itertools.count(1)
-    found = []
-
-    def visit(node: ElementTree.Element, base: str, written_under: tuple[str | None, str | None]) -> str:
-        base = _base_of(node, base)
-        number = next(node_numbers)
-        name = _resolve(base, node.get(about)) if about in node.attrib else f"_:{path}#{node.get(node_id, number)}"
-        if node.tag != description:
-            found.append((name, rdf and rdf + "type", _uri_of(node), False, *written_under))
-        for prop in node:
-            predicate, prop_base = _uri_of(prop), _base_of(prop, base)
-            targets = [visit(nested, prop_base, (name, predicate)) for nested in prop]
-            if not targets and resource in prop.attrib:
-                targets = [_resolve(prop_base, prop.get(resource))]
-            found.extend((name, predicate, target, False, *written_under) for target in targets)
-            if not targets:
-                found.append((name, predicate, prop.text or "", True, *written_under))
-        return name
-
-    for top_node in root:
-        visit(top_node, _base_of(root, ""), (None, None))
-    return found
+    return events[-1][1], list(dict.fromkeys(bound for event, bound in events if event == "start-ns" and bound[0]))
 
 
-def _base_of(element: ElementTree.Element, inherited: str) -> str:
-    return _resolve(inherited, element.get(_XML_BASE)) if _XML_BASE in element.attrib else inherited
+def _base_of(element: Element, inherited: str) -> str:
+    own = element.get(f"{{{_XML}}}base")
+    return inherited if own is None else _resolve(inherited, own)
 
 
 def _resolve(base: str, uri: str) -> str:
@@ -137,6 +224,6 @@ def _resolve(base: str, uri: str) -> str:
     return uri if _SCHEME.match(uri) else urljoin(base, uri)
 
 
-def _uri_of(element: ElementTree.Element) -> str:
-    namespace, _, local = element.tag.rpartition("}")
-    return namespace[1:] + local
+def _split(tag: str) -> tuple[str, str]:
+    namespace, _, local = tag.rpartition("}")
+    return namespace[1:], local
