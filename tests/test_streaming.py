@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +12,9 @@ from tests.support import awkward, plain_catalog
 from tests.support.compare import assert_rows, rows_of
 from tests.support.outputs import finished_versions, saved_rows, write_files
 from tests.support.tables import as_tuples, read_rows, run_sql, write_rows
-from tomekin.plans import stored_sql
+from tomekin.plans import acquisition, stored_sql
 from tomekin.plans.run import INPUT_TABLES, Inputs
+from tomekin.sources.file_sets import FileSet
 from tomekin.sources.keyed import KeyedTable
 from tomekin.streaming import jobs, jobs_sql
 from tomekin.streaming.feeds import Pace
@@ -79,6 +81,36 @@ def test_plain_mirror_files_are_cleaned_as_they_arrive(spark, awkward_tables, tm
     assert finished_versions(output, "texts") == writes
 
 
+def test_stream_and_batch_agree_on_empty_files_and_no_name_is_checkpointed(spark, awkward_tables, tmp_path, output):
+    files = {awkward.mirror_path(7): "", awkward.mirror_path(7, "-8.txt"): "filled", awkward.mirror_path(12): "twelve"}
+    inputs = Inputs(awkward_tables, mirror=write_files(tmp_path / "mirror", files))
+    streamed = rows_of(jobs.stream_clean_texts(spark, inputs, output, pace=Pace(files_per_batch=2)))
+    assert streamed == rows_of(acquisition.fetch_clean_texts(spark, inputs))
+    assert streamed[0] == (7, awkward.mirror_path(7), "")
+    remembered = [file.read_text() for file in Path(output, "checkpoints/texts/sources/0").glob("[0-9]*")]
+    assert len(remembered) >= 2 and not any(".txt" in batch for batch in remembered)
+
+
+def test_notices_spare_the_listing_and_name_each_file_once(spark, awkward_tables, tmp_path, output, monkeypatch):
+    monkeypatch.delattr(FileSet, "listing")
+
+    def deliver(files: dict[str, str], notices: dict[str, str]) -> list[tuple]:
+        inputs = Inputs(awkward_tables, texts=write_files(tmp_path / "texts", files))
+        counts = jobs.stream_word_counts(spark, inputs, output, notices=write_files(tmp_path / "notices", notices))
+        return [row[:3] for row in rows_of(counts)]
+
+    files = {"1.txt": "sea sea sea", "9.txt": "sea, still being copied"}
+    assert deliver(files, {"monday": "1.txt\n 1.txt\n\n2.txt\n../texts/9.txt\n"}) == [("sea", 3, 1)]
+    assert_rows(saved_rows(output, "reports/undelivered_texts"), [("2.txt",), ("../texts/9.txt",)])
+    assert deliver({"2.txt": "sea"}, {"tuesday": "1.txt\n"}) == [("sea", 4, 2)]
+
+
+def test_files_beyond_the_reach_of_tasks_are_streamed_by_spark(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSet, "is_in_reach", False)
+    inputs = Inputs(awkward_tables, mirror=write_files(tmp_path, {awkward.mirror_path(15): "text"}))
+    assert rows_of(jobs.stream_clean_texts(spark, inputs)) == [(15, awkward.mirror_path(15), "text")]
+
+
 def test_a_job_with_a_pace_keeps_running_until_it_is_stopped(spark, awkward_tables, tmp_path, output):
     files = {"1.txt": "sea sea", "1.bak": "sea", "notes.txt": "sea"}
     inputs = Inputs(awkward_tables, texts=write_files(tmp_path / "texts", files))

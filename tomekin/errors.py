@@ -5,6 +5,10 @@ class MissingInputError(FileNotFoundError):
     """An input of a job was not given, does not exist or was never written to the end."""
 
 
+class DamagedInputError(ValueError):
+    """A file that a job was asked for by name cannot be read."""
+
+
 class StageError(RuntimeError):
     """A stage of a multi-stage job failed. The stages before it are saved and are not run again."""
 

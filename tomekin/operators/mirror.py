@@ -22,6 +22,12 @@ def candidate_uris(books: DataFrame, root: str) -> DataFrame:
     )
 
 
+def file_names(books: DataFrame) -> DataFrame:
+    """Each ``file_name`` that a mirror may have for one of ``books``."""
+    names = [F.concat(F.col("book_id").cast("string"), F.lit(ending)) for ending in MIRROR_ENDINGS]
+    return books.select(F.explode(F.array(*names)).alias("file_name"))
+
+
 def stray_files(mirror: DataFrame) -> DataFrame:
     """``file_path, problem`` of the files that cannot be a book's text."""
     problem = F.when(id_from_mirror_path(F.col("file_path")).isNull(), "not the path of a book").when(

@@ -134,7 +134,7 @@ def text_store_upsert(spark: SparkSession, data: Data, output: str | None = None
 
 def _fetch(run: Run, books: DataFrame) -> None:
     store, markers, wanted = text_store(run), boilerplate.collect_markers(run.markers()), measure(books)
-    offers = mirror.preferred_files(run.mirror(), wanted)
+    offers = mirror.preferred_files(run.mirror_of(wanted.frame), wanted)
     if not store.is_new():
         stored = store.read().selectExpr("book_id", "file_path as stored_path", "source_hash as stored_hash")
         offers = wanted.frame.join(offers, "book_id", "left").join(stored, "book_id", "left")

@@ -8,14 +8,16 @@ from functools import cached_property, wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomekin.errors import MissingInputError
+from tomekin.errors import DamagedInputError, MissingInputError
 from tomekin.functions.ids import text_file_name
 from tomekin.operators.joins import lookup_join
-from tomekin.operators.listing import parse_paths
+from tomekin.operators.listing import listed_books, only_listed, parse_paths
 from tomekin.operators.matrix import dense_cells
+from tomekin.operators.mirror import file_names
 from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import first_per_group, number_rows
 from tomekin.sources import csv_files, json_files, scratch, storage, tables, text_files, versions
+from tomekin.sources.file_sets import FileSet
 from tomekin.sources.keyed import KeyedTable
 from tomekin.sources.rdf import Namespaces
 from tomekin.sources.scratch import Measured
@@ -41,7 +43,7 @@ INPUT_TABLES = {
 # The inputs that other jobs keep in tables that take upserts, and the keys of those tables.
 _STORE_KEYS = {"texts": ["book_id"], "similarities": ["book_a", "book_b"]}
 # The inputs whose rows are each much work, and the column by which a small table of them is spread over the cores.
-_SPREAD_KEYS = {
+SPREAD_KEYS = {
     "rdf": "file_path",
     "mirror": "file_path",
     "texts": "book_id",
@@ -156,6 +158,13 @@ class Run:
         """``file_path, content, modified_at``; or the root folder of a mirror."""
         return self._read("mirror", text_files.read_file_tree)
 
+    def mirror_of(self, books: DataFrame) -> DataFrame:
+        """At least the rows of ``mirror`` for some ``book_id``. Of a folder, no file of another book is opened."""
+        location = self.locate("mirror")
+        if tables.holds_parquet(self.spark, location):
+            return self.mirror()
+        return text_files.read_file_tree(self.spark, location, only=file_names(books))
+
     def markers(self) -> DataFrame:
         """``kind, prefix``; or CSV files with a header."""
         return self._read_table_or_csv("markers")
@@ -197,8 +206,23 @@ class Run:
         """Packed count vectors; or JSON sparse vectors."""
         return self._read("vectors", lambda _, location: self.json_vectors(location).frame)
 
+    @cached_property
+    def listed_vectors(self) -> DataFrame:
+        """The ``vectors`` of the listed books. Of a folder of ``<book_id>.json`` files, only theirs are opened."""
+        location = self.require("vectors", "listing").locate("vectors")
+        if tables.holds_parquet(self.spark, location):
+            return only_listed(self.vectors(), self.listing())
+        return self.json_vectors(location, only=listed_books(self.listing())).frame
+
     def json_vectors(self, location: str, element: str = "bigint", only: DataFrame | None = None) -> Measured:
-        """The JSON sparse vectors at ``location``, of all books or ``only`` these; unsound ones are quarantined."""
+        """The JSON sparse vectors at ``location``, of all books or ``only`` these; unsound ones are quarantined.
+
+        If books are chosen from ``<book_id>.json`` files, ``vector_files`` reads them instead.
+        """
+        files = FileSet(self.spark, [location])
+        if only is not None and json_files.has_file_per_book(files):
+            chosen = vector_files(files, only, element)
+            return chosen.select(*chosen.frame.drop("file_name").columns)
         vectors, is_unsound = json_files.read_vectors_json(self.spark, location, element), F.isnotnull("problem")
         if only is not None:
             marked = vectors.join(only.withColumn("is_wanted", F.lit(True)), "book_id", "left")
@@ -305,7 +329,7 @@ class Run:
         if name in _STORE_KEYS and self.locate(name) != self.given(name):
             return KeyedTable(self.spark, self.given(name), tables.SCHEMAS[table], _STORE_KEYS[name]).read()
         scan = tables.read_table(self.spark, self.locate(name), table)
-        return spread(scan, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else scan
+        return spread(scan, SPREAD_KEYS[name]) if name in SPREAD_KEYS else scan
 
     def _own_columns(self, name: str) -> list[str]:
         """The columns of a Parquet input that was given on its own. A folder of tables is taken on trust."""
@@ -317,6 +341,17 @@ class Run:
         return self._read(name, lambda spark, at: csv_files.read_csv(spark, at, tables.SCHEMAS[INPUT_TABLES[name]]))
 
 
+def vector_files(files: FileSet, books: DataFrame, element: str = "bigint") -> Measured:
+    """The vectors, with their ``file_name``, of those ``books`` that have a file. A damaged one fails the job."""
+    complaint = F.concat("file_name", F.lit(": "), "problem")
+    vectors = json_files.read_vector_files(files, books, element)
+    saved = scratch.measure(vectors, damaged=F.count("problem"), first=F.min(complaint))
+    if saved.figures["damaged"]:
+        where, (damaged, first) = ", ".join(files.locations), (saved.figures[name] for name in ("damaged", "first"))
+        raise DamagedInputError(f"{damaged} of the listed files in {where} cannot be read. The first is {first}.")
+    return saved.select(*vectors.drop("problem").columns)
+
+
 def _read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = spark.read.text(location).select(
         "_metadata.file_path",

@@ -6,8 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions import sparse
-from tomekin.operators import vectors
-from tomekin.plans.run import Data, Run
+from tomekin.operators import listing, vectors
+from tomekin.plans.run import Data, Run, cleans_up, vector_files
+from tomekin.sources.file_sets import FileSet
+
+
+@cleans_up
+def load_listed_vectors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load the listed books of a folder of ``<book_id>.json`` files into a table, which other jobs read far faster.
+
+    Files are chosen by their name. The others are never opened, so damage to them does no harm, while a listed file
+    that is no sparse vector fails the job. A listed book without a file gives no row.
+    """
+    run = Run(spark, data, output).require("vectors", "listing")
+    loaded = vector_files(FileSet(spark, [run.locate("vectors")]), listing.listed_books(run.listing()), "int")
+    columns = ("book_id", "file_name", "vec_size", "nnz", "vec_data", "vec_index", "vec_default")
+    return run.save_table("vectors", loaded.frame.select(*columns))
 
 
 def vector_cells(spark: SparkSession, data: Data) -> DataFrame:

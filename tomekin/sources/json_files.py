@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions.ids import id_from_file_name
+from tomekin.sources import storage
+from tomekin.sources.file_sets import FileSet, file_name
 from tomekin.sources.text_files import write_named_files
 
 # The field names of a JSON sparse vector, and the columns they are held in.
@@ -37,8 +39,7 @@ def write_vectors_json(vectors: DataFrame, location: str, file_per_book: bool =
     """Write one JSON vector per book: as lines with a ``book_id`` field, or as ``<book_id>.json`` files."""
     fields = [F.col(column).alias(name) for name, column in VECTOR_FIELDS.items()]
     if file_per_book:
-        name = F.concat(F.col("book_id").cast("string"), F.lit(".json"))
-        content = F.to_json(F.struct(*fields))
+        name, content = _vector_file_name(F.col("book_id")), F.to_json(F.struct(*fields))
         write_named_files(vectors.select(name.alias("file_name"), content.alias("content")), location)
     else:
         vectors.select("book_id", *fields).write.json(location)
@@ -49,14 +50,26 @@ def read_vectors_json(spark: SparkSession, location: str, element: str = "bigint
 
     Besides the vector's columns there are ``file_name`` and ``problem``, which is null for a sound vector.
     """
-    schema = f"book_id bigint, size int, nnz int, data array<{element}>, index array<int>, default {element}"
-    file_name = F.col("_metadata.file_name")
-    vectors = spark.read.schema(schema).json(location)
-    return vectors.select(
-        F.coalesce("book_id", id_from_file_name(file_name)).alias("book_id"),
-        *[vectors[name].alias(column) for name, column in VECTOR_FIELDS.items()],
-        file_name.alias("file_name"),
-    ).withColumns({"problem": _vector_problem(), "vec_default": F.col("vec_default").try_cast("int")})
+    name = F.col("_metadata.file_name")
+    vectors = spark.read.schema(f"book_id bigint, {_vector_schema(element)}").json(location)
+    return _checked(vectors.withColumns({"book_id": F.coalesce("book_id", id_from_file_name(name)), "file_name": name}))
+
+
+def has_file_per_book(files: FileSet) -> bool:
+    """Whether vectors are kept as ``<book_id>.json`` files. A folder that Spark wrote has none, and is not listed."""
+    if all(storage.is_file(files.spark, storage.join(location, "_SUCCESS")) for location in files.locations):
+        return False
+    return not files.listing.where(file_name() == _vector_file_name(id_from_file_name(file_name()))).isEmpty()
+
+
+def read_vector_files(files: FileSet, books: DataFrame, element: str = "bigint") -> DataFrame:
+    """Like ``read_vectors_json``, for the files ``<book_id>.json`` of some ``books``. No other file is opened."""
+    chosen = files.read(only=books.select(_vector_file_name(F.col("book_id")).alias("file_name")))
+    vector = F.from_json(F.col("bytes").cast("string"), f"{_vector_schema(element)}, _corrupt_record string")
+    parsed = chosen.select(file_name().alias("file_name"), vector.alias("vector"))
+    whole = F.when(F.isnull("vector._corrupt_record"), F.col("vector"))
+    fields = [whole[name].alias(name) for name in VECTOR_FIELDS]
+    return _checked(parsed.select(id_from_file_name(F.col("file_name")).alias("book_id"), *fields, "file_name"))
 
 
 def write_similarity_chunks(cells: DataFrame, location: str) -> None:
@@ -81,6 +94,20 @@ def read_similarity_chunks(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _vector_schema(element: str) -> str:
+    return f"size int, nnz int, data array<{element}>, index array<int>, default {element}"
+
+
+def _vector_file_name(book_id: Column) -> Column:
+    return F.concat(book_id.cast("string"), F.lit(".json"))
+
+
+def _checked(vectors: DataFrame) -> DataFrame:
+    columns = [vectors[name].alias(column) for name, column in VECTOR_FIELDS.items()]
+    checks = {"problem": _vector_problem(), "vec_default": F.col("vec_default").try_cast("int")}
+    return vectors.select("book_id", *columns, "file_name").withColumns(checks)
+
+
 def _vector_problem() -> Column:
     index, data = F.col("vec_index"), F.col("vec_data")
     missing = F.greatest(*[F.isnull(column) for column in VECTOR_FIELDS.values()])

@@ -3,9 +3,11 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def join(folder: str, *names: str) -> str:
@@ -57,10 +59,21 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The files that Spark has listed for a scan, empty ones included, spelt as ``qualify`` would."""
-    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
+def files_of_scan(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, empty ones included. The names stay in the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    uris = DataFrame(spark._jsparkSession.createDataset(names, _string_encoder(spark)).toDF(), spark)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return uris.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
+
+
+def scan_of_files(paths: DataFrame) -> DataFrame:
+    """Spark's ``binaryFile`` rows for the files in ``path``, and no others. The names stay in the JVM."""
+    spark = paths.sparkSession
+    literal = paths.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0"))
+    names = getattr(literal._jdf, "as")(_string_encoder(spark)).collect()
+    return DataFrame(spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)._jreader.load(names), spark)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -97,6 +110,10 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.write(content)
 
 
+def _string_encoder(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,10 @@
 """Reaching files from inside a Python task, where Spark's own file systems are not at hand."""
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+import os
+from collections.abc import Iterator
+from functools import lru_cache
+
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 from tomekin.workers import send_with_tasks
 
@@ -16,9 +20,48 @@ def resolve(uri: str) -> tuple[FileSystem, str]:
 
 def is_reachable(uri: str) -> bool:
     """Whether PyArrow knows the URI's file system and is let in."""
+    return file_type(uri) is not None
+
+
+def file_type(uri: str) -> FileType | None:
+    """What PyArrow finds at a URI; None if it cannot look."""
     try:
-        file_system, path = resolve(uri)
-        file_system.get_file_info(path)
+        return Stores().info(uri).type
     except (OSError, ValueError, NotImplementedError):
-        return False
-    return True
+        return None
+
+
+class Stores:
+    """Files by their URI, with one connection to each store however many of its files a task visits."""
+
+    def __init__(self) -> None:
+        self._connect = lru_cache(resolve)
+
+    def info(self, uri: str) -> FileInfo:
+        """The type, size and time of what lies at ``uri``, without opening it."""
+        file_system, path = self._locate(uri)
+        return file_system.get_file_info(path)
+
+    def entries(self, folder: str) -> Iterator[FileInfo]:
+        """The ``info`` of everything directly in a folder. That of a mounted folder is never held all at once."""
+        file_system, path = self._locate(folder)
+        if isinstance(file_system, LocalFileSystem):
+            with os.scandir(path) as names:
+                yield from (file_system.get_file_info(entry.path) for entry in names)
+        else:
+            yield from file_system.get_file_info(FileSelector(path))
+
+    def read(self, uri: str) -> bytes:
+        """The whole content of a file."""
+        file_system, path = self._locate(uri)
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    def _locate(self, uri: str) -> tuple[FileSystem, str]:
+        """Only the store's own address is read as a URI, as a path may hold any character."""
+        if uri.startswith("file:"):
+            return self._connect("file:")[0], uri.removeprefix("file:")
+        scheme, _, rest = uri.partition("://")
+        authority, _, path = rest.partition("/")
+        file_system, root = self._connect(f"{scheme}://{authority}/")
+        return file_system, f"{root.rstrip('/')}/{path}"

@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 from tomekin.functions.ids import id_from_file_name, text_file_name
 from tomekin.functions.votes import format_vote_line
 from tomekin.sources import storage
-from tomekin.sources.scratch import materialize
+from tomekin.sources.file_sets import FileSet, file_name
 from tomekin.sources.task_files import resolve
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark reckons every file as at least 4 MB, which would give a task only some thirty books.
-SPLITS_PER_TASK = 16
-
 
 def read_lines(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
     """``file_name, line`` for every line of a folder, a file or a list of them."""
@@ -23,14 +19,13 @@ def read_lines(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path, content, modified_at`` for every file below ``root``, at any depth."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return decode_file_tree(_with_empty_files(files), root)
+def read_file_tree(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """``file_path, content, modified_at`` for all files at any depth below ``root``, or ``only`` some names."""
+    return decode_file_tree(FileSet(spark, [root], recursive=True).read(only), root)
 
 
 def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into those of ``read_file_tree``; paths are relative to ``root``."""
+    """Turn rows of ``FileSet.read`` into those of ``read_file_tree``; paths are relative to ``root``."""
     prefix = storage.qualify(files.sparkSession, root).rstrip("/") + "/"
     path = F.col("path")
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
@@ -42,12 +37,12 @@ def read_text_files(spark: SparkSession, locations: str | Sequence[str]) -> Data
 
     ``book_id`` is null where the file's name gives none.
     """
-    return decode_text_files(_with_empty_files(spark.read.format("binaryFile").load(_as_list(locations))))
+    return decode_text_files(FileSet(spark, _as_list(locations)).read())
 
 
 def decode_text_files(files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into those of ``read_text_files``."""
-    name = F.substring_index("path", "/", -1)
+    """Turn rows of ``FileSet.read`` into those of ``read_text_files``."""
+    name = file_name()
     return _decoded(files).select(
         id_from_file_name(name).alias("book_id"),
         name.alias("file_name"),
@@ -110,30 +105,15 @@ def write_vote_lines(results: DataFrame, location: str) -> None:
     results.select(format_vote_line(F.col("book_id"), F.col("votes"))).write.text(location)
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but gives no row for them. They are added here, dated at the start of 1970."""
-    listed, files = storage.listed_files(files), _in_fewer_tasks(files)
-    if len(listed) == files.count():
-        return files
-    paths = files.sparkSession.createDataFrame(pa.table({"path": listed}))
-    empty = paths.join(files, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "0L", "x''")
-    return files.union(materialize(empty))
-
-
-def _in_fewer_tasks(files: DataFrame) -> DataFrame:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // SPLITS_PER_TASK))
-
-
 def _decoded(files: DataFrame) -> DataFrame:
     """Files are UTF-8, or else Latin-1, as the ``-8.txt`` editions on mirrors are.
 
     The content is declared never to be null, so that a test for that reads no file.
     """
-    as_utf8 = F.col("content").cast("string")
-    content = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode("content", "ISO-8859-1"))
+    as_utf8 = F.col("bytes").cast("string")
+    content = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode("bytes", "ISO-8859-1"))
     content = F.coalesce(content, F.lit("")).alias("content")
-    return files.select("path", content, F.col("modificationTime").alias("modified_at"))
+    return files.select("path", content, "modified_at")
 
 
 def _as_list(locations: str | Sequence[str]) -> list[str]:

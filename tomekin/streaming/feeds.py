@@ -1,16 +1,24 @@
-"""Inputs as streams of files, and the loop that consumes them."""
+"""Inputs as streams, and the loop that consumes them."""
 
+import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tomekin.functions.ids import text_file_name
-from tomekin.plans.run import INPUT_TABLES, Run
-from tomekin.sources import scratch, storage, tables, text_files
+from tomekin.functions.ids import id_from_file_name, text_file_name
+from tomekin.operators.partitioning import spread
+from tomekin.plans.run import INPUT_TABLES, SPREAD_KEYS, Run
+from tomekin.sources import file_sets, scratch, storage, tables, text_files
+from tomekin.sources.file_sets import FileSet
+from tomekin.streaming.deliveries import Deliveries
+
+# The inputs that may also arrive as plain files.
+FILE_INPUTS = ("rdf", "mirror", "texts")
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -26,77 +34,103 @@ class Pace:
         return {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
 
 
-def arriving(run: Run, name: str, pace: Pace, location: str | None = None) -> DataFrame:
+class Feed:
     """The named input as a stream with its declared schema, from ``location`` if that is given.
 
-    Catalog files, mirror files and texts may also arrive as plain files; a folder that is still empty is taken to
-    receive Parquet only if its name ends in ``.parquet``. A stream cannot wait for a better file of a book, so a
-    text counts only under the name ``<book_id>.txt``.
+    Plain files arrive through the manifests of ``Deliveries``, which also explains ``notices``. Where tasks cannot
+    reach them, Spark's own stream of files stands in, which leaves out empty ones. A folder that is still empty is
+    taken to receive Parquet only if its name ends in ``.parquet``.
+
+    A stream cannot wait for a better file of a book, so a text counts only under the name ``<book_id>.txt``. The names
+    of the others go to ``quarantine/stray_texts``.
     """
-    spark = run.spark
-    location = location or run.require(name).given(name)
-    if run.existing(location) != location:
-        raise ValueError(f"{location} holds versions of a table, but a stream needs a folder that only gains files.")
-    reader = _reader(run)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-
-    if name not in ("rdf", "mirror", "texts") or tables.holds_parquet(spark, location):
+
+    def __init__(self, run: Run, name: str, pace: Pace, location: str | None = None, notices: str | None = None):
+        spark, location = run.spark, location or run.require(name).given(name)
+        if run.existing(location) != location:
+            raise ValueError(f"{location} holds versions of a table; a stream needs a folder that only gains files.")
+        self._run, self._name, self._pace, self._location = run, name, pace, location
+        self._is_table = name not in FILE_INPUTS or (not notices and tables.holds_parquet(spark, location))
+        self._deliveries = None
+        is_file, is_tree = storage.is_file(spark, location), name != "texts"
         folder, _, file_name = location.rpartition("/")
         # A stream takes a single file only as a pattern.
-        source = f"{folder or '.'}/{{{file_name}}}" if storage.is_file(spark, location) else location
-        return reader.schema(tables.SCHEMAS[INPUT_TABLES[name]]).parquet(source)
-
-    reader = reader.format("binaryFile").schema(text_files.BINARY_FILE_SCHEMA)
-    if name == "texts":
-        return text_files.decode_text_files(reader.load(location)).where(_is_named_by_id()).drop("file_name")
-    tree = text_files.decode_file_tree(reader.option("recursiveFileLookup", True).load(location), location)
-    return tree.withColumnRenamed("modified_at", "fetched_at") if name == "rdf" else tree
-
-
-def consume(
-    run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], pace: Pace, mode: str = "append"
-) -> None:
-    """Hand every batch to ``handle``, keeping the stream's progress under ``checkpoints/<name>``."""
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        with scratch.discarded_afterwards(run.spark):
-            handle(batch)
-
-    with _running(run, name, stream.writeStream.outputMode(mode).foreachBatch(on_batch), pace) as query:
-        query.awaitTermination()
-
-
-@contextmanager
-def quarantining_stray_texts(run: Run, pace: Pace, location: str | None = None) -> Iterator[None]:
-    """While a block runs, add the text files that ``arriving`` leaves out to ``quarantine/stray_texts``."""
-    location = location or run.given("texts")
-    if tables.holds_parquet(run.spark, location):
-        yield
-        return
-    files = _reader(run).format("binaryFile").schema(text_files.BINARY_FILE_SCHEMA).load(location)
-    strays = text_files.decode_text_files(files).where(~_is_named_by_id()).select("file_name")
-    writer = strays.writeStream.format("parquet").option("path", storage.join(run.output, "quarantine", "stray_texts"))
-    with _running(run, "stray_texts", writer, pace) as query:
-        yield
-        if not pace.every_seconds:
-            query.awaitTermination()
-
-
-def _reader(run: Run) -> DataStreamReader:
-    """Spark would otherwise pass over files that are a week older than the newest one it has seen."""
-    return run.spark.readStream.option("maxFileAge", "36500d")
+        pattern = f"{folder or '.'}/{{{file_name}}}" if is_file else location
+
+        if self._is_table:
+            schema = tables.SCHEMAS[INPUT_TABLES[name]]
+            self._source = self._reader(pace.files_per_batch).schema(schema).parquet(pattern)
+        elif not is_file and FileSet(spark, [location]).is_in_reach:
+            self._deliveries = Deliveries(run, name, location, is_tree, notices)
+            self._source = self._deliveries.stream(self._reader(pace.files_per_batch and 1))
+        elif notices:
+            raise ValueError(f"Notices need a folder that PyArrow can reach, and {location} is none.")
+        else:
+            _log.warning("Tasks cannot list %s, so Spark keeps every file's name and passes over empty ones.", location)
+            reader = self._reader(pace.files_per_batch).option("recursiveFileLookup", is_tree)
+            self._source = file_sets.from_binary_files(reader.load(pattern, "binaryFile", storage.BINARY_FILE_SCHEMA))
+
+    def consume(
+        self,
+        name: str,
+        handle: Callable[[DataFrame], object],
+        aggregate: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Hand every batch to ``handle``, keeping the stream's progress under ``checkpoints/<name>``.
+
+        With an ``aggregate`` of all rows so far, ``handle`` gets the rows of it that the batch has changed.
+        """
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            with scratch.discarded_afterwards(self._run.spark):
+                handle(batch if aggregate else self._rows_of(batch))
+
+        stream = aggregate(self._rows_of(self._source)) if aggregate else self._source
+        writers = {name: stream.writeStream.outputMode("update" if aggregate else "append").foreachBatch(on_batch)}
+        if self._name == "texts" and not self._is_table:
+            strays = self._source.where(~_is_named_by_id()).select(file_sets.file_name().alias("file_name"))
+            quarantine = storage.join(self._run.output, "quarantine", "stray_texts")
+            writers["stray_texts"] = strays.writeStream.format("parquet").option("path", quarantine)
+
+        self._look_for_files()
+        with ExitStack() as running:
+            main, *others = [running.enter_context(self._running(*named)) for named in writers.items()]
+            if self._pace.every_seconds:
+                while not main.awaitTermination(self._pace.every_seconds):
+                    self._look_for_files()
+            else:
+                for query in (main, *others):
+                    query.awaitTermination()
+
+    def _rows_of(self, arrived: DataFrame) -> DataFrame:
+        if self._is_table:
+            is_spread = self._name in SPREAD_KEYS and not arrived.isStreaming
+            return spread(arrived, SPREAD_KEYS[self._name]) if is_spread else arrived
+        files = file_sets.opened(arrived) if self._deliveries else arrived
+        if self._name == "texts":
+            return text_files.decode_text_files(files.where(_is_named_by_id())).drop("file_name")
+        tree = text_files.decode_file_tree(files, self._location)
+        return tree.withColumnRenamed("modified_at", "fetched_at") if self._name == "rdf" else tree
+
+    def _look_for_files(self) -> None:
+        if self._deliveries:
+            self._deliveries.record(self._pace.files_per_batch)
+
+    def _reader(self, files_per_batch: int | None) -> DataStreamReader:
+        """Spark would otherwise pass over files that are a week older than the newest one it has seen."""
+        reader = self._run.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+    @contextmanager
+    def _running(self, name: str, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+        progress = storage.join(self._run.output, "checkpoints", name)
+        query = writer.option("checkpointLocation", progress).trigger(**self._pace.trigger).start()
+        try:
+            yield query
+        finally:
+            query.stop()
 
 
 def _is_named_by_id() -> Column:
-    return F.col("file_name").eqNullSafe(text_file_name(F.col("book_id")))
-
-
-@contextmanager
-def _running(run: Run, name: str, writer: DataStreamWriter, pace: Pace) -> Iterator[StreamingQuery]:
-    progress = storage.join(run.output, "checkpoints", name)
-    query = writer.option("checkpointLocation", progress).trigger(**pace.trigger).start()
-    try:
-        yield query
-    finally:
-        query.stop()
+    name = file_sets.file_name()
+    return name.eqNullSafe(text_file_name(id_from_file_name(name)))

@@ -1,4 +1,4 @@
-"""The streaming jobs."""
+"""The streaming jobs. Those that take plain files can be told of them by ``notices``; see ``deliveries``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from tomekin.functions.ids import mirror_attempt
 from tomekin.functions.text import boundary_words, tally
 from tomekin.operators import boilerplate, dictionary, mirror, similarity, stored_pairs, tiles, vectors, voting
 from tomekin.operators.graph import CatalogGraph
-from tomekin.operators.partitioning import spread
 from tomekin.operators.ranking import first_per_group, pack_ranked, unpack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.acquisition import cleaned, text_store
@@ -16,10 +15,12 @@ from tomekin.plans.run import Data, Run
 from tomekin.sources import storage
 from tomekin.sources.keyed import KeyedTable
 from tomekin.sources.scratch import Measured, materialize, measure_written
-from tomekin.streaming.feeds import Pace, arriving, consume, quarantining_stray_texts
+from tomekin.streaming.feeds import Feed, Pace
 
 
-def stream_clean_texts(spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_clean_texts(
+    spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = Pace(), notices: str | None = None
+) -> DataFrame:
     """Clean mirror files as they arrive, and keep the text store at each book's preferred file.
 
     A file is cleaned only if its ending beats that of the book's stored one. Stray files are quarantined.
@@ -36,12 +37,12 @@ def stream_clean_texts(spark: SparkSession, data: Data, output: str | None = Non
         is_better = F.isnull("stored_attempt") | (mirror_attempt(F.col("file_path")) < F.col("stored_attempt"))
         store.upsert(cleaned(offers.where(is_better), markers))
 
-    consume(run, "texts", arriving(run, "mirror", pace), take, pace)
+    Feed(run, "mirror", pace, notices=notices).consume("texts", take)
     return store.read().select("book_id", "file_path", "text")
 
 
 def stream_catalog_upsert(
-    spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = Pace(), notices: str | None = None
 ) -> DataFrame:
     """Keep one record per book, from the most recently fetched file that describes it.
 
@@ -54,14 +55,14 @@ def stream_catalog_upsert(
     freshness = F.struct("fetched_at", "file_path")
 
     def take(files: DataFrame) -> None:
-        graph = CatalogGraph.from_files(spread(files, "file_path"), run.inputs.namespaces)
+        graph = CatalogGraph.from_files(files, run.inputs.namespaces)
         unreadable.upsert(graph.unreadable_files())
         records = graph.file_records().join(files.select("file_path", "fetched_at"), "file_path")
         newest = materialize(first_per_group(records, ["book"], [F.desc("fetched_at"), F.desc("file_path")]))
         offers = newest.join(books.read(only=newest).select("book", freshness.alias("stored")), "book", "left")
         books.upsert(offers.where(F.isnull("stored") | (freshness > F.col("stored"))))
 
-    consume(run, "book_records", arriving(run, "rdf", pace), take, pace)
+    Feed(run, "rdf", pace, notices=notices).consume("book_records", take)
     return books.read()
 
 
@@ -72,6 +73,7 @@ def stream_word_counts(
     *,
     min_count: int = dictionary.MIN_COUNT,
     pace: Pace = Pace(),
+    notices: str | None = None,
 ) -> DataFrame:
     """Keep the dictionary's counts of occurrences and of texts, and each word's earliest text, current.
 
@@ -82,16 +84,16 @@ def stream_word_counts(
     table = run.keyed_table("word_counts", "word string, n bigint, n_books bigint, first_seen timestamp", "word")
     stop_words = dictionary.stop_lines(run.stop_words())
 
-    per_text = arriving(run, "texts", pace).select("saved_at", F.inline(tally(boundary_words(F.col("text")))))
-    counts = per_text.groupBy("word").agg(
-        F.sum("n").alias("n"), F.count("*").alias("n_books"), F.min("saved_at").alias("first_seen")
-    )
+    def count(texts: DataFrame) -> DataFrame:
+        per_text = texts.select("saved_at", F.inline(tally(boundary_words(F.col("text")))))
+        return per_text.groupBy("word").agg(
+            F.sum("n").alias("n"), F.count("*").alias("n_books"), F.min("saved_at").alias("first_seen")
+        )
 
     def take(changed: DataFrame) -> None:
         table.upsert(changed.where(F.col("n") >= min_count).join(stop_words, "word", "left_anti"))
 
-    with quarantining_stray_texts(run, pace):
-        consume(run, "word_counts", counts, take, pace, mode="update")
+    Feed(run, "texts", pace, notices=notices).consume("word_counts", take, count)
     return table.read()
 
 
@@ -103,6 +105,7 @@ def stream_predict_subjects(
     arrivals: str | None = None,
     k: int = NEIGHBORS,
     pace: Pace = Pace(),
+    notices: str | None = None,
 ) -> DataFrame:
     """Suggest subjects for unlabelled texts as they arrive, by the vote of their nearest labelled texts.
 
@@ -115,13 +118,12 @@ def stream_predict_subjects(
     results = run.keyed_table("results", "book_id bigint, votes array<struct<subject:string,score:double>>", "book_id")
 
     def take(texts: DataFrame) -> None:
-        unlabelled = spread(texts, "book_id").join(ballots.frame, "book_id", "left_anti")
+        unlabelled = texts.join(ballots.frame, "book_id", "left_anti")
         queries = vectors.pack(vectors.encode_words(Prediction(run, unlabelled).counts, words))
         votes = voting.vote(similarity.nearest_in(tiles.prepare(queries), corpus, k), ballots, k)
         results.upsert(pack_ranked(votes, "votes"))
 
-    with quarantining_stray_texts(run, pace, arrivals):
-        consume(run, "results", arriving(run, "texts", pace, arrivals), take, pace)
+    Feed(run, "texts", pace, arrivals, notices).consume("results", take)
     return unpack_ranked(results.read(), "votes").select("book_id", "subject", "score", "rank")
 
 
@@ -141,7 +143,7 @@ def stream_nearest_books(
         offered = materialize(stored_pairs.nearest(scores, k))
         table.upsert(stored_pairs.changed_neighbors(table.read(only=offered), offered, k))
 
-    consume(run, "nearest_books", arriving(run, "similarities", pace), take, pace)
+    Feed(run, "similarities", pace).consume("nearest_books", take)
     return unpack_ranked(table.read(), "neighbors")
 
 
