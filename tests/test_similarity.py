@@ -112,14 +112,18 @@ def test_buckets_that_save_nothing_are_given_up(spark):
 
 
 @pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("reachable", [True, False], ids=["written", "shuffled"])
-def test_many_blocks_are_not_shuffled_to_their_tiles_if_tasks_can_read_them(spark, monkeypatch, capsys, reachable):
+@pytest.mark.parametrize("reachable", [True, False], ids=["read by PyArrow", "read by Spark"])
+def test_many_blocks_are_not_shuffled_to_their_tiles(spark, monkeypatch, capsys, reachable):
     monkeypatch.setattr(tiles, "is_reachable", lambda _: reachable)
     counts = library(180, n_copies=0)
-    found = similarity.pairs_at_least(spark.createDataFrame(packed(counts)), 0.3)
+    vectors = spark.createDataFrame(packed(counts))
+    found = similarity.pairs_at_least(vectors, 0.3)
     found.explain("formatted")
-    assert ("vec_data" not in capsys.readouterr().out) == reachable
+    plan = capsys.readouterr().out
+    assert "vec_data" not in plan and (reachable or "Exchange" not in plan)
     assert_rows(found, true_pairs(cosines(counts), 0.3))
+    neighbors = similarity.nearest(vectors, 3, spark.range(0, 180, 2).toDF("book_id"))
+    assert_rows(neighbors, true_neighbors(cosines(counts) * (np.arange(180) % 2 == 0), 3))
 
 
 @pytest.mark.parametrize("most_entries", [10**6, 0], ids=["broadcast", "tiles"])

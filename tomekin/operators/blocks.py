@@ -1,7 +1,7 @@
 """The arithmetic inside one task: comparing two blocks of sparse vectors. ``tiles`` decides what a task gets."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from copy import copy
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ from tomekin.workers import send_with_tasks
 send_with_tasks(__name__)
 
 # A multiply-add in a dense matrix product is about this many times cheaper than a scattered one.
-_DENSE_ADVANTAGE = 200
+DENSE_ADVANTAGE = 200
 # These bound the temporary arrays: words per dense product, scattered products at a time, and rows per strip.
 _DENSE_WORDS = 1024
 _SCATTERED_PRODUCTS = 1 << 17
@@ -43,6 +43,13 @@ class Block:
         scaled.values = self.values / self.norms[self.rows]
         return scaled
 
+    def with_entries(self, kept: np.ndarray, words: np.ndarray) -> "Block":
+        """The same books with only the ``kept`` entries, under other ``words``."""
+        part = copy(self)
+        part.words, part.values, part.rows = words[kept], self.values[kept], self.rows[kept]
+        part.norms = np.sqrt(np.bincount(part.rows, part.values**2, len(part)))
+        return part
+
     def column(self, name: str) -> np.ndarray:
         """A column with one value per book."""
         return self.table[name].to_numpy()
@@ -55,8 +62,13 @@ class Block:
 
 def cut(table: pa.Table, most_books: int) -> list[Block]:
     """The vectors of a table, in order, as blocks of equal size."""
-    edges = np.linspace(0, table.num_rows, math.ceil(table.num_rows / most_books) + 1).astype(int)
-    return [Block(table[first:end]) for first, end in pairwise(edges)]
+    return [Block(piece) for piece in pieces(table, most_books)]
+
+
+def pieces(table: pa.Table, most_rows: int) -> list[pa.Table]:
+    """The rows of a table, in order, as tables of equal size."""
+    edges = np.linspace(0, table.num_rows, math.ceil(table.num_rows / most_rows) + 1).astype(int)
+    return [table[first:end] for first, end in pairwise(edges)]
 
 
 def both_views(left: Block, right: Block, dots: np.ndarray) -> list[tuple[Block, Block, np.ndarray]]:
@@ -70,9 +82,9 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     The few words that many books on both sides hold cause nearly all products; they go through a dense matrix
     product. For the long tail only the entries that meet are multiplied.
     """
-    left_words, right_words, n_words = _small_word_ids(left.words, right.words)
+    left_words, right_words, n_words = small_word_ids(left.words, right.words)
     left_df, right_df = (np.bincount(words, minlength=n_words) for words in (left_words, right_words))
-    is_common = left_df * right_df * _DENSE_ADVANTAGE > len(left) * len(right)
+    is_common = left_df * right_df * DENSE_ADVANTAGE > len(left) * len(right)
 
     beyond_doubles = left.values.dtype.kind == "i" and left.norms.max() * right.norms.max() >= 2**53
     dtype = np.int64 if beyond_doubles else np.float64
@@ -81,8 +93,8 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
 
     def dense_product(first: int) -> np.ndarray:
         width = min(_DENSE_WORDS, n_common - first)
-        left_part = _densify(left, columns[left_words] - first, width, dtype)
-        right_part = left_part if left is right else _densify(right, columns[right_words] - first, width, dtype)
+        left_part = densify(left, columns[left_words] - first, width, dtype)
+        right_part = left_part if left is right else densify(right, columns[right_words] - first, width, dtype)
         return left_part @ right_part.T
 
     dots = dense_product(0)
@@ -98,11 +110,15 @@ def cosines(left: Block, right: Block) -> np.ndarray:
     return dot_products(units, units if left is right else right.normalized())
 
 
-def cosines_in_groups(block: Block, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cosines_in_groups(
+    block: Block, group: np.ndarray, is_new: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both rows and the cosine of every two books that have a word and their ``group`` in common.
 
     The books are sorted by group, and the groups are small. Once the entries are sorted by group and word, each is
     multiplied with the one, two, three ... places further on, for as long as these still agree in both.
+
+    If each group has the books first for which ``is_new`` holds, no two of the others are compared.
     """
     _, group, sizes = np.unique(group, return_inverse=True, return_counts=True)
     keys = group[block.rows] << 32 | block.words
@@ -111,6 +127,8 @@ def cosines_in_groups(block: Block, group: np.ndarray) -> tuple[np.ndarray, np.n
     width, step = sizes.max(), 1
     sums = np.zeros(len(block) * width)
     entries = np.flatnonzero(keys[:-1] == keys[1:])
+    if is_new is not None:
+        entries = entries[is_new[rows[entries]]]
     while len(entries):
         partners = entries + step
         np.add.at(sums, rows[entries] * (width - 1) + rows[partners], values[entries] * values[partners])
@@ -132,13 +150,23 @@ def strips(n_rows: int) -> Iterator[slice]:
     return (slice(first, first + _STRIP_ROWS) for first in range(0, n_rows, _STRIP_ROWS))
 
 
-def best_columns(scores: np.ndarray, k: int, decimals: int, above: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``k`` highest rounded scores of those ``above`` a bound; ties go to the left.
+def cells_where(
+    left: Block, right: Block, is_wanted: Callable[[slice], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the rows and columns of the pairs that ``is_wanted`` marks in that strip, each pair once."""
+    for strip in strips(len(left)):
+        wanted = is_wanted(strip)
+        found = np.flatnonzero(np.triu(wanted, strip.start + 1) if left is right else wanted)
+        yield np.divmod(found + strip.start * len(right), len(right))
+
+
+def best_columns(scores: np.ndarray, k: int, decimals: int, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` highest rounded scores of those ``above`` its bound; ties go to the left.
 
     Only scores that reach the ``k``-th best of a few groups' maxima can be among them, and only those are sorted.
     """
     n_rows, n_columns = scores.shape
-    floors, groups = np.full(n_rows, above), k * _GROUPS_PER_PLACE
+    floors, groups = above, k * _GROUPS_PER_PLACE
     if n_columns >= groups:
         maxima = scores[:, : n_columns - n_columns % groups].reshape(n_rows, -1, groups).max(axis=1)
         floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, -k] - 2 * 10.0**-decimals)
@@ -171,14 +199,7 @@ def draw_words(block: Block, draws: int, seed: int) -> np.ndarray:
     return drawn
 
 
-def _uniform(keys: np.ndarray) -> np.ndarray:
-    """A number in (0, 1) for each 64-bit key, by the SplitMix64 finalizer."""
-    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
-    return ((keys >> 12) + 0.5) / 2**52
-
-
-def _small_word_ids(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+def small_word_ids(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Both sides' words, renumbered if the dictionary is much larger than they are, and a bound on the numbers."""
     both = np.concatenate([left, right])
     if both.max(initial=0) > len(both):
@@ -186,13 +207,21 @@ def _small_word_ids(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return *np.split(both.astype(np.intp), [len(left)]), int(both.max(initial=0)) + 1
 
 
-def _densify(block: Block, columns: np.ndarray, width: int, dtype: np.dtype) -> np.ndarray:
+def densify(block: Block, columns: np.ndarray, width: int, dtype: np.dtype) -> np.ndarray:
+    """The matrix of those entries whose place in ``columns`` is from 0 to below ``width``."""
     inside = (columns >= 0) & (columns < width)
     dense = np.zeros((len(block), width), dtype)
     dense[block.rows[inside], columns[inside]] = block.values[inside]
     return dense
 
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number in (0, 1) for each 64-bit key, by the SplitMix64 finalizer."""
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
+    return ((keys >> 12) + 0.5) / 2**52
+
+
 def _add_scattered(
     dots: np.ndarray, left: Block, left_words: np.ndarray, right: Block, right_words: np.ndarray, postings: np.ndarray
 ) -> None:

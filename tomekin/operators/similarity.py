@@ -1,20 +1,28 @@
-"""Exact cosine similarity of packed vectors: pairs and nearest neighbours. Entries must be positive."""
+"""Exact cosine similarity of packed vectors: pairs and nearest neighbours. Entries must be positive.
+
+A search that is given an ``Effort`` counts there how much of the work it could leave out.
+"""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekin.functions import sparse
-from tomekin.operators import copies, tiles
-from tomekin.operators.blocks import Block, best_columns, both_views, cosines, dot_products, strips
+from tomekin.functions.building import long_array
+from tomekin.operators import arrangement, copies, tiles
+from tomekin.operators.blocks import Block, best_columns, cells_where, dot_products
+from tomekin.operators.bounds import Effort, cosines_above, hopeful_views
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import TIE_DECIMALS, comparable, top_k
 from tomekin.operators.vectors import unpack
+from tomekin.sources.scratch import measure
 from tomekin.workers import send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,21 +42,22 @@ def overlapping_pairs(vectors: DataFrame) -> DataFrame:
     return tiling.compare(_overlaps, "book_a bigint, book_b bigint, dot bigint, sim double")
 
 
-def pairs_at_least(vectors: DataFrame, threshold: float) -> DataFrame:
+def pairs_at_least(vectors: DataFrame, threshold: float, effort: Effort | None = None) -> DataFrame:
     """``book_a, book_b, sim`` with ``book_a < book_b`` for all pairs whose cosine reaches ``threshold``.
 
-    In a large corpus only books that share a telling word are compared; the higher the threshold, the fewer.
+    In a large corpus only books that share a telling word meet; the higher the threshold, the fewer. Of those that
+    meet, only the pairs that their remaining lengths could still lift to the threshold are compared in full.
     """
     books = tiles.prepare(vectors)
     if books.books <= PRUNE_ABOVE:
-        return pairs_in(tiles.all_with_all(books), threshold)
-    return pairs_in(tiles.within_buckets(books, _telling_words(books.frame, threshold)), threshold)
+        return pairs_in(tiles.all_with_all(books), threshold, effort)
+    return pairs_in(tiles.within_buckets(books, _telling_words(books.frame, threshold)), threshold, effort)
 
 
-def pairs_in(tiling: tiles.Tiling | tiles.Sweep, threshold: float) -> DataFrame:
+def pairs_in(tiling: tiles.Tiling | tiles.Sweep, threshold: float, effort: Effort | None = None) -> DataFrame:
     """``book_a, book_b, sim``, once each, for the pairs that meet in ``tiling`` and reach ``threshold``."""
     check_threshold(threshold)
-    kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0))
+    kernel = partial(_pairs_above, floor=max(threshold - _SLACK, 0.0), effort=effort)
     found = tiling.compare(kernel, "book_a bigint, book_b bigint, sim double").where(comparable("sim") >= threshold)
     return once_each(found) if tiling.repeats else found
 
@@ -64,34 +73,80 @@ def once_each(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*pairs.drop("sim").columns).agg(F.max("sim").alias("sim"))
 
 
-def nearest(vectors: DataFrame, k: int = NEIGHBORS, candidates: DataFrame | None = None) -> DataFrame:
+def nearest(
+    vectors: DataFrame, k: int = NEIGHBORS, candidates: DataFrame | None = None, effort: Effort | None = None
+) -> DataFrame:
     """``book_id, rank, neighbor_id, sim``: each book's ``k`` most similar others, among those it shares a word with.
 
     If the distinct ``book_id`` of ``candidates`` are given, only they can be neighbours. Ties go to the lower id.
     """
-    return nearest_within(tiles.prepare(mark_candidates(vectors, candidates)), k)
+    return nearest_within(tiles.prepare(mark_candidates(vectors, candidates)), k, effort)
+
 
+def nearest_within(books: tiles.Prepared, k: int, effort: Effort | None = None) -> DataFrame:
+    """Like ``nearest``, for vectors that are marked and prepared. Two books that are no candidates never meet.
 
-def nearest_within(books: tiles.Prepared, k: int) -> DataFrame:
-    """Like ``nearest``, for vectors that are marked and prepared. Two books that are no candidates never meet."""
+    In a large corpus each book first learns a floor among similar books. A tile then gives no row below that, and
+    leaves the book out if the other block cannot reach it.
+    """
 
     def search(some: tiles.Prepared) -> DataFrame:
+        if some.books > PRUNE_ABOVE:
+            some = arrangement.with_floors(arrangement.arranged(some), k)
         others = some.outsiders(F.col("pool") < 0, some.books - some.corpus_books)
-        return best_neighbors(neighbors_in(tiles.with_corpus(some.corpus(), others, within_corpus=True), k), k)
+        return best_neighbors(neighbors_in(tiles.with_corpus(some.corpus(), others, within_corpus=True), k, effort), k)
 
     return copies.search_once(books, k, search)
 
 
+def nearest_after_change(vectors: DataFrame, k: int, effort: Effort | None = None) -> DataFrame:
+    """Like ``nearest_within``, where some books have met each other before and know their ``neighbors`` so far.
+
+    That column has up to ``k`` of ``struct<neighbor_id, sim>``, the best first, and is null for the other books. Two
+    books that have it never meet, and such a book is offered only what can displace its last neighbour.
+    """
+    is_settled, last = F.isnotnull("neighbors"), F.get("neighbors", k - 1)["sim"]
+    entries, is_offered = F.array_size("vec_index"), F.col("pool") >= 0
+    figures = {}
+    for name, is_in in {"settled": is_settled, "changed": ~is_settled}.items():
+        figures[name] = F.count_if(is_in)
+        figures[f"{name}_offered"] = F.count_if(is_in & is_offered)
+        figures[f"{name}_entries"] = F.coalesce(F.avg(F.when(is_in, entries)), F.lit(0.0))
+    books = measure(vectors.withColumn("floors", F.array(F.coalesce(last, F.lit(-np.inf)))), **figures)
+
+    def side(name: str, is_in: Column) -> tiles.Prepared:
+        sizes = (books.figures[name + figure] for figure in ("", "_offered", "_entries"))
+        return tiles.Prepared(books.frame.where(is_in).drop("neighbors"), *sizes, books.bytes)
+
+    settled, changed = side("settled", is_settled), side("changed", ~is_settled)
+    across = neighbors_in(tiles.against_corpus(settled, changed), k, effort)
+    within = nearest_within(replace(changed, frame=changed.frame.drop("floors")), k, effort).drop("rank")
+    known = books.frame.select("book_id", F.inline("neighbors"))
+    return best_neighbors(once_each(known.unionByName(across).unionByName(within).repartition("book_id")), k)
+
+
+def filled_up(neighbors: DataFrame, seekers: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """Give every ``book_id`` of ``seekers`` all of ``k`` neighbours, as if the books it shares no word with scored 0.
+
+    Ties go to the lower id, so only the ``k + 1`` lowest ids of the ``corpus`` can be needed.
+    """
+    lowest = [book for (book,) in corpus.select("book_id").orderBy("book_id").take(k + 1)]
+    spares = seekers.select("book_id", F.explode(long_array(lowest)).alias("neighbor_id"), F.lit(0.0).alias("sim"))
+    offers = neighbors.drop("rank").unionByName(spares.where("book_id != neighbor_id"))
+    return best_neighbors(once_each(offers.repartition("book_id")), k)
+
+
 def nearest_in(queries: tiles.Prepared, corpus: tiles.Prepared, k: int = NEIGHBORS) -> DataFrame:
     """Like ``nearest``, for the books of ``queries`` alone and with neighbours from ``corpus`` alone."""
     seekers = queries.outsiders(F.lit(True), queries.books)
     return best_neighbors(neighbors_in(tiles.against_corpus(corpus, seekers), k), k)
 
 
-def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> DataFrame:
+def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS, effort: Effort | None = None) -> DataFrame:
     """``book_id, neighbor_id, neighbor_fold, sim``: each book's ``k`` most similar others in every ``fold``.
 
-    Every pair counts, with 0 if it shares no word. ``sim`` is rounded, so that equal values are ties.
+    Every pair counts, with 0 if it shares no word. ``sim`` is rounded, so that equal values are ties. In a large
+    corpus a book has a floor for each fold, as in ``nearest_within``.
     """
 
     def block_of_few_folds(n_blocks: int) -> Column:
@@ -99,8 +154,11 @@ def nearest_by_fold(vectors: DataFrame, n_folds: int, k: int = NEIGHBORS) -> Dat
         return F.floor((F.col("fold") * n_blocks + within_fold) / n_folds)
 
     def search(books: tiles.Prepared) -> DataFrame:
-        tiling = tiles.all_with_all(books, block_of_few_folds)
-        found = tiling.compare(partial(_nearest_per_pool, k=k, above=-1.0), _NEIGHBOR_SCHEMA).select(
+        if books.books > PRUNE_ABOVE:
+            tiling = tiles.all_with_all(arrangement.with_floors(arrangement.arranged(books), k, n_folds))
+        else:
+            tiling = tiles.all_with_all(books, block_of_few_folds)
+        found = tiling.compare(partial(_nearest_per_pool, k=k, above=-1.0, effort=effort), _NEIGHBOR_SCHEMA).select(
             "book_id", "neighbor_id", F.col("pool").alias("neighbor_fold"), comparable("sim").alias("sim")
         )
         return top_k(found, ["book_id", "neighbor_fold"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
@@ -130,9 +188,9 @@ def mark_candidates(vectors: DataFrame, candidates: DataFrame | None) -> DataFra
     return vectors.join(candidates.select("book_id", F.lit(0).alias("pool")), "book_id", "left").fillna({"pool": -1})
 
 
-def neighbors_in(tiling: tiles.Tiling | tiles.Sweep, k: int) -> DataFrame:
+def neighbors_in(tiling: tiles.Tiling | tiles.Sweep, k: int, effort: Effort | None = None) -> DataFrame:
     """``book_id, neighbor_id, sim``: each marked book's ``k`` best neighbours within each of its tiles."""
-    return tiling.compare(partial(_nearest_per_pool, k=k, above=0.0), _NEIGHBOR_SCHEMA).drop("pool")
+    return tiling.compare(partial(_nearest_per_pool, k=k, above=0.0, effort=effort), _NEIGHBOR_SCHEMA).drop("pool")
 
 
 def best_neighbors(found: DataFrame, k: int) -> DataFrame:
@@ -156,42 +214,43 @@ def _telling_words(vectors: DataFrame, threshold: float) -> DataFrame:
     return telling.select("book_id", F.col("word_id").cast("bigint").alias("bucket"))
 
 
-def _cells_above(left: Block, right: Block, values: np.ndarray, floor: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Strip by strip, the rows and columns of the pairs above ``floor``, each pair once."""
-    for strip in strips(len(left)):
-        is_above = values[strip] > floor
-        found = np.flatnonzero(np.triu(is_above, strip.start + 1) if left is right else is_above)
-        yield np.divmod(found + strip.start * len(right), len(right))
-
-
 def _pair_batch(one: np.ndarray, other: np.ndarray, **figures: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"book_a": np.minimum(one, other), "book_b": np.maximum(one, other), **figures})
 
 
 def _overlaps(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
     dots = dot_products(left, right)
-    for rows, columns in _cells_above(left, right, dots, 0):
+    for rows, columns in cells_where(left, right, lambda strip: dots[strip] > 0):
         dot = dots[rows, columns].astype(np.int64)
         sim = dot / (left.norms[rows] * right.norms[columns])
         yield _pair_batch(left.ids[rows], right.ids[columns], dot=dot, sim=sim)
 
 
-def _pairs_above(left: Block, right: Block, floor: float) -> Iterator[pa.RecordBatch]:
-    sims = cosines(left, right)
-    for rows, columns in _cells_above(left, right, sims, floor):
-        yield _pair_batch(left.ids[rows], right.ids[columns], sim=sims[rows, columns])
+def _pairs_above(left: Block, right: Block, floor: float, effort: Effort | None) -> Iterator[pa.RecordBatch]:
+    for rows, columns, sims in cosines_above(left, right, floor, effort):
+        yield _pair_batch(left.ids[rows], right.ids[columns], sim=sims)
 
 
-def _nearest_per_pool(left: Block, right: Block, k: int, above: float) -> Iterator[pa.RecordBatch]:
+def _nearest_per_pool(
+    left: Block, right: Block, k: int, above: float, effort: Effort | None
+) -> Iterator[pa.RecordBatch]:
     """For the books of each block, the best ``k`` of every ``pool`` of the other. A negative pool offers none."""
-    all_sims = cosines(left, right)
-    _, *same_book = np.intersect1d(left.ids, right.ids, assume_unique=True, return_indices=True)
-    all_sims[*same_book] = -np.inf
-    for seekers, offered, sims in both_views(left, right, all_sims):
+
+    def lowest_floors(seekers: Block, offered: Block) -> np.ndarray:
+        floors = [_floors(seekers, pool, above) for pool, _ in offered.runs_of("pool") if pool >= 0]
+        return np.min([np.full(len(seekers), np.inf), *floors], axis=0)
+
+    has_floors = "floors" in left.table.column_names and left is not right
+    floors = [lowest_floors(left, right), lowest_floors(right, left)] if has_floors else None
+    for seekers, offered, sims in hopeful_views(left, right, floors, effort):
+        _, *same_book = np.intersect1d(seekers.ids, offered.ids, assume_unique=True, return_indices=True)
+        sims[*same_book] = -np.inf
         for pool, members in offered.runs_of("pool"):
             if pool >= 0:
-                rows, columns = best_columns(sims[:, members], k, TIE_DECIMALS, above)
+                rows, columns = best_columns(sims[:, members], k, TIE_DECIMALS, _floors(seekers, pool, above))
                 columns += members.start
+                if effort:
+                    effort.rows.add(len(rows))
                 yield pa.record_batch(
                     {
                         "book_id": seekers.ids[rows],
@@ -200,3 +259,10 @@ def _nearest_per_pool(left: Block, right: Block, k: int, above: float) -> Iterat
                         "pool": np.full(len(rows), pool, np.int32),
                     }
                 )
+
+
+def _floors(seekers: Block, pool: int, above: float) -> np.ndarray:
+    """For each seeker, what a cosine must exceed to count. One that ties with its floor once rounded still does."""
+    if "floors" not in seekers.table.column_names:
+        return np.full(len(seekers), above)
+    return np.maximum(pc.list_element(seekers.table["floors"], int(pool)).to_numpy() - 2 * _SLACK, above)

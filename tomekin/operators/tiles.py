@@ -6,7 +6,8 @@ one *tile*: two blocks, which it multiplies in memory and reduces to what the ca
 it. Neither a common word nor a heap of copies makes one tile larger than another.
 
 While there are few blocks, each is shuffled to its tiles. Beyond that it is shuffled and written once, and its tiles
-read it from there. These reads, the arithmetic and the few best rows that each tile gives for a book stay quadratic.
+read it from there, through PyArrow or else through Spark's own reader. These reads stay quadratic, and so does the
+arithmetic as far as ``bounds`` cannot rule it out.
 """
 
 import logging
@@ -22,7 +23,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomekin.operators.blocks import Block, cut
+from tomekin.operators.blocks import Block, cut, pieces
 from tomekin.operators.joins import lookup_join
 from tomekin.sources import scratch, storage
 from tomekin.sources.scratch import Measured, materialize, measure
@@ -61,6 +62,7 @@ class Prepared:
     """Packed vectors in a written table, with the figures that size their blocks.
 
     Each has a ``pool``. The ``corpus_books`` whose pool is not negative are those that others may take as neighbours.
+    If they have a ``place`` from ``arrangement``, blocks and their parts are runs of places; else they are random.
     """
 
     frame: DataFrame
@@ -93,6 +95,11 @@ class Prepared:
         """The most books of which a task can hold two blocks."""
         return min(BLOCK_BOOKS, math.ceil(BLOCK_ENTRIES / max(self.mean_entries, 1)))
 
+    @property
+    def part_books(self) -> int:
+        """The most books that are multiplied with as many others at a time."""
+        return min(PART_BOOKS, self.largest_block)
+
     @property
     def block_books(self) -> int:
         """The size of a block: as large as it can be while the tiles still keep all cores busy."""
@@ -112,13 +119,14 @@ class Tiling:
     """Packed vectors, each with its ``block``, which meets the blocks ``first_partner`` to ``last_partner``.
 
     Blocks meet only within the same ``group``. Unless the tiling ``repeats`` books, there is one group and no pair
-    meets twice; the average book is then in ``copies`` tiles.
+    meets twice; there are then so many ``blocks``, and the average book is in ``copies`` tiles.
     """
 
     placed: DataFrame
     tasks: int
     repeats: bool = False
     copies: float = 1
+    blocks: int = 1
 
     def compare(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every tile."""
@@ -128,7 +136,7 @@ class Tiling:
             folder = storage.qualify(self.placed.sparkSession, scratch.new_folder(self.placed.sparkSession, "blocks"))
             if is_reachable(folder):
                 return self._compare_written(kernel, schema, folder)
-            _log.warning("Tasks cannot read %s, so every block is shuffled to each of its tiles.", folder)
+            return self._compare_scanned(kernel, schema)
 
         def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(list(batches))
@@ -156,6 +164,27 @@ class Tiling:
         named = self._to_tiles(blocks).groupBy("task", "low", "high").count().where("count = 2 or low = high")
         return named.sortWithinPartitions("low", "high").mapInArrow(on_tiles, schema)
 
+    def _compare_scanned(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Write each block as one row. A nested-loop join of that table with itself makes a task scan two files."""
+
+        def as_row(block: pa.Table) -> pa.Table:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema) as writer:
+                writer.write_table(block)
+            return block.select(keys)[:1].append_column("books", pa.array([sink.getvalue().to_pybytes()]))
+
+        def on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in (tile for batch in batches for tile in zip(*batch.columns)):
+                sides = [pa.ipc.open_stream(books.as_py()).read_all() for books in tile if books.is_valid]
+                yield from _meet(kernel, [_in_parts(side) for side in sides])
+
+        keys = ["block", "first_partner", "last_partner"]
+        blocks = self.placed.repartitionById(self.blocks, "block").groupBy("block")
+        rows = materialize(blocks.applyInArrow(as_row, "block int, first_partner int, last_partner int, books binary"))
+        partners = rows.selectExpr("block as partner", "books as partner_books").hint("shuffle_replicate_nl")
+        tiles = rows.join(partners, F.expr("partner between greatest(block, first_partner) and last_partner"))
+        return tiles.selectExpr("books", "if(partner = block, null, partner_books)").mapInArrow(on_tiles, schema)
+
     def _to_tiles(self, rows: DataFrame) -> DataFrame:
         """Copy rows to each ``low, high`` tile of their block. Tasks get tiles in turn, as a hash leaves some idle."""
         tasks = max(1, min(self.tasks, _MAX_TASKS))
@@ -199,10 +228,10 @@ def prepare(vectors: DataFrame | Measured) -> Prepared:
 
 
 def all_with_all(vectors: Prepared, block: Callable[[int], Column] | None = None, all_written: bool = False) -> Tiling:
-    """Every two books meet in exactly one tile. ``block`` deals books into a number of blocks; by default at random."""
+    """Every two books meet in exactly one tile. A function ``block`` may deal them into a number of blocks."""
     n_blocks = _blocks_for(vectors.books, vectors.written_block_books if all_written else vectors.block_books)
-    placed = _place(vectors, (block or _random_block)(n_blocks), range(n_blocks))
-    return Tiling(placed, _triangle(n_blocks), copies=n_blocks)
+    placed = _place(vectors, block(n_blocks) if block else _own_block(vectors, n_blocks), range(n_blocks))
+    return Tiling(placed, _triangle(n_blocks), copies=n_blocks, blocks=n_blocks)
 
 
 def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tiling:
@@ -211,12 +240,12 @@ def with_corpus(corpus: Prepared, others: Prepared, within_corpus: bool) -> Tili
     corpus_blocks = _blocks_for(corpus.books, min(size, corpus.largest_block))
     other_blocks = math.ceil(others.books / min(size, others.largest_block))
     corpus_partners = range(0 if within_corpus else corpus_blocks, corpus_blocks + other_blocks)
-    placed = _place(corpus, _random_block(corpus_blocks), corpus_partners).unionByName(
-        _place(others, corpus_blocks + _random_block(other_blocks or 1), range(corpus_blocks))
+    placed = _place(corpus, _own_block(corpus, corpus_blocks), corpus_partners).unionByName(
+        _place(others, corpus_blocks + _own_block(others, other_blocks or 1), range(corpus_blocks))
     )
     tasks = corpus_blocks * other_blocks + (_triangle(corpus_blocks) if within_corpus else 0)
     copies = (corpus.books * len(corpus_partners) + others.books * corpus_blocks) / max(corpus.books + others.books, 1)
-    return Tiling(placed, tasks, copies=copies)
+    return Tiling(placed, tasks, copies=copies, blocks=corpus_blocks + other_blocks)
 
 
 def against_corpus(corpus: Prepared, others: Prepared) -> Tiling | Sweep:
@@ -266,7 +295,10 @@ def within_groups(vectors: Prepared, seats: DataFrame, copies: int) -> Tiling:
 
 
 def _in_parts(block: pa.Table) -> list[Block]:
-    return cut(block.sort_by([("pool", "ascending"), ("book_id", "ascending")]), PART_BOOKS)
+    order = [("pool", "ascending"), ("book_id", "ascending")]
+    if "place" in block.column_names:
+        return [Block(part.sort_by(order)) for part in pieces(block.sort_by("place"), PART_BOOKS)]
+    return cut(block.sort_by(order), PART_BOOKS)
 
 
 def _meet(kernel: Kernel, sides: list[list[Block]]) -> Iterator[pa.RecordBatch]:
@@ -280,6 +312,12 @@ def _place(vectors: Prepared, block: Column, partners: range) -> DataFrame:
     return placed if vectors.books and partners else placed.limit(0)
 
 
+def _own_block(vectors: Prepared, n_blocks: int) -> Column:
+    if "place" in vectors.frame.columns:
+        return F.least(F.floor(F.col("place") * n_blocks), F.lit(n_blocks - 1))
+    return _random_block(n_blocks)
+
+
 def _random_block(n_blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64("book_id"), F.lit(n_blocks))
 
