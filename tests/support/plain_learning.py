@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import fmean
 
-from tests.support.plain_catalog import acquire_corpus, listed
+from tests.support.plain_catalog import acquire_corpus, listed, mirror_books
 from tests.support.porter2 import stem
 from tests.support.tables import as_tuples, read_rows, run_sql
 from tomekin.plans.catalog_sql import ELIGIBLE_LABELS
@@ -17,11 +17,11 @@ def _tokens(folder) -> dict[int, list[str]]:
     return {book: re.findall("[a-z]+", (text or "").lower()) for book, text, _ in read_rows(folder, "book_texts")}
 
 
-def _stem_counts(folder) -> dict[int, Counter]:
+def _stem_counts(folder, books: dict[int, list[str]] | None = None) -> dict[int, Counter]:
     stopped = {entry for (line,) in read_rows(folder, "stop_words") for entry in re.split(r"(?a)\s+", line)}
     return {
         book: Counter(each for each in map(stem, tokens) if len(each) > 2 and each not in stopped)
-        for book, tokens in _tokens(folder).items()
+        for book, tokens in (_tokens(folder) if books is None else books).items()
     }
 
 
@@ -153,12 +153,37 @@ def cross_validate(sets, subjects, sims, pool: str, k=10, smoothing=1, n_folds=1
         yield fold, len(test), *map(fmean, zip(*scores))
 
 
-def _posterior(tallies: Counter, subject: str, j: int, k: int, smoothing: float) -> float:
+def _posterior(tallies: Counter, subject: str, j: int, k: int, smoothing: float, decimals: int = 9) -> float:
     def joint(has: bool) -> float:
         books = sum(tallies[subject, has, each] for each in range(k + 1))
         return (smoothing + books) * (smoothing + tallies[subject, has, j]) / (smoothing * (k + 1) + books)
 
-    return round(joint(True) / (joint(True) + joint(False)), 9)
+    return round(joint(True) / (joint(True) + joint(False)), decimals)
+
+
+def classify_new_books(folder):
+    stored, k = _stem_counts(folder), 10
+    sets = {book: own for book, own in label_sets(read_rows(folder, "book_labels")).items() if book in stored}
+    subjects, df = set().union(*sets.values()), Counter(word for book in sets for word in stored[book])
+    tokens = {book: re.findall("[a-z]+", text.lower()) for book, (_, text, _) in mirror_books(folder).items()}
+    weights = {
+        book: {word: n * math.log10(len(sets) / df[word]) for word, n in counts.items() if word in df}
+        for book, counts in (_stem_counts(folder, tokens) | stored).items()
+    }
+
+    def seen(book: int) -> Counter:
+        sims = {other: round(cosine(weights[book], weights[other]) or 0, 9) for other in sets if other != book}
+        return Counter(subject for other in sorted(sims, key=lambda b: (-sims[b], b))[:k] for subject in sets[other])
+
+    tallies = Counter()
+    for book in sets:
+        counts = seen(book)
+        tallies.update((subject, subject in sets[book], counts[subject]) for subject in subjects)
+    for book in (book for book in tokens.keys() - stored.keys() if any(weights[book].values())):
+        counts = seen(book)
+        chance = {subject: _posterior(tallies, subject, counts[subject], k, 1, decimals=17) for subject in subjects}
+        for rank, subject in enumerate(sorted(subjects, key=lambda own: (-round(chance[own], 9), own)), start=1):
+            yield book, subject, counts[subject], chance[subject], round(chance[subject], 9) > 0.5, rank
 
 
 def _means(per_fold: list[tuple]) -> tuple:

@@ -21,6 +21,7 @@ TESTED_ELSEWHERE = {
     "approx_unique_words",
     "label_lists",
     "listed_vector_sizes",
+    "load_listed_vectors",
     "load_text_folder",
     "predict_subjects_sampled",
     "rdf_custom_query",

@@ -28,6 +28,7 @@ from tomekin.plans import (
     experiments,
     graph,
     multilabel,
+    new_books,
     prediction,
     sizes,
     stems,
@@ -59,6 +60,7 @@ _JOB_MODULES = (
     evaluation,
     multilabel,
     experiments,
+    new_books,
     streams,
 )
 

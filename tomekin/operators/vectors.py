@@ -75,16 +75,18 @@ def tfidf_cells(vectors: DataFrame | Measured) -> DataFrame:
     The weight is null for a word that all books hold, and an empty vector has one cell of nulls.
     """
     saved = as_measured(vectors)
-    cells = saved.frame.select(*_other_columns(saved.frame), F.inline_outer(_entries()))
-    weight = F.col("n") * F.col("idf")
-    with_idf = lookup_join(cells, document_frequencies(saved).select("word_id", "idf"), "word_id", "left")
-    return with_idf.withColumn("weight", F.when(F.abs(weight) > NEGLIGIBLE_WEIGHT, weight)).drop("idf")
+    return _weighted_cells(saved.frame, document_frequencies(saved))
 
 
 def tfidf(vectors: DataFrame | Measured) -> DataFrame:
     """The packed TF-IDF vector of each packed count vector, empty if no weight remains. Other columns are kept."""
     saved = as_measured(vectors)
-    return pack(tfidf_cells(saved), "weight", _other_columns(saved.frame))
+    return weighted_by(saved.frame, document_frequencies(saved))
+
+
+def weighted_by(vectors: DataFrame, idfs: DataFrame | Measured) -> DataFrame:
+    """Like ``tfidf``, with the ``word_id, idf`` of other books. A word that these lack has no weight."""
+    return pack(_weighted_cells(vectors, idfs), "weight", _other_columns(vectors))
 
 
 def merge_by_subject(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,6 +146,13 @@ def _entries() -> Column:
     return F.arrays_zip(F.col("vec_index").alias("word_id"), F.col("vec_data").alias("n"))
 
 
+def _weighted_cells(vectors: DataFrame, idfs: DataFrame | Measured) -> DataFrame:
+    cells = vectors.select(*_other_columns(vectors), F.inline_outer(_entries()))
+    weight = F.col("n") * F.col("idf")
+    with_idf = lookup_join(cells, idfs.select("word_id", "idf"), "word_id", "left")
+    return with_idf.withColumn("weight", F.when(F.abs(weight) > NEGLIGIBLE_WEIGHT, weight)).drop("idf")
+
+
 def _other_columns(vectors: DataFrame) -> list[str]:
     return [column for column in vectors.columns if column not in ("vec_index", "vec_data")]
 
