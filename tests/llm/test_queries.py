@@ -169,18 +169,19 @@ def test_reputation_blocks_hosts_as_a_plain_posterior_says(spark, tmp_path):
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
-    # A made-up corpus: prose, then junk, copies, a shared passage of 51 short words and a benchmark leak.
+    # A made-up corpus: prose, then junk, copies, a shared passage of 51 short words and two benchmark leaks.
     clean = {number: prose(number, 150) for number in range(100, 120)}
-    passage, item = " ".join(word[:4] for word in prose(1, 51).split()), prose(2, 30)
+    passage, item = " ".join(word[:4] for word in prose(1, 51).split()), prose(2, 45)
     planted = {1: None, 2: prose(3, 200).upper(), 200: clean[100], 201: clean[101].replace(" the ", "  The ", 1)}
     planted |= {300: prose(4, 60) + "\n" + passage, 301: passage + " " + prose(5, 60), 302: passage}
-    planted[400] = f"{prose(6, 50)} {item}"
+    planted |= {400: f"{prose(6, 50)} {item}", 401: f"{item}\n{prose(7, 50)}"}
+    assert len(item) > corpus_pipeline.PASSAGE_BYTES
     folder = write_folder(tmp_path, benchmark=[(1, item)])
     docs = frame(spark, [(*doc, "xx") for doc in (clean | planted).items()], IN_LANGUAGES)
     docs = docs.withColumns({"n_chars": F.length("text").cast("long"), "kept": F.lit(0), "n_words": F.lit("own")})
 
     texts, schema = clean | planted, docs.dtypes
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [(1, 2), (200, 201), (302,), (400,)]):
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [(1, 2), (200, 201), (302,), (400, 401)]):
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in dropped}
         if name == "suffix_array_dedup":
             texts |= {doc_id: texts[doc_id].replace(passage, "") for doc_id in (300, 301)}
@@ -193,8 +194,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
 def test_each_stage_takes_odd_rows(spark, tmp_path):
     folder = write_folder(tmp_path, benchmark=[(1, "two words"), (None, None)])
-    docs = frame(spark, [(*doc, None) for doc in ODD_DOCS], IN_LANGUAGES)
-    passing = sum(not plain.base_statistics(text)[-1] for _, text in ODD_DOCS)
+    rows = [(*doc, None) for doc in ODD_DOCS]
+    docs, passing = frame(spark, rows, IN_LANGUAGES), sum(kept for kept, *_ in plain.quality_verdicts(rows))
     groups = len({plain.fingerprint(text) for _, text in ODD_DOCS})
     left = [len(stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES]
     assert left == [passing, groups, len(ODD_DOCS) - 2, len(ODD_DOCS) - 1, len(ODD_DOCS)]

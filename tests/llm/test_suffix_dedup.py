@@ -54,6 +54,13 @@ def test_periodic_and_overlapping_repeats(spark, monkeypatch, length, crowded_bu
     assert_like_brute_force(spark, [(n, "".join(part() for _ in range(n % 7))) for n in range(80)], length)
 
 
+def test_runs_of_too_few_words_are_spared_unless_they_are_long(spark):
+    four, five, unspaced = "one two three four", "a b c d eeeeeeee", "漢字かな交じり文は空白を使わない"
+    docs = [(1, f"<{four}>1<{five}>"), (2, f"[{four}]2[{five}]3[{unspaced}]"), (3, f"({unspaced})"), (4, four)]
+    found = collect(remove_repeats(frame(spark, docs), 12, min_words=5), "doc_id", "kept_text", "n_removed")
+    assert_rows(found, [(1, f"<{four}>1<>", 16), (2, f"[{four}]2[]3[]", 64), (3, "()", 48), (4, four, 0)])
+
+
 def test_kept_text_drops_characters_that_were_cut_in_two(spark):
     docs = [(1, "1é-shared-é2"), (2, "3©-shared-è4"), (3, None), (4, "whole")]
     found = collect(remove_repeats(frame(spark, docs), 8), "doc_id", "kept_bytes", "kept_text", "removed_spans")

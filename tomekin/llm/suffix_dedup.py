@@ -22,15 +22,18 @@ from tomekin.sources.scratch import materialize
 
 # A longer region is cut into several, so a huge document is ranked by many tasks.
 REGION_WINDOWS = 2**16
+# Some scripts put no space between words, so a run counts at least one word for this many bytes.
+BYTES_PER_WORD = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CUT = "removed_spans array<struct<start: long, end: long>>, n_removed long, kept_bytes binary, kept_text string"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int = 0) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts anywhere else.
 
-    All occurrences go, also those within one document and those that overlap; no string crosses documents. Adds:
+    All occurrences go, also those within one document and those that overlap; no string crosses documents. A maximal
+    run of such bytes is spared if it has fewer than ``min_words`` words, of which one cut at its edge is one. Adds:
 
     * ``n_bytes`` and ``n_removed``;
     * ``removed_spans``: the maximal removed runs in order, as byte offsets ``start`` to before ``end``;
@@ -47,7 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     with _shuffle_files_dropped(spark), scratch.discarded_afterwards(spark):
         spans = scratch.write_measured(_repeated_spans(texts, min_bytes), location)
     found = F.col("removed_spans")
-    cut = tasks.per_text(spark, _cut, _CUT, F.when(found.isNotNull(), text_bytes()), spans=found)
+    text = F.when(found.isNotNull(), text_bytes())
+    cut = tasks.per_text(spark, partial(_cut, min_words=min_words), _CUT, text, spans=found)
     return with_fields(attach(docs, spans), cut).withColumns(
         {
             "kept_bytes": F.coalesce("kept_bytes", text_bytes()),
@@ -113,19 +117,14 @@ def _between_unique(batches: tasks.Batches, length: int) -> tasks.Batches:
         yield pa.record_batch(keys | {"at": low - offsets[rows], "text": regions})
 
 
-def _cut(batch: pa.RecordBatch) -> dict:
-    """The fields of ``_CUT``. What is kept is null for a text without spans, which was not sent here."""
+def _cut(batch: pa.RecordBatch, min_words: int = 0) -> dict:
+    """The fields of ``_CUT``. What is kept is null for a text that loses nothing; one without spans was not sent."""
     merged, fragments = [], []
     for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-        if spans is None:
-            merged.append([])
-            fragments.append(None)
-            continue
-        starts, ends = np.array(sorted((span["start"], span["end"]) for span in spans)).T
-        opens, ends = arrays.merge_spans(starts, ends)
-        starts, ends = starts[opens].tolist(), ends.tolist()
-        merged.append(list(zip(starts, ends)))
-        fragments.append([text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])])
+        runs = [run for run in _maximal_runs(spans) if _has_words(text, *run, min_words)] if spans else []
+        edges = [0, *(edge for run in runs for edge in run), None]
+        merged.append(runs)
+        fragments.append([text[start:end] for start, end in zip(edges[::2], edges[1::2])] if runs else None)
     texts = [kept and "".join(part.decode(errors="ignore") for part in kept) for kept in fragments]
     return {
         "removed_spans": pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
@@ -135,6 +134,16 @@ def _cut(batch: pa.RecordBatch) -> dict:
     }
 
 
+def _maximal_runs(spans: list[dict]) -> Iterator[tuple[int, int]]:
+    starts, ends = np.array(sorted((span["start"], span["end"]) for span in spans)).T
+    opens, ends = arrays.merge_spans(starts, ends)
+    return zip(starts[opens].tolist(), ends.tolist())
+
+
+def _has_words(text: bytes, start: int, end: int, n_words: int) -> bool:
+    return end - start >= n_words * BYTES_PER_WORD or len(text[start:end].split()) >= n_words
+
+
 @contextmanager
 def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
     """Free the disk of each step's shuffles once its table is written, rather than when the JVM collects them."""
