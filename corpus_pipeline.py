@@ -16,7 +16,7 @@ from tomekin.sources import scratch, storage
 from tomekin.sources.tables import table_location
 
 # Repeated passages of over 50 words are to go. Prose takes five bytes a word or more, and this still holds at four.
-PASSAGE_BYTES = 200
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of ``PASSAGE_BYTES`` that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every passage of over 50 words that occurs twice, and bring ``n_chars`` up to date.
 
-    A document of which this leaves only white space goes. One that loses nothing stays as it is, even if it is null.
+    A shorter one is a quotation rather than a copy. It stays, so the next stage sees it if it is a benchmark item.
+    A document of which only white space is left goes. One that loses nothing stays as it is, even if it is null.
     Repeated rows cut each other, and a very long text is cut like any other.
     """
-    cut = suffix_dedup.remove_repeats(for_all_cores(docs).select("doc_id", "text", _whole_row()), PASSAGE_BYTES)
+    rows = for_all_cores(docs).select("doc_id", "text", _whole_row())
+    cut = suffix_dedup.remove_repeats(rows, PASSAGE_BYTES, PASSAGE_WORDS)
     is_whole = F.col("n_removed") == 0
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
