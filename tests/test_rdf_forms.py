@@ -38,7 +38,7 @@ def differing_files() -> dict[str, str]:
         "2.rdf": plain[2].replace("xml:base", f"{unused} xml:base"),
         "3.rdf": plain[3].replace("http://ns.example/library/", "urn:own:"),
         "4.rdf": plain[4].replace("http://ns.example/", "http://other.example/"),
-        "5.rdf": plain[5].replace("ns.example", "x.example").replace("lib:", "b:").replace(":lib=", ":b="),
+        "5.rdf": plain[5].replace("ns.ex", "x.ex").replace("lib:", "b:").replace(":lib=", ':lib="urn:idle:" xmlns:b='),
     }
 
 

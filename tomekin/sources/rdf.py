@@ -46,7 +46,7 @@ STATEMENT_COLUMNS = {
 }
 # The standard namespaces of RDF and of Dublin Core. That of books and agents is a catalog's own.
 STANDARD_NAMESPACES = {"rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#", "dcterms": "http://purl.org/dc/terms/"}
-# The prefixes that the jobs use. Where a file does not declare one, the first of these names that it has tells it.
+# The prefixes that the jobs use. Where a file does not use one, the first of these names that it has tells it.
 TELLING_NAMES = {
     "rdf": ("RDF",),
     "dcterms": ("issued", "title", "language", "subject", "creator"),
@@ -112,7 +112,8 @@ class _Document:
 
     def __init__(self, path: str, content: str, given: dict[str, str], short_forms: bool):
         self._root, self.declared = _parse(content)
-        self.own = [(prefix, uri) for prefix in TELLING_NAMES for uri in self._namespaces_of(prefix, given)]
+        used = [(prefix, uri) for prefix, uri in self.declared if prefix in TELLING_NAMES and f"{prefix}:" in content]
+        self.own = [(prefix, uri) for prefix in TELLING_NAMES for uri in self._namespaces_of(prefix, given, used)]
         self._rdf = self.own[0][1]
         self._path, self._short_forms = path, short_forms
         self._node_numbers, self._found = itertools.count(1), []
@@ -123,10 +124,10 @@ class _Document:
             self._visit_node(node, _base_of(self._root, ""), (None, None))
         return self._found
 
-    def _namespaces_of(self, prefix: str, given: dict[str, str]) -> list[str]:
+    def _namespaces_of(self, prefix: str, given: dict[str, str], used: list[tuple[str, str]]) -> list[str]:
         if prefix in given:
             return [given[prefix]]
-        if declared := [uri for each, uri in self.declared if each == prefix]:
+        if declared := [uri for each, uri in used if each == prefix]:
             return declared
         tags = [_split(tag) for element in self._root.iter() for tag in (element.tag, *element.attrib)]
         told = [uri for telling in TELLING_NAMES[prefix] for uri, local in tags if uri and local == telling]
