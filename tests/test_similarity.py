@@ -161,6 +161,8 @@ def assert_nearly_the_best(found: list[tuple], ranked: list[tuple], k: int = 10)
     assert np.mean([reached / best for best, reached in sums]) >= 0.9
     close = [reached >= best - 0.01 for _, best, reached in places if best >= 0.5]
     assert sum(close) >= 0.95 * len(close)
+    wanted = {(book, other) for book, rank, other, _ in ranked if rank <= k}
+    assert len(wanted & {(book, other) for book, _, other, _ in found}) >= 0.9 * len(wanted)
 
 
 def test_approximate_searches_with_a_third_of_copies(spark):
