@@ -17,7 +17,6 @@ from tomekin.operators.blocks import (
     densify,
     dot_products,
     small_word_ids,
-    strips,
 )
 from tomekin.workers import send_with_tasks
 
