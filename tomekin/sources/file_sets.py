@@ -4,8 +4,8 @@ Spark's readers gather the name of every file on the driver, open files before a
 row for an empty one. Here the names are a table, and the content is a column computed from it. So a file is not opened
 if it is not among the names asked for, if a filter on its name drops it, or if nothing uses its content.
 
-The tasks use PyArrow. For a glob pattern, or a file system that PyArrow cannot reach, Spark's readers stand in. The
-names then lie in the driver's JVM, and the time of an empty file is not known.
+The tasks use PyArrow, and enter only the folders that a glob pattern can lead through. On a file system that PyArrow
+cannot reach, Spark's readers stand in. The names then lie in the driver's JVM, and an empty file's time is not known.
 """
 
 import math
@@ -19,7 +19,9 @@ from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomekin.functions.building import constant
 from tomekin.sources import storage
+from tomekin.sources.globs import Glob, Routes, follow, has_matched, is_hidden
 from tomekin.sources.scratch import materialize, measure
 from tomekin.sources.task_files import Stores, file_type
 from tomekin.workers import send_with_tasks
@@ -37,13 +39,17 @@ ENTRIES_AT_A_TIME, BYTES_AT_A_TIME = 10_000, 8 * 2**20
 SPLITS_PER_TASK = 16
 
 _ENTRY = pa.struct({"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+# A folder that is still to be listed has no length, but the routes that lead on from it.
+_STEP_SCHEMA = f"{LISTING_SCHEMA}, routes array<array<string>>"
+_STEP = pa.struct([*_ENTRY, pa.field("routes", pa.list_(pa.list_(pa.string())))])
 
 
 @dataclass
 class FileSet:
     """The files at some ``locations``: folders, single files or glob patterns.
 
-    Files in subfolders count only if the set is ``recursive``. Names that begin with ``_`` or ``.`` are hidden.
+    A folder that matches a pattern stands for its files. Those in subfolders count only if the set is ``recursive``.
+    Names that begin with ``_`` or ``.`` are hidden.
     """
 
     spark: SparkSession
@@ -53,7 +59,7 @@ class FileSet:
     @cached_property
     def is_in_reach(self) -> bool:
         """Whether tasks can list and open the files by themselves."""
-        return all(file_type(uri) in (FileType.File, FileType.Directory) for uri in self._uris)
+        return all(file_type(glob.root) in (FileType.File, FileType.Directory) for glob in self._globs)
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -73,25 +79,32 @@ class FileSet:
         return from_binary_files(scan).coalesce(tasks).union(files.where("length = 0").withColumn("bytes", F.lit(b"")))
 
     @cached_property
-    def _uris(self) -> list[str]:
-        return [storage.qualify(self.spark, location) for location in self.locations]
+    def _globs(self) -> list[Glob]:
+        return [storage.as_glob(self.spark, location) for location in self.locations]
 
     @cached_property
     def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", self.recursive).load(self._uris)
+        uris = [storage.qualify(self.spark, location) for location in self.locations]
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", self.recursive).load(uris)
 
     def _listed_by_tasks(self) -> DataFrame:
         """Each pass lists the folders that the one before has left, which are its rows without a length."""
         walk = partial(_walk, recursive=self.recursive, further_folders=FOLDERS_PER_TASK)
-        roots = F.explode(F.lit(self._uris).cast("array<string>")).alias("path")
+        starts = [{"path": glob.root, "routes": glob.routes} for glob in self._globs]
+        roots = F.inline(constant(starts, "array<struct<path: string, routes: array<array<string>>>>"))
         waiting, passes = self.spark.range(1, numPartitions=1).select(roots), []
         while True:
-            entries = measure(waiting.mapInArrow(walk, LISTING_SCHEMA), folders=F.count_if(F.isnull("length")))
-            passes.append(entries.frame.where(F.isnotnull("length")))
+            entries = measure(waiting.mapInArrow(walk, _STEP_SCHEMA), folders=F.count_if(F.isnull("length")))
+            passes.append(entries.frame.where(F.isnotnull("length")).drop("routes"))
             if not (left := entries.figures["folders"]):
                 return reduce(DataFrame.union, passes)
             tasks = min(left, max(self.spark.sparkContext.defaultParallelism, math.ceil(left / FOLDERS_PER_TASK)))
-            waiting = entries.frame.where(F.isnull("length")).select("path").repartition(tasks, "path")
+            waiting = entries.frame.where(F.isnull("length")).select("path", "routes").repartition(tasks, "path")
+
+
+def path_prefix(spark: SparkSession, location: str) -> str:
+    """How every ``path`` at a folder or pattern begins: up to the slash after the last name without a wildcard."""
+    return storage.join(storage.as_glob(spark, location).root, "")
 
 
 def file_name() -> Column:
@@ -124,23 +137,24 @@ def from_binary_files(scan: DataFrame) -> DataFrame:
 def _walk(batches: Iterator[pa.RecordBatch], recursive: bool, further_folders: int) -> Iterator[pa.RecordBatch]:
     stores = Stores()
 
-    def below(folder: str) -> Iterator[tuple]:
+    def below(folder: str, routes: Routes) -> Iterator[tuple]:
         nonlocal further_folders
         for info in stores.entries(folder):
-            path, is_folder = f"{folder.rstrip('/')}/{info.base_name}", recursive and info.type == FileType.Directory
-            if info.base_name.startswith(("_", ".")):
-                continue
-            if is_folder and further_folders:
+            path, onward = f"{folder.rstrip('/')}/{info.base_name}", follow(routes, info.base_name)
+            if has_matched(routes) and (recursive or info.is_file) and not is_hidden(info.base_name):
+                onward.append([])
+            leads_on = onward and info.type == FileType.Directory
+            if leads_on and further_folders:
                 further_folders -= 1
-                yield from below(path)
-            elif is_folder or info.is_file:
-                yield _entry(path, info)
+                yield from below(path, onward)
+            elif leads_on or (info.is_file and has_matched(onward)):
+                yield *_entry(path, info), onward
 
-    def at(path: str) -> Iterator[tuple]:
+    def at(path: str, routes: Routes) -> Iterator[tuple]:
         info = stores.info(path)
-        return iter([_entry(path, info)]) if info.is_file else below(path)
+        return iter([(*_entry(path, info), routes)]) if info.is_file else below(path, routes)
 
-    return _in_batches(entry for batch in batches for path in batch["path"].to_pylist() for entry in at(path))
+    return _in_batches((entry for batch in batches for row in batch.to_pylist() for entry in at(**row)), _STEP)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +179,6 @@ def _entry(path: str, info: FileInfo) -> tuple:
     return (path, info.size, info.mtime_ns // 10**6 * 1000) if info.is_file else (path, None, None)
 
 
-def _in_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+def _in_batches(entries: Iterator[tuple], kind: pa.StructType = _ENTRY) -> Iterator[pa.RecordBatch]:
     while rows := list(islice(entries, ENTRIES_AT_A_TIME)):
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))

@@ -7,6 +7,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomekin.sources.globs import Glob, Routes, follow, has_matched, is_hidden
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -21,10 +23,33 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def as_glob(spark: SparkSession, location: str) -> Glob:
+    """``location`` as a pattern, unless something has that very name."""
+    file_system, path = _open(spark, location)
+    uri = file_system.makeQualified(path).toString()
+    return Glob.literal(uri) if file_system.exists(path) else Glob.parse(uri)
+
+
+def matches(spark: SparkSession, location: str) -> Iterator[str]:
+    """The URI of what lies at ``location``, or those that match it as a pattern. Each is sought only when asked for."""
+    glob = as_glob(spark, location)
+    file_system, root = _open(spark, glob.root)
+
+    def at(status, routes: Routes) -> Iterator[str]:
+        if has_matched(routes):
+            yield status.getPath().toString()
+        if any(routes) and status.isDirectory():
+            for entry in _iterate(file_system.listStatusIterator(status.getPath())):
+                yield from at(entry, follow(routes, entry.getPath().getName()))
+
+    if file_system.exists(root):
+        yield from at(file_system.getFileStatus(root), glob.routes)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or a folder at ``location``, or one that matches it as a glob pattern."""
+    """Whether there is a file or a folder at ``location``."""
     file_system, path = _open(spark, location)
-    return file_system.exists(path) or bool(file_system.globStatus(path))
+    return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -49,12 +74,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of some file at or below ``location`` that is not hidden, found without listing all of them."""
-    file_system, path = _open(spark, location)
-    for match in file_system.globStatus(path) or ():
-        files = file_system.listFiles(match.getPath(), True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
+    for match in matches(spark, location):
+        file_system, path = _open(spark, match)
+        for status in _iterate(file_system.listFiles(path, True)):
+            if not is_hidden(name := status.getPath().getName()):
                 return name
     return None
 
@@ -110,6 +133,11 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.write(content)
 
 
+def _iterate(remote) -> Iterator:
+    while remote.hasNext():
+        yield remote.next()
+
+
 def _string_encoder(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tomekin.functions.ids import id_from_file_name, text_file_name
 from tomekin.functions.votes import format_vote_line
 from tomekin.sources import storage
-from tomekin.sources.file_sets import FileSet, file_name
+from tomekin.sources.file_sets import FileSet, file_name, path_prefix
 from tomekin.sources.task_files import resolve
 
 
@@ -25,9 +25,11 @@ def read_file_tree(spark: SparkSession, root: str, only: DataFrame | None = None
 
 
 def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
-    """Turn rows of ``FileSet.read`` into those of ``read_file_tree``; paths are relative to ``root``."""
-    prefix = storage.qualify(files.sparkSession, root).rstrip("/") + "/"
-    path = F.col("path")
+    """Turn rows of ``FileSet.read`` into those of ``read_file_tree``; paths are relative to ``root``.
+
+    For a pattern such as ``mirror/[1-3]`` they are relative to ``mirror``, and so the same as in the whole tree.
+    """
+    prefix, path = path_prefix(files.sparkSession, root), F.col("path")
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     return _decoded(files).select(relative.alias("file_path"), "content", "modified_at")
 

@@ -78,12 +78,14 @@ class VersionedFolder:
 
 def current(spark: SparkSession, location: str) -> str:
     """Where to read ``location``: its newest finished version if it is versioned, else the location itself."""
-    if not storage.exists(spark, location):
+    first_match = next(storage.matches(spark, location), None)
+    if first_match is None:
         raise MissingInputError(f"There is nothing at {location}.")
-    folder = VersionedFolder(spark, location)
-    if not folder.exists():
+    if not VersionedFolder(spark, first_match).exists():
         return location
-    latest = folder.latest()
+    if not storage.exists(spark, location):
+        raise ValueError(f"{first_match} holds versions of an output; name it without a pattern.")
+    latest = VersionedFolder(spark, location).latest()
     if latest is None:
         raise MissingInputError(f"No write to {location} has finished yet.")
     return latest.location

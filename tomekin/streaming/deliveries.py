@@ -22,16 +22,18 @@ _NO_PLAIN_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
 class Deliveries:
-    """The files of ``folder``, as recorded under ``manifests/<name>`` of a run's output.
+    """The files of a ``folder`` or glob pattern, as recorded under ``manifests/<name>`` of a run's output.
 
     They are found by listing the folder. If there is a folder of ``notices``, text files with one path per line, only
     the files named there count. The folder is then never listed, and may hold files that are still being copied.
     """
 
     def __init__(self, run: Run, name: str, folder: str, recursive: bool, notices: str | None = None):
+        if notices and not storage.exists(run.spark, folder):
+            raise ValueError(f"Notices name the files of a folder, and {folder} is a pattern.")
         self._run, self._name, self._folder, self._recursive = run, name, folder, recursive
         self._notices = notices and run.existing(notices)
-        self._prefix = storage.qualify(run.spark, folder).rstrip("/") + "/"
+        self._prefix = file_sets.path_prefix(run.spark, folder)
         self._manifests = storage.join(run.output, "manifests", name)
         self._n_missing = 0
         storage.make_folder(run.spark, self._manifests)
