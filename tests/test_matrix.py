@@ -69,6 +69,15 @@ def test_each_stage_runs_alone_from_what_the_one_before_saved(spark, awkward_tab
     assert_rows(saved_rows(output, "reports/listed_without_text"), [(777,), (900,)])
 
 
+def test_an_unbroken_run_parses_no_vector_yet_saves_all_that_a_later_one_needs(spark, awkward_tables, output):
+    expected = plain_learning.stemmed_similarity_run(awkward_tables)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Run, "json_vectors")
+        assert_rows(stems.stemmed_similarity_run(spark, awkward_tables, output), expected)
+    assert_rows(saved_rows(output, "reports/listed_without_text"), [(777,), (900,)])
+    assert_rows(stems.stemmed_similarity_run(spark, awkward_tables, output, stages=["matrix"]), expected)
+
+
 def test_a_stopped_run_does_not_repeat_finished_stages(spark, awkward_tables, output):
     with stopping_at(matrix, "cells"):
         stems.stemmed_similarity_run(spark, awkward_tables, output)

@@ -212,7 +212,11 @@ class Run:
         location = self.require("vectors", "listing").locate("vectors")
         if tables.holds_parquet(self.spark, location):
             return only_listed(self.vectors(), self.listing())
-        return self.json_vectors(location, only=listed_books(self.listing())).frame
+        return self.listed_json_vectors(location).frame
+
+    def listed_json_vectors(self, location: str, element: str = "bigint") -> Measured:
+        """The ``json_vectors`` of the listed books."""
+        return self.json_vectors(location, element, only=listed_books(self.listing()))
 
     def json_vectors(self, location: str, element: str = "bigint", only: DataFrame | None = None) -> Measured:
         """The JSON sparse vectors at ``location``, of all books or ``only`` these; unsound ones are quarantined.
