@@ -36,6 +36,9 @@ def work(step: str, text: pa.StringArray) -> None:
         case "language":
             model = language_id.LanguageModel(list("abcd"), np.zeros((2**18, 4), np.float32))
             language_id._predict(batch, SimpleNamespace(value=model), 8.0)
+        case "200 languages":
+            model = language_id.LanguageModel(list(map(str, range(200))), np.zeros((2**15, 200), np.float32))
+            language_id._predict(batch, SimpleNamespace(value=model), 8.0)
 
 
 if __name__ == "__main__":

@@ -4,13 +4,15 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import IN_LANGUAGES, ODD_DOCS, collect, frame, read
-from tomekin.llm import queries
-from tomekin.llm.language_id import Evidence, fit_languages, identify_languages, select_mixtures
+from tests.support.compare import rows_of
+from tomekin.llm import language_id, queries
+from tomekin.llm.language_id import Evidence, LanguageModel, fit_languages, identify_languages, select_mixtures
 
 # Made-up languages.
 SYLLABLES = {"aa": "ka lo mi ne ru sa".split(), "bb": "sch ung ei ber tz ka".split(), "cc": "до ра жи ус ме".split()}
@@ -61,13 +63,45 @@ def test_without_labels_every_language_is_undetermined(spark):
     assert collect(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("und", 0)]
 
 
-def test_the_greedy_choice_equals_a_search_of_all_sets():
+def test_a_saved_model_judges_a_stream_as_the_fitted_one_judges_a_table(spark, model, tmp_path):
+    saved, arrivals, judged = (str(tmp_path / name) for name in ("model", "arrivals", "judged"))
+    model.save(spark, saved)
+    loaded = LanguageModel.load(spark, saved)
+    assert loaded.languages == model.languages and np.array_equal(loaded.log_likelihoods, model.log_likelihoods)
+
+    docs = frame(spark, [(1, sentence("bb", 40) + sentence("cc", 60)), (2, None)]).select("doc_id", "text")
+    docs.write.parquet(arrivals)
+    stream = identify_languages(spark.readStream.schema(docs.schema).parquet(arrivals), loaded).writeStream
+    stream.trigger(availableNow=True).start(judged, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(spark.read.parquet(judged)) == rows_of(identify_languages(docs, model))
+
+
+def test_a_model_without_languages_is_saved_and_too_large_a_one_is_not_loaded(spark, model, tmp_path, monkeypatch):
+    LanguageModel([], np.zeros((1024, 0), np.float32)).save(spark, str(tmp_path / "empty"))
+    model.save(spark, str(tmp_path / "large"))
+    monkeypatch.setattr(language_id, "MAX_MODEL_BYTES", 2**20)
+    assert LanguageModel.load(spark, str(tmp_path / "empty")).languages == []
+    with pytest.raises(ValueError, match="has over"):
+        LanguageModel.load(spark, str(tmp_path / "large"))
+
+
+def test_likelihoods_do_not_depend_on_the_portions(model, monkeypatch):
+    words = pa.array((sentence("aa", 20) + sentence("cc", 20) + "ka" * 50).split())
+    whole = model.likelihoods(words)
+    monkeypatch.setattr(language_id, "CELLS_AT_A_TIME", 1)
+    np.testing.assert_allclose(model.likelihoods(words), whole, rtol=1e-6)
+
+
+@pytest.mark.parametrize("cells", [2**17, 100], ids=["at once", "in portions"])
+def test_the_greedy_choice_equals_a_search_of_all_sets(monkeypatch, cells):
+    monkeypatch.setattr(language_id, "CELLS_AT_A_TIME", cells)
     draw, documents = np.random.default_rng(0), []
     for _ in range(40):
         sources = draw.choice(4, size=draw.integers(1, 80), p=draw.dirichlet([0.4] * 4))
         documents.append(np.where(np.arange(4)[:, None] == sources, 1, draw.uniform(0.001, 0.01, (4, len(sources)))))
     lengths = np.array([words.shape[1] for words in documents])
-    shares, _ = select_mixtures(Evidence(np.hstack(documents), np.ones(lengths.sum()), lengths), penalty=8)
+    evidence = Evidence(np.hstack(documents), np.arange(lengths.sum()), np.ones(lengths.sum()), lengths)
+    shares, _ = select_mixtures(evidence, penalty=8)
     for found, words in zip(shares.T, documents):
         sets = [list(chosen) for size in range(1, 5) for chosen in combinations(range(4), size)]
         fits = [(*plain.mixture(words[chosen]), chosen) for chosen in sets]

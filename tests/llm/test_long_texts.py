@@ -20,7 +20,7 @@ from tomekin.llm.suffix_dedup import remove_repeats
 from tomekin.llm.words import LETTER_RUNS, Words
 
 WORKER_MB = 400
-STEPS = ["suffix screen", "quality", "fingerprint", "round trip", "token file", "terms", "language"]
+STEPS = ["suffix screen", "quality", "fingerprint", "round trip", "token file", "terms", "language", "200 languages"]
 TEXTS = [
     *(text or "" for text in ODD_TEXTS),
     prose(1, 300),

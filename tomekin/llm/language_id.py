@@ -7,7 +7,7 @@ the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, "Automati
 of Multilingual Documents", 2014).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.llm import arrays, tasks
@@ -35,6 +35,8 @@ SHARED_WEIGHT = 0.01
 # Any word may be a name or a loan, so it is at least this likely in each language, relative to its best one.
 LEAST_LIKELIHOOD = 1e-3
 EM_STEPS = 12
+# A task works on about this many likelihoods at a time, however many languages and words there are.
+CELLS_AT_A_TIME = 2**17
 
 _GRAMS_AT_A_TIME = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,43 +50,74 @@ class LanguageModel:
     languages: list[str]
     log_likelihoods: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
+        """The model that ``save`` has written. A table of over ``MAX_MODEL_BYTES`` is refused before it is fetched."""
+        saved = spark.read.parquet(location).select("lang", "log_likelihoods")
+        if 4 * (saved.agg(F.sum(F.array_size("log_likelihoods"))).first()[0] or 0) > MAX_MODEL_BYTES:
+            raise ValueError(f"The model at {location} has over {MAX_MODEL_BYTES} bytes.")
+        rows = saved.toArrow().sort_by("lang")
+        values = pc.list_flatten(rows["log_likelihoods"]).to_numpy()
+        by_language = values.reshape(rows.num_rows, len(values) // max(rows.num_rows, 1))
+        return cls(rows["lang"].to_pylist(), np.ascontiguousarray(by_language.T))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write a new Parquet table with a row for each language, so that later batches and streams need no fit."""
+        n_buckets, n_languages = self.log_likelihoods.shape
+        lists = arrays.list_array(self.log_likelihoods.T.ravel(), np.arange(n_languages + 1) * n_buckets)
+        rows = pa.table({"lang": pa.array(self.languages, pa.string()), "log_likelihoods": lists})
+        spark.createDataFrame(rows).write.parquet(location)
+
     def likelihoods(self, words: pa.StringArray) -> np.ndarray:
         """By language and word, the word's likelihood relative to that in its best language.
 
         Every byte starts an n-gram of each length, so their evidence is divided by the number of lengths.
         """
-        logs = np.zeros((len(words), len(self.languages)))
-        for word, bucket in grams(words, len(self.log_likelihoods)):
-            starts = arrays.run_edges(word)[:-1]
-            logs[word[starts]] += np.add.reduceat(self.log_likelihoods.take(bucket, axis=0), starts, dtype=float)
-        logs = np.ascontiguousarray(logs.T) / LONGEST_GRAM
-        return np.maximum(np.exp(logs - logs.max(axis=0)), LEAST_LIKELIHOOD)
+        found = np.empty((len(self.languages), len(words)), np.float32)
+        for some in _portions(len(words), len(self.languages)):
+            logs = np.zeros((len(words[some]), len(self.languages)))
+            for word, bucket in grams(words[some], len(self.log_likelihoods), some.stop - some.start):
+                starts = arrays.run_edges(word)[:-1]
+                logs[word[starts]] += np.add.reduceat(self.log_likelihoods.take(bucket, axis=0), starts, dtype=float)
+            logs = np.ascontiguousarray(logs.T) / LONGEST_GRAM
+            found[:, some] = np.maximum(np.exp(logs - logs.max(axis=0)), LEAST_LIKELIHOOD)
+        return found
 
 
 class Evidence(NamedTuple):
-    """The distinct words of some documents, ``lengths`` of each: their ``likelihoods`` by language, and ``counts``."""
+    """The distinct ``words`` of some documents, ``lengths`` of each, with their ``counts``.
+
+    ``likelihoods`` are by language and word, and hold a word once however many of the documents use it.
+    """
 
     likelihoods: np.ndarray
+    words: np.ndarray
     counts: np.ndarray
     lengths: np.ndarray
 
     def only(self, documents: np.ndarray) -> "Evidence":
         """The evidence of the documents that a mask selects."""
         entries = np.repeat(documents, self.lengths)
-        return Evidence(self.likelihoods.compress(entries, axis=1), self.counts[entries], self.lengths[documents])
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """For each document, the sum of ``values`` over all occurrences of its words."""
-        return np.add.reduceat(values * self.counts, arrays.offsets_of(self.lengths)[:-1], axis=-1)
+        return Evidence(self.likelihoods, self.words[entries], self.counts[entries], self.lengths[documents])
+
+    def total(self, shares: np.ndarray, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """By language and document, the sum over all occurrences of words of ``of(share * likelihood)``."""
+        offsets, sums = arrays.offsets_of(self.lengths), np.zeros(shares.shape)
+        for some in _portions(len(self.words), len(shares)):
+            first, end = np.searchsorted(offsets, some.start, "right") - 1, np.searchsorted(offsets[:-1], some.stop)
+            edges = offsets[first : end + 1].clip(some.start, some.stop) - some.start
+            joint = np.repeat(shares[:, first:end], np.diff(edges), axis=1)
+            joint *= self.likelihoods.take(self.words[some], axis=1)
+            sums[:, first:end] += np.add.reduceat(of(joint) * self.counts[some], edges[:-1], axis=-1)
+        return sums
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest shares of the ``allowed`` languages, by language and document, and their log-likelihood."""
         shares = allowed / allowed.sum(axis=0)
         for _ in range(EM_STEPS):
-            joint = np.repeat(shares, self.lengths, axis=1) * self.likelihoods
-            expected = self.total(joint / joint.sum(axis=0))
+            expected = self.total(shares, lambda joint: joint / joint.sum(axis=0))
             shares = expected / expected.sum(axis=0)
-        return shares, self.total(np.log((np.repeat(shares, self.lengths, axis=1) * self.likelihoods).sum(axis=0)))
+        return shares, self.total(shares, lambda joint: np.log(joint.sum(axis=0)))[0]
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -121,8 +154,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
     set against each other language alone, so it is low both for mixed and for doubtful texts.
 
     A text that is null or has no letter is 'und' with a score of 0 and no shares, as are all texts if the model has no
-    language. Rows are judged one by one, also repeated ones, and nothing is shuffled. A text of any length is judged
-    whole, by the counts of its distinct words. An empty table gives an empty one.
+    language. Rows are judged one by one, also repeated ones, and nothing is shuffled, so ``docs`` may be a stream. A
+    text of any length is judged whole, by the counts of its distinct words; each of these takes a worker four bytes for
+    every language. An empty table gives an empty one.
     """
     spark = docs.sparkSession
     predict = partial(_predict, model=spark.sparkContext.broadcast(model), penalty=penalty)
@@ -136,8 +170,8 @@ def select_mixtures(evidence: Evidence, penalty: float) -> tuple[np.ndarray, np.
     A set starts as the best single language. It takes the language with the next largest share in the mixture of all,
     for as long as that pays its penalty. No set fits better than all languages, which spares most documents a trial.
     """
-    alone = evidence.total(np.log(evidence.likelihoods))
-    costs = penalty + np.log(evidence.total(np.ones(len(evidence.counts)))) / 2
+    alone = evidence.total(np.ones((len(evidence.likelihoods), len(evidence.lengths))), np.log)
+    costs = penalty + np.log(np.add.reduceat(evidence.counts, arrays.offsets_of(evidence.lengths)[:-1])) / 2
     of_all, best_possible = evidence.fit(np.ones_like(alone))
     chosen = np.arange(len(alone))[:, None] == alone.round(6).argmax(axis=0)
     shares, fits, is_open = chosen.astype(float), alone.max(axis=0), True
@@ -154,11 +188,11 @@ def select_mixtures(evidence: Evidence, penalty: float) -> tuple[np.ndarray, np.
     return shares, 1 / (1 + odds.sum(axis=0))
 
 
-def grams(words: pa.StringArray, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def grams(words: pa.StringArray, n_buckets: int, at_a_time: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, the word and the bucket of each n-gram of the lower-cased words with a space on either side."""
     data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", ""))
-    for first in range(0, len(data), _GRAMS_AT_A_TIME):
-        places = np.arange(first, min(first + _GRAMS_AT_A_TIME, len(data)))
+    for first in range(0, len(data), at_a_time):
+        places = np.arange(first, min(first + at_a_time, len(data)))
         word = np.searchsorted(offsets, places, "right") - 1
         ends, codes = offsets[word + 1], np.zeros(len(places), np.uint64)
         for step in range(LONGEST_GRAM):
@@ -167,12 +201,17 @@ def grams(words: pa.StringArray, n_buckets: int) -> Iterator[tuple[np.ndarray, n
             yield word[fits], ((codes[fits] * _MULTIPLIER >> 32) * n_buckets >> 32).view(np.int64)
 
 
+def _portions(n_words: int, n_languages: int) -> Iterator[slice]:
+    step = max(1, CELLS_AT_A_TIME // n_languages)
+    return (slice(first, first + step) for first in range(0, n_words, step))
+
+
 def _count_grams(batches: tasks.Batches, languages: list[str], n_buckets: int) -> tasks.Batches:
     counts = np.zeros(n_buckets * len(languages), np.int64)
     for batch in batches:
         language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         weight = np.sqrt(batch["n_docs"].to_numpy()).astype(np.int64)
-        for word, bucket in grams(batch["term"], n_buckets):
+        for word, bucket in grams(batch["term"], n_buckets, _GRAMS_AT_A_TIME):
             np.add.at(counts, bucket * len(languages) + language[word], weight[word])
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts[cells]})
@@ -184,8 +223,8 @@ def _predict(batch: pa.RecordBatch, model: Broadcast, penalty: float) -> dict:
     lengths = np.bincount(tally.text, minlength=batch.num_rows)
     shares, chances = np.zeros((batch.num_rows, len(names))), np.zeros(batch.num_rows)
     if (has_words := lengths > 0).any():
-        likelihoods = model.value.likelihoods(words.distinct).take(tally.ids, axis=1)
-        evidence = Evidence(likelihoods, tally.counts.astype(float), lengths[has_words])
+        likelihoods = model.value.likelihoods(words.distinct)
+        evidence = Evidence(likelihoods, tally.ids, tally.counts.astype(float), lengths[has_words])
         found, chances[has_words] = select_mixtures(evidence, penalty)
         shares[has_words, 1:] = found.T.round(6)
 
