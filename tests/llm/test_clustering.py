@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpus import EMBEDDINGS, frame
+from tests.llm.corpus import EMBEDDINGS, collect, frame
 from tests.support.compare import assert_rows
-from tomekin.llm.clustering import allowances, cluster_vectors, squared_distances
+from tomekin.llm.clustering import allowances, assign_vectors, cluster_vectors, squared_distances
 
 UNUSABLE = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [0.0] * 10_000]
 
@@ -17,6 +18,11 @@ def check(spark, rows: list[tuple], dimensions: int, k: int, rounds: int):
     assert_rows(found.assignments, assignments)
     assert found.centroids.tolist() == centroids
     assert sum(found.inertias) == sum(distance for *_, distance in assignments)
+
+    later = assign_vectors(frame(spark, rows, EMBEDDINGS).withColumn("Cluster", F.lit("old")), found.centroids)
+    placed = collect(later, "vec_id", "cluster", "distance")
+    assert len(placed) == len(rows)
+    assert_rows([row for row in placed if row[1:] != (None, None)], assignments)
     return found
 
 
@@ -45,6 +51,15 @@ def test_components_beyond_exact_arithmetic_are_refused(spark):
         cluster_vectors(frame(spark, [(1, [1e30, 0.0])], EMBEDDINGS), 2)
 
 
+def test_centroids_that_no_task_can_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="in each task"):
+        cluster_vectors(frame(spark, [], EMBEDDINGS), 1024, k=10_000)
+
+
+def test_no_vectors_get_no_assignments(spark):
+    assert assign_vectors(frame(spark, [], EMBEDDINGS), np.zeros((2, 4), np.int64)).isEmpty()
+
+
 def test_a_centroid_that_comes_back_loosens_no_bound():
     start, away = np.array([[0, 0], [50, 0]]), np.array([[3, 4], [50, 1]])
     assert allowances([start, away]).round(1).tolist() == [[6, 6]]

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from tomekin.functions.building import constant
 from tomekin.llm import arrays, tasks
+from tomekin.llm.frames import with_fields
 from tomekin.sources import scratch, storage
 
 # Superseded evaluations are cleared away once there are this many rows for each vector.
 MAX_EVALUATIONS = 2
 # A task computes about this many distances at a time.
 DISTANCES_AT_A_TIME = 2**21
+# Every task gets all centroids, at eight bytes a component.
+MAX_CENTROID_BYTES = 64 * 2**20
 
 # Bounds are square roots in doubles. This is far more than their rounding, and makes every tie fail the test.
 _ROUNDING = 1e-3
@@ -65,6 +68,7 @@ def cluster_vectors(
     """
     if min(dimensions, k, rounds) < 1:
         raise ValueError("dimensions, k and rounds must be at least 1.")
+    _check_size(k, dimensions)
     spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(_is_usable(dimensions))
     history = [_first_centroids(usable, dimensions, k, scale, seed)]
@@ -92,6 +96,20 @@ def cluster_vectors(
     return Clustering(final, history[-1], [inertias.get(cluster, 0) for cluster in range(len(totals))], rescanned)
 
 
+def assign_vectors(vectors: DataFrame, centroids: np.ndarray, scale: int = 1024) -> DataFrame:
+    """Add ``cluster`` and ``distance`` to rows with an ``embedding``, by the centroids of a clustering at ``scale``.
+
+    Vectors that arrive later thus get what that clustering's last assignment would have given them, ties included. Both
+    columns are null for a vector that it would leave out, and for all if there are no centroids. Rows are treated one
+    by one, also repeated ones, and nothing is shuffled, so they may be a stream. An empty table gives an empty one.
+    """
+    _check_size(*centroids.shape)
+    embedding = F.when(_is_usable(centroids.shape[1]) & F.lit(len(centroids) > 0), F.col("embedding"))
+    assign = partial(_assign, centroids=centroids, scale=scale)
+    found = tasks.per_row(vectors.sparkSession, assign, "cluster int, distance long", embedding=embedding)
+    return with_fields(vectors, found)
+
+
 def allowances(history: list[np.ndarray]) -> np.ndarray:
     """By earlier round and cluster, how much nearer to each other a vector's bounds from then may have come by now.
 
@@ -151,6 +169,11 @@ def _of_row(by_round_and_cluster: np.ndarray) -> Column:
     return constant(by_round_and_cluster.tolist(), "array<array<double>>")[F.col("round")][F.col("cluster")]
 
 
+def _check_size(k: int, dimensions: int) -> None:
+    if 8 * k * dimensions > MAX_CENTROID_BYTES:
+        raise ValueError(f"{k} centroids of {dimensions} components take over {MAX_CENTROID_BYTES} bytes in each task.")
+
+
 def _is_usable(dimensions: int) -> Column:
     return (F.array_size("embedding") == dimensions) & F.forall("embedding", lambda x: F.abs(x) < float("inf"))
 
@@ -176,8 +199,7 @@ def _evaluate(batches: tasks.Batches, centroids: np.ndarray, number: int, scale:
         if number:
             points, before = _points(batch, dimensions), batch["cluster"].to_numpy()
         else:
-            points = _quantized(batch["embedding"].flatten().to_numpy().reshape(-1, dimensions), scale)
-            before = np.full(len(points), -1)
+            points, before = _embedded(batch, dimensions, scale), np.full(batch.num_rows, -1)
         distances = squared_distances(points, centroids)
         cluster = distances.argmin(axis=1).astype(np.int32)
         padded = np.pad(distances.astype(float), ((0, 0), (0, 1)), constant_values=np.inf)
@@ -202,6 +224,17 @@ def _settle(batches: tasks.Batches, centroids: np.ndarray) -> tasks.Batches:
         yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": cluster, "distance": distance})
 
 
+def _assign(batch: pa.RecordBatch, centroids: np.ndarray, scale: int) -> pa.Array:
+    clusters, distances = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for usable in _in_slices([batch.drop_null()], centroids):
+        to_all = squared_distances(_embedded(usable, centroids.shape[1], scale), centroids)
+        clusters.append(to_all.argmin(axis=1).astype(np.int32))
+        distances.append(to_all.min(axis=1))
+    found = pa.record_batch({"cluster": np.concatenate(clusters), "distance": np.concatenate(distances)})
+    is_usable = batch["embedding"].is_valid().to_numpy(zero_copy_only=False)
+    return found.take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable)).to_struct_array()
+
+
 def _add_members(totals: np.ndarray, cluster: np.ndarray, points: np.ndarray, sign: int) -> None:
     order = np.argsort(cluster)
     edges = arrays.run_edges(cluster[order])
@@ -221,5 +254,9 @@ def _in_slices(batches: tasks.Batches, centroids: np.ndarray) -> tasks.Batches:
         yield from tasks.slices(batch, np.full(batch.num_rows, max(centroids.shape)), DISTANCES_AT_A_TIME)
 
 
+def _embedded(batch: pa.RecordBatch, dimensions: int, scale: int) -> np.ndarray:
+    return _quantized(batch["embedding"].flatten().to_numpy().reshape(-1, dimensions), scale)
+
+
 def _points(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
     return arrays.flat_bytes(batch["point"])[0].view("<i4").reshape(-1, dimensions).astype(np.int64)
