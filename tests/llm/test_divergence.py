@@ -70,3 +70,18 @@ def test_the_audit_is_the_same_with_many_shards_and_blocks_and_a_full_broadcast(
     found = divergence.audit_sources(frame(spark, CORPUS, FROM_SOURCES), min_docs=2, top_terms=5)
     assert_rows(found, plain.source_audit(CORPUS, min_docs=2, top_terms=5))
     assert 0 < sum(shard.keys.nbytes + shard.bits.nbytes for shards in sent[0].values() for shard in shards) < 20_000
+
+
+def test_without_pairs_the_terms_are_the_same_and_no_two_blocks_meet(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_SOURCES", 3)
+    meetings, make_tiles = [], divergence._tiles
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        meetings.append(tiles.where("low != high").count())
+        return tiles
+
+    monkeypatch.setattr(divergence, "_tiles", counted_tiles)
+    found = divergence.audit_sources(frame(spark, CORPUS, FROM_SOURCES), with_pairs=False)
+    assert_rows(found, [row for row in plain.source_audit(CORPUS) if row[2] == "term"])
+    assert meetings == [0]

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.llm import tasks, term_counts
@@ -30,7 +30,9 @@ BLOCK_SOURCES = 32
 _TILE = ["lang", "shard", "low", "high"]
 
 
-def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, smoothing: int = 1) -> DataFrame:
+def audit_sources(
+    docs: DataFrame, min_docs: int = 3, top_terms: int = 200, smoothing: int = 1, with_pairs: bool = True
+) -> DataFrame:
     """``lang, source, part, item, value, rank`` from rows with a ``text``, a ``lang`` and a ``source``.
 
     Terms are runs of letters A to Z, which are lower-cased, and of characters beyond ASCII. A language keeps those that
@@ -40,6 +42,9 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, smoo
     * 'term': the ``top_terms`` that occur in the group, have a larger share there than in the language, and add most to
       its divergence from the language.
 
+    The first part grows with the square of a language's sources. Where these are very many, such as the hosts of a
+    crawl, turn ``with_pairs`` off: the work then grows in step with them, and the second part stays the same.
+
     A null text, language or source counts as empty, and a group without any term still has its pairs. Every row is a
     document, also a repeated one; ids and other columns are not read. A text of any length is counted whole. An empty
     table gives an empty one.
@@ -52,8 +57,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, smoo
     with scratch.discarded_afterwards(spark):
         vocabulary = term_counts.build_vocabulary(texts, min_docs)
         counts = materialize(term_counts.recount(texts, vocabulary))
-        tiles = _tiles(materialize(_groups(texts, counts, vocabulary.shards)), counts, vocabulary.shards)
-        compare = partial(_compare, top_terms=top_terms, smoothing=smoothing)
+        tiles = _tiles(materialize(_groups(texts, counts, vocabulary.shards)), counts, vocabulary.shards, with_pairs)
+        compare = partial(_compare, top_terms=top_terms, smoothing=smoothing, with_pairs=with_pairs)
         found = tasks.per_group(tiles, _TILE, compare, "source string, part string, item string, value long")
         sums = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
         values = scratch.write_measured(sums, location).frame
@@ -71,23 +76,23 @@ def shares(counts: np.ndarray, denominator: int, smoothing: int) -> np.ndarray:
 def _groups(texts: DataFrame, counts: DataFrame, shards: DataFrame) -> DataFrame:
     """``lang, source, total, block`` with the language's ``lang_total``, ``n_kept`` terms and ``n_blocks``."""
     seen = texts.select("lang", "source", F.lit(0).alias("total")).union(counts.select("lang", "source", "total"))
-    totals = seen.groupBy("lang", "source").agg(F.sum("total").alias("total"))
+    totals = materialize(seen.groupBy("lang", "source").agg(F.sum("total").alias("total")))
     kept = shards.groupBy("lang").agg(F.sum("n_terms").alias("n_kept"))
-    language = Window.partitionBy("lang")
-    groups = totals.join(kept, "lang", "left").fillna({"n_kept": 0}).withColumns(
-        {"lang_total": F.sum("total").over(language), "n_blocks": F.ceil(F.count("*").over(language) / BLOCK_SOURCES)}
+    languages = totals.groupBy("lang").agg(
+        F.sum("total").alias("lang_total"), F.ceil(F.count("*") / BLOCK_SOURCES).alias("n_blocks")
     )
+    groups = lookup_join(totals, languages.join(kept, "lang", "left").fillna({"n_kept": 0}), "lang")
     return groups.withColumn("block", F.pmod(F.xxhash64("source"), "n_blocks"))
 
 
-def _tiles(groups: DataFrame, counts: DataFrame, shards: DataFrame) -> DataFrame:
+def _tiles(groups: DataFrame, counts: DataFrame, shards: DataFrame, with_pairs: bool) -> DataFrame:
     """A row for each group in each of its tiles. A tile of one block also gets the language's, with a null source."""
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     languages = groups.select("lang", F.col("lang_total").alias("total"), "n_kept", "n_blocks").distinct()
     without_terms = languages.where("n_kept = 0").selectExpr("lang", "0 as shard", "0L as n_terms")
     grid = lookup_join(shards.select(without_terms.columns).union(without_terms), groups, "lang")
     of_groups = grid.join(counts.drop("total").hint("merge"), ["lang", "source", "shard"], "left")
-    of_groups = of_groups.withColumn("partner", every_block).withColumns(
+    of_groups = of_groups.withColumn("partner", every_block if with_pairs else F.col("block")).withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
     totals = term_counts.add_up(counts, ["lang", "shard"]).drop("total")
@@ -96,7 +101,7 @@ def _tiles(groups: DataFrame, counts: DataFrame, shards: DataFrame) -> DataFrame
     return of_groups.unionByName(of_languages.withColumn("high", F.col("low")), allowMissingColumns=True)
 
 
-def _compare(batches: tasks.Batches, top_terms: int, smoothing: int) -> Iterator[dict]:
+def _compare(batches: tasks.Batches, top_terms: int, smoothing: int, with_pairs: bool) -> Iterator[dict]:
     rows = pa.Table.from_batches(list(batches))
     groups, language = rows.filter(rows["source"].is_valid()), rows.filter(rows["source"].is_null())
     sources, blocks = groups["source"].combine_chunks(), groups["block"].to_numpy()
@@ -108,9 +113,10 @@ def _compare(batches: tasks.Batches, top_terms: int, smoothing: int) -> Iterator
         return labels | {"item": items, "value": values}
 
     for group, p in enumerate(of_groups):
-        others = np.flatnonzero(np.arange(len(blocks)) != group if is_one_block else blocks != blocks[group])
-        sums = np.array([_terms(p, of_groups[other]).sum() for other in others], np.int64)
-        yield findings(group, "pair", sources.take(others), sums)
+        if with_pairs:
+            others = np.flatnonzero(np.arange(len(blocks)) != group if is_one_block else blocks != blocks[group])
+            sums = np.array([_terms(p, of_groups[other]).sum() for other in others], np.int64)
+            yield findings(group, "pair", sources.take(others), sums)
         if of_language and groups["slots"][group].is_valid:
             q, slots = of_language[0], groups["slots"][group].values.to_numpy()
             slots = slots[p[slots] > q[slots]]
