@@ -130,3 +130,11 @@ def test_nine_in_ten_true_neighbors_are_found_among_a_fraction_of_the_books(spar
         truth.update(zip(np.repeat(part.ids, k).tolist(), np.argpartition(sims, -k)[:, -k:].ravel().tolist()))
     assert len(found & truth) >= 0.9 * len(truth)
     assert 2 * effort.compared_pairs.value / len(table) < len(table) / 3
+
+
+def test_nine_in_ten_pairs_are_found_also_just_above_the_threshold(spark):
+    table = topic_vectors(1500)
+    truth = true_pairs(blocks.cosines(Block(table), Block(table)) * (1 - np.eye(1500)), 0.5)
+    found = {pair[:2] for pair in rows_of(approximate.similar_pairs(spark.createDataFrame(table), 0.5))}
+    narrow = {pair[:2] for pair in truth if pair[2] < 0.6}
+    assert len(narrow) > 200 and len(narrow & found) >= 0.9 * len(narrow)

@@ -150,6 +150,7 @@ def assert_nearly_all_pairs(found: list[tuple], truth: list[tuple]) -> None:
     assert_rows(found, [pair for pair in truth if pair[:2] in keys])
     clear = {pair[:2] for pair in truth if pair[2] >= 0.6}
     assert len(clear & keys) >= 0.95 * len(clear)
+    assert len(keys) >= 0.9 * len(truth)
 
 
 def assert_nearly_the_best(found: list[tuple], ranked: list[tuple], k: int = 10) -> None:
@@ -192,6 +193,8 @@ def test_a_search_that_cannot_pass_its_audit_fails(spark):
     vectors = spark.createDataFrame(packed(library(150, n_copies=5)))
     with pytest.raises(SearchError):
         approximate.nearest(vectors, 3, search=Search(quality=1.1, refinements=1, attempts=1))
+    with pytest.raises(SearchError):
+        approximate.similar_pairs(vectors, 0.5, Search(recall=0, pair_recall=1.1, attempts=1))
 
 
 def test_an_empty_sample_passes_no_audit(spark):
