@@ -71,9 +71,10 @@ class LanguageModel:
     def likelihoods(self, words: pa.StringArray) -> np.ndarray:
         """By language and word, the word's likelihood relative to that in its best language.
 
-        Every byte starts an n-gram of each length, so their evidence is divided by the number of lengths.
+        Every byte starts an n-gram of each length, so their evidence is divided by the number of lengths. Half
+        precision gives three digits down to ``LEAST_LIKELIHOOD``, and this is the largest array of a long text.
         """
-        found = np.empty((len(self.languages), len(words)), np.float32)
+        found = np.empty((len(self.languages), len(words)), np.float16)
         for some in _portions(len(words), len(self.languages)):
             logs = np.zeros((len(words[some]), len(self.languages)))
             for word, bucket in grams(words[some], len(self.log_likelihoods), some.stop - some.start):
@@ -155,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
 
     A text that is null or has no letter is 'und' with a score of 0 and no shares, as are all texts if the model has no
     language. Rows are judged one by one, also repeated ones, and nothing is shuffled, so ``docs`` may be a stream. A
-    text of any length is judged whole, by the counts of its distinct words; each of these takes a worker four bytes for
+    text of any length is judged whole, by the counts of its distinct words; each of these takes a worker two bytes for
     every language. An empty table gives an empty one.
     """
     spark = docs.sparkSession
