@@ -53,7 +53,8 @@ def combinations(required: Sequence[DataFrame], optional: Sequence[DataFrame], k
     tables = [*required, *optional]
     hows = ["inner"] * (len(required) - 1) + ["left"] * len(optional)
     tagged = reduce(DataFrame.union, [table.select(key, F.lit(n).alias("table")) for n, table in enumerate(tables)])
-    sizes = tagged.groupBy(key, "table").count().groupBy(key).agg(F.product("count").alias("size"))
+    factors = [F.greatest(F.count_if(F.col("table") == n), F.lit(1.0)) for n in range(len(tables))]
+    sizes = tagged.groupBy(key).agg(math.prod(factors).alias("size"))
     heavy = measure(sizes.where(F.col("size") > MAX_COMBINATIONS).select(key))
 
     def combine(keep: str | None) -> DataFrame:
