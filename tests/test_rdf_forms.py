@@ -87,3 +87,62 @@ def test_a_stream_finds_the_same_books_at_any_batch_size(spark, tmp_path, output
     inputs = Inputs(rdf=write_files(tmp_path / "rdf", differing_files()))
     records = jobs.stream_catalog_upsert(spark, inputs, output, pace=Pace(files_per_batch))
     assert rows_of(records.select("book", "titles")) == [(f"{BOOK}{book}", ["A title"]) for book in range(1, 6)]
+
+
+def encoded_files() -> tuple[dict[str, bytes], list[tuple[str, str]]]:
+    """Files in several encodings, and the books and titles of those that can be read."""
+
+    def record(book: int, title: str, encoding: str, declared: str | None, mark: str = "") -> bytes:
+        prolog = mark + (f"<?xml version='1.0' encoding = '{declared}'?>" if declared else "")
+        return rdf_document(ebook(book, titles=[title]), prolog=prolog).encode(encoding)
+
+    readable = [
+        ("“Œuvres” – 5 €", "cp1252", "windows-1252"),
+        ("Żółć", "iso8859-2", "ISO-8859-2"),
+        ("Море", "koi8-r", "KOI8-R"),
+        ("海の本", "shift_jis", "Shift_JIS"),
+        ("Größe", "utf-16-le", "UTF-16", "\ufeff"),
+        ("Größe", "utf-16-be", "UTF-16BE"),
+        ("Größe", "utf-32-le", None, "\ufeff"),
+        ("Größe", "utf-8", "ISO-8859-1", "\ufeff"),
+        ("Größe", "utf-8", None),
+        ("Größe", "latin-1", "UTF-8"),
+    ]
+    files = {f"{book}.rdf": record(book, *case) for book, case in enumerate(readable)}
+    # These two name a wrong encoding on purpose.
+    files |= {"ascii.rdf": record(20, "Größe", "utf-8", "US-ASCII"), "runes.rdf": record(21, "Sea", "utf-8", "runes")}
+    return files, [(f"{BOOK}{book}", title) for book, (title, *_) in enumerate(readable)]
+
+
+def test_each_file_is_read_in_its_own_encoding(spark, tmp_path, output):
+    files, titles = encoded_files()
+    inputs = Inputs(rdf=write_files(tmp_path / "rdf", files))
+    assert rows_of(graph.catalog_collate(spark, inputs, output).select("book", "title")) == titles
+    assert sorted(path for path, _ in saved_rows(output, "quarantine/catalog_files")) == ["ascii.rdf", "runes.rdf"]
+    records = jobs.stream_catalog_upsert(spark, inputs, str(tmp_path / "stream"))
+    assert rows_of(records.select("book", "titles")) == [(book, [title]) for book, title in titles]
+
+
+def test_text_in_a_table_is_not_decoded_again(spark, make_tables):
+    content = rdf_document(ebook(1, titles=["Żółć"]), prolog='<?xml version="1.0" encoding="KOI8-R"?>')
+    catalog = graph.catalog_collate(spark, make_tables(rdf_files=[("a.rdf", content, day(0))]))
+    assert rows_of(catalog.select("title")) == [("Żółć",)]
+
+
+def test_a_node_with_an_id_belongs_to_its_base_or_else_to_its_file(spark, make_tables):
+    def by(uri: str) -> str:
+        return f'<dcterms:creator rdf:resource="{uri}"/>'
+
+    def without_base(book: int, name: str) -> str:
+        document = rdf_document(ebook(book, by("#own")), f'<lib:agent rdf:ID="own" lib:name="{name}"/>')
+        return document.replace('xml:base="http://books.example/"', "").replace("ebooks/", BOOK)
+
+    files = [
+        rdf_document('<lib:agent rdf:ID="ann" lib:name="Ann"/>', ebook(1, by("#ann"))),
+        rdf_document(ebook(2, by("http://books.example/#ann"))),
+        without_base(3, "Bo"),
+        without_base(4, "Cy"),
+    ]
+    tables = make_tables(rdf_files=[(f"{number}.rdf", content, day(0)) for number, content in enumerate(files)])
+    expected = [(f"{BOOK}{book}", name) for book, name in enumerate(["Ann", "Ann", "Bo", "Cy"], start=1)]
+    assert_rows(graph.rdf_book_authors(spark, tables), expected)

@@ -143,8 +143,8 @@ class Run:
         return versions.current(self.spark, location)
 
     def rdf_files(self) -> DataFrame:
-        """``file_path, content, fetched_at``; or a tree of RDF/XML files."""
-        return self._read("rdf", text_files.read_file_tree).withColumnRenamed("modified_at", "fetched_at")
+        """``file_path, content, fetched_at``; or a tree of RDF/XML files, whose content is then binary."""
+        return self._read("rdf", text_files.read_xml_tree).withColumnRenamed("modified_at", "fetched_at")
 
     def catalog(self) -> DataFrame:
         """The flat catalog; or CSV files with a header."""

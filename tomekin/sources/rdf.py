@@ -10,8 +10,10 @@ In the long form of RDF/XML, nodes and properties alternate. The *short forms* l
       <dcterms:language rdf:value="en"/>                    a node as the attributes of the property that leads to it
       <dcterms:subject rdf:parseType="Resource">            a property that is its own node
         <rdf:value>Sea</rdf:value>
+    <lib:agent rdf:ID="ann">                                a node that is about ``#ann``
 """
 
+import codecs
 import itertools
 import re
 from collections import Counter
@@ -57,6 +59,10 @@ _XML = "http://www.w3.org/XML/1998/namespace"
 # The attributes of RDF that shape a document and state no property.
 _SYNTAX = ("about", "nodeID", "ID", "resource", "datatype", "parseType")
 _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
+# The encodings that a file's first character gives away. UTF-32 comes first, as its start can also be read as UTF-16.
+_WIDE_ENCODINGS = ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be")
+_WIDE_STARTS = {first.encode(encoding): encoding for encoding in _WIDE_ENCODINGS for first in "\ufeff<"}
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 
 
 class Namespaces(dict[str, str]):
@@ -77,7 +83,7 @@ class Namespaces(dict[str, str]):
 
 
 def parse_statements(files: DataFrame, given: Mapping[str, str], short_forms: bool = True) -> DataFrame:
-    """One row per triple of each ``file_path, content`` row.
+    """One row per triple of each ``file_path, content`` row. Content that is binary is read in its own encoding.
 
     ``name`` is the predicate under one of the prefixes of ``TELLING_NAMES``, as ``given`` or else as the triple's own
     file binds them, and ``type_name`` is the same for the target of a type. ``parent`` and ``parent_name`` tell under
@@ -95,7 +101,7 @@ def parse_statements(files: DataFrame, given: Mapping[str, str], short_forms: bo
             rows, bindings = [], Counter()
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
                 try:
-                    document = _Document(path, content or "", given, short_forms)
+                    document = _Document(path, _as_text(content), given, short_forms)
                     rows += [(path, *triple, None, *no_binding) for triple in document.triples()]
                 except (ElementTree.ParseError, ValueError, RecursionError) as error:
                     rows.append((path, *no_triple, str(error), *no_binding))
@@ -151,10 +157,16 @@ class _Document:
     def _node_name(self, element: Element, base: str, naming_attribute: str) -> str:
         number, uri = next(self._node_numbers), self._syntax(element, naming_attribute)
         if uri is not None:
-            return _resolve(base, uri)
+            return self._reference(base, uri)
+        if self._short_forms and naming_attribute == "about" and (fragment := self._syntax(element, "ID")):
+            return self._reference(base, f"#{fragment}")
         node_id = self._syntax(element, "nodeID")
         return f"_:{self._path}#{number if node_id is None else node_id}"
 
+    def _reference(self, base: str, uri: str) -> str:
+        """Without a base, a bare fragment names a part of this very file, and so must not meet that of another."""
+        return self._path + uri if self._short_forms and not base and uri.startswith("#") else _resolve(base, uri)
+
     def _visit_node(self, element: Element, base: str, under: tuple) -> str:
         base = _base_of(element, base)
         node, kind = self._node_name(element, base, "about"), "".join(_split(element.tag))
@@ -187,7 +199,7 @@ class _Document:
             for child in prop:
                 self._visit_property(node, child, base, "resource", here)
             return [node]
-        return [] if resource is None else [_resolve(base, resource)]
+        return [] if resource is None else [self._reference(base, resource)]
 
     def _property_attributes(self, element: Element) -> dict[str, str]:
         if not self._short_forms:
@@ -202,7 +214,25 @@ class _Document:
     def _state_attributes(self, node: str, attributes: dict[str, str], base: str, under: tuple) -> None:
         for predicate, value in attributes.items():
             is_literal = predicate != self._rdf + "type"
-            self._state(node, predicate, value if is_literal else _resolve(base, value), is_literal, "attribute", under)
+            target = value if is_literal else self._reference(base, value)
+            self._state(node, predicate, target, is_literal, "attribute", under)
+
+
+def _as_text(content: str | bytes | None) -> str:
+    """Bytes that name no other encoding are UTF-8 or else Latin-1, like all plain files. Any other must be right."""
+    if not isinstance(content, bytes):
+        return content or ""
+    wide = [encoding for start, encoding in _WIDE_STARTS.items() if content.startswith(start)]
+    declared = _DECLARED_ENCODING.match(content)
+    encoding = wide[0] if wide else declared[1].decode() if declared else "utf-8"
+    try:
+        return content.decode(encoding)
+    except LookupError as error:
+        raise ValueError(f"unknown encoding: {encoding}") from error
+    except UnicodeDecodeError:
+        if codecs.lookup(encoding).name != "utf-8":
+            raise
+        return content.decode("latin-1")
 
 
 def _parse(content: str) -> tuple[Element, list[tuple[str, str]]]:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.functions.ids import id_from_file_name, text_file_name
@@ -29,9 +29,17 @@ def decode_file_tree(files: DataFrame, root: str) -> DataFrame:
 
     For a pattern such as ``mirror/[1-3]`` they are relative to ``mirror``, and so the same as in the whole tree.
     """
-    prefix, path = path_prefix(files.sparkSession, root), F.col("path")
-    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
-    return _decoded(files).select(relative.alias("file_path"), "content", "modified_at")
+    return _decoded(files).select(_path_below(files.sparkSession, root), "content", "modified_at")
+
+
+def read_xml_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``read_file_tree``, but ``content`` stays binary, as each XML file names its own encoding."""
+    return as_xml_tree(FileSet(spark, [root], recursive=True).read(), root)
+
+
+def as_xml_tree(files: DataFrame, root: str) -> DataFrame:
+    """Turn rows of ``FileSet.read`` into those of ``read_xml_tree``."""
+    return files.select(_path_below(files.sparkSession, root), F.col("bytes").alias("content"), "modified_at")
 
 
 def read_text_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
@@ -118,5 +126,10 @@ def _decoded(files: DataFrame) -> DataFrame:
     return files.select("path", content, "modified_at")
 
 
+def _path_below(spark: SparkSession, root: str) -> Column:
+    prefix, path = path_prefix(spark, root), F.col("path")
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_path")
+
+
 def _as_list(locations: str | Sequence[str]) -> list[str]:
     return [locations] if isinstance(locations, str) else list(locations)

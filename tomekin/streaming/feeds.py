@@ -109,8 +109,9 @@ class Feed:
         files = file_sets.opened(arrived) if self._deliveries else arrived
         if self._name == "texts":
             return text_files.decode_text_files(files.where(_is_named_by_id())).drop("file_name")
-        tree = text_files.decode_file_tree(files, self._location)
-        return tree.withColumnRenamed("modified_at", "fetched_at") if self._name == "rdf" else tree
+        if self._name == "rdf":
+            return text_files.as_xml_tree(files, self._location).withColumnRenamed("modified_at", "fetched_at")
+        return text_files.decode_file_tree(files, self._location)
 
     def _look_for_files(self) -> None:
         if self._deliveries:
