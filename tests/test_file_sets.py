@@ -3,7 +3,9 @@
 import json
 import os
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
@@ -12,7 +14,7 @@ from tests.support.tables import day
 from tomekin.errors import DamagedInputError, MissingInputError
 from tomekin.plans import tfidf, vectors
 from tomekin.plans.run import Inputs, Run
-from tomekin.sources import file_sets, storage, text_files
+from tomekin.sources import file_sets, storage, tables, task_files, text_files
 from tomekin.sources.file_sets import FileSet
 
 
@@ -31,6 +33,7 @@ def vector(*index: int) -> str:
 
 def test_a_tree_is_read_whole_with_its_empty_files(spark, tmp_path, monkeypatch, in_reach):
     monkeypatch.setattr(file_sets, "FOLDERS_PER_TASK", 1)
+    monkeypatch.setattr(file_sets, "REQUESTS_PER_TASK", 1)
     files = {"a.txt": "top", "1/2/3/4/é [1]*.gz": "deep", "1/empty": "", "2/x": "x", "3/4/50%25+y": "y"}
     root = write_files(tmp_path / "100% a+b", files | {"_hidden/x": "no", "1/.x.crc": "no"})
     Path(root, "bare").mkdir()
@@ -40,6 +43,42 @@ def test_a_tree_is_read_whole_with_its_empty_files(spark, tmp_path, monkeypatch,
     assert_rows(text_files.read_file_tree(spark, root), expected)
 
 
+def test_the_files_of_one_large_folder_are_described_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sets, "REQUESTS_PER_TASK", 5)
+    root = write_files(tmp_path, {f"{book}.txt": "x" * book for book in range(60)} | {"notes.md": "no"})
+    listing = FileSet(spark, [f"{root}/*.txt"]).listing
+    assert_rows(listing.select(file_sets.file_name(), "length"), [(f"{book}.txt", book) for book in range(60)])
+    assert len(listing.inputFiles()) == 1 + spark.sparkContext.defaultParallelism
+
+
+def test_a_file_that_vanishes_between_two_passes_is_left_out(tmp_path):
+    def walk(waiting: list[dict]) -> list[dict]:
+        batch = pa.RecordBatch.from_pylist(waiting).select(["path", "routes"])
+        return [row for found in file_sets._walk([batch], False, 0, requests=1) for row in found.to_pylist()]
+
+    root = write_files(tmp_path, dict.fromkeys("abc", "text"))
+    gone, kept = [row for row in walk([{"path": f"file:{root}", "routes": [[]]}]) if row["length"] is None]
+    Path(gone["path"].removeprefix("file:")).unlink()
+    assert [(row["path"], row["length"]) for row in walk([gone, kept])] == [(kept["path"], 4)]
+
+
+@pytest.mark.parametrize("pattern", ["", "/*.txt"])
+def test_one_name_tells_that_a_folder_holds_plain_files(spark, tmp_path, pattern):
+    root = write_files(tmp_path, {f"{book}.txt": "" for book in range(50)})
+    with patch.object(task_files, "_type_of", wraps=task_files._type_of) as looked_at:
+        assert storage.first_data_file(spark, root + pattern).endswith(".txt")
+    assert looked_at.call_count == 1
+
+
+@pytest.mark.parametrize("scheme", ["file:", "viewfs://shelf"], ids=["mounted", "only through Hadoop"])
+def test_files_in_hidden_folders_do_not_disguise_a_table(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shelf.linkFallback", "file:///")
+    root = scheme + write_files(tmp_path, {"_spark_metadata/0": "v1", ".staging/1.txt": "", "_SUCCESS": ""})
+    assert storage.first_data_file(spark, root) is None
+    write_files(tmp_path, {"_day=1/part-0.parquet": ""})
+    assert tables.holds_parquet(spark, root)
+
+
 def test_an_empty_folder_a_pattern_and_subfolders(spark, tmp_path):
     assert text_files.read_text_files(spark, str(tmp_path)).isEmpty()
     root = write_files(tmp_path, {"1.txt": "one", "2.txt": "", "3.md": "three", "sub/4.txt": "four"})

@@ -68,7 +68,7 @@ def test_no_folder_off_the_routes_is_listed(tree, monkeypatch):
     listed, entries = [], Stores.entries
     monkeypatch.setattr(Stores, "entries", lambda stores, folder: listed.append(folder) or entries(stores, folder))
     glob = Glob.parse(f"file:{tree}/[!b]/b/*.txt")
-    list(file_sets._walk([pa.record_batch({"path": [glob.root], "routes": [glob.routes]})], True, 100))
+    list(file_sets._walk([pa.record_batch({"path": [glob.root], "routes": [glob.routes]})], True, 100, 100))
     assert [folder.removeprefix(glob.root) for folder in listed] == ["", "a", "a/b"]
 
 

@@ -31,6 +31,8 @@ send_with_tasks(__name__)
 LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
 # A task lists this many folders beyond those that it was given. The others that it finds are dealt out anew.
 FOLDERS_PER_TASK = 2000
+# On a mounted folder, each file's size and time take a request. A task makes this many, and the rest are dealt out too.
+REQUESTS_PER_TASK = 20_000
 # A task opens files of about this many bytes, where opening one costs as much as reading that many.
 BYTES_PER_TASK, OPENING_BYTES = 128 * 2**20, 64 * 2**10
 # A task hands on this many entries, or this many bytes of content, at a time.
@@ -39,7 +41,7 @@ ENTRIES_AT_A_TIME, BYTES_AT_A_TIME = 10_000, 8 * 2**20
 SPLITS_PER_TASK = 16
 
 _ENTRY = pa.struct({"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
-# A folder that is still to be listed has no length, but the routes that lead on from it.
+# An entry that is left to the next pass has no length, but the routes that lead on from it.
 _STEP_SCHEMA = f"{LISTING_SCHEMA}, routes array<array<string>>"
 _STEP = pa.struct([*_ENTRY, pa.field("routes", pa.list_(pa.list_(pa.string())))])
 
@@ -88,15 +90,15 @@ class FileSet:
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", self.recursive).load(uris)
 
     def _listed_by_tasks(self) -> DataFrame:
-        """Each pass lists the folders that the one before has left, which are its rows without a length."""
-        walk = partial(_walk, recursive=self.recursive, further_folders=FOLDERS_PER_TASK)
+        """Each pass takes the folders and files that the one before has left, which are its rows without a length."""
+        walk = partial(_walk, recursive=self.recursive, further_folders=FOLDERS_PER_TASK, requests=REQUESTS_PER_TASK)
         starts = [{"path": glob.root, "routes": glob.routes} for glob in self._globs]
         roots = F.inline(constant(starts, "array<struct<path: string, routes: array<array<string>>>>"))
         waiting, passes = self.spark.range(1, numPartitions=1).select(roots), []
         while True:
-            entries = measure(waiting.mapInArrow(walk, _STEP_SCHEMA), folders=F.count_if(F.isnull("length")))
+            entries = measure(waiting.mapInArrow(walk, _STEP_SCHEMA), left=F.count_if(F.isnull("length")))
             passes.append(entries.frame.where(F.isnotnull("length")).drop("routes"))
-            if not (left := entries.figures["folders"]):
+            if not (left := entries.figures["left"]):
                 return reduce(DataFrame.union, passes)
             tasks = min(left, max(self.spark.sparkContext.defaultParallelism, math.ceil(left / FOLDERS_PER_TASK)))
             waiting = entries.frame.where(F.isnull("length")).select("path", "routes").repartition(tasks, "path")
@@ -134,25 +136,34 @@ def from_binary_files(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("path", "length", "modificationTime as modified_at", "content as bytes")
 
 
-def _walk(batches: Iterator[pa.RecordBatch], recursive: bool, further_folders: int) -> Iterator[pa.RecordBatch]:
+def _walk(
+    batches: Iterator[pa.RecordBatch], recursive: bool, further_folders: int, requests: int
+) -> Iterator[pa.RecordBatch]:
     stores = Stores()
 
     def below(folder: str, routes: Routes) -> Iterator[tuple]:
-        nonlocal further_folders
+        nonlocal further_folders, requests
         for info in stores.entries(folder):
             path, onward = f"{folder.rstrip('/')}/{info.base_name}", follow(routes, info.base_name)
             if has_matched(routes) and (recursive or info.is_file) and not is_hidden(info.base_name):
                 onward.append([])
-            leads_on = onward and info.type == FileType.Directory
+            leads_on, is_wanted = onward and info.type == FileType.Directory, info.is_file and has_matched(onward)
             if leads_on and further_folders:
                 further_folders -= 1
                 yield from below(path, onward)
-            elif leads_on or (info.is_file and has_matched(onward)):
+            elif is_wanted and info.size is None and requests:
+                requests -= 1
+                yield from at(path, onward)
+            elif leads_on or is_wanted:
                 yield *_entry(path, info), onward
 
     def at(path: str, routes: Routes) -> Iterator[tuple]:
+        """What has vanished since its name was read gives no row."""
         info = stores.info(path)
-        return iter([(*_entry(path, info), routes)]) if info.is_file else below(path, routes)
+        if info.is_file:
+            yield *_entry(path, info), routes
+        elif info.type == FileType.Directory:
+            yield from below(path, routes)
 
     return _in_batches((entry for batch in batches for row in batch.to_pylist() for entry in at(**row)), _STEP)
 
@@ -176,7 +187,8 @@ def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _entry(path: str, info: FileInfo) -> tuple:
     """Times are cut to milliseconds, as Hadoop reports them."""
-    return (path, info.size, info.mtime_ns // 10**6 * 1000) if info.is_file else (path, None, None)
+    is_known = info.is_file and info.size is not None
+    return (path, info.size, info.mtime_ns // 10**6 * 1000) if is_known else (path, None, None)
 
 
 def _in_batches(entries: Iterator[tuple], kind: pa.StructType = _ENTRY) -> Iterator[pa.RecordBatch]:

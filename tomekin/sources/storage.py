@@ -4,10 +4,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomekin.sources.globs import Glob, Routes, follow, has_matched, is_hidden
+from tomekin.sources.task_files import Stores
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,17 +35,16 @@ def as_glob(spark: SparkSession, location: str) -> Glob:
 def matches(spark: SparkSession, location: str) -> Iterator[str]:
     """The URI of what lies at ``location``, or those that match it as a pattern. Each is sought only when asked for."""
     glob = as_glob(spark, location)
-    file_system, root = _open(spark, glob.root)
 
-    def at(status, routes: Routes) -> Iterator[str]:
+    def at(uri: str, is_folder: bool, routes: Routes) -> Iterator[str]:
         if has_matched(routes):
-            yield status.getPath().toString()
-        if any(routes) and status.isDirectory():
-            for entry in _iterate(file_system.listStatusIterator(status.getPath())):
-                yield from at(entry, follow(routes, entry.getPath().getName()))
+            yield uri
+        if any(routes) and is_folder:
+            for name, is_subfolder in _entries(spark, uri):
+                yield from at(join(uri, name), is_subfolder, follow(routes, name))
 
-    if file_system.exists(root):
-        yield from at(file_system.getFileStatus(root), glob.routes)
+    if exists(spark, glob.root):
+        yield from at(qualify(spark, glob.root), not is_file(spark, glob.root), glob.routes)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -73,13 +74,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """The name of some file at or below ``location`` that is not hidden, found without listing all of them."""
-    for match in matches(spark, location):
-        file_system, path = _open(spark, match)
-        for status in _iterate(file_system.listFiles(path, True)):
-            if not is_hidden(name := status.getPath().getName()):
-                return name
-    return None
+    """The name of some file at or below ``location`` that is not hidden, found without listing all of them.
+
+    As in Spark's readers, a hidden folder hides its files unless it is a partition, such as ``_day=1``.
+    """
+
+    def names_at(uri: str, is_folder: bool) -> Iterator[str]:
+        if not is_folder:
+            yield uri.rpartition("/")[2]
+            return
+        for name, is_subfolder in _entries(spark, uri):
+            if not is_hidden(name) or "=" in name:
+                yield from names_at(join(uri, name), is_subfolder)
+
+    names = (name for match in matches(spark, location) for name in names_at(match, not is_file(spark, match)))
+    return next((name for name in names if not is_hidden(name)), None)
 
 
 def files_of_scan(scan: DataFrame) -> DataFrame:
@@ -133,9 +142,16 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.write(content)
 
 
-def _iterate(remote) -> Iterator:
-    while remote.hasNext():
-        yield remote.next()
+def _entries(spark: SparkSession, uri: str) -> Iterator[tuple[str, bool]]:
+    """One by one, each name in a folder and whether it is a folder. Hadoop would read a mounted folder whole first."""
+    if uri.startswith("file:"):
+        yield from ((info.base_name, info.type == FileType.Directory) for info in Stores().entries(uri))
+        return
+    file_system, path = _open(spark, uri)
+    statuses = file_system.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.isDirectory()
 
 
 def _string_encoder(spark: SparkSession):

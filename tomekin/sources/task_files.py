@@ -43,11 +43,14 @@ class Stores:
         return file_system.get_file_info(path)
 
     def entries(self, folder: str) -> Iterator[FileInfo]:
-        """The ``info`` of everything directly in a folder. That of a mounted folder is never held all at once."""
+        """The name and type of everything directly in a folder, with size and time where the listing tells them.
+
+        That of an object store does. That of a mounted folder does not, but is never held all at once.
+        """
         file_system, path = self._locate(folder)
         if isinstance(file_system, LocalFileSystem):
             with os.scandir(path) as names:
-                yield from (file_system.get_file_info(entry.path) for entry in names)
+                yield from (FileInfo(entry.path, _type_of(entry)) for entry in names)
         else:
             yield from file_system.get_file_info(FileSelector(path))
 
@@ -65,3 +68,7 @@ class Stores:
         authority, _, path = rest.partition("/")
         file_system, root = self._connect(f"{scheme}://{authority}/")
         return file_system, f"{root.rstrip('/')}/{path}"
+
+
+def _type_of(entry: os.DirEntry) -> FileType:
+    return FileType.File if entry.is_file() else FileType.Directory if entry.is_dir() else FileType.Unknown
