@@ -109,6 +109,25 @@ def test_the_greedy_choice_equals_a_search_of_all_sets(monkeypatch, cells):
         assert np.flatnonzero(found).tolist() == chosen and found[chosen] == pytest.approx(best, abs=1e-3)
 
 
+@pytest.mark.parametrize("cells", [2**17, 600, 1], ids=["side by side", "in kept portions", "fetched for each step"])
+def test_a_fit_among_many_languages_does_not_depend_on_the_other_documents(monkeypatch, cells):
+    monkeypatch.setattr(language_id, "CELLS_AT_A_TIME", cells)
+    draw, lengths = np.random.default_rng(0), np.array([1, 5, 6, 7, 49, 64, 65, 5])
+    likelihoods, allowed = draw.uniform(0.001, 1, (30, 90)).astype(np.float16), draw.random((30, len(lengths))) < 0.5
+    words, counts = draw.integers(90, size=lengths.sum()), draw.integers(1, 9, size=lengths.sum()).astype(float)
+    evidence = Evidence(likelihoods, words, counts, lengths)
+    (shares, fits), alone = evidence.fit(allowed), evidence.alone()
+    for document, own in enumerate(np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1])):
+        of_occurrences = likelihoods[:, np.repeat(words[own], counts[own].astype(int))].astype(float)
+        expected = allowed[:, document] / allowed[:, document].sum()
+        for _ in range(language_id.EM_STEPS):
+            joint = expected[:, None] * of_occurrences
+            expected = (joint / joint.sum(axis=0)).mean(axis=1)
+        assert shares[:, document] == pytest.approx(expected)
+        assert fits[document] == pytest.approx(np.log(expected @ of_occurrences).sum())
+        assert alone[:, document] == pytest.approx(np.log(of_occurrences).sum(axis=1))
+
+
 def test_held_out_documents_are_identified(spark, larger_tables):
     truth = {doc_id: lang for doc_id, _, lang in read(larger_tables, "documents", IN_LANGUAGES)}
     found = queries.document_languages(spark, larger_tables).where("held_out").collect()

@@ -7,7 +7,7 @@ the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, "Automati
 of Multilingual Documents", 2014).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -37,6 +37,8 @@ LEAST_LIKELIHOOD = 1e-3
 EM_STEPS = 12
 # A task works on about this many likelihoods at a time, however many languages and words there are.
 CELLS_AT_A_TIME = 2**17
+# A document's likelihoods are kept from step to step if they make no more than this many such portions, or 32 MB.
+KEPT_PORTIONS = 32
 
 _GRAMS_AT_A_TIME = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +76,7 @@ class LanguageModel:
         Every byte starts an n-gram of each length, so their evidence is divided by the number of lengths. Half
         precision gives three digits down to ``LEAST_LIKELIHOOD``, and this is the largest array of a long text.
         """
-        found = np.empty((len(self.languages), len(words)), np.float16)
+        found = np.empty((len(self.languages), len(words)), np.float16, order="F")
         for some in _portions(len(words), len(self.languages)):
             logs = np.zeros((len(words[some]), len(self.languages)))
             for word, bucket in grams(words[some], len(self.log_likelihoods), some.stop - some.start):
@@ -101,24 +103,60 @@ class Evidence(NamedTuple):
         entries = np.repeat(documents, self.lengths)
         return Evidence(self.likelihoods, self.words[entries], self.counts[entries], self.lengths[documents])
 
-    def total(self, shares: np.ndarray, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """By language and document, the sum over all occurrences of words of ``of(share * likelihood)``."""
-        offsets, sums = arrays.offsets_of(self.lengths), np.zeros(shares.shape)
-        for some in _portions(len(self.words), len(shares)):
-            first, end = np.searchsorted(offsets, some.start, "right") - 1, np.searchsorted(offsets[:-1], some.stop)
-            edges = offsets[first : end + 1].clip(some.start, some.stop) - some.start
-            joint = np.repeat(shares[:, first:end], np.diff(edges), axis=1)
-            joint *= self.likelihoods.take(self.words[some], axis=1)
-            sums[:, first:end] += np.add.reduceat(of(joint) * self.counts[some], edges[:-1], axis=-1)
-        return sums
+    def alone(self) -> np.ndarray:
+        """By language and document, the log-likelihood that all words come from that language."""
+        fits = np.empty((len(self.lengths), len(self.likelihoods)))
+        for documents, panel in self._panels():
+            fits[documents] = sum((counts @ np.log(likelihoods))[:, 0] for counts, likelihoods in panel)
+        return fits.T
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest shares of the ``allowed`` languages, by language and document, and their log-likelihood."""
-        shares = allowed / allowed.sum(axis=0)
+        shares, fits = (allowed / allowed.sum(axis=0)).T.copy(), np.empty(len(self.lengths))
+        for documents, panel in self._panels():
+            shares[documents], fits[documents] = panel.fit(shares[documents])
+        return shares.T, fits
+
+    def _panels(self) -> Iterator[tuple[np.ndarray, "_Panel"]]:
+        """Lengths are rounded up to two binary digits, so that few panels hold all documents, with little padding."""
+        by_word, starts = np.ascontiguousarray(self.likelihoods.T), arrays.offsets_of(self.lengths)
+        dropped = np.maximum(np.frexp(self.lengths)[1] - 2, 0)
+        widths = -(-self.lengths >> dropped) << dropped
+        for width in np.unique(widths).tolist():
+            alike, places = np.flatnonzero(widths == width), np.arange(width)
+            for documents in (alike[some] for some in _portions(len(alike), width * len(self.likelihoods))):
+                is_word = places < self.lengths[documents, None]
+                entries = starts[documents, None] + places * is_word
+                yield documents, _Panel(by_word, self.words[entries], self.counts[entries] * is_word)
+
+
+class _Panel:
+    """Documents side by side, padded to one length with words that occur zero times.
+
+    Their likelihoods are fetched once, and each step is then two matrix products on them. Only a document that is too
+    long for that has them fetched anew for every step, portion by portion.
+    """
+
+    def __init__(self, by_word: np.ndarray, words: np.ndarray, counts: np.ndarray):
+        self._by_word, self._words, self._counts = by_word, words, counts
+        self._portions = list(_portions(words.shape[1], by_word.shape[1]))
+        self._kept = list(map(self._fetch, self._portions)) if len(self._portions) <= KEPT_PORTIONS else []
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each document, a row of counts and a matrix of likelihoods by word and language."""
+        return iter(self._kept or map(self._fetch, self._portions))
+
+    def fit(self, first_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expectation-maximisation: the shares by document and language, and each document's log-likelihood."""
+        shares = first_shares[:, None]
         for _ in range(EM_STEPS):
-            expected = self.total(shares, lambda joint: joint / joint.sum(axis=0))
-            shares = expected / expected.sum(axis=0)
-        return shares, self.total(shares, lambda joint: np.log(joint.sum(axis=0)))[0]
+            shares = shares * sum(counts / _mixed(shares, likelihoods) @ likelihoods for counts, likelihoods in self)
+            shares /= shares.sum(axis=2, keepdims=True)
+        fits = sum((counts * np.log(_mixed(shares, likelihoods))).sum(axis=(1, 2)) for counts, likelihoods in self)
+        return shares[:, 0], fits
+
+    def _fetch(self, some: slice) -> tuple[np.ndarray, np.ndarray]:
+        return self._counts[:, None, some], self._by_word.take(self._words[:, some], axis=0).astype(float)
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -171,7 +209,7 @@ def select_mixtures(evidence: Evidence, penalty: float) -> tuple[np.ndarray, np.
     A set starts as the best single language. It takes the language with the next largest share in the mixture of all,
     for as long as that pays its penalty. No set fits better than all languages, which spares most documents a trial.
     """
-    alone = evidence.total(np.ones((len(evidence.likelihoods), len(evidence.lengths))), np.log)
+    alone = evidence.alone()
     costs = penalty + np.log(np.add.reduceat(evidence.counts, arrays.offsets_of(evidence.lengths)[:-1])) / 2
     of_all, best_possible = evidence.fit(np.ones_like(alone))
     chosen = np.arange(len(alone))[:, None] == alone.round(6).argmax(axis=0)
@@ -202,9 +240,14 @@ def grams(words: pa.StringArray, n_buckets: int, at_a_time: int) -> Iterator[tup
             yield word[fits], ((codes[fits] * _MULTIPLIER >> 32) * n_buckets >> 32).view(np.int64)
 
 
-def _portions(n_words: int, n_languages: int) -> Iterator[slice]:
-    step = max(1, CELLS_AT_A_TIME // n_languages)
-    return (slice(first, first + step) for first in range(0, n_words, step))
+def _portions(n_items: int, cells_each: int) -> Iterator[slice]:
+    step = max(1, CELLS_AT_A_TIME // cells_each)
+    return (slice(first, first + step) for first in range(0, n_items, step))
+
+
+def _mixed(shares: np.ndarray, likelihoods: np.ndarray) -> np.ndarray:
+    """For each document, a row with the likelihood of each word in its mixture."""
+    return shares @ likelihoods.swapaxes(1, 2)
 
 
 def _count_grams(batches: tasks.Batches, languages: list[str], n_buckets: int) -> tasks.Batches:
