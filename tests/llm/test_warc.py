@@ -4,6 +4,7 @@ import gzip
 import io
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,20 @@ def test_every_page_comes_back_with_its_payload(spark, records, output, monkeypa
             assert stored.endswith(b"Content-Length: %d\r\n\r\n\r\n\r\n" % row.payload_bytes)
 
 
+@pytest.mark.parametrize("most_payloads", [0, 1, 2])
+def test_dropping_heavy_copies_early_changes_no_record(spark, monkeypatch, most_payloads):
+    monkeypatch.setattr(warc, "MAX_HEAVY_PAYLOADS", most_payloads)
+    bodies = [prose(1, 200)] * 20 + ["light"] * 3 + ["single"]
+    pages = [(page_id, f"http://a.example/{page_id}", html) for page_id, html in enumerate(bodies)]
+    with patch.object(warc.F, "broadcast", wraps=F.broadcast) as broadcast:
+        kept = warc.deduplicate(warc.records_of_pages(frame(spark, pages, PAGES), FETCHED)).collect()
+    responses = sorted((row.page_id, bytes(row.payload), row.record_id) for row in kept if row.payload is not None)
+    assert len(kept) == len(pages)
+    assert [response[:2] for response in responses] == [(last, bodies[last].encode()) for last in (19, 22, 23)]
+    keepers = {row.keeper for row in broadcast.call_args.args[0].collect()}
+    assert keepers == {record_id for *_, record_id in responses[:most_payloads]}
+
+
 def test_existing_archives_are_deduplicated_into_new_ones(spark, records, tmp_path):
     old, new = str(tmp_path / "old crawl"), str(tmp_path / "new")
     warc.write_archives(records.where("page_id = 4").distinct(), old)

@@ -1,7 +1,8 @@
 """Web archives in which each payload is stored once, and every other capture of it is a revisit record.
 
 Records are DataFrames with the columns of ``warc_format.SCHEMA``. Which record keeps a payload is decided on the
-headers alone, shuffled by payload digest; the payloads of the others are never written.
+headers alone, shuffled by payload digest; the payloads of the others are never written, and the heaviest heaps of them
+are dropped where they are read, before any shuffle.
 """
 
 import gzip
@@ -28,6 +29,8 @@ from tomekin.sources.scratch import materialize
 GZIP_LEVEL = 3
 # The copies of a record that is repeated very often are numbered in blocks of this many, by different tasks.
 COPIES_PER_BLOCK = 10_000
+# For up to this many payloads, those whose copies take the most bytes, every task is told which record keeps them.
+MAX_HEAVY_PAYLOADS = 100_000
 
 _ORIGINAL = {"record_id": "original_id", "url": "original_url", "fetched_at": "original_fetched_at"}
 
@@ -74,7 +77,10 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     fresh_id = F.when(is_first & (stays | ~is_response), F.col("record_id")).otherwise(_record_id("record_id", "copy"))
 
     stored = ["record_id", "payload_digest"]
-    payloads = first_per_group(records.where(is_response).select(*stored, "payload"), stored, stored)
+    keepers = _keepers_of_heavy_payloads(copies.where(is_response & ~stays))
+    offered = records.where(is_response).join(F.broadcast(keepers), "payload_digest", "left")
+    offered = offered.where("keeper is null or keeper = record_id")
+    payloads = first_per_group(offered.select(*stored, "payload"), stored, stored)
     responses = copies.where(stays).join(payloads, stored).withColumn("record_id", fresh_id)
     pointers = {
         name: F.when(F.col("original").isNull(), F.col(name)).otherwise(F.col("original")[field])
@@ -128,6 +134,21 @@ def _with_originals(headers: DataFrame, fields: list[str], spread_by: list[str])
     return SaltedGroups(keyed, ["digest_key"], ["record_id", *spread_by]).with_totals(original)
 
 
+def _keepers_of_heavy_payloads(displaced: DataFrame) -> DataFrame:
+    """``payload_digest, keeper`` for at most ``MAX_HEAVY_PAYLOADS``, from the responses that become revisits.
+
+    Payloads are chosen by the magnitude of the bytes that their copies take, of which there are at most 253.
+    """
+    level = F.floor(4 * F.log2(F.sum("payload_bytes"))).alias("level")
+    payloads = displaced.groupBy("payload_digest").agg(F.max("original.record_id").alias("keeper"), level)
+    payloads, room = materialize(payloads.dropna()), MAX_HEAVY_PAYLOADS
+    for magnitude, n_payloads in sorted(payloads.groupBy("level").count().collect(), reverse=True):
+        room -= n_payloads
+        if room < 0:
+            return payloads.where(F.col("level") > magnitude).drop("level")
+    return payloads.drop("level")
+
+
 def _as_records(frame: DataFrame) -> DataFrame:
     """The columns of a record, with nulls for those that are missing."""
     fields = from_arrow_schema(warc_format.SCHEMA).fields
