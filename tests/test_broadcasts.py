@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tomekin.operators import voting
+from tomekin.operators import similarity, voting
 from tomekin.operators.joins import fits_broadcast
 from tomekin.sources.scratch import measure_written
 
@@ -40,3 +40,9 @@ def test_neighbors_get_their_ballots_without_a_broadcast_of_all(ballots, neighbo
     votes = voting.vote(neighbors, ballots, 1)
     assert merge_joins(votes, capsys) == 1
     assert_rows(votes, [(book, SUBJECT, 0.5, 1) for book in range(4)])
+
+
+def test_candidates_are_marked_without_a_broadcast_of_their_ids(spark, ballots, capsys):
+    marked = similarity.mark_candidates(spark.createDataFrame([(1,), (N_BOOKS,)], "book_id bigint"), ballots.frame)
+    assert merge_joins(marked, capsys) == 1
+    assert_rows(marked, [(1, 0), (N_BOOKS, -1)])
