@@ -46,3 +46,9 @@ def test_candidates_are_marked_without_a_broadcast_of_their_ids(spark, ballots,
     marked = similarity.mark_candidates(spark.createDataFrame([(1,), (N_BOOKS,)], "book_id bigint"), ballots.frame)
     assert merge_joins(marked, capsys) == 1
     assert_rows(marked, [(1, 0), (N_BOOKS, -1)])
+
+
+def test_confusions_are_counted_without_a_broadcast_of_all_ballots(ballots, neighbors, capsys):
+    confused = voting.confusions(neighbors, ballots)
+    assert merge_joins(confused, capsys) == 2
+    assert_rows(confused, [])
