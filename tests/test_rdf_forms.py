@@ -1,5 +1,6 @@
 """Catalog files that use short forms or namespaces of their own say the same as any others."""
 
+import pyarrow as pa
 import pytest
 
 from tests.support.awkward import agent, ebook, rdf_document
@@ -10,6 +11,7 @@ from tomekin.operators import prefixes
 from tomekin.operators.patterns import GraphQuery
 from tomekin.plans import graph
 from tomekin.plans.run import Inputs
+from tomekin.sources.rdf import parse_statements
 from tomekin.streaming import jobs
 from tomekin.streaming.feeds import Pace
 
@@ -146,3 +148,14 @@ def test_a_node_with_an_id_belongs_to_its_base_or_else_to_its_file(spark, make_t
     tables = make_tables(rdf_files=[(f"{number}.rdf", content, day(0)) for number, content in enumerate(files)])
     expected = [(f"{BOOK}{book}", name) for book, name in enumerate(["Ann", "Ann", "Bo", "Cy"], start=1)]
     assert_rows(graph.rdf_book_authors(spark, tables), expected)
+
+
+def test_statements_are_handed_on_before_a_batch_of_files_is_parsed(spark, monkeypatch):
+    files = spark.createDataFrame([], "file_path string, content string")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda _, parse, schema: parse)
+    books = range(4000)
+    contents = [rdf_document(ebook(book, titles=["Tides"])) for book in books]
+    batch = pa.record_batch({"file_path": [f"{book}.rdf" for book in books], "content": contents})
+    parsed = list(parse_statements(files, {})([batch]))
+    assert max(map(len, parsed)) < 5100
+    assert pa.Table.from_batches(parsed)["name"].to_pylist().count("dcterms:title") == len(books)
