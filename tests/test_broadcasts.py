@@ -52,3 +52,11 @@ def test_confusions_are_counted_without_a_broadcast_of_all_ballots(ballots, neig
     confused = voting.confusions(neighbors, ballots)
     assert merge_joins(confused, capsys) == 2
     assert_rows(confused, [])
+
+
+def test_votes_are_scored_without_a_broadcast_of_all_ballots(spark, ballots, capsys):
+    schema = "book_id bigint, votes array<struct<subject:string,score:double>>"
+    records = spark.createDataFrame([(book, [("Tales", 0.5)]) for book in (1, N_BOOKS)], schema)
+    scored = voting.score_votes(records, ballots).select("book_id", "hits")
+    assert merge_joins(scored, capsys) == 1
+    assert_rows(scored, [(1, 1), (N_BOOKS, 0)])
