@@ -60,3 +60,9 @@ def test_votes_are_scored_without_a_broadcast_of_all_ballots(spark, ballots, cap
     scored = voting.score_votes(records, ballots).select("book_id", "hits")
     assert merge_joins(scored, capsys) == 1
     assert_rows(scored, [(1, 1), (N_BOOKS, 0)])
+
+
+def test_accuracy_is_counted_without_a_broadcast_of_all_ballots(ballots, neighbors, capsys):
+    accuracy = voting.top_subject_accuracy(neighbors, ballots, [1])
+    assert merge_joins(accuracy, capsys) == 2
+    assert_rows(accuracy, [(1, 4, 4, 1.0)])
