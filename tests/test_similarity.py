@@ -1,5 +1,6 @@
 """Exact and approximate similarity search, against one dense matrix product."""
 
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
@@ -203,3 +204,14 @@ def test_an_empty_sample_passes_no_audit(spark):
         approximate.similar_pairs(vectors, 0.5, Search(audit_books=0, bands=1, attempts=2))
     with pytest.raises(SearchError):
         approximate.nearest(vectors, 3, search=Search(audit_books=0, words=1, group_books=4, refinements=1, attempts=1))
+
+
+def test_many_common_words_need_no_second_matrix_of_products():
+    counts = (np.random.default_rng(0).random((4096, 1500)) < 0.1).astype(np.int64)
+    block = blocks.Block(packed(counts))
+    tracemalloc.start()
+    dots = blocks.dot_products(block, block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.75 * dots.nbytes
+    assert (dots[:9] == counts[:9] @ counts.T).all()
