@@ -1,11 +1,14 @@
 """Partitioning for steps whose work is far larger than the bytes that Spark sizes their tasks by."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 5_000_000
+# An aggregate holds all groups of its task in memory, at some 100 bytes each.
+GROUPS_PER_TASK = 1_000_000
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -25,3 +28,9 @@ def make_room(frame: DataFrame, key: str, rows_to_come: int) -> DataFrame:
     """Partition ``frame`` by ``key`` for a step that will turn it into about ``rows_to_come`` rows."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(max(cores, math.ceil(rows_to_come / ROWS_PER_TASK)), key)
+
+
+def room_to_group(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition about that many ``rows`` by ``keys``, for an aggregate in which most are a group of their own."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, math.ceil(rows / GROUPS_PER_TASK)), *keys)

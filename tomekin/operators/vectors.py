@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import lookup_join
+from tomekin.operators.partitioning import room_to_group
 from tomekin.sources.scratch import Measured, as_measured, materialize, measure
 
 PACKED = ("book_id", "vec_index", "vec_data")
@@ -30,11 +31,13 @@ def encode_stems(token_counts: DataFrame, stemmed: DataFrame, dictionary: DataFr
     """The packed vector of stem counts for each of ``books``; empty if it holds no stem of the dictionary.
 
     Each distinct token is looked up once. One shuffle by book serves both to add up a stem's forms and to pack.
+    Its tasks are sized by the rows of ``token_counts``, which should be a written table.
     """
     ids = dictionary.select(F.col("word").alias("stem"), "word_id")
     token_ids = stemmed.join(ids, "stem").select("word", "word_id")
     forms = lookup_join(token_counts, token_ids, "word").drop("word")
-    by_book = forms.unionByName(books.select("book_id"), allowMissingColumns=True).repartition("book_id")
+    cells = forms.unionByName(books.select("book_id"), allowMissingColumns=True)
+    by_book = room_to_group(cells, ["book_id"], token_counts.count())
     return pack(by_book.groupBy("book_id", "word_id").agg(F.sum("n").alias("n")))
 
 
