@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekin.operators import voting
-from tomekin.operators.joins import lookup_join
+from tomekin.operators.joins import join_side, lookup_join
 from tomekin.operators.labels import LabelSets
 from tomekin.operators.mlknn import HeldOut
 from tomekin.operators.ranking import comparable, ranked, top_k
@@ -26,7 +26,7 @@ def vote_ranks(by_fold: DataFrame, sets: LabelSets, ballots: Measured, k: int) -
     If all scores were 0, a subject's rank would follow from its id. A subject with evidence leaves that place, with
     the weight -1, and takes that of its score, with the weight 1.
     """
-    outside = by_fold.join(sets.books.frame, "book_id").where("neighbor_fold != fold")
+    outside = by_fold.join(join_side(sets.books.select("book_id", "fold")), "book_id").where("neighbor_fold != fold")
     votes = voting.vote(top_k(outside, ["book_id"], [F.desc("sim"), "neighbor_id"], k), ballots, k)
     voted = lookup_join(votes, sets.subjects, "subject", costly=True).select("book_id", "subject_id", "score")
     evidence = voted.unionByName(_truth(sets), allowMissingColumns=True).repartition("book_id")
