@@ -9,10 +9,11 @@ a *floor* that all ``k`` nearest reach.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomekin.operators.joins import fits_broadcast, lookup_join
+from tomekin.operators.partitioning import room_to_group
 from tomekin.operators.ranking import pack_ranked, top_k, unpack_ranked
 from tomekin.sources.scratch import Measured, materialize
 
@@ -37,16 +38,21 @@ def best_scores(stored: DataFrame) -> DataFrame:
     return oriented(stored).groupBy("book_a", "book_b").agg(F.max("sim").alias("sim"))
 
 
-def scores_per_run(stored: DataFrame) -> DataFrame:
-    """``book_a, book_b, run_at, sim``: each pair once per run time, with its largest score at that time."""
-    return oriented(stored).groupBy("book_a", "book_b", "run_at").agg(F.max("sim").alias("sim"))
+def scores_per_run(stored: DataFrame, rows: int) -> DataFrame:
+    """``book_a, book_b, run_at, sim``: each pair once per run time, with its largest score at that time.
+
+    The one shuffle of the about ``rows`` scores also gives a pair's ``n_runs`` so far, and whether a row ``is_newest``.
+    """
+    pair = ["book_a", "book_b"]
+    per_run = room_to_group(oriented(stored), pair, rows).groupBy(*pair, "run_at").agg(F.max("sim").alias("sim"))
+    by_time = Window.partitionBy(*pair).orderBy("run_at")
+    is_last = F.isnull(F.lead("book_a").over(by_time))
+    return per_run.withColumns({"n_runs": F.row_number().over(by_time).cast("bigint"), "is_newest": is_last})
 
 
 def newest_scores(per_run: DataFrame) -> DataFrame:
     """``book_a, book_b, sim, run_at, n_runs``: each pair's last row of ``scores_per_run``, and how many it has."""
-    return per_run.groupBy("book_a", "book_b").agg(
-        F.max_by("sim", "run_at").alias("sim"), F.max("run_at").alias("run_at"), F.count("*").alias("n_runs")
-    )
+    return per_run.where("is_newest").select("book_a", "book_b", "sim", "run_at", "n_runs")
 
 
 def both_ways(stored: DataFrame) -> DataFrame:

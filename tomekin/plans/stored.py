@@ -13,7 +13,8 @@ from tomekin.operators.joins import lookup_join
 from tomekin.operators.ranking import pack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.prediction import save_results
-from tomekin.plans.run import Data, Run
+from tomekin.plans.run import Data, Run, cleans_up
+from tomekin.sources.scratch import materialize
 
 _PAIR = ["book_a", "book_b"]
 
@@ -60,6 +61,7 @@ def vote_confusions(spark: SparkSession, data: Data, *, k: int = NEIGHBORS) -> D
     return voting.confusions(stored_pairs.nearest(run.similarities(), k, ballots), ballots)
 
 
+@cleans_up
 def similarity_store_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the scores of many runs into the table ``pairs``, which holds each pair's newest score.
 
@@ -77,6 +79,7 @@ def similarity_store_merge(spark: SparkSession, data: Data, output: str | None =
     if not history.is_new():
         touched = delivered.select(*_PAIR).distinct()
         delivered = delivered.unionByName(lookup_join(history.read(), touched, _PAIR, "left_semi"))
-    runs = history.upsert(stored_pairs.scores_per_run(delivered))
+    runs = materialize(stored_pairs.scores_per_run(delivered, stored.count()))
+    history.upsert(runs)
     pairs.upsert(stored_pairs.newest_scores(runs))
     return pairs.read()
