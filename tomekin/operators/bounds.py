@@ -11,12 +11,12 @@ from pyspark import SparkContext
 from tomekin.operators.blocks import (
     DENSE_ADVANTAGE,
     Block,
-    both_views,
     cells_where,
     cosines,
     densify,
     dot_products,
     small_word_ids,
+    strips,
 )
 from tomekin.workers import send_with_tasks
 
@@ -58,16 +58,22 @@ def best_possible(seekers: Block, offered: Block) -> np.ndarray:
     own_words, offered_words, n_words = small_word_ids(seekers.words, offered.words)
     heaviest = np.zeros(n_words)
     np.maximum.at(heaviest, offered_words, offered.normalized().values)
-    weights, most = seekers.normalized().values, heaviest[own_words]
-    by_weight = np.bincount(seekers.rows, weights * most, len(seekers))
-    return np.minimum(by_weight, np.sqrt(np.bincount(seekers.rows, weights**2 * (most > 0), len(seekers))))
+    bounds = np.zeros(len(seekers))
+    for strip in strips(len(seekers)):
+        entries, n_books = seekers.entries_of(strip), len(bounds[strip])
+        rows, most = seekers.rows[entries] - strip.start, heaviest[own_words[entries]]
+        weights = seekers.values[entries] / seekers.norms[strip][rows]
+        by_weight = np.bincount(rows, weights * most, n_books)
+        bounds[strip] = np.minimum(by_weight, np.sqrt(np.bincount(rows, weights**2 * (most > 0), n_books)))
+    return bounds
 
 
-def hopeful_views(
+def hopeful_meetings(
     left: Block, right: Block, floors: list[np.ndarray] | None, effort: Effort | None = None
-) -> Iterator[tuple[Block, Block, np.ndarray]]:
-    """Like ``both_views`` of the cosines, but books that cannot pass their floor in the other block may be left out.
+) -> Iterator[tuple[Block, Block, bool]]:
+    """Seekers, the books offered to them, and whether these seek among them in turn.
 
+    Books that cannot pass their floor in the other block may be left out.
     ``floors``, if known, are an array for the books of ``left`` and one for those of ``right``.
     """
     pairs, sides = _pairs_between(left, right), [(left, right), (right, left)]
@@ -76,12 +82,11 @@ def hopeful_views(
     if effort:
         effort.add_tile(pairs, compared)
     if compared == pairs:
-        yield from both_views(left, right, cosines(left, right))
+        yield left, right, left is not right
         return
     for (seekers, offered), has_hope in zip(sides, hopes):
         if has_hope.any():
-            hopeful = Block(seekers.table.filter(has_hope))
-            yield hopeful, offered, cosines(hopeful, offered)
+            yield Block(seekers.table.filter(has_hope)), offered, False
 
 
 def cosines_above(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tomekin.functions import sparse
 from tomekin.functions.building import long_array
 from tomekin.operators import arrangement, copies, tiles
-from tomekin.operators.blocks import Block, best_columns, cells_where, dot_products
-from tomekin.operators.bounds import Effort, cosines_above, hopeful_views
+from tomekin.operators.blocks import Block, Leaders, cells_where, cosine_strips, dot_products
+from tomekin.operators.bounds import Effort, cosines_above, hopeful_meetings
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.partitioning import make_room
 from tomekin.operators.ranking import TIE_DECIMALS, comparable, top_k
@@ -244,23 +244,36 @@ def _nearest_per_pool(
 
     has_floors = "floors" in left.table.column_names and left is not right
     floors = [lowest_floors(left, right), lowest_floors(right, left)] if has_floors else None
-    for seekers, offered, sims in hopeful_views(left, right, floors, effort):
-        _, *same_book = np.intersect1d(seekers.ids, offered.ids, assume_unique=True, return_indices=True)
-        sims[*same_book] = -np.inf
-        for pool, members in offered.runs_of("pool"):
-            if pool >= 0:
-                rows, columns = best_columns(sims[:, members], k, TIE_DECIMALS, _floors(seekers, pool, above))
-                columns += members.start
-                if effort:
-                    effort.rows.add(len(rows))
-                yield pa.record_batch(
-                    {
-                        "book_id": seekers.ids[rows],
-                        "neighbor_id": offered.ids[columns],
-                        "sim": sims[rows, columns],
-                        "pool": np.full(len(rows), pool, np.int32),
-                    }
-                )
+    for meeting in hopeful_meetings(left, right, floors, effort):
+        for batch in _nearest_in_meeting(*meeting, k, above):
+            if effort:
+                effort.rows.add(batch.num_rows)
+            yield batch
+
+
+def _nearest_in_meeting(left: Block, right: Block, is_mutual: bool, k: int, above: float) -> Iterator[pa.RecordBatch]:
+    """The books of ``left`` choose along the rows of each strip of cosines, and those of ``right`` down its columns."""
+
+    def contests(seekers: Block, offered: Block) -> list[tuple[int, slice, Leaders]]:
+        pools = [(pool, members) for pool, members in offered.runs_of("pool") if pool >= 0]
+        return [(pool, members, Leaders(_floors(seekers, pool, above), k, TIE_DECIMALS)) for pool, members in pools]
+
+    along, down = contests(left, right), contests(right, left) if is_mutual else []
+    _, own_rows, own_columns = np.intersect1d(left.ids, right.ids, assume_unique=True, return_indices=True)
+    for strip, sims in cosine_strips(left, right):
+        inside = (own_rows >= strip.start) & (own_rows < strip.stop)
+        sims[own_rows[inside] - strip.start, own_columns[inside]] = -np.inf
+        for _, members, leaders in along:
+            leaders.add(sims[:, members], strip.start, members.start)
+        for _, members, leaders in down:
+            first, end = max(members.start, strip.start), min(members.stop, strip.stop)
+            if first < end:
+                leaders.add(sims[first - strip.start : end - strip.start].T, 0, first)
+    for seekers, offered, side in ((left, right, along), (right, left, down)):
+        for pool, _, leaders in side:
+            rows, columns, sims = leaders.best()
+            ids = {"book_id": seekers.ids[rows], "neighbor_id": offered.ids[columns]}
+            yield pa.record_batch(ids | {"sim": sims, "pool": np.full(len(rows), pool, np.int32)})
 
 
 def _floors(seekers: Block, pool: int, above: float) -> np.ndarray:
