@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.support.compare import assert_rows
 from tests.support.topics import topic_vectors
 from tests.test_similarity import cosines, library, packed
-from tomekin.operators import blocks, similarity
+from tomekin.operators import blocks, bounds, similarity
 from tomekin.operators.blocks import Block
 
 N_BOOKS = 4096
@@ -55,3 +55,12 @@ def test_neighbors_and_ties_do_not_depend_on_the_strips(seed, strip_rows, k, abo
             best = offered[np.argsort(-row[offered].round(9), kind="stable")[:k]]
             expected += [(book, int(other), float(row[other]), pool) for other in best]
     assert_rows(zip(*found.to_pydict().values()), expected)
+
+
+@pytest.mark.parametrize("advantage", [0, 10**9], ids=["words put off", "all multiplied"])
+def test_strong_pairs_are_found_without_the_whole_matrix(monkeypatch, advantage):
+    monkeypatch.setattr(bounds, "DENSE_ADVANTAGE", advantage)
+    left, right = two_parts()
+    assert peak_of(lambda: bounds.cosines_above(left, right, 0.3)) < MATRIX_BYTES / 2
+    found = np.concatenate([rows * N_BOOKS + columns for rows, columns, _ in bounds.cosines_above(left, right, 0.3)])
+    assert np.array_equal(found, np.flatnonzero(blocks.cosines(left, right) > 0.3))

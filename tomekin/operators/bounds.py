@@ -11,10 +11,10 @@ from pyspark import SparkContext
 from tomekin.operators.blocks import (
     DENSE_ADVANTAGE,
     Block,
-    cells_where,
-    cosines,
+    cosine_strips,
     densify,
-    dot_products,
+    dot_strips,
+    marked_cells,
     small_word_ids,
     strips,
 )
@@ -100,12 +100,13 @@ def cosines_above(
     pairs = compared = _pairs_between(left, right)
     if _PartialSums(_some_of(left, 0.25), _some_of(right, 0.75), floor).save_work():
         sums, compared = _PartialSums(left, right, floor), 0
-        for rows, columns in sums.open_pairs():
-            sims, compared = sums.finish(rows, columns), compared + len(rows)
+        for rows, columns, so_far in sums.open_pairs():
+            sims, compared = so_far + sums.remainders(rows, columns), compared + len(rows)
             yield rows[sims > floor], columns[sims > floor], sims[sims > floor]
     else:
-        sims = cosines(left, right)
-        yield from ((*cells, sims[cells]) for cells in cells_where(left, right, lambda strip: sims[strip] > floor))
+        for strip, sims in cosine_strips(left, right):
+            rows, columns = marked_cells(sims > floor, strip, left is right)
+            yield rows + strip.start, columns, sims[rows, columns]
     if effort:
         effort.add_tile(pairs, compared)
 
@@ -122,28 +123,26 @@ class _PartialSums:
         sides = [(left.normalized(), left_words), (right.normalized(), right_words)]
         columns, width = _put_off(sides, n_words, floor * PUT_OFF_SHARE)
         firsts = [units.with_entries(columns[words] < 0, words) for units, words in sides]
-        self._blocks, self._floor = (left, right), floor
-        self._sums = dot_products(firsts[0], firsts[0] if left is right else firsts[1])
+        self._firsts, self._is_square, self._floor = firsts, left is right, floor
         self._left, self._right = (units.with_entries(columns[words] >= 0, columns[words]) for units, words in sides)
         self._dense_right = densify(self._right, self._right.words, width, np.float64)
         self._lengths = np.bincount(self._left.rows, minlength=len(left))
 
-    def open_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Strip by strip, the rows and columns of the pairs that may still get above the floor."""
-
-        def is_open(strip: slice) -> np.ndarray:
-            return np.outer(self._left.norms[strip], self._right.norms) + self._sums[strip] > self._floor
-
-        return cells_where(*self._blocks, is_open)
+    def open_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strip by strip, the rows, columns and partial sums of the pairs that may still get above the floor."""
+        for strip, sums in dot_strips(*self._firsts):
+            is_open = np.outer(self._left.norms[strip], self._right.norms) + sums > self._floor
+            rows, columns = marked_cells(is_open, strip, self._is_square)
+            yield rows + strip.start, columns, sums[rows, columns]
 
     def save_work(self) -> bool:
         """Whether finishing the open pairs one by one is cheaper than a dense product of the words put off."""
-        products = sum(self._lengths[rows].sum() for rows, _ in self.open_pairs())
-        return products * DENSE_ADVANTAGE < self._sums.size * self._dense_right.shape[1]
+        products = sum(self._lengths[rows].sum() for rows, *_ in self.open_pairs())
+        return products * DENSE_ADVANTAGE < len(self._left) * self._dense_right.size
 
-    def finish(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """The whole cosines of some pairs."""
-        sims, starts = self._sums[rows, columns], np.cumsum(self._lengths) - self._lengths
+    def remainders(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """What the words put off add to the cosines of some pairs."""
+        sims, starts = np.zeros(len(rows)), np.cumsum(self._lengths) - self._lengths
         for first in range(0, len(rows), _PAIRS_AT_A_TIME):
             some = slice(first, first + _PAIRS_AT_A_TIME)
             fan = self._lengths[rows[some]]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tomekin.functions import sparse
 from tomekin.functions.building import long_array
 from tomekin.operators import arrangement, copies, tiles
-from tomekin.operators.blocks import Block, Leaders, cells_where, cosine_strips, dot_products
+from tomekin.operators.blocks import Block, Leaders, cosine_strips, dot_strips, marked_cells
 from tomekin.operators.bounds import Effort, cosines_above, hopeful_meetings
 from tomekin.operators.joins import lookup_join
 from tomekin.operators.partitioning import make_room
@@ -221,11 +221,11 @@ def _pair_batch(one: np.ndarray, other: np.ndarray, **figures: np.ndarray) -> pa
 
 
 def _overlaps(left: Block, right: Block) -> Iterator[pa.RecordBatch]:
-    dots = dot_products(left, right)
-    for rows, columns in cells_where(left, right, lambda strip: dots[strip] > 0):
+    for strip, dots in dot_strips(left, right):
+        rows, columns = marked_cells(dots > 0, strip, left is right)
         dot = dots[rows, columns].astype(np.int64)
-        sim = dot / (left.norms[rows] * right.norms[columns])
-        yield _pair_batch(left.ids[rows], right.ids[columns], dot=dot, sim=sim)
+        sim = dot / (left.norms[strip][rows] * right.norms[columns])
+        yield _pair_batch(left.ids[strip][rows], right.ids[columns], dot=dot, sim=sim)
 
 
 def _pairs_above(left: Block, right: Block, floor: float, effort: Effort | None) -> Iterator[pa.RecordBatch]:
