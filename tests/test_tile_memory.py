@@ -5,6 +5,7 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.support.compare import assert_rows
 from tests.support.topics import topic_vectors
 from tests.test_similarity import cosines, library, packed
-from tomekin.operators import blocks, bounds, similarity
+from tomekin.operators import blocks, bounds, similarity, tiles
 from tomekin.operators.blocks import Block
 
 N_BOOKS = 4096
@@ -64,3 +65,15 @@ def test_strong_pairs_are_found_without_the_whole_matrix(monkeypatch, advantage)
     assert peak_of(lambda: bounds.cosines_above(left, right, 0.3)) < MATRIX_BYTES / 2
     found = np.concatenate([rows * N_BOOKS + columns for rows, columns, _ in bounds.cosines_above(left, right, 0.3)])
     assert np.array_equal(found, np.flatnonzero(blocks.cosines(left, right) > 0.3))
+
+
+def test_a_written_block_is_decoded_part_by_part(tmp_path, monkeypatch):
+    monkeypatch.setattr(tiles, "PART_BOOKS", 500)
+    table = topic_vectors(20_000).append_column("pool", pa.array(np.zeros(20_000, np.int32)))
+    (tmp_path / "block=0").mkdir()
+    pq.write_table(table, tmp_path / "block=0" / "books.parquet")
+    before, ids = pa.total_allocated_bytes(), []
+    for part in tiles._WrittenParts(f"file:{tmp_path}", 0):
+        assert pa.total_allocated_bytes() - before < table.nbytes * 0.6
+        ids += part["book_id"].to_pylist()
+    assert ids == list(range(20_000))

@@ -7,6 +7,7 @@ from tomekin.functions.ids import mirror_attempt
 from tomekin.functions.text import boundary_words, tally
 from tomekin.operators import boilerplate, dictionary, mirror, similarity, stored_pairs, tiles, vectors, voting
 from tomekin.operators.graph import CatalogGraph
+from tomekin.operators.joins import join_side
 from tomekin.operators.ranking import first_per_group, pack_ranked, unpack_ranked
 from tomekin.operators.similarity import NEIGHBORS
 from tomekin.plans.acquisition import cleaned, text_store
@@ -118,7 +119,7 @@ def stream_predict_subjects(
     results = run.keyed_table("results", "book_id bigint, votes array<struct<subject:string,score:double>>", "book_id")
 
     def take(texts: DataFrame) -> None:
-        unlabelled = texts.join(ballots.frame, "book_id", "left_anti")
+        unlabelled = texts.join(join_side(ballots.select("book_id")), "book_id", "left_anti")
         queries = vectors.pack(vectors.encode_words(Prediction(run, unlabelled).counts, words))
         votes = voting.vote(similarity.nearest_in(tiles.prepare(queries), corpus, k), ballots, k)
         results.upsert(pack_ranked(votes, "votes"))
@@ -157,7 +158,7 @@ def _labelled_corpus(run: Run) -> list[Measured]:
 
     def write(location: str) -> None:
         ballots = voting.ballots(run.require("texts", "stop_words", "labels").labels())
-        job = Prediction(run, run.texts().join(ballots.frame, "book_id", "left_semi"))
+        job = Prediction(run, run.texts().join(join_side(ballots.select("book_id")), "book_id", "left_semi"))
         for part, frame in zip(parts, (job.words.frame, job.count_vectors, ballots.frame)):
             frame.write.parquet(storage.join(location, part))
 
