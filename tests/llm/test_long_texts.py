@@ -4,6 +4,7 @@ import random
 import re
 import subprocess
 import sys
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
@@ -17,7 +18,7 @@ from tests.support.compare import assert_rows
 from tomekin.llm import arrays, bpe, segments, simhash, text_statistics
 from tomekin.llm.queries import tokenizer_file
 from tomekin.llm.suffix_dedup import remove_repeats
-from tomekin.llm.words import LETTER_RUNS, Words
+from tomekin.llm.words import LETTER_RUNS, LINES, Words
 
 WORKER_MB = 400
 STEPS = ["suffix screen", "quality", "fingerprint", "round trip", "token file", "terms", "language", "200 languages"]
@@ -84,3 +85,14 @@ def test_a_text_of_20_mb_fits_a_worker(tmp_path, kind):
     with ThreadPoolExecutor(4) as pool:
         peaks = dict(zip(STEPS, pool.map(peak, STEPS)))
     assert max(peaks.values()) <= WORKER_MB, peaks
+
+
+def test_a_very_long_line_is_split_off_with_few_copies():
+    line = "a" * 10_000_000
+    texts = pa.array([f"b\n{line}\nb"])
+    tracemalloc.start()
+    lines = Words.of(texts, LINES)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * len(line)
+    assert lines.distinct.take(lines.ids).to_pylist() == ["b", line, "b"]
